@@ -1,0 +1,42 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A path on a Hadoop-compatible file system."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def has_child(self, pattern: str) -> bool:
+        system, path = (self / pattern)._resolve()
+        return bool(system.globStatus(path))
+
+    def move_to(self, destination: "Location") -> None:
+        system, path = self._resolve()
+        if destination.exists() or not system.rename(path, destination._resolve()[1]):
+            raise OSError(f"cannot move {self.path} to {destination.path}")
+
+    def write_new(self, text: str) -> None:
+        """Create a file, failing if it exists."""
+        system, path = self._resolve()
+        stream = system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
