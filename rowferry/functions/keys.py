@@ -39,7 +39,9 @@ def as_text(value: ColumnOrName, data_type: DataType) -> Column:
 
 def encode_key(schema: StructType, names: Iterable[str]) -> Column:
     """One text for several columns, equal for two rows exactly when all the columns are, nulls too."""
-    return F.to_json(F.array(*(as_text(name, schema[name].dataType) for name in names)))
+    parts = (as_text(name, schema[name].dataType) for name in names)
+    sized = (F.concat(F.length(part).cast("string"), F.lit(":"), part) for part in parts)
+    return F.concat_ws("|", *(F.coalesce(part, F.lit("-")) for part in sized))
 
 
 def display_key(schema: StructType, names: Sequence[str]) -> Column:

@@ -1,5 +1,6 @@
 """Cleaning, testing and reshaping text. Lengths and positions count code points."""
 
+import re
 from collections.abc import Mapping
 from enum import Enum
 from string import ascii_lowercase, ascii_uppercase
@@ -79,6 +80,12 @@ def split_field(text: ColumnOrName, separator: str, position: int) -> Column:
     return null_if_empty(F.split_part(text, F.lit(separator), F.lit(position)))
 
 
+def list_items(text: ColumnOrName, separator: str) -> Column:
+    """The distinct items of a delimited list, trimmed of white space and without the empty ones."""
+    delimiter = rf"(?:(?<!{WHITE_SPACE}){WHITE_SPACE}+)?{re.escape(separator)}{WHITE_SPACE}*+"
+    return F.array_remove(F.array_distinct(F.split(trim_white_space(text), delimiter)), "")
+
+
 def replace_all(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
     """Apply literal replacements one after another."""
     text = as_column(text)

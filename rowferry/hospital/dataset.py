@@ -1,17 +1,21 @@
 """Opening a hospital data folder as a migration."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.hospital.code_lists import SOURCE_LISTS, TARGET_LISTS
-from rowferry.hospital.ledger import LEDGER_COLUMNS, LedgerStore
-from rowferry.hospital.schema import CODE_MAP, TABLES
+from rowferry.hospital.ledger import LEDGER_COLUMNS, LedgerStore, ledger_rows
+from rowferry.hospital.schema import CODE_MAP, LEDGER, TABLES
 from rowferry.operators.filters import DateRange, NumberRange
+from rowferry.operators.frames import stack
 from rowferry.operators.joins import flag_missing
 from rowferry.operators.lookups import CodeBook
 from rowferry.plans.journal import Journal
 from rowferry.plans.migration import Migration
 from rowferry.session import new_run_folder
+from rowferry.sources.files import Location
 from rowferry.sources.stores import OverlayStore, ParquetStore
 
 # What the ready-made jobs cover unless they are given another range.
@@ -19,32 +23,41 @@ DEFAULT_PERIOD = DateRange.year(2024)
 DEFAULT_PATIENT_NUMBERS = NumberRange(1, 999_999_999)
 
 
+@dataclass(frozen=True, kw_only=True)
+class Hospital(Migration):
+    """A migration whose source, code lists and ledger of loaded rows lie in one data folder."""
+
+    output: Location
+
+    def ledger(self, *tables: str) -> DataFrame:
+        """The ledger of those target tables, or of all, including what was appended under ``output``."""
+        parts = [self.source.read(LEDGER.name)]
+        if self.output.exists():
+            additions = {table: self.target.additions(table) for table in tables or LEDGER_COLUMNS}
+            parts += [ledger_rows(table, added.read()) for table, added in additions.items() if added.exists()]
+        return stack(parts).where(F.col("target_table").isin(*tables)) if tables else stack(parts)
+
+    def flag_unloaded(self, rows: DataFrame, source_id: str, table: str) -> DataFrame:
+        """Add ``missing``: true where the unique ``source_id`` is not a key of the target ``table``."""
+        return flag_missing(rows, self.ledger(table), {source_id: "key1"}, nulls_match=False)
+
+
 def hospital_tables(spark: SparkSession, data_dir: str) -> ParquetStore:
     return ParquetStore(spark, data_dir, TABLES)
 
 
-def open_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Migration:
-    """The migration whose source, code lists and already loaded rows lie in ``data_dir``.
+def open_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Hospital:
+    """Open ``data_dir``, which is only ever read.
 
-    ``data_dir`` is only read. Appended rows go to ``<output_dir>/target`` and the journal to
-    ``<output_dir>/journal``; pass the same ``output_dir`` again to carry on from an earlier run. By default
-    it is a new folder inside the cluster's shared one.
+    Appended rows go to ``<output_dir>/target`` and the journal to ``<output_dir>/journal``. Pass the same
+    ``output_dir`` again to carry on from an earlier run; by default it is a new folder inside the shared one.
     """
-    output_dir = output_dir or new_run_folder(spark)
+    output = Location(spark, output_dir or new_run_folder(spark))
     tables = hospital_tables(spark, data_dir)
-    return Migration(
+    return Hospital(
         source=tables,
-        target=OverlayStore(LedgerStore(tables), f"{output_dir}/target"),
-        journal=Journal(spark, f"{output_dir}/journal"),
+        target=OverlayStore(LedgerStore(tables), (output / "target").path),
+        journal=Journal(spark, (output / "journal").path),
         codes=CodeBook(tables.read(CODE_MAP.name), declared=[*SOURCE_LISTS, *TARGET_LISTS]),
+        output=output,
     )
-
-
-def loaded_keys(hospital: Migration, table: str) -> DataFrame:
-    """The first key column of a target table, as ``row_key``."""
-    return hospital.target.read(table).select(F.col(LEDGER_COLUMNS[table]["key1"]).alias("row_key"))
-
-
-def flag_unloaded(hospital: Migration, rows: DataFrame, source_id: str, table: str) -> DataFrame:
-    """Add ``missing``: true where the unique ``source_id`` is not a key of the target ``table``."""
-    return flag_missing(rows, loaded_keys(hospital, table), {source_id: "row_key"}, nulls_match=False)

@@ -54,3 +54,11 @@ class LedgerStore(Store):
     def describe(self, table: str) -> TableSpec:
         """The ledger holds only some of a table's columns, so it cannot say which ones the table lacks."""
         return TableSpec(table)
+
+
+def ledger_rows(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of a target table as rows of the ledger."""
+    held = {part: F.col(name) for part, name in LEDGER_COLUMNS[table].items() if name in rows.columns}
+    held["target_table"] = F.lit(table)
+    types = LEDGER.writable_types()
+    return rows.select(*(held.get(part, F.lit(None)).try_cast(kind).alias(part) for part, kind in types.items()))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from rowferry.functions.columns import ColumnOrName, Order, sort_order
+from rowferry.functions.columns import ColumnOrName, Order, as_column, sort_order
 
 
 def first_rows(rows: DataFrame, by: Sequence[ColumnOrName], order: Order, count: int, rank: str) -> DataFrame:
@@ -24,6 +24,16 @@ def first_per_key(rows: DataFrame, key: Sequence[ColumnOrName], order: Order) ->
     return first_rows(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def first_value(value: ColumnOrName, *order: ColumnOrName) -> Column:
+    """Aggregate: ``value`` in the group's first row by ascending ``order``, nulls last."""
+    return F.min_by(value, F.struct(*(part for term in order for part in (F.isnull(term), term))))
+
+
+def latest_first(moment: ColumnOrName) -> Column:
+    """A term for ``first_value`` that falls as a wall-clock time rises."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") - as_column(moment)
+
+
 def content_order(rows: DataFrame) -> list[str]:
     """All scalar columns: an order that breaks ties the same way however the rows are partitioned."""
     return [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]

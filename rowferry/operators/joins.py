@@ -32,6 +32,14 @@ def attach(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") ->
     return rows.join(details, condition, how).drop(*hidden.values())
 
 
+def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
+    """Left join from ``parents`` to their ``children``: one row per child, and one per childless parent.
+
+    Spark cannot split a hot key on the optional side of an outer join, so the two kinds of row are found apart.
+    """
+    return stack([missing_from(parents, children, on, nulls_match=False), attach(children, parents, on, "inner")])
+
+
 def missing_from(source: DataFrame, target: DataFrame, on: Keys, nulls_match: bool = True) -> DataFrame:
     """The source rows whose key is nowhere in the target. Rows that share a key all survive.
 

@@ -1,6 +1,5 @@
 """Translating codes through lookup tables. A lookup never adds or drops a row."""
 
-import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import SetupError
-from rowferry.functions.text import default_if_blank, null_if_empty, trim_white_space
+from rowferry.functions.text import default_if_blank, list_items, null_if_empty
 from rowferry.operators.joins import attach
 
 # ``translate`` leaves each unmatched input in a column named "_unmatched:<lookup>:<field>".
@@ -31,8 +30,7 @@ class Lookup:
         """
         pairs = table.select(F.col(match).cast("string").alias("code"), F.col(returns).alias("value"))
         if separator is not None:
-            pairs = pairs.withColumn("code", F.explode(F.split("code", re.escape(separator))))
-            pairs = pairs.withColumn("code", trim_white_space("code"))
+            pairs = pairs.withColumn("code", F.explode(list_items("code", separator)))
         return cls(pairs.groupBy("code").agg(F.min("value").alias("value")))
 
 

@@ -10,7 +10,7 @@ from rowferry.functions.columns import Order, all_present
 from rowferry.functions.keys import encode_key
 from rowferry.operators.frames import stack
 from rowferry.operators.grouping import first_per_key
-from rowferry.operators.joins import attach, missing_from
+from rowferry.operators.joins import attach, flag_missing, missing_from
 from rowferry.operators.numbering import number_rows, with_group_value
 from rowferry.session import stage
 
@@ -43,15 +43,36 @@ def first_come(rows: DataFrame, keys: Sequence[UniqueKey], order: Order) -> Data
     return first_per_key(rows.where(key.applies()), key.columns, order).union(rows.where(~key.applies()))
 
 
-def attach_holder(
+def insert_outcomes(
+    offered: DataFrame, stored: DataFrame, identity: str, unique: Sequence[Sequence[str]], required: Sequence[str]
+) -> DataFrame:
+    """Add what becomes of each offered row if all are inserted in the order of their unique ``identity``.
+
+    ``outcome`` is 'present', 'failed' (a required value is null), 'clash_target', 'clash_batch' or 'inserted'.
+    For the two clashes, ``clashes_with`` is the lowest identity that holds one of the row's ``unique`` keys.
+    """
+    rows = _with_holder(flag_missing(offered, stored, identity, "_new"), stored, unique, identity, "_stored")
+    refusal = (
+        F.when(~F.col("_new"), "present")
+        .when(~all_present([identity, *required]), "failed")
+        .when(F.isnotnull("_stored"), "clash_target")
+    )
+    inserted = first_come(rows.where(F.isnull(refusal)), [UniqueKey(key) for key in unique], [identity])
+    rows = _with_holder(rows, inserted, unique, identity, "_earlier")
+    outcome = F.coalesce(refusal, F.when(F.col("_earlier") < F.col(identity), "clash_batch"), F.lit("inserted"))
+    holder = F.when(outcome == "clash_target", F.col("_stored")).when(outcome == "clash_batch", F.col("_earlier"))
+    return rows.select(*offered.columns, outcome.alias("outcome"), holder.alias("clashes_with"))
+
+
+def _with_holder(
     rows: DataFrame, holders: DataFrame, keys: Sequence[Sequence[str]], identity: str, into: str
 ) -> DataFrame:
-    """Add the lowest ``identity`` among the ``holders`` of the first key on which a row collides."""
-    found = [f"_holder{index}" for index in range(len(keys))]
-    for key, name in zip(keys, found):
-        rows = attach(rows, holders.groupBy(*key).agg(F.min(identity).alias(name)), key)
-    nobody = F.lit(None).cast(holders.schema[identity].dataType)
-    return rows.withColumn(into, F.coalesce(*found, nobody)).drop(*found)
+    """Add the lowest ``identity`` among the ``holders`` that share any of the keys with a row."""
+    rows = rows.withColumn(into, F.lit(None).cast(holders.schema[identity].dataType))
+    for key in keys:
+        rows = attach(rows, holders.groupBy(*key).agg(F.min(identity).alias("_holder")), key)
+        rows = rows.withColumn(into, F.least(into, "_holder")).drop("_holder")
+    return rows
 
 
 def _first_come_on_several_keys(rows: DataFrame, keys: Sequence[UniqueKey], order: Order) -> DataFrame:

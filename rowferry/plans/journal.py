@@ -79,9 +79,15 @@ class Journal:
     def record(self, report: Report) -> None:
         for warning in report.warnings:
             log.warning("%s: %s", report.table_name, warning)
-        document = json.dumps(asdict(report), default=str, ensure_ascii=False)
-        log.log(logging.ERROR if report.error else logging.INFO, "%s", document)
-        (self.folder / "reports" / f"{uuid.uuid4()}.json").write_new(document + "\n")
+        if report.error:
+            log.error("%s: %s", report.table_name, report.error)
+        self.note("reports", asdict(report))
+
+    def note(self, topic: str, figures: Mapping[str, object]) -> None:
+        """Log a few figures, and keep them as a JSON file in the folder ``topic``."""
+        document = json.dumps(figures, default=str, ensure_ascii=False)
+        log.info("%s: %s", topic, document)
+        (self.folder / topic / f"{uuid.uuid4()}.json").write_new(document + "\n")
 
     def history(self) -> DataFrame:
         """Every report recorded so far."""

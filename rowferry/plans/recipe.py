@@ -11,10 +11,10 @@ from rowferry.functions.columns import Order
 from rowferry.operators.filters import DateRange, Span, drop_blank
 from rowferry.operators.grouping import content_order, first_per_key
 from rowferry.operators.joins import missing_from
-from rowferry.operators.lookups import Hop, TableLookup, Translate, translate
+from rowferry.operators.lookups import Hop, TableLookup, Translate
 from rowferry.plans.fitting import Fit
 from rowferry.plans.migration import Migration, Offer, Plan
-from rowferry.plans.rules import Rule, Serial
+from rowferry.plans.rules import Rule, Serial, apply_rules
 from rowferry.sources.spec import TableSpec
 
 SourceQuery = Callable[[Migration, Span], DataFrame]
@@ -108,16 +108,8 @@ class Recipe(Plan):
         return fit
 
     def _map(self, rows: DataFrame, names: Sequence[str], fit: Fit, migration: Migration) -> DataFrame:
-        translated, computed = {}, {}
-        for name in names:
-            rule = self.columns[name]
-            if isinstance(rule, Translate):
-                translated[_MAPPED + name] = rule
-            else:
-                computed[_MAPPED + name] = F.col(rule) if isinstance(rule, str) else rule.column()
-        if translated:
-            rows = translate(rows, translated, migration.lookup, track=True)
-        return fit.clean(rows.withColumns(computed), names, _MAPPED)
+        mapped = apply_rules(rows, {_MAPPED + name: self.columns[name] for name in names}, migration.lookup)
+        return fit.clean(mapped, names, _MAPPED)
 
     def _missing(self, rows: DataFrame, stored: DataFrame, fit: Fit) -> DataFrame:
         """One row for each usable key that the target lacks."""

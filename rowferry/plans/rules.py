@@ -1,13 +1,13 @@
 """The rules by which a recipe fills one target column. A bare field name copies that field."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.keys import GuidStyle, new_guid
-from rowferry.operators.lookups import Translate
+from rowferry.operators.lookups import Hop, Lookup, Translate, translate
 
 
 class Derive:
@@ -52,3 +52,12 @@ class Serial:
 
 
 Rule = str | Derive | Constant | Guid | Serial | Translate
+
+
+def apply_rules(rows: DataFrame, rules: Mapping[str, Rule], find: Callable[[Hop], Lookup]) -> DataFrame:
+    """Add one column per rule, noting unmatched codes. Running ids are not for this step but for the load."""
+    translated = {name: rule for name, rule in rules.items() if isinstance(rule, Translate)}
+    if translated:
+        rows = translate(rows, translated, find, track=True)
+    computed = {name: rule for name, rule in rules.items() if name not in translated}
+    return rows.withColumns({name: F.col(r) if isinstance(r, str) else r.column() for name, r in computed.items()})

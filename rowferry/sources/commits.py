@@ -1,8 +1,13 @@
-"""A Parquet table that grows by whole commits."""
+"""Parquet output that appears whole or not at all.
+
+Rows are written to a hidden folder, which is then renamed. That is atomic on HDFS, hierarchical cloud stores
+and shared POSIX disks.
+"""
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.sources.files import Location
@@ -10,14 +15,18 @@ from rowferry.sources.files import Location
 COMMIT = "commit_id"
 
 
-class CommitTable:
-    """Each append is written to a hidden folder and then renamed to the partition ``commit_id=<name>``.
+def write_once(writer: DataFrameWriter, destination: Location) -> None:
+    """Write a Parquet folder unless it already exists."""
+    if not destination.exists():
+        pending = destination.parent / f"_pending-{uuid.uuid4()}"
+        writer.parquet(pending.path)
+        pending.move_to(destination)
 
-    Readers therefore see all of an append or none of it, wherever renaming a folder is atomic (HDFS,
-    hierarchical cloud stores, shared POSIX disks). Any Parquet reader can read the result.
-    """
 
-    def __init__(self, location: Location, schema: StructType | None = None) -> None:
+class CommitTable:
+    """A Parquet table with one partition ``commit_id=<name>`` per append."""
+
+    def __init__(self, location: Location, schema: StructType | str | None = None) -> None:
         self.location = location
         self.schema = schema
 
@@ -26,18 +35,16 @@ class CommitTable:
 
     def append(self, rows: DataFrame, name: int | str | None = None) -> None:
         """Add rows. A commit that has a ``name`` happens at most once, so it is safe to replay."""
-        attempt = uuid.uuid4()
-        committed = self.location / f"{COMMIT}={attempt if name is None else name}"
-        if not committed.exists():
-            pending = self.location / f"_pending-{attempt}"
-            rows.write.parquet(pending.path)
-            pending.move_to(committed)
+        write_once(rows.write, self.location / f"{COMMIT}={uuid.uuid4() if name is None else name}")
 
-    def read(self) -> DataFrame:
-        return self.read_with_commit().drop(COMMIT)
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the numbered commits ``before`` one. With a schema the table may be empty."""
+        if self.schema and not self.exists():
+            return self.location.spark.read.schema(self.schema).parquet()
+        rows = self.read_with_commit()
+        return (rows if before is None else rows.where(F.col(COMMIT) < before)).drop(COMMIT)
 
     def read_with_commit(self) -> DataFrame:
-        """All committed rows, with the name of their commit in ``commit_id``."""
         reader = self.location.spark.read
         reader = reader.schema(self.schema) if self.schema else reader.option("mergeSchema", True)
         return reader.parquet(self.location.path)

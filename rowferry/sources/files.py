@@ -15,6 +15,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._resolve()[1].getParent().toString())
+
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isDirectory()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rowferry.errors import SetupError
 from rowferry.operators.frames import stack
@@ -123,8 +124,8 @@ class OverlayStore(Store):
         self.base = base
         self.folder = Location(base.spark, folder)
 
-    def additions(self, table: str) -> CommitTable:
-        return CommitTable(self.folder / table)
+    def additions(self, table: str, schema: StructType | str | None = None) -> CommitTable:
+        return CommitTable(self.folder / table, schema)
 
     def exists(self, table: str) -> bool:
         return self.base.exists(table)

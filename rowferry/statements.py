@@ -1,0 +1,19 @@
+"""Finding the DuckDB statement that says, independently of Spark, what a job returns by default.
+
+A job's statement is the file ``sql/<function name>.sql`` beside its module. It reads the data folder's tables
+under their own names, and may use the common table expressions in ``hospital/sql/common_tables.sql``.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+_COMMON_TABLES = Path(__file__).parent / "hospital" / "sql" / "common_tables.sql"
+
+
+def statement_for(job: Callable) -> str | None:
+    """One self-contained query, or ``None`` for a job whose result is not fixed."""
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    if not path.exists():
+        return None
+    return f"{_COMMON_TABLES.read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
