@@ -1 +1,63 @@
 """Insert-only table sync, cross-schema migration and reconciliation on PySpark."""
+
+from rowferry.errors import SetupError
+from rowferry.functions.columns import Desc
+from rowferry.functions.keys import GuidStyle
+from rowferry.functions.text import Charset
+from rowferry.operators.constraints import Check, ForeignKey, Required
+from rowferry.operators.filters import DateRange, NumberRange
+from rowferry.operators.lookups import CodeBook, TableLookup, Translate
+from rowferry.plans.compare import compare
+from rowferry.plans.diagnose import diagnose
+from rowferry.plans.journal import Journal, Report, Status
+from rowferry.plans.load import LoadResult, Pacing, load
+from rowferry.plans.migration import Migration
+from rowferry.plans.recipe import Recipe, sql_source
+from rowferry.plans.rules import Constant, Derive, Guid, Serial
+from rowferry.plans.runs import load_tables, summarize
+from rowferry.plans.sync import TableSync
+from rowferry.session import open_session
+from rowferry.sources.jdbc import JdbcStore
+from rowferry.sources.spec import TableSpec
+from rowferry.sources.stores import CatalogStore, FrameStore, OverlayStore, ParquetStore, Store
+
+__all__ = [
+    "CatalogStore",
+    "Charset",
+    "Check",
+    "CodeBook",
+    "Constant",
+    "DateRange",
+    "Derive",
+    "Desc",
+    "ForeignKey",
+    "FrameStore",
+    "Guid",
+    "GuidStyle",
+    "JdbcStore",
+    "Journal",
+    "LoadResult",
+    "Migration",
+    "NumberRange",
+    "OverlayStore",
+    "Pacing",
+    "ParquetStore",
+    "Recipe",
+    "Report",
+    "Required",
+    "Serial",
+    "SetupError",
+    "Status",
+    "Store",
+    "TableLookup",
+    "TableSpec",
+    "TableSync",
+    "Translate",
+    "compare",
+    "diagnose",
+    "load",
+    "load_tables",
+    "open_session",
+    "sql_source",
+    "summarize",
+]

@@ -2,4 +2,4 @@
 
 
 class SetupError(Exception):
-    """A job cannot start because a table, key, code list or setting that it needs is absent."""
+    """A job cannot start because a table, key, code list or setting that it needs is absent or wrong."""

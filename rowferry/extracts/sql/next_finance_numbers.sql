@@ -4,4 +4,5 @@ SELECT t_billing_id, printf(
         + row_number() OVER (ORDER BY record_date_time, t_billing_id)
 ) AS finance_number
 FROM bills
-WHERE billing_kind = 'receipt' AND NOT EXISTS (FROM target_row WHERE target_table = 'rcpt_print' AND key1 = t_billing_id)
+WHERE billing_kind = 'receipt'
+    AND NOT EXISTS (FROM target_row WHERE target_table = 'rcpt_print' AND key1 = t_billing_id)

@@ -6,9 +6,12 @@ through the session's time zone and shift those in a daylight-saving gap, so nei
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from rowferry.functions.columns import ColumnOrName, as_column
 
+TEMPORAL_TYPES = (DateType, TimestampNTZType, TimestampType)
+
 BUDDHIST_ERA_OFFSET = 543
 # Years from here on are taken to be in the Buddhist era.
 FIRST_BUDDHIST_YEAR = 2400
@@ -28,13 +31,13 @@ def month_of(moment: ColumnOrName) -> Column:
 
 def time_of(moment: ColumnOrName) -> Column:
     """The time of day as 'HH:mm:ss'."""
-    return F.substring(F.substring_index(as_column(moment).cast("string"), " ", -1), 1, 8)
+    hours, minutes, seconds = (F.lpad(part(moment), 2, "0") for part in (F.hour, F.minute, F.second))
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
 
 
 def whole_seconds(moment: ColumnOrName) -> Column:
     """Drop the fraction of a second."""
-    moment = as_column(moment)
-    return moment - F.make_dt_interval(secs=F.date_part(F.lit("seconds"), moment) % 1)
+    return F.make_timestamp_ntz(*(part(moment) for part in (F.year, F.month, F.day, F.hour, F.minute, F.second)))
 
 
 def microsecond_text(moment: ColumnOrName) -> Column:

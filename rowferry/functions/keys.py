@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructTy
 
 from rowferry.functions.columns import ColumnOrName, as_column
 
+_DASH_POSITIONS = (9, 14, 19, 24)
+
 
 class GuidStyle(Enum):
     """32 hexadecimal digits; the same in groups of 8-4-4-4-12; or those groups inside braces."""
@@ -20,12 +22,13 @@ class GuidStyle(Enum):
 
 def new_guid(style: GuidStyle) -> Column:
     """A random upper-case GUID per row. Write or stage the rows before using the value twice."""
-    dashed = F.upper(F.uuid())
+    # ``hex`` gives capitals without ``upper``, whose Unicode tables take each executor seconds to load.
+    guid = F.hex(F.unhex(F.replace(F.uuid(), F.lit("-"))))
     if style is GuidStyle.COMPACT:
-        return F.replace(dashed, F.lit("-"))
-    if style is GuidStyle.BRACED:
-        return F.concat(F.lit("{"), dashed, F.lit("}"))
-    return dashed
+        return guid
+    for position in _DASH_POSITIONS:
+        guid = F.overlay(guid, F.lit("-"), position, 0)
+    return F.concat(F.lit("{"), guid, F.lit("}")) if style is GuidStyle.BRACED else guid
 
 
 def as_text(value: ColumnOrName, data_type: DataType) -> Column:

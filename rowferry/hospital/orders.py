@@ -36,6 +36,11 @@ def is_live_order() -> Column:
     return F.col("f_order_status_id") != CANCELLED_ORDER
 
 
+def is_known_live() -> Column:
+    """``is_live_order`` as a value to keep, which is never null."""
+    return F.coalesce(is_live_order(), F.lit(False))
+
+
 def line_amount() -> Column:
     """Quantity times price; null if either is."""
     return (F.col("order_qty") * F.col("order_price")).cast("decimal(24,4)")

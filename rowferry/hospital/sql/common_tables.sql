@@ -27,11 +27,20 @@ visit_symptoms AS (
     SELECT t_visit_id, generate_subscripts(symptoms, 1)::INT AS entry_no, unnest(symptoms, recursive := true)
     FROM t_visit
 ),
+free_texts AS (
+    SELECT 'symptom' AS column_name, visit_dx AS text FROM t_visit
+    UNION ALL SELECT 'cc', visit_primary_symptom_main_symptom FROM visit_symptoms
+    UNION ALL SELECT 'hpi', visit_primary_symptom_current_illness FROM visit_symptoms
+    UNION ALL SELECT 'app_cause', patient_appointment FROM t_patient_appointment
+    UNION ALL SELECT 'lab_order_result', result_lab_value FROM t_result_lab
+),
 service_points AS (
     SELECT t_visit_id,
         first(b_service_point_id ORDER BY assign_date_time NULLS LAST, place) AS first_point,
         first(b_service_point_id ORDER BY assign_date_time DESC NULLS FIRST, place) AS last_point
-    FROM (SELECT t_visit_id, generate_subscripts(services, 1) AS place, unnest(services, recursive := true) FROM t_visit)
+    FROM (
+        SELECT t_visit_id, generate_subscripts(services, 1) AS place, unnest(services, recursive := true) FROM t_visit
+    )
     GROUP BY t_visit_id
 ),
 exam_texts AS (
@@ -54,7 +63,9 @@ tied_appointments AS (
 ),
 card_dates AS (
     SELECT DISTINCT card_text, try_cast(regexp_extract(card_text, '^ *(\d{4}-\d\d-\d\d)', 1) AS DATE) AS card_date
-    FROM (SELECT unnest([visit_payment_card_issue_date, visit_payment_card_expire_date]) AS card_text FROM t_visit_payment)
+    FROM (
+        SELECT unnest([visit_payment_card_issue_date, visit_payment_card_expire_date]) AS card_text FROM t_visit_payment
+    )
     WHERE card_date >= DATE '0001-01-01'
 ),
 coverage AS (

@@ -13,6 +13,8 @@ from rowferry.hospital.recipes import VISIT_COVERAGE
 from rowferry.operators.failures import group_by_reason
 from rowferry.operators.filters import DateRange
 from rowferry.operators.frames import for_every_label
+from rowferry.operators.grouping import first_value
+from rowferry.operators.numbering import with_group_value
 from rowferry.operators.profiling import rate_number_parsing, type_mismatches, weighted_count
 from rowferry.plans.diagnose import diagnose
 
@@ -59,6 +61,20 @@ def group_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_by_reason(hospital_tables(spark, data_dir).read("load_error"))
 
 
+def failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and table, the rows that failed for the first time and those that had failed before.
+
+    New failures point to new dirt in the source; repeated ones to a cause that nobody has fixed.
+    """
+    row = ["target_table", "row_key"]
+    log = hospital_tables(spark, data_dir).read("load_error").where(F.col("row_key") != "")
+    attempts = log.groupBy(*row, "run_id").agg(F.min("logged_at").alias("logged_at"))
+    attempts = with_group_value(attempts, row, first_value("run_id", "logged_at", "run_id"), "first_run")
+    is_new = F.col("run_id") == F.col("first_run")
+    counts = aliased(first_at=F.min("logged_at"), new_rows=F.count_if(is_new), repeated_rows=F.count_if(~is_new))
+    return attempts.groupBy("run_id", "target_table").agg(*counts)
+
+
 def find_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payment values that do not fit the type of their target column."""
     payments = hospital_tables(spark, data_dir).read("t_visit_payment")
@@ -88,6 +104,18 @@ def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("column_name", limit.alias("max_len"), *counts, "longest")
 
 
+def lost_character_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per free-text column, each character that a Windows-874 target would drop.
+
+    A dropped 'µ' or '°' changes a dose or a reading, so the common ones are worth replacing beforehand.
+    """
+    found = F.regexp_extract_all("text", F.lit(Charset.WINDOWS_874.value), 0)
+    lost = free_texts(hospital_tables(spark, data_dir)).select("column_name", F.explode(found).alias("character"))
+    counts = lost.groupBy("column_name", "character").agg(F.count("*").alias("occurrences"))
+    code_point = F.format_string("U+%04X", F.ascii("character")).alias("code_point")
+    return counts.select("column_name", code_point, "occurrences")
+
+
 def restrict_charset(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """Make every illness history storable in a Windows-874 column of ``limit`` characters, showing what it loses."""
     entries = F.posexplode("symptoms.visit_primary_symptom_current_illness").alias("index", "raw")

@@ -22,7 +22,8 @@ def similar_patient_pairs(spark: SparkSession, data_dir: str, edits: int = 2) ->
     )
     pairs = similar_pairs(patients, "t_person_id", "person_dob", "name", edits)
     same_pid = F.coalesce(F.col("a.pid") == F.col("b.pid"), F.lit(False))
-    return pairs.select(*aliased(person_a="a.t_person_id", person_b="b.t_person_id"), "distance", same_pid.alias("same_pid"))
+    persons = aliased(person_a="a.t_person_id", person_b="b.t_person_id")
+    return pairs.select(*persons, "distance", same_pid.alias("same_pid"))
 
 
 def duplicate_patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,19 @@ from rowferry.functions.dates import date_of, gregorian_date, month_of
 from rowferry.functions.numbers import exact_sum
 from rowferry.functions.text import recode
 from rowferry.hospital import bills, encounters, orders
-from rowferry.hospital.appointment_copy import APPOINTMENT_ID, COPY_RULES, against_copy
+from rowferry.hospital.appointment_copy import APPOINTMENT_ID, BOOKING, COPY_RULES, against_copy
 from rowferry.hospital.dataset import open_hospital
 from rowferry.hospital.schema import APPOINTMENTS
 from rowferry.hospital.source_keys import dated_keys, flag_unlisted
 from rowferry.operators.frames import stack
-from rowferry.operators.joins import flag_missing
+from rowferry.operators.joins import attach, flag_missing, missing_from
 from rowferry.operators.reconcile import changed_values, compare_digests, day_runs
 from rowferry.plans.fitting import Fit
 
 # The kind of source row whose id each of these target tables has as its key.
 SOURCE_KINDS = {"opitemrece": "order", "lab_head": "order", "rcpt_print": "receipt", "rcpt_debt": "invoice"}
 RANGED_TABLES = ("ipt", "oapp", "rcpt_print", "rcpt_debt")
+DATED_TABLES = ("ipt", "opitemrece", "rcpt_print", "rcpt_debt")
 CHECKSUM_COLUMNS = (APPOINTMENT_ID, "t_patient_id", "patient_appointment_date", "patient_appointment_doctor")
 
 
@@ -75,11 +76,33 @@ def changed_rows_report(spark: SparkSession, data_dir: str, output_dir: str | No
     source = sides.source.read(APPOINTMENTS.name)
     fit = Fit(COPY_RULES, source.columns)
     status = "patient_appointment_status"
-    source = fit.clean(source, ["patient_appointment"]).withColumn(status, fit.stored_key(status, source.schema[status]))
+    source = fit.clean(source, ["patient_appointment"])
+    source = source.withColumn(status, fit.stored_key(status, source.schema[status]))
     compared = [name for name in fit.columns if name != APPOINTMENT_ID]
     return changed_values(source, sides.target.read(COPY_RULES.name), [APPOINTMENT_ID], compared)
 
 
+def retyped_appointments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the copy's appointments that the source lacks, each with the source's one for the same booking, if any.
+
+    Such a row was typed in again by hand, and keeps its original out of the copy for good.
+    """
+    sides = against_copy(open_hospital(spark, data_dir, output_dir))
+    source, copy = sides.source.read(APPOINTMENTS.name), sides.target.read(COPY_RULES.name)
+    unloaded = missing_from(source, copy, APPOINTMENT_ID, nulls_match=False)
+    originals = unloaded.groupBy(*BOOKING).agg(F.min(APPOINTMENT_ID).alias("source_id"))
+    unknown = missing_from(copy, source, APPOINTMENT_ID, nulls_match=False)
+    return attach(unknown, originals, BOOKING).select(APPOINTMENT_ID, *BOOKING, "source_id")
+
+
+def misdated_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the rows that are stored under another date than the source's, which is why daily counts can differ."""
+    hospital = open_hospital(spark, data_dir, output_dir)
+    stored = hospital.ledger(*DATED_TABLES).select("target_table", *aliased(row_key="key1", stored_date="row_date"))
+    paired = dated_keys(hospital.source, DATED_TABLES).join(stored.distinct(), ["target_table", "row_key"])
+    return paired.where(~F.equal_null("row_date", "stored_date")).withColumnRenamed("row_date", "source_date")
+
+
 def missing_date_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per table, the stretches of consecutive days with missing rows: the ranges that still need a run."""
     hospital = open_hospital(spark, data_dir, output_dir)
@@ -94,9 +117,9 @@ def target_only_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     hospital = open_hospital(spark, data_dir, output_dir)
     held = aliased(copies=F.count("*"), stored_amount=F.sum("amount").cast("decimal(38,2)"))
     keys = hospital.ledger(*SOURCE_KINDS).groupBy("target_table", "key1").agg(*held)
-    order_ids = aliased(kind=F.lit("order"), key1="t_order_id", live=F.coalesce(orders.is_live_order(), F.lit(False)))
-    bill_ids = aliased(kind="billing_kind", key1="t_billing_id", live=F.lit(True))
-    ids = stack([hospital.source.read("t_order").select(*order_ids), hospital.source.read("t_billing").select(*bill_ids)])
+    order_ids = hospital.source.read("t_order").select(F.lit("order"), "t_order_id", orders.is_known_live())
+    bill_ids = hospital.source.read("t_billing").select("billing_kind", "t_billing_id", F.lit(True))
+    ids = order_ids.union(bill_ids).toDF("kind", "key1", "live")
 
     reason = (
         F.when(F.coalesce("key1", F.lit("")) == "", "no_key")
@@ -117,7 +140,8 @@ def patient_completeness(spark: SparkSession, data_dir: str, output_dir: str | N
         flagged = hospital.flag_unloaded(rows, source_id, table)
         return flagged.groupBy(by).agg(F.count("*").alias(kind), F.count_if("missing").alias(f"missing_{kind}"))
 
-    persons = flag_missing(source.read("t_person"), hospital.ledger("patient").where("key1 <> ''"), {"patient_hn": "key1"})
+    register = hospital.ledger("patient").where(F.col("key1") != "")
+    persons = flag_missing(source.read("t_person"), register, {"patient_hn": "key1"})
     charges = counted("charges", orders.live_orders(source), "t_order_id", "opitemrece", by="t_visit_id")
     facts = [
         persons.select("t_patient_id", (~F.col("missing")).alias("registered")),
@@ -126,6 +150,7 @@ def patient_completeness(spark: SparkSession, data_dir: str, output_dir: str | N
         charges.join(source.read("t_visit").select("t_visit_id", "t_patient_id"), "t_visit_id").drop("t_visit_id"),
     ]
     counts = [prefix + kind for kind in ("admissions", "appointments", "charges") for prefix in ("", "missing_")]
+    complete = F.expr("registered AND missing_admissions + missing_appointments + missing_charges = 0")
     return (
         stack(facts)
         .where(F.col("t_patient_id") != "")
@@ -133,5 +158,5 @@ def patient_completeness(spark: SparkSession, data_dir: str, output_dir: str | N
         .agg(F.some("registered").alias("registered"), *(F.sum(name).alias(name) for name in counts))
         .where(F.isnotnull("registered"))
         .fillna(0)
-        .withColumn("complete", F.expr("registered AND missing_admissions + missing_appointments + missing_charges = 0"))
+        .withColumn("complete", complete)
     )

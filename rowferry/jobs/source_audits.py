@@ -32,16 +32,7 @@ RESULT_KEY_CANDIDATES = ("t_order_id", "b_item_id", "record_date_time", "result_
 
 def orphan_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the blank and dangling links of the source, for which recipes drop rows or leave columns null."""
-    source = hospital_tables(spark, data_dir)
-
-    def column(path: str) -> DataFrame:
-        table, name = path.split(".")
-        return source.read(table).select(name)
-
-    children = {child: (column(child), parent) for child, parent in LINKS.items()}
-    report = count_orphans(children, {parent: column(parent) for parent in set(LINKS.values())})
-    names = aliased(child_table=F.substring_index("link", ".", 1), child_column=F.substring_index("link", ".", -1))
-    return report.select(*names, "*").drop("link")
+    return count_orphans(LINKS, hospital_tables(spark, data_dir).read)
 
 
 def column_profile(spark: SparkSession, data_dir: str, table: str = "t_visit") -> DataFrame:
@@ -74,7 +65,7 @@ def encounter_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def calendar_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the orders dated in the Buddhist era: ranged loads take their charges but not their batches or labs."""
+    """Per month, the Buddhist-era orders: ranged loads take their charges but not their batches or lab work."""
     hospital = open_hospital(spark, data_dir)
     lines = orders.with_item_group(orders.chargeable_orders(hospital.source, "f_visit_type_id"), hospital.codes)
     buddhist = is_buddhist_era("order_date_time")

@@ -8,7 +8,8 @@ WITH holders AS (
         WHEN holder IS NOT NULL THEN 'clash_target'
         WHEN patient_appointment_clinic IS NULL THEN 'inserted'
     END AS verdict
-    FROM t_patient_appointment LEFT JOIN holders USING (t_patient_id, patient_appointment_date, patient_appointment_clinic)
+    FROM t_patient_appointment
+    LEFT JOIN holders USING (t_patient_id, patient_appointment_date, patient_appointment_clinic)
 ), raced AS (
     SELECT *, min(t_patient_appointment_id)
         OVER (PARTITION BY verdict, t_patient_id, patient_appointment_date, patient_appointment_clinic) AS winner

@@ -7,7 +7,8 @@ WITH due AS (
     SELECT if(billing_kind = 'invoice', 'rcpt_debt', 'rcpt_print'), t_billing_id, record_date_time::DATE FROM bills
 ), days AS (
     SELECT target_table, day, count(*) AS total,
-        count(*) FILTER (NOT EXISTS (FROM target_row t WHERE t.target_table = due.target_table AND key1 = id)) AS missing
+        count(*) FILTER (NOT EXISTS (FROM target_row t WHERE t.target_table = due.target_table AND key1 = id))
+            AS missing
     FROM due WHERE day IS NOT NULL GROUP BY target_table, day
 ), marked AS (
     SELECT *, day - 1 IS DISTINCT FROM lag(day) OVER (PARTITION BY target_table ORDER BY day) AS starts_run

@@ -20,7 +20,8 @@ WITH links(child_table, child_column, parent) AS (
 ), traced AS (
     SELECT child_table, child_column, children.child_table AS counted, id,
         if(id <> '' AND parent_id IS NULL, id, NULL) AS orphan
-    FROM links LEFT JOIN children USING (child_table, child_column) LEFT JOIN parents ON kind = parent AND parent_id = id
+    FROM links LEFT JOIN children USING (child_table, child_column)
+    LEFT JOIN parents ON kind = parent AND parent_id = id
 )
 SELECT child_table, child_column, count(counted) AS child_rows,
     count(counted) FILTER (coalesce(id, '') = '') AS blank_rows,

@@ -4,7 +4,8 @@ WITH checked AS (
         if(t_visit_id IS NOT NULL AND t_visit_id NOT IN (SELECT t_visit_id FROM t_visit), 'visit_unknown', NULL),
         if(b_item_id IS NULL, 'item_required', NULL),
         if(
-            b_item_id IS NOT NULL AND NOT EXISTS (FROM code_map WHERE list_name = 'item_name' AND match_value = b_item_id),
+            b_item_id IS NOT NULL
+                AND NOT EXISTS (FROM code_map WHERE list_name = 'item_name' AND match_value = b_item_id),
             'item_unknown', NULL
         ),
         if(order_date_time IS NULL, 'time_required', NULL),

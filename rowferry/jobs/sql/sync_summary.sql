@@ -14,7 +14,8 @@ WITH offered AS (
     SELECT table_name, count(id) AS source_rows, count(*) FILTER (missing) AS missing_rows,
         count(*) FILTER (missing AND NOT refused) AS inserted, count(*) FILTER (missing AND refused) AS failed,
         0::BIGINT AS errors, if(failed > 0, 'partial', 'ok') AS status
-    FROM unnest(['visit_pttype', 'oapp', 'rcpt_print', 'rcpt_debt']) names(table_name) LEFT JOIN judged USING (table_name)
+    FROM unnest(['visit_pttype', 'oapp', 'rcpt_print', 'rcpt_debt']) names(table_name)
+    LEFT JOIN judged USING (table_name)
     GROUP BY table_name
     UNION ALL
     SELECT 'iptoprt', NULL, NULL, NULL, NULL, 1, 'error'

@@ -1,6 +1,9 @@
 WITH cleaned AS (
     SELECT t_patient_appointment_id, record_date_time, patient_appointment_date,
-        regexp_replace(COLUMNS('^(t_patient_id|patient_appointment(_clinic|_doctor|_status)?)$'), (FROM not_windows_874), '', 'g')
+        regexp_replace(
+            COLUMNS('^(t_patient_id|patient_appointment(_clinic|_doctor|_status)?)$'),
+            (FROM not_windows_874), '', 'g'
+        )
     FROM t_patient_appointment ANTI JOIN target_appointment USING (t_patient_appointment_id)
     WHERE year(record_date_time) = 2024
 )

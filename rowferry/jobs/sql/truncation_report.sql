@@ -1,11 +1,5 @@
-WITH texts AS (
-    SELECT 'symptom' AS column_name, visit_dx AS text FROM t_visit
-    UNION ALL SELECT 'cc', visit_primary_symptom_main_symptom FROM visit_symptoms
-    UNION ALL SELECT 'hpi', visit_primary_symptom_current_illness FROM visit_symptoms
-    UNION ALL SELECT 'app_cause', patient_appointment FROM t_patient_appointment
-    UNION ALL SELECT 'lab_order_result', result_lab_value FROM t_result_lab
-), lengths AS (
-    SELECT column_name, length(regexp_replace(text, (FROM not_windows_874), '', 'g')) AS size FROM texts
+WITH lengths AS (
+    SELECT column_name, length(regexp_replace(text, (FROM not_windows_874), '', 'g')) AS size FROM free_texts
 ), limits(column_name, max_len) AS (
     VALUES ('symptom', 100), ('cc', 120), ('hpi', 250), ('app_cause', 60), ('lab_order_result', 50)
 )

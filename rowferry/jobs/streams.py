@@ -4,7 +4,6 @@ Each takes in what its source folder holds, in several batches, and returns the
 again with the same ``output_dir`` to take in only what has arrived since, or to carry on after a stop.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +13,13 @@ from rowferry.functions.columns import aliased
 from rowferry.functions.dates import date_of, gregorian_date
 from rowferry.functions.text import null_if_empty
 from rowferry.hospital import orders
-from rowferry.hospital.dataset import DEFAULT_PERIOD, Hospital, open_hospital
+from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
 from rowferry.hospital.encounters import outpatient_number
 from rowferry.hospital.recipes import CHARGES, LAB_RESULTS, VISIT_DIAGNOSES
 from rowferry.operators.filters import DateRange
 from rowferry.operators.joins import missing_from
 from rowferry.operators.lookups import Translate
 from rowferry.plans.sync import TableSync
-from rowferry.sources.stores import FrameStore
 from rowferry.streaming.loads import continuous_load
 from rowferry.streaming.pairing import Pairing
 from rowferry.streaming.replay import replay, run_available
@@ -30,7 +28,7 @@ from rowferry.streaming.tables import CurrentTable, GrowingTable
 BATCHES = 3
 
 _ORDER_COLUMNS = ("t_order_id", "t_visit_id", "f_order_status_id", "b_item_id")
-_PRICED_ORDER_COLUMNS = (*_ORDER_COLUMNS, "order_date_time", "order_staff_order", "order_qty", "order_price")
+_PRICED_COLUMNS = (*_ORDER_COLUMNS, "order_date_time", "order_staff_order", "order_qty", "order_price")
 
 
 def stream_sync_table(
@@ -72,14 +70,15 @@ def stream_migrate_charges(
 ) -> DataFrame:
     """Turn arriving order lines into charges with their visit and codes, unless the target already has them."""
     hospital = open_hospital(spark, data_dir, output_dir)
-    live = _with_arriving_orders(hospital, "charges", batches, _PRICED_ORDER_COLUMNS)
+    folder = hospital.output / "charges"
+    live = hospital.with_source_table("t_order", replay(hospital.source, "t_order", folder, batches, _PRICED_COLUMNS))
     lines = orders.chargeable_orders(live.source, outpatient_number().alias("vn"), "an").where("t_order_id <> ''")
     lines = missing_from(lines, hospital.ledger("opitemrece"), {"t_order_id": "key1"}, nulls_match=False)
     charges = hospital.codes.translate(lines, income=CHARGES.columns["income"], staff=CHARGES.columns["staff"]).select(
         *aliased(idr="t_order_id", rxdate=gregorian_date("order_date_time"), vn="vn", an="an"),
         *aliased(sum_price=orders.line_amount(), income="income", staff="staff"),
     )
-    table = GrowingTable(charges, hospital.output / "charges")
+    table = GrowingTable(charges, folder)
     run_available(table.writer())
     return table.read()
 
@@ -93,10 +92,16 @@ def stream_order_batches(
 ) -> DataFrame:
     """Keep the totals of each inpatient order batch current; a late line updates its batch instead of adding one."""
     hospital = open_hospital(spark, data_dir, output_dir)
-    live = _with_arriving_orders(hospital, "order_batches", batches, [*_PRICED_ORDER_COLUMNS, "b_item_subgroup_id"])
-    totals = orders.batch_lines(live, period).groupBy(*orders.BATCH_KEY).agg(*orders.batch_totals())
-    table = CurrentTable(totals, orders.BATCH_KEY, hospital.output / "order_batches")
-    run_available(table.writer())
+    folder = hospital.output / "order_batches"
+    arrivals = replay(hospital.source, "t_order", folder, batches, [*_PRICED_COLUMNS, "b_item_subgroup_id"])
+
+    def totals(lines: DataFrame) -> DataFrame:
+        batched = orders.batch_lines(hospital.with_source_table("t_order", lines), period)
+        return batched.groupBy(*orders.BATCH_KEY).agg(*orders.batch_totals())
+
+    merges = aliased(item_count=F.sum("item_count"), amount=F.sum("amount"), staff_id=F.min("staff_id"))
+    table = CurrentTable(totals(arrivals).schema, orders.BATCH_KEY, folder)
+    run_available(table.accumulating(arrivals, totals, merges))
     return table.read()
 
 
@@ -141,12 +146,6 @@ def stream_failure_counts(
         last_at=F.max("logged_at"),
     )
     daily = failures.groupBy("target_table", date_of("logged_at").alias("log_date")).agg(*counts)
-    table = CurrentTable(daily, ["target_table", "log_date"], folder)
-    run_available(table.writer())
+    table = CurrentTable(daily.schema, ["target_table", "log_date"], folder)
+    run_available(table.following(daily))
     return table.read()
-
-
-def _with_arriving_orders(hospital: Hospital, job: str, batches: int, columns: Sequence[str]) -> Hospital:
-    """The hospital with a stream in place of its orders, so that the batch rules apply to it unchanged."""
-    arrivals = replay(hospital.source, "t_order", hospital.output / job, batches, columns)
-    return replace(hospital, source=FrameStore({"t_order": arrivals}, behind=hospital.source))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased
 from rowferry.functions.numbers import matches
+from rowferry.functions.text import ascii_lower
 from rowferry.hospital.dataset import Hospital, open_hospital
 from rowferry.operators.frames import stack
 from rowferry.operators.joins import attach
@@ -81,7 +82,7 @@ def _described_items(hospital: Hospital) -> DataFrame:
         F.concat(F.lit("subgroup:"), "subgroup"),
         F.concat(F.lit("scale:"), _magnitude("order_price"), F.lit("x"), _magnitude("order_qty")),
     )
-    words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    words = F.regexp_extract_all(ascii_lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
     held_out = F.col("b_item_id").rlike(HELD_OUT_ITEMS)
     split = F.when(F.isnull("known_income"), "unmapped").when(held_out, "test").otherwise("train")
     features = F.concat(F.array_compact(traits), words)
@@ -98,7 +99,8 @@ def _range_edges(results: DataFrame) -> DataFrame:
     low, high = (F.substring_index("default_values", "-", side).try_cast("double") for side in (1, -1))
     edges = [(low * (1 - RANGE_MARGIN), "L"), (low, NORMAL_FLAG), (high, NORMAL_FLAG), (high * (1 + RANGE_MARGIN), "H")]
     lessons = F.array(*(F.struct(value.alias("value"), F.lit(flag).alias(FLAG)) for value, flag in edges))
-    return printed.select("b_item_id", "default_values").distinct().where(low < high).select("b_item_id", F.inline(lessons))
+    ranges = printed.select("b_item_id", "default_values").distinct().where(low < high)
+    return ranges.select("b_item_id", F.inline(lessons))
 
 
 def _report(hospital: Hospital, name: str, measurement: DataFrame) -> None:

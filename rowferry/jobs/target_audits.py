@@ -8,10 +8,11 @@ from rowferry.functions.dates import month_of
 from rowferry.functions.numbers import parse_digits, zero_pad
 from rowferry.functions.text import list_items
 from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
-from rowferry.hospital.orders import is_live_order
+from rowferry.hospital.orders import is_known_live
 from rowferry.operators.filters import DateRange
 from rowferry.operators.joins import attach
 from rowferry.operators.numbering import find_gaps
+from rowferry.operators.reconcile import count_orphans
 from rowferry.operators.sampling import sample_keys_per_stratum
 
 # The tables whose running number is zero-padded text, which the ledger holds in ``row_code``.
@@ -19,6 +20,15 @@ TEXT_NUMBERED_TABLES = ("drugusage", "rcpt_print")
 CODE_WIDTH = 7
 MAX_CODE_DIGITS = 18
 
+# The links between target tables that the ledger shows, from a child column to its parent's.
+TARGET_LINKS = {
+    "ovstdiag.vn": "ovst.vn",
+    "opdscreen.vn": "ovst.vn",
+    "patient_history_hpi.vn": "ovst.vn",
+    "lab_order.hos_guid": "lab_head.hos_guid",
+    "lab_order_service.lab_order_number": "lab_head.lab_order_number",
+}
+
 
 def high_water_mark(
     spark: SparkSession, data_dir: str, period: DateRange = DEFAULT_PERIOD, output_dir: str | None = None
@@ -65,9 +75,9 @@ def stale_order_batches(spark: SparkSession, data_dir: str, output_dir: str | No
     batches = batches.withColumns({"batch": F.unhex(F.sha2("oldcode", 256)), "items": list_items("oldcode", ",")})
     items = batches.select("batch", F.explode("items").alias("t_order_id"))
 
-    live = F.coalesce(is_live_order(), F.lit(False)).alias("live")
-    states = hospital.source.read("t_order").select("t_order_id", live)
-    faulty = items.groupBy("t_order_id").count().join(states, "t_order_id", "left").where("count > 1 OR live IS NOT TRUE")
+    states = hospital.source.read("t_order").select("t_order_id", is_known_live().alias("live"))
+    listings = items.groupBy("t_order_id").count().join(states, "t_order_id", "left")
+    faulty = listings.where("count > 1 OR live IS NOT TRUE")
     faults = {
         "unknown_items": F.count_if(F.isnull("live")),
         "cancelled_items": F.count_if(~F.col("live")),
@@ -78,6 +88,14 @@ def stale_order_batches(spark: SparkSession, data_dir: str, output_dir: str | No
     return batches.join(stale, "batch").select("oldcode", "order_no", item_count, *faults)
 
 
+def parentless_target_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count, per target table, the loaded rows whose visit or lab header is not loaded.
+
+    Tables are loaded one by one and only the visits themselves are filtered by status, so nothing prevents this.
+    """
+    return count_orphans(TARGET_LINKS, open_hospital(spark, data_dir, output_dir).target.read)
+
+
 def audit_sample(
     spark: SparkSession, data_dir: str, size: int = 20, seed: str = "audit-1", output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.errors import SetupError
 from rowferry.functions.columns import ColumnOrName, all_of, as_column
 from rowferry.functions.dates import BUDDHIST_ERA_OFFSET
 from rowferry.functions.numbers import parse_digits
@@ -25,7 +26,7 @@ class DateRange:
 
     def __post_init__(self) -> None:
         if self.is_bounded and self.first > self.last:
-            raise ValueError(f"the range ends on {self.last}, before it starts on {self.first}")
+            raise SetupError(f"the range ends on {self.last}, before it starts on {self.first}")
 
     @classmethod
     def year(cls, year: int) -> "DateRange":

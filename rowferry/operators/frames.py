@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowferry.functions.columns import zero_if_null
 
@@ -26,6 +27,12 @@ def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]], s
     return spark.range(1, numPartitions=1).select(F.inline(document["rows"]))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame, which the optimizer knows to be empty."""
+    record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(record).alias("record")).select("record.*").limit(0)
+
+
 def for_every_label(report: DataFrame, label: str, names: Iterable[str], zeros: Sequence[str]) -> DataFrame:
     """One report row for each of ``names``. A name without data gets 0 in ``zeros`` and null elsewhere."""
     labels = literal_rows(report.sparkSession, [{label: name} for name in names], f"{label} string")

@@ -12,7 +12,7 @@ from rowferry.operators.joins import attach
 _SIGNIFICANT_DIGITS = 5
 
 
-def naive_bayes(examples: DataFrame, identity: str, features: str, label: str, smoothing: float = 16.0) -> DataFrame:
+def naive_bayes(examples: DataFrame, identity: str, features: str, label: str, smoothing: float = 1.0) -> DataFrame:
     """Give every example the ``suggestion`` that its list of text ``features`` points to, with a ``confidence``.
 
     Only examples with a non-null ``label`` are learnt from; with none, the result is empty. Each feature's

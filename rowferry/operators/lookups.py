@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import SetupError
+from rowferry.functions.columns import aliased
 from rowferry.functions.text import default_if_blank, list_items, null_if_empty
-from rowferry.operators.joins import attach
 
 # ``translate`` leaves each unmatched input in a column named "_unmatched:<lookup>:<field>".
 UNMATCHED = "_unmatched:"
@@ -17,21 +17,18 @@ UNMATCHED = "_unmatched:"
 
 @dataclass(frozen=True)
 class Lookup:
-    """One ``value`` per ``code``. Codes are stored behind ``prefix``, so that lookups can share a table."""
+    """A frame of ``code`` and ``value`` with one row per code. Each code is stored behind the ``prefix``."""
 
     entries: DataFrame
-    prefix: str = ""
+    prefix: str = ":"
 
     @classmethod
     def of(cls, table: DataFrame, match: str, returns: str, separator: str | None = None) -> "Lookup":
-        """Match as text on a column or, given a ``separator``, on each trimmed item of the list it holds.
-
-        Where a code repeats, its least non-null value wins.
-        """
-        pairs = table.select(F.col(match).cast("string").alias("code"), F.col(returns).alias("value"))
+        """Match as text on a column or, given a ``separator``, on each trimmed item of the list it holds."""
+        code = F.col(match).cast("string")
         if separator is not None:
-            pairs = pairs.withColumn("code", F.explode(list_items("code", separator)))
-        return cls(pairs.groupBy("code").agg(F.min("value").alias("value")))
+            code = F.explode(list_items(code, separator))
+        return cls(_entries(table.select(*aliased(list_name=F.lit(""), match_value=code, ret_value=returns))))
 
 
 @dataclass(frozen=True)
@@ -93,7 +90,7 @@ def translate(
 ) -> DataFrame:
     """Add one column per rule. Rules that start with the same field and hops share those joins.
 
-    With ``track``, unmatched input is kept for ``unmatched_columns``. In a chain a null result counts as
+    With ``track``, unmatched input is kept in further columns. In a chain a null result counts as
     unmatched and only the failing hop is charged; a rule with a fallback loses nothing and is not tracked.
     """
     original = rows.columns
@@ -118,16 +115,20 @@ def translate(
     return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
-def unmatched_columns(rows: DataFrame) -> dict[str, str]:
-    """The columns in which ``translate`` left unmatched input, each with the name of its lookup."""
-    return {name: name.split(":")[1] for name in rows.columns if name.startswith(UNMATCHED)}
+def _entries(lists: DataFrame) -> DataFrame:
+    """One row per code, written 'list:code', with its least non-null value.
+
+    The two parts are put together after the grouping, so a join to a lookup that is too large to broadcast gets
+    a shuffle of its own, in which Spark can split a much-used code.
+    """
+    values = lists.groupBy("list_name", "match_value").agg(F.min("ret_value").alias("value"))
+    return values.selectExpr("concat(list_name, ':', match_value) AS code", "value")
 
 
 def _ask(rows: DataFrame, value: Column, lookup: Lookup, name: str) -> tuple[DataFrame, _Answer]:
-    code = null_if_empty(value.cast("string"))
-    entries = lookup.entries.selectExpr("code", f"value AS {name}", f"code AS {name}_code")
-    asking = rows.withColumn("_code", F.concat(F.lit(lookup.prefix), code))
-    return attach(asking, entries, {"_code": "code"}), _Answer(code, F.isnotnull(f"{name}_code"), F.col(name))
+    code, found = null_if_empty(value.cast("string")), F.col(f"{name}_code")
+    joined = rows.join(lookup.entries.toDF(f"{name}_code", name), F.concat(F.lit(lookup.prefix), code) == found, "left")
+    return joined, _Answer(code, F.isnotnull(found), F.col(name))
 
 
 def _result(rule: Translate, answer: _Answer) -> Column:
@@ -152,12 +153,11 @@ class CodeBook:
         self.declared = frozenset(declared)
 
     @cached_property
-    def _entries(self) -> DataFrame:
-        qualified = self.table.withColumn("code", F.concat("list_name", F.lit(":"), "match_value"))
-        return Lookup.of(qualified, "code", "ret_value").entries
+    def _all_entries(self) -> DataFrame:
+        return _entries(self.table)
 
     def lookup(self, name: str) -> Lookup:
-        return Lookup(self._entries, prefix=f"{name}:")
+        return Lookup(self._all_entries, prefix=f"{name}:")
 
     def listed(self, name: str) -> DataFrame:
         """The codes of one list, as they are stored."""

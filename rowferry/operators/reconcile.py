@@ -1,6 +1,6 @@
 """Comparing two copies of a table, and the links between tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, TimestampNTZType
 from rowferry.functions.columns import aliased, one_row_each
 from rowferry.functions.dates import microsecond_text
 from rowferry.functions.keys import as_text, encode_key
+from rowferry.functions.text import recode
 from rowferry.operators.frames import for_every_label, stack, stack_labelled
 from rowferry.operators.joins import flag_missing
 
@@ -64,17 +65,19 @@ def day_runs(days: DataFrame, by: str, day: str, sums: Sequence[str]) -> DataFra
     return runs.agg(*aliased(date_from=F.min(day), date_to=F.max(day)), *totals).drop("_run")
 
 
-def count_orphans(links: Mapping[str, tuple[DataFrame, str]], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``link``, how many of its values are blank and how many lead nowhere.
+def count_orphans(links: Mapping[str, str], read: Callable[[str], DataFrame]) -> DataFrame:
+    """Per link from a child's 'table.column' to its parent's, how many values are blank and how many lead nowhere.
 
-    A link is a frame of one text column together with the name of its frame of ids in ``parents``. Values
-    are counted before they are matched, so a much-used one is looked up only once.
+    Values are counted before they are matched, so a much-used one is looked up only once.
     """
-    values = stack_labelled(
-        "link", {name: rows.toDF("id").withColumn("parent", F.lit(parent)) for name, (rows, parent) in links.items()}
-    )
-    known = stack_labelled("parent", {name: ids.toDF("id") for name, ids in parents.items()})
-    used = flag_missing(values.groupBy("link", "parent", "id").count(), known, ["parent", "id"], nulls_match=False)
+
+    def ids(path: str) -> DataFrame:
+        table, column = path.split(".")
+        return read(table).select(F.col(column).cast("string").alias("id"))
+
+    values = stack_labelled("link", {child: ids(child) for child in links}).groupBy("link", "id").count()
+    known = stack_labelled("parent", {parent: ids(parent) for parent in links.values()})
+    used = flag_missing(values.withColumn("parent", recode("link", links)), known, ["parent", "id"], nulls_match=False)
     blank = F.coalesce("id", F.lit("")) == ""
     orphan = F.when(F.col("missing") & ~blank, F.col("id"))
     counts = {
@@ -84,7 +87,8 @@ def count_orphans(links: Mapping[str, tuple[DataFrame, str]], parents: Mapping[s
         "orphan_values": F.count(orphan),
     }
     report = used.groupBy("link").agg(*aliased(**counts, first_orphan=F.min(orphan)))
-    return for_every_label(report, "link", links, zeros=list(counts))
+    names = aliased(child_table=F.substring_index("link", ".", 1), child_column=F.substring_index("link", ".", -1))
+    return for_every_label(report, "link", links, zeros=list(counts)).select(*names, *counts, "first_orphan")
 
 
 def _shown(field: StructField) -> Column:

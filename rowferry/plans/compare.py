@@ -19,14 +19,14 @@ def compare(migration: Migration, plan: Plan, span: Span = ALL_DATES, samples: i
 
     A key counts as present under any date, so ``missing_rows`` need not be the difference of the others.
     """
-    offer = plan.keys_only().offer(migration, span)
+    offer = plan.offer_keys(migration, span)
     status = F.when(F.col("missing_rows") > 0, Status.DRY_RUN.value).otherwise(Status.OK.value)
     return _counts(offer).select("*", *aliased(sample_keys=_sample_keys(offer, samples), status=status))
 
 
 def compare_all(migration: Migration, plans: Iterable[Plan], span: Span = ALL_DATES) -> DataFrame:
     """Per plan: ``table_name``, ``source_rows``, ``target_rows`` and ``missing_rows``."""
-    return stack(_counts(plan.keys_only().offer(migration, span)) for plan in plans)
+    return stack(_counts(plan.offer_keys(migration, span)) for plan in plans)
 
 
 def first_missing(offer: Offer, count: int) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rowferry.errors import SetupError
 from rowferry.functions.conversion import convert
 from rowferry.functions.keys import as_text
-from rowferry.functions.text import cut_to, restrict_to
+from rowferry.functions.text import cut_to
+from rowferry.operators.cleaning import restrict_columns
 from rowferry.operators.constraints import Constraint, Convertible, MaxLength, Required
 from rowferry.sources.spec import TableSpec
 
@@ -35,17 +37,14 @@ class Fit:
 
     def clean(self, rows: DataFrame, columns: Sequence[str], prefix: str = "") -> DataFrame:
         """Delete what the target cannot store, then cut. In ``rows`` the ``columns`` have the ``prefix``."""
-        cleaned = {}
-        for column in columns:
-            name = prefix + column
-            if not isinstance(rows.schema[name].dataType, StringType):
-                continue
-            text = restrict_to(name, self.spec.charset) if self.spec.charset else F.col(name)
+        texts = {name: prefix + name for name in columns if isinstance(rows.schema[prefix + name].dataType, StringType)}
+        if self.spec.charset:
+            rows = restrict_columns(rows, list(texts.values()), self.spec.charset)
+        fitted = {}
+        for column, name in texts.items():
             if limit := self.spec.lengths.get(column):
-                cleaned[CUT + column] = F.length(text) > limit
-                text = cut_to(text, limit)
-            cleaned[name] = text
-        return rows.withColumns(cleaned)
+                fitted |= {name: cut_to(name, limit), CUT + column: F.when(F.length(name) > limit, "cut")}
+        return rows.withColumns(fitted)
 
     def stored_key(self, column: str, field: StructField) -> Column:
         """A key part as the target would hold it. One that does not convert keeps its text and matches nothing."""
@@ -75,11 +74,10 @@ class Fit:
 
     def complete(self, rows: DataFrame, ids: Mapping[str, Column], leave_unfilled: bool = False) -> DataFrame:
         """Add the running ``ids`` and the defaults; with ``leave_unfilled``, only the declared ones."""
-        defaults = {
-            name: F.lit(self.spec.defaults.get(name))
-            for name in self.unfilled
-            if name in self.spec.defaults or not leave_unfilled
-        }
+        filled = [name for name in self.unfilled if name in self.spec.defaults or not leave_unfilled]
+        if lacking := [name for name in filled if name in self.spec.required and name not in self.spec.defaults]:
+            raise SetupError(f"required columns of {self.spec.name} with no value or default: {', '.join(lacking)}")
+        defaults = {name: F.lit(self.spec.defaults.get(name)) for name in filled}
         added = {**ids, **defaults}
         if self.types:
             added = {name: value.cast(self.types[name]) for name, value in added.items()}

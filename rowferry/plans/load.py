@@ -71,7 +71,7 @@ def load(
     """
     started = time.monotonic()
     if dry_run:
-        result = LoadResult(dry_run_report(plan.keys_only().offer(migration, span)))
+        result = LoadResult(dry_run_report(plan.offer_keys(migration, span)))
     else:
         result = _deliver(migration, plan.offer(migration, span), pacing, attempt_of)
     report = replace(result.report, seconds=round(time.monotonic() - started, 3))
@@ -126,28 +126,25 @@ def _deliver(migration: Migration, offer: Offer, pacing: Pacing, attempt_of: str
 
 
 def _screen(offer: Offer, numbered: bool) -> _Screened:
-    """Stage the missing rows once, or twice if some may have to give way on a unique key."""
     checked = tag_violations(offer.missing, offer.fit.constraints(offer.missing.schema))
     values = [name for name in offer.fit.columns if name not in offer.serials]
     values = list(dict.fromkeys([*values, *order_names(offer.order)]))
-    checked = checked.select(*values, *note_columns(checked))
+    checked = stage(checked.select(*values, *note_columns(checked)))
 
-    contested = bool(offer.unique_keys)
-    if numbered and not contested:
-        checked = checked.withColumn("_refused", F.isnotnull(VIOLATIONS))
-        checked = number_rows(checked, ["_refused", *offer.order], _POSITION)
-    else:
-        checked = stage(checked)
-    counts = tally(checked)
-    rejected = checked.where(F.isnotnull(VIOLATIONS)).select(*values, VIOLATIONS)
-    accepted = offer.fit.convert(checked.where(F.isnull(VIOLATIONS)).drop(*note_columns(checked)))
-    if not contested:
-        return _Screened(counts, accepted, counts.rows - counts.failed, rejected)
-
-    accepted = without_stored(accepted, offer.stored, offer.stored_unique_keys)
-    accepted = first_come(accepted, offer.unique_keys, offer.order)
-    accepted = number_rows(accepted, offer.order, _POSITION) if numbered else stage(accepted)
-    return _Screened(counts, accepted, accepted.count(), rejected)
+    sound = offer.fit.convert(checked.where(F.isnull(VIOLATIONS)).drop(*note_columns(checked)))
+    counts, accepted = side_by_side(
+        checked.sparkSession, [lambda: tally(checked), lambda: _admit(sound, offer, numbered)]
+    )
+    loadable = accepted.count() if offer.unique_keys else counts.rows - counts.failed
+    return _Screened(counts, accepted, loadable, checked.where(F.isnotnull(VIOLATIONS)).select(*values, VIOLATIONS))
+
+
+def _admit(sound: DataFrame, offer: Offer, numbered: bool) -> DataFrame:
+    """The sound rows that no other row keeps out, in a form that appending to the target cannot change."""
+    admitted = first_come(without_stored(sound, offer.stored, offer.stored_unique_keys), offer.unique_keys, offer.order)
+    if numbered:
+        return number_rows(admitted, offer.order, _POSITION)
+    return stage(admitted) if offer.unique_keys else admitted
 
 
 def _report(offer: Offer, screened: _Screened, inserted: int, **figures: object) -> Report:

@@ -2,19 +2,20 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.errors import SetupError
 from rowferry.functions.columns import Order
-from rowferry.operators.filters import DateRange, Span
+from rowferry.operators.filters import DateRange, NumberRange, Span
 from rowferry.operators.lookups import CodeBook, Hop, Lookup, TableLookup
 from rowferry.operators.uniqueness import UniqueKey
 from rowferry.plans.fitting import Fit
 from rowferry.plans.journal import Journal
 from rowferry.sources.spec import TableSpec
-from rowferry.sources.stores import Store
+from rowferry.sources.stores import FrameStore, Store
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,10 @@ class Migration:
             return hop.on(self.target.read(hop.table))
         return self.codes.lookup(hop)
 
+    def with_source_table(self, table: str, rows: DataFrame) -> Self:
+        """This migration with ``rows``, such as a stream or one batch of it, standing in for a source table."""
+        return replace(self, source=FrameStore({table: rows}, behind=self.source))
+
     def describe_target(self, table: str) -> TableSpec:
         if not self.target.exists(table):
             raise SetupError(f"the target has no table {table}")
@@ -106,9 +111,13 @@ class Plan(ABC):
     def offer(self, migration: Migration, span: Span) -> Offer:
         """Check that the plan can run, and work out the rows that the target lacks."""
 
-    def keys_only(self) -> "Plan":
-        """The cheapest plan that finds the same missing keys."""
-        return self
+    def span_from(self, dates: DateRange, numbers: NumberRange) -> Span:
+        """Whichever of a run's two ranges this plan takes."""
+        return dates if self.ranged_by is DateRange else numbers
+
+    def offer_keys(self, migration: Migration, span: Span) -> Offer:
+        """Like ``offer`` and with the same checks, but the missing rows need have no more than their key."""
+        return self.offer(migration, span)
 
     def depends_on(self) -> set[str]:
         """The other target tables that this plan reads."""

@@ -63,9 +63,6 @@ class Recipe(Plan):
         """This recipe for a target that is declared differently, such as ``required=["hn"]``."""
         return replace(self, target=replace(self.target, **declarations))
 
-    def keys_only(self) -> "Recipe":
-        return self.only()
-
     def depends_on(self) -> set[str]:
         return {hop.table for hop in self._hops() if isinstance(hop, TableLookup)} - {self.target.name}
 
@@ -84,6 +81,10 @@ class Recipe(Plan):
         rows = rows.toDF(*(name.removeprefix(_MAPPED) for name in rows.columns))
         return Offer(fit, span, source, stored, rows, self.number_by or key, serials, warnings=fit.warnings())
 
+    def offer_keys(self, migration: Migration, span: Span) -> Offer:
+        warnings = self._check(migration).warnings()
+        return replace(self.only().offer(migration, span), warnings=warnings)
+
     def _hops(self) -> set[Hop]:
         return {hop for rule in self.columns.values() if isinstance(rule, Translate) for hop in rule.hops}
 

@@ -8,6 +8,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.errors import SetupError
 from rowferry.functions.columns import zero_if_null
 from rowferry.operators.filters import ALL_DATES, ALL_NUMBERS, DateRange, NumberRange
 from rowferry.operators.frames import stack
@@ -39,7 +40,7 @@ def load_tables(
     """
     by_table = {plan.target.name: plan for plan in plans}
     if len(by_table) < len(plans):
-        raise ValueError("a run may load each table only once")
+        raise SetupError("a run may load each table only once")
     needs = {table: plan.depends_on() & by_table.keys() for table, plan in by_table.items()}
     reports: dict[str, Report] = {}
 
@@ -55,7 +56,7 @@ def load_tables(
             return not_loaded(table, Status.ERROR, f"held back by the error in {', '.join(broken)}")
         plan = by_table[table]
         try:
-            return load(migration, plan, dates if plan.ranged_by is DateRange else numbers, dry_run=dry_run).report
+            return load(migration, plan, plan.span_from(dates, numbers), dry_run=dry_run).report
         except Exception as error:
             log.debug("%s failed", table, exc_info=True)
             return not_loaded(table, Status.ERROR, str(error) or repr(error))

@@ -1,15 +1,16 @@
 """The counts that a load reports about its missing rows, taken in one pass."""
 
-from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.constraints import VIOLATIONS
-from rowferry.operators.lookups import unmatched_columns
+from rowferry.operators.lookups import UNMATCHED
 from rowferry.plans.fitting import CUT
 
+_ROW = "_row"
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -20,33 +21,23 @@ class Tally:
 
 
 def note_columns(checked: DataFrame) -> list[str]:
-    """The columns that ``tally`` reads, none of which is stored."""
-    return [*unmatched_columns(checked), *_cut_flags(checked), VIOLATIONS]
+    """The text columns that say what happened to a row, and are null if nothing did. None is stored."""
+    return [name for name in checked.columns if name.startswith((UNMATCHED, CUT)) or name == VIOLATIONS]
 
 
 def tally(checked: DataFrame) -> Tally:
-    notes = [
-        _note(F.lit(True), "rows", "all"),
-        _note(F.isnotnull(VIOLATIONS), "rows", "failed"),
-        *(_note(F.col(flag), "cut", flag.removeprefix(CUT)) for flag in _cut_flags(checked)),
-        *(_note(F.isnotnull(code), "unmatched", name, code) for code, name in unmatched_columns(checked).items()),
-    ]
     totals = (
-        checked.select(F.explode(F.array(*notes)).alias("note"))
-        .where("note IS NOT NULL")
-        .groupBy("note.kind", "note.name")
-        .agg(F.count("*"), F.count_distinct("note.value"))
+        checked.withColumn(_ROW, F.lit(""))
+        .unpivot([], [_ROW, *note_columns(checked)], "note", "value")
+        .where("value IS NOT NULL")
+        .groupBy(F.substring_index("note", ":", 2))
+        .agg(F.count("*"), F.count_distinct("value"))
+        .collect()
     )
-    counts = defaultdict(dict)
-    for kind, name, rows, distinct_values in sorted(totals.collect()):
-        counts[kind][name] = distinct_values if kind == "unmatched" else rows
-    return Tally(counts["rows"].get("all", 0), counts["rows"].get("failed", 0), counts["unmatched"], counts["cut"])
-
-
-def _note(applies: Column, kind: str, name: str, column: str | None = None) -> Column:
-    value = F.col(column) if column else F.lit("")
-    return F.when(applies, F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"), value.alias("value")))
+    rows = {note: count for note, count, _ in totals}
+    values = {note: count for note, _, count in totals}
+    return Tally(rows.get(_ROW, 0), rows.get(VIOLATIONS, 0), _under(UNMATCHED, values), _under(CUT, rows))
 
 
-def _cut_flags(checked: DataFrame) -> list[str]:
-    return [name for name in checked.columns if name.startswith(CUT)]
+def _under(prefix: str, counts: dict[str, int]) -> dict[str, int]:
+    return {note.removeprefix(prefix): count for note, count in sorted(counts.items()) if note.startswith(prefix)}

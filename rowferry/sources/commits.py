@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowferry.operators.frames import no_rows
 from rowferry.sources.files import Location
 
 COMMIT = "commit_id"
 
 
-def write_once(writer: DataFrameWriter, destination: Location) -> None:
-    """Write a Parquet folder unless it already exists."""
-    if not destination.exists():
-        pending = destination.parent / f"_pending-{uuid.uuid4()}"
-        writer.parquet(pending.path)
-        pending.move_to(destination)
+def write_once(writer: DataFrameWriter, destination: Location) -> bool:
+    """Write a Parquet folder unless it already exists, and tell whether it was written."""
+    if destination.exists():
+        return False
+    pending = destination.parent / f"_pending-{uuid.uuid4()}"
+    writer.parquet(pending.path)
+    pending.move_to(destination)
+    return True
 
 
 class CommitTable:
@@ -33,18 +36,19 @@ class CommitTable:
     def exists(self) -> bool:
         return self.location.has_child(f"{COMMIT}=*")
 
-    def append(self, rows: DataFrame, name: int | str | None = None) -> None:
-        """Add rows. A commit that has a ``name`` happens at most once, so it is safe to replay."""
-        write_once(rows.write, self.location / f"{COMMIT}={uuid.uuid4() if name is None else name}")
+    def append(self, rows: DataFrame, name: int | str | None = None) -> bool:
+        """Add rows. A commit that has a ``name`` happens at most once; its replay returns false."""
+        return write_once(rows.write, self.location / f"{COMMIT}={uuid.uuid4() if name is None else name}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the numbered commits ``before`` one. With a schema the table may be empty."""
+        return self.versions(before).drop(COMMIT)
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """Like ``read``, with each row's ``commit_id``."""
+        spark = self.location.spark
         if self.schema and not self.exists():
-            return self.location.spark.read.schema(self.schema).parquet()
-        rows = self.read_with_commit()
-        return (rows if before is None else rows.where(F.col(COMMIT) < before)).drop(COMMIT)
-
-    def read_with_commit(self) -> DataFrame:
-        reader = self.location.spark.read
-        reader = reader.schema(self.schema) if self.schema else reader.option("mergeSchema", True)
-        return reader.parquet(self.location.path)
+            return no_rows(spark, self.schema).withColumn(COMMIT, F.lit(0))
+        reader = spark.read.schema(self.schema) if self.schema else spark.read.option("mergeSchema", True)
+        rows = reader.parquet(self.location.path)
+        return rows if before is None else rows.where(F.col(COMMIT) < before)

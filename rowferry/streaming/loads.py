@@ -1,14 +1,11 @@
 """Running any recipe or table sync continuously."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.plans.load import load
 from rowferry.plans.migration import Migration, Plan
 from rowferry.sources.files import Location
-from rowferry.sources.stores import FrameStore
 
 
 def continuous_load(
@@ -22,7 +19,6 @@ def continuous_load(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        source = FrameStore({table: batch}, behind=migration.source)
-        load(replace(migration, source=source), plan, attempt_of=f"{query_id}-{batch_id}")
+        load(migration.with_source_table(table, batch), plan, attempt_of=f"{query_id}-{batch_id}")
 
     return arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint.path)

@@ -1,12 +1,16 @@
 """Tables that a stream keeps up to date. Each lives in one folder, together with its checkpoint."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from rowferry.functions.columns import Desc
+from rowferry.operators.frames import stack
 from rowferry.operators.grouping import first_per_key
+from rowferry.session import stage
 from rowferry.sources.commits import COMMIT, CommitTable
 from rowferry.sources.files import Location
 
@@ -27,22 +31,43 @@ class GrowingTable:
 
 
 class CurrentTable:
-    """The latest row per ``key`` of a streaming aggregation.
+    """The current row of each ``key``. A batch writes the rows that it changed, and readers take the newest."""
 
-    A batch writes only the groups that it changed, and readers take each group from its newest batch.
-    """
-
-    def __init__(self, aggregates: DataFrame, key: Sequence[str], folder: Location) -> None:
-        self.aggregates = aggregates
+    def __init__(self, schema: StructType, key: Sequence[str], folder: Location) -> None:
         self.key = key
-        self.folder = folder
-        self.changes = CommitTable(folder / "changes", aggregates.schema)
+        self.checkpoint = (folder / "checkpoint").path
+        self.changes = CommitTable(folder / "changes", schema)
 
-    def writer(self) -> DataStreamWriter:
-        updates = self.aggregates.writeStream.outputMode("update").foreachBatch(self.changes.append)
-        return updates.option("checkpointLocation", (self.folder / "checkpoint").path)
+    def following(self, aggregates: DataFrame) -> DataStreamWriter:
+        """Keep up with a streaming aggregation, whose groups Spark holds in its state store."""
+
+        def write_batch(changed: DataFrame, batch_id: int) -> None:
+            if not self.changes.append(changed, batch_id):
+                # Spark saves a batch's state only if the batch is computed, so a replay cannot be skipped.
+                changed.write.format("noop").mode("append").save()
+
+        updates = aggregates.writeStream.outputMode("update").foreachBatch(write_batch)
+        return updates.option("checkpointLocation", self.checkpoint)
+
+    def accumulating(
+        self, arrivals: DataFrame, summarize: Callable[[DataFrame], DataFrame], merges: Sequence[Column]
+    ) -> DataStreamWriter:
+        """Have each batch summarized by key, and combine that with the current rows by the aggregates ``merges``.
+
+        The table is its own state, so it may have more groups than executors could hold, and ``summarize``
+        runs as a batch query, whose joins can split a hot key.
+        """
+
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            news, key = stage(summarize(batch)), F.struct(*self.key)
+            touched = news.select(key.alias("_touched"))
+            versions = self.changes.versions(before=batch_id).join(touched, key == F.col("_touched"), "left_semi")
+            self.changes.append(stack([self._newest(versions), news]).groupBy(*self.key).agg(*merges), batch_id)
+
+        return arrivals.writeStream.foreachBatch(add_batch).option("checkpointLocation", self.checkpoint)
 
     def read(self) -> DataFrame:
-        if not self.changes.exists():
-            return self.changes.read()
-        return first_per_key(self.changes.read_with_commit(), self.key, [Desc(COMMIT)]).drop(COMMIT)
+        return self._newest(self.changes.versions())
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.key, [Desc(COMMIT)]).drop(COMMIT)
