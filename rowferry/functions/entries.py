@@ -11,6 +11,11 @@ def first_entry(entries: ColumnOrName) -> Column:
     return F.get(entries, 0)
 
 
+def first_entry_with(entries: str, field: str, value: str) -> Column:
+    """The first listed entry whose ``field`` equals ``value``; null if there is none."""
+    return F.get(entries, F.array_position(F.col(entries)[field], value).cast("int") - 1)
+
+
 def entries_with(entries: ColumnOrName, field: str, value: str) -> Column:
     """The entries whose ``field`` equals ``value``, in list order."""
     return F.filter(entries, lambda entry: entry[field] == value)

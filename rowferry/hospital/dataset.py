@@ -27,6 +27,7 @@ DEFAULT_PATIENT_NUMBERS = NumberRange(1, 999_999_999)
 class Hospital(Migration):
     """A migration whose source, code lists and ledger of loaded rows lie in one data folder."""
 
+    target: OverlayStore
     output: Location
 
     def ledger(self, *tables: str) -> DataFrame:

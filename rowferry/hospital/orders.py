@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import ColumnOrName, aliased
-from rowferry.functions.entries import entries_with, first_entry
+from rowferry.functions.entries import entries_with, first_entry_with
 from rowferry.functions.numbers import exact_sum
 from rowferry.functions.text import concat_present, recode
 from rowferry.hospital.encounters import ACTIVE, admissions, of_visits, visits
@@ -62,7 +62,7 @@ def usage_key(drug: Column) -> Column:
 
 def first_usage_key() -> Column:
     """The key of an order's first active drug entry; empty if it has none."""
-    return usage_key(first_entry(active_drugs()))
+    return usage_key(first_entry_with("drugs", "order_drug_active", ACTIVE))
 
 
 def flagged(flags: tuple[str, ...]) -> Column:

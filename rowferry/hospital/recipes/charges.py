@@ -104,10 +104,9 @@ DRUG_USAGES = Recipe(
 )
 
 
-def with_charge_links(lines: DataFrame) -> DataFrame:
-    """Add what a charge's links are looked up by. Only inpatient lines belong to a batch."""
-    batched = F.when(encounters.is_inpatient(), F.col("t_order_id"))
-    return lines.withColumns({"usage_key": orders.first_usage_key(), "batched_order_id": batched})
+def with_batch_link(lines: DataFrame) -> DataFrame:
+    """Add the id by which a charge's batch is looked up. Only inpatient lines belong to a batch."""
+    return lines.withColumn("batched_order_id", F.when(encounters.is_inpatient(), F.col("t_order_id")))
 
 
 def _charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
@@ -116,8 +115,9 @@ def _charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
     visits = encounters.visits(hospital.source).join(plans, "t_visit_id", "left")
     derived = aliased(vstdate=date_of(BEGAN), vsttime=time_of(BEGAN), vn=encounters.outpatient_number())
     lines = orders.live_orders(hospital.source).where(period.covers_either_calendar("order_date_time"))
+    lines = lines.withColumns({"usage_key": orders.first_usage_key(), "ordered_at": to_gregorian("order_date_time")})
     lines = encounters.of_visits(lines, visits, "f_visit_type_id", "visit_hn", "an", "b_contract_plans_id", *derived)
-    return with_charge_links(lines).withColumn("ordered_at", to_gregorian("order_date_time"))
+    return with_batch_link(lines)
 
 
 CHARGES = Recipe(

@@ -8,7 +8,7 @@ from rowferry.functions.dates import date_of, time_of, whole_seconds
 from rowferry.functions.text import first_non_empty, recode
 from rowferry.hospital import orders
 from rowferry.hospital.code_lists import HEADER_OF_ORDER, LOGIN
-from rowferry.hospital.encounters import OUTPATIENT, encounter_number
+from rowferry.hospital.encounters import OUTPATIENT, encounter_number, of_visits, visits
 from rowferry.operators.filters import DateRange
 from rowferry.operators.joins import attach
 from rowferry.operators.lookups import Translate
@@ -36,13 +36,13 @@ def result_summaries(source: Store) -> DataFrame:
     return source.read("t_result_lab").groupBy(orders.RESULT_LINK).agg(*summary)
 
 
-def _dated_orders(hospital: Migration, period: DateRange) -> DataFrame:
-    visit_columns = ("visit_hn", "f_visit_type_id", encounter_number().alias("encounter"))
-    return orders.chargeable_orders(hospital.source, *visit_columns).where(period.covers("order_date_time"))
+def _of_known_visits(rows: DataFrame, source: Store) -> DataFrame:
+    return of_visits(rows, visits(source), "visit_hn", "f_visit_type_id", encounter_number().alias("encounter"))
 
 
 def lab_orders(hospital: Migration, period: DateRange) -> DataFrame:
-    return orders.in_item_group(_dated_orders(hospital, period), hospital.codes, orders.LAB_GROUP)
+    ordered = orders.in_item_group(orders.live_orders(hospital.source, period), hospital.codes, orders.LAB_GROUP)
+    return _of_known_visits(ordered, hospital.source)
 
 
 def _with_report(headers: DataFrame, hospital: Migration) -> DataFrame:
@@ -96,8 +96,9 @@ LAB_HEADERS = Recipe(
 
 def _ordered_results(hospital: Migration, period: DateRange) -> DataFrame:
     """Results, active or not, with their order and the ``panel`` that the ordered item stands for."""
-    ordered = _dated_orders(hospital, period).withColumnRenamed("b_item_id", "ordered_item")
+    ordered = orders.live_orders(hospital.source, period).withColumnRenamed("b_item_id", "ordered_item")
     results = attach(hospital.source.read("t_result_lab"), ordered, orders.RESULT_LINK, "inner")
+    results = _of_known_visits(results, hospital.source)
     return hospital.codes.translate(results, panel=Translate("ordered_item", "lab_set"))
 
 

@@ -11,7 +11,7 @@ from rowferry.hospital import orders, recipes
 from rowferry.hospital.code_lists import HEADER_OF_ORDER, WARD_OF_ADMISSION
 from rowferry.hospital.dataset import DEFAULT_PATIENT_NUMBERS, DEFAULT_PERIOD, open_hospital
 from rowferry.hospital.recipes import RECIPES, plan_for
-from rowferry.hospital.recipes.charges import drug_entries, with_charge_links
+from rowferry.hospital.recipes.charges import drug_entries, with_batch_link
 from rowferry.hospital.recipes.labs import lab_orders
 from rowferry.operators.filters import ALL_DATES, DateRange, NumberRange
 from rowferry.operators.joins import flag_missing
@@ -133,7 +133,7 @@ def migrate_drug_chain(
 
 
 def _inpatient_lines(hospital: Migration, period: DateRange) -> DataFrame:
-    return with_charge_links(orders.inpatient_orders(hospital.source, period))
+    return with_batch_link(orders.inpatient_orders(hospital.source, period))
 
 
 def _drug_lines(hospital: Migration, period: DateRange) -> DataFrame:

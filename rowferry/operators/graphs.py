@@ -87,9 +87,10 @@ def _skip_ahead(state: DataFrame) -> DataFrame:
     if_no_wider = F.when(F.size("beyond") <= 1, beyond).otherwise(F.array(_link(F.col("ancestor"), distance)))
     merged = answers.groupBy("node", "parent_count").agg(
         F.max(F.greatest("wave", _capped(F.col("its_wave") + distance))).alias("wave"),
-        _longest_links(F.flatten(F.collect_list(beyond))).alias("bold"),
-        _longest_links(F.flatten(F.collect_list(if_no_wider))).alias("cautious"),
+        F.sort_array(F.flatten(F.collect_list(beyond))).alias("bold"),
+        F.sort_array(F.flatten(F.collect_list(if_no_wider))).alias("cautious"),
     )
+    merged = merged.withColumns({name: _longest_links(name) for name in ("bold", "cautious")})
     awaited = F.when(F.size("bold") <= _MAX_AWAITED, F.col("bold")).otherwise(F.col("cautious"))
     return merged.select("node", "parent_count", "wave", awaited.alias("awaited"))
 
@@ -102,10 +103,6 @@ def _capped(distance: Column) -> Column:
     return F.least(distance, F.lit(_MAX_DISTANCE))
 
 
-def _longest_links(links: Column) -> Column:
-    """One link per ancestor: the longest."""
-
-    def outdone(link: Column) -> Column:
-        return F.exists(links, lambda other: (other["ancestor"] == link["ancestor"]) & (other > link))
-
-    return F.filter(F.array_distinct(links), lambda link: ~outdone(link))
+def _longest_links(links: str) -> Column:
+    """From a sorted list, the last and so the longest link to each ancestor."""
+    return F.filter(links, lambda link, index: ~link["ancestor"].eqNullSafe(F.get(links, index + 1)["ancestor"]))

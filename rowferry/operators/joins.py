@@ -10,6 +10,7 @@ from rowferry.functions.columns import all_of, all_present
 from rowferry.functions.dates import date_of
 from rowferry.functions.keys import as_text
 from rowferry.operators.frames import stack
+from rowferry.operators.grouping import content_order
 
 # One name or several that both sides share, or a mapping from left names to right names.
 Keys = str | Sequence[str] | Mapping[str, str]
@@ -26,10 +27,21 @@ def attach(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") ->
     pairs = _key_pairs(on)
     hidden = {right: f"_detail_key{index}" for index, right in enumerate(pairs.values())}
     details = details.where(all_present(hidden)).withColumnsRenamed(hidden)
+    conditions = [F.equal_null(left, hidden[right]) for left, right in pairs.items()]
     if how in ("inner", "left_semi"):
         rows = rows.where(all_present(pairs))
-    condition = all_of(F.equal_null(left, hidden[right]) for left, right in pairs.items())
-    return rows.join(details, condition, how).drop(*hidden.values())
+    else:
+        lane = F.when(all_present(pairs), 0).otherwise(scatter(rows))
+        conditions.append(lane == F.when(all_present(hidden.values()), 0))
+    return rows.join(details, all_of(conditions), how).drop(*hidden.values())
+
+
+def scatter(rows: DataFrame) -> Column:
+    """A number by which to shuffle the rows that have no key, which would otherwise all go to one task.
+
+    It is the hash of the first scalar column, which is usually an id.
+    """
+    return F.hash(F.lit(0), *content_order(rows)[:1])
 
 
 def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:

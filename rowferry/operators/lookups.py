@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowferry.errors import SetupError
 from rowferry.functions.columns import aliased
 from rowferry.functions.text import default_if_blank, list_items, null_if_empty
+from rowferry.operators.joins import scatter
 
 # ``translate`` leaves each unmatched input in a column named "_unmatched:<lookup>:<field>".
 UNMATCHED = "_unmatched:"
@@ -93,7 +94,7 @@ def translate(
     With ``track``, unmatched input is kept in further columns. In a chain a null result counts as
     unmatched and only the failing hop is charged; a rule with a fallback loses nothing and is not tracked.
     """
-    original = rows.columns
+    original, no_code = rows.columns, scatter(rows).cast("string")
     answers: dict[tuple, _Answer] = {}
     added: dict[str, Column] = {}
     for name, rule in rules.items():
@@ -101,7 +102,7 @@ def translate(
         for depth, hop in enumerate(rule.hops, 1):
             path = (rule.field, *rule.hops[:depth])
             if path not in answers:
-                rows, answers[path] = _ask(rows, value, find(hop), f"_answer{len(answers)}")
+                rows, answers[path] = _ask(rows, value, find(hop), f"_answer{len(answers)}", no_code)
             answer = answers[path]
             value = answer.value
             if track and not rule.has_fallback:
@@ -125,9 +126,11 @@ def _entries(lists: DataFrame) -> DataFrame:
     return values.selectExpr("concat(list_name, ':', match_value) AS code", "value")
 
 
-def _ask(rows: DataFrame, value: Column, lookup: Lookup, name: str) -> tuple[DataFrame, _Answer]:
+def _ask(rows: DataFrame, value: Column, lookup: Lookup, name: str, no_code: Column) -> tuple[DataFrame, _Answer]:
+    """Rows without a code ask for ``no_code``, which has no colon and so matches nothing."""
     code, found = null_if_empty(value.cast("string")), F.col(f"{name}_code")
-    joined = rows.join(lookup.entries.toDF(f"{name}_code", name), F.concat(F.lit(lookup.prefix), code) == found, "left")
+    asked = F.coalesce(F.concat(F.lit(lookup.prefix), code), no_code)
+    joined = rows.join(lookup.entries.toDF(f"{name}_code", name), asked == found, "left")
     return joined, _Answer(code, F.isnotnull(found), F.col(name))
 
 

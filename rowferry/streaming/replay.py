@@ -14,7 +14,7 @@ from rowferry.sources.stores import ParquetStore
 def replay(
     store: ParquetStore, table: str, scratch: Location, batches: int, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Stream those ``columns`` of a table in about ``batches`` batches.
+    """Stream those ``columns`` of a table in up to ``batches`` batches.
 
     A table that is a folder is read in place, and files added to it later are picked up too. A table that is
     a single file is first cut into pieces under ``scratch``, once.
@@ -25,8 +25,8 @@ def replay(
         if not location.exists():
             write_once(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)), location)
     files = len(store.spark.read.schema(rows.schema).parquet(location.path).inputFiles())
-    reader = store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, files // batches))
-    return reader.parquet(location.path)
+    per_batch = max(1, math.ceil(files / batches))
+    return store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(location.path)
 
 
 def run_available(writer: DataStreamWriter) -> None:

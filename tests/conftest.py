@@ -14,11 +14,13 @@ from tests.support import add_file, arrow_table, code_lists
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
+    # The tests run thousands of tiny queries, which never repay the JVM's optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     return open_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.log.level": "ERROR",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",

@@ -13,7 +13,7 @@ from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach, flag_missing, missing_from, with_children
 from rowferry.operators.numbering import number_rows, with_group_value
 from rowferry.session import shared_folder
-from tests.support import plan_of
+from tests.support import bag, plan_of
 
 ROWS = 60_000
 
@@ -35,6 +35,10 @@ def skewed(spark, settings):
     return rows.selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key", "sha(string(id)) AS v")
 
 
+def largest_partition(rows) -> int:
+    return max(bag(rows.withColumn("partition", F.spark_partition_id()).toArrow().select(["partition"])).values())
+
+
 def per_key(rows):
     return rows.groupBy("key").agg(F.min("id").alias("first"))
 
@@ -63,14 +67,19 @@ def test_a_hot_key_is_split_across_tasks(skewed, join):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("join", [lambda rows: attach(rows, per_key(rows), "key"), translated])
+def test_rows_without_a_key_are_spread_even_without_adaptive_execution(skewed, settings, join):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert largest_partition(join(skewed.replace("0", None, "key"))) < ROWS / 10
+
+
 def test_groups_are_cut_down_before_the_shuffle(skewed):
     plan = plan_of(first_per_key(skewed, ["key"], ["id"]))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
 def test_a_huge_group_is_numbered_by_many_tasks(skewed):
-    numbered = number_rows(skewed, ["key", "id"], "n")
-    assert max(size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()) < ROWS / 10
+    assert largest_partition(number_rows(skewed, ["key", "id"], "n")) < ROWS / 10
 
 
 def test_a_dry_run_pushes_its_filters_down_and_reads_only_keys(spark, tiny_data, settings):
