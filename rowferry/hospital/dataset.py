@@ -54,11 +54,11 @@ def open_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``output_dir`` again to carry on from an earlier run; by default it is a new folder inside the shared one.
     """
     output = Location(spark, output_dir or new_run_folder(spark))
-    tables = hospital_tables(spark, data_dir)
+    tables, lists = hospital_tables(spark, data_dir), [*SOURCE_LISTS, *TARGET_LISTS]
     return Hospital(
         source=tables,
         target=OverlayStore(LedgerStore(tables), (output / "target").path),
         journal=Journal(spark, (output / "journal").path),
-        codes=CodeBook(tables.read(CODE_MAP.name), declared=[*SOURCE_LISTS, *TARGET_LISTS]),
+        codes=CodeBook(tables.read(CODE_MAP.name), lists, stored_bytes=tables.location(CODE_MAP.name).size()),
         output=output,
     )

@@ -14,6 +14,7 @@ from rowferry.operators.joins import scatter
 
 # ``translate`` leaves each unmatched input in a column named "_unmatched:<lookup>:<field>".
 UNMATCHED = "_unmatched:"
+SMALL_CODE_BOOK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -147,17 +148,22 @@ def _result(rule: Translate, answer: _Answer) -> Column:
 class CodeBook:
     """Named code lists, stacked in one table of ``list_name``, ``match_value`` and ``ret_value``.
 
-    All lists are reduced to one lookup table, so a query that uses a dozen of them reads it once and, if
-    Spark finds it small enough, broadcasts it once. Lists named in ``declared`` exist even without rows.
+    All lists are reduced to one lookup table, so a query that uses a dozen of them reads and broadcasts it once.
+
+    Args:
+        declared: Lists that exist even if they have no rows.
+        stored_bytes: The table's size, if known. A small table is always broadcast; for any other, Spark decides.
     """
 
-    def __init__(self, table: DataFrame, declared: Collection[str] = ()) -> None:
+    def __init__(self, table: DataFrame, declared: Collection[str] = (), stored_bytes: int | None = None) -> None:
         self.table = table
         self.declared = frozenset(declared)
+        self.is_small = stored_bytes is not None and stored_bytes <= SMALL_CODE_BOOK_BYTES
 
     @cached_property
     def _all_entries(self) -> DataFrame:
-        return _entries(self.table)
+        entries = _entries(self.table)
+        return F.broadcast(entries) if self.is_small else entries
 
     def lookup(self, name: str) -> Lookup:
         return Lookup(self._all_entries, prefix=f"{name}:")

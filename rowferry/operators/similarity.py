@@ -12,24 +12,30 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import aliased, all_present
 from rowferry.operators.frames import stack
 from rowferry.operators.joins import attach, missing_from
+from rowferry.operators.numbering import with_group_value
 from rowferry.session import stage
 
+# Rows with the very same text are paired in lanes of this many, so that their pairs spread over many tasks.
+_COPIES_PER_LANE = 100
 
-def similar_pairs(
-    rows: DataFrame, identity: str, block: str, text: str, edits: int, crowd: int = 32
-) -> DataFrame:
+
+def similar_pairs(rows: DataFrame, identity: str, block: str, text: str, edits: int, crowd: int = 32) -> DataFrame:
     """All pairs of rows with the same ``block`` whose ``text`` is at most ``edits`` edits apart.
 
     Gives the two rows as the structs ``a`` and ``b``, with the lower ``identity`` first, and their
     ``distance``. A bucket is cut further while it would give each text more than ``crowd`` partners.
     """
     rows = rows.where(all_present([block, text])).select(*aliased(block=block, text=text, row=F.struct("*")))
-    texts = rows.groupBy("block", "text").count()
-    repeated = texts.where("count > 1").select("block", "text", *aliased(other="text", distance=F.lit(0)))
-    matches = stack([_similar_texts(texts.drop("count"), edits, crowd), repeated])
+    rows = with_group_value(rows, ["block", "text"], F.count("*"), "copies")
+    lane = F.pmod(F.hash(F.col("row")[identity]), F.ceil(F.col("copies") / _COPIES_PER_LANE))
+    rows = stage(rows.withColumn("lane", lane))
 
-    half = attach(rows, matches, ["block", "text"], "inner")
-    pairs = attach(half, rows.withColumnRenamed("row", "partner"), {"block": "block", "other": "text"}, "inner")
+    lanes = rows.select("block", F.col("text").alias("other"), "lane", "copies").distinct()
+    equal = lanes.where("copies > 1").withColumns({"text": F.col("other"), "distance": F.lit(0)})
+    similar = attach(_similar_texts(rows.select("block", "text").distinct(), edits, crowd), lanes, ["block", "other"])
+    half = attach(rows.select("block", "text", "row"), stack([similar, equal]), ["block", "text"], "inner")
+    partners = rows.select("block", "lane", *aliased(other="text", partner="row"))
+    pairs = attach(half, partners, ["block", "other", "lane"], "inner")
     in_order = F.col("row")[identity] < F.col("partner")[identity]
     return pairs.where(in_order | (F.col("distance") > 0)).select(
         F.when(in_order, F.col("row")).otherwise(F.col("partner")).alias("a"),

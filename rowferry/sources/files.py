@@ -27,6 +27,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def has_child(self, pattern: str) -> bool:
         system, path = (self / pattern)._resolve()
         return bool(system.globStatus(path))

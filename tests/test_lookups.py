@@ -48,6 +48,16 @@ def test_all_lists_share_one_broadcast(frame, codes):
     assert plan_of(rows).count("ReusedExchange") == 2
 
 
+@pytest.mark.parametrize(("stored_bytes", "broadcast"), [(1000, True), (10**9, False), (None, False)])
+def test_only_a_book_known_to_be_small_is_hinted(frame, codes, settings, stored_bytes, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    book = CodeBook(codes.table, stored_bytes=stored_bytes)
+
+    plan = plan_of(book.translate(frame("x string", INPUTS), a=Translate("x", "first")))
+
+    assert ("Broadcast" in plan) == broadcast
+
+
 def test_absent_lists_are_named_unless_declared(codes):
     with pytest.raises(SetupError, match="third"):
         codes.require(["first", "third"])

@@ -134,10 +134,18 @@ def test_cutting_up_crowded_buckets_loses_no_pair(frame, stagings, edits):
 
     pairs = similarity.similar_pairs(rows, "id", "block", "name", edits, crowd=3)
 
-    assert len(stagings) > 2
+    assert len(stagings) > 3
     assert bag(pairs.select("a.id", "b.id", "distance").collect()) == bag([d for d in distances if d[2] <= edits])
 
 
+def test_many_copies_of_one_name_give_each_pair_once(frame):
+    rows = frame("id int, block int, name string", [(id_, 0, "same" if id_ else "sane") for id_ in range(250)])
+
+    pairs = similarity.similar_pairs(rows, "id", "block", "name", edits=1).select("a.id", "b.id", "distance")
+
+    assert bag(pairs.collect()) == bag([(a, b, int(a == 0)) for a, b in combinations(range(250), 2)])
+
+
 def test_a_long_chain_becomes_one_cluster_in_few_passes(frame, stagings):
     ids = list(range(300))
     random.Random(2).shuffle(ids)
