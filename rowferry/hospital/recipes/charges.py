@@ -10,13 +10,16 @@ from rowferry.hospital import encounters, orders
 from rowferry.hospital.code_lists import BATCH_OF_ORDER, LOGIN, NUMBER_OF_USAGE, WARD_OF_ADMISSION
 from rowferry.hospital.encounters import BEGAN, TOP_PRIORITY_PAYMENT
 from rowferry.operators.filters import DateRange
+from rowferry.operators.grouping import first_per_key
 from rowferry.operators.lookups import Translate
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Derive, Guid, Serial
+from rowferry.session import stage
 from rowferry.sources.spec import TableSpec
 
 USAGE_NUMBER_WIDTH = 7
+FIRST_ENTRY = ("t_order_id", "entry_index")
 
 
 def _order_batches(hospital: Migration, period: DateRange) -> DataFrame:
@@ -58,9 +61,10 @@ def drug_entries(hospital: Migration, period: DateRange) -> DataFrame:
     return entries.select("t_order_id", "entry_index", "drug.*", orders.usage_key(F.col("drug")).alias("usage_key"))
 
 
-def _coded_drug_entries(hospital: Migration, period: DateRange) -> DataFrame:
+def _coded_usages(hospital: Migration, period: DateRange) -> DataFrame:
+    """The first entry of each combination of parts. These are few, so they are kept rather than found again."""
     entries = hospital.codes.translate(
-        drug_entries(hospital, period),
+        stage(first_per_key(drug_entries(hospital, period), orders.USAGE_PARTS, FIRST_ENTRY)),
         instruction_number=Translate("b_item_drug_instruction_id", "instruction_number"),
         unit_number=Translate("b_item_drug_uom_id_use", "uom_number"),
         frequency_number=Translate("b_item_drug_frequency_id", "frequency_number"),
@@ -84,8 +88,8 @@ def with_usage_label(entries: DataFrame, hospital: Migration) -> DataFrame:
 
 DRUG_USAGES = Recipe(
     TableSpec("drugusage", key=["hos_guid"]),
-    source=_coded_drug_entries,
-    prefer=["t_order_id", "entry_index"],
+    source=_coded_usages,
+    prefer=FIRST_ENTRY,
     enrich=with_usage_label,
     columns={
         "hos_guid": "usage_key",

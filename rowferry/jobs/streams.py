@@ -29,6 +29,8 @@ BATCHES = 3
 
 _ORDER_COLUMNS = ("t_order_id", "t_visit_id", "f_order_status_id", "b_item_id")
 _PRICED_COLUMNS = (*_ORDER_COLUMNS, "order_date_time", "order_staff_order", "order_qty", "order_price")
+_RESULT_COLUMNS = ("t_order_id", "b_item_id", "result_lab_value", "record_date_time")
+_FLAGGED_RESULT_COLUMNS = (*_RESULT_COLUMNS, "t_visit_id", "result_lab_normal_flag")
 
 
 def stream_sync_table(
@@ -37,7 +39,7 @@ def stream_sync_table(
     """Append the first result to arrive for each lab order and test; results without a whole key are quarantined."""
     hospital = open_hospital(spark, data_dir, output_dir)
     folder = hospital.output / "result_sync"
-    results = replay(hospital.source, "t_result_lab", folder, batches)
+    results = replay(hospital.source, "t_result_lab", folder, batches, _RESULT_COLUMNS)
     columns = aliased(
         hos_guid=null_if_empty("t_order_id"),
         lab_items_code=null_if_empty("code"),
@@ -125,7 +127,7 @@ def stream_lab_results(
         abnormal_result=orders.flagged(orders.ABNORMAL_FLAGS),
         critical_result=orders.flagged(orders.CRITICAL_FLAGS),
     )
-    results = replay(hospital.source, "t_result_lab", folder, batches)
+    results = replay(hospital.source, "t_result_lab", folder, batches, _FLAGGED_RESULT_COLUMNS)
     pairing = Pairing(results, live, orders.RESULT_LINK, columns, folder)
     run_available(pairing.writer())
     return pairing.read()

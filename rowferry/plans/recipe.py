@@ -34,7 +34,7 @@ class Recipe(Plan):
         rank: Adds the fields that depend on all rows of the range, such as a place in a queue.
         enrich: Adds the fields that only the missing rows need. It must keep each row exactly once.
         needing_text: Fields for which a blank value drops the row.
-        key_is_unique: A promise that no two source rows share a key, which saves a shuffle.
+        key_is_unique: A promise that no two source rows share a key, which saves sorting them.
         prefer: Which row wins among those that share a key; by default the least in all its fields.
         apart_by: Fields in which rows may differ to be kept although they share a key.
         number_by: The order of running ids, by target columns or source fields; by default the key.
@@ -120,7 +120,10 @@ class Recipe(Plan):
         probes = {probe: fit.stored_key(name, rows.schema[_MAPPED + name]) for probe, name in key.items()}
         first = next(iter(key))
         rows = drop_blank(rows.withColumns(probes), inputs.get(first, first), self.needing_text)
-        if not self.key_is_unique:
+        if self.key_is_unique:
+            # A large target needs this shuffle anyway. With a small one, it evens out what a hot join key left.
+            rows = rows.repartition(*key)
+        else:
             # Different codes that both translate to null are still different things.
             untranslated = [F.when(F.isnull(probe), F.col(field)) for probe, field in inputs.items()]
             rows = first_per_key(rows, [*key, *untranslated, *self.apart_by], self.prefer or content_order(rows))

@@ -1,61 +1,54 @@
 """Pairing child rows with their parent while both arrive as streams, in either order and however far apart."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.functions.columns import all_present
-from rowferry.operators.frames import stack
+from rowferry.operators.frames import stack, stack_labelled
 from rowferry.operators.joins import attach
-from rowferry.session import side_by_side
-from rowferry.sources.commits import CommitTable
+from rowferry.sources.commits import COMMIT, CommitTable
 from rowferry.sources.files import Location
 
 
 class Pairing:
-    """Writes the ``columns`` of each child and the parent with its ``on``, which no two parents may share.
+    """Writes the ``columns`` of each child and parent that agree in ``on``, as soon as the later of them arrives.
 
-    Without a bound on lateness, Spark's own stream-to-stream join would keep every row of both sides in the
-    executors' state, with all children of one parent in one partition. This keeps only the parents and the
-    children that came before theirs, as tables, and pairs them with batch joins, which can split a hot key.
+    Without a bound on lateness, Spark's own stream-to-stream join would hold both sides in the executors' state
+    for ever, with all children of one parent in one partition. This holds them in a table instead and pairs them
+    with batch joins, which can split a hot key.
     """
 
     def __init__(
         self, children: DataFrame, parents: DataFrame, on: Sequence[str], columns: Sequence[Column], folder: Location
     ) -> None:
-        self.sides = {"child": children, "parent": parents}
+        sides = {"child": children, "parent": parents}
+        records = {side: rows.where(all_present(on)).select(F.struct("*").alias(side)) for side, rows in sides.items()}
+        self.arrivals = stack_labelled("side", records)
         self.on = on
         self.columns = columns
-        self.folder = folder
-        self.parents = CommitTable(folder / "parents", parents.schema)
-        self.early_children = CommitTable(folder / "early_children", children.schema)
+        self.checkpoint = (folder / "checkpoint").path
+        self.held = CommitTable(folder / "held", self.arrivals.schema)
         self.pairs = CommitTable(folder / "pairs", self._paired(children, parents).schema)
 
     def writer(self) -> DataStreamWriter:
-        arrivals = stack(
-            rows.where(all_present(self.on)).select(F.lit(side).alias("side"), F.struct("*").alias(side))
-            for side, rows in self.sides.items()
-        )
-        writer = arrivals.writeStream.foreachBatch(self._pair_batch)
-        return writer.option("checkpointLocation", (self.folder / "checkpoint").path)
+        return self.arrivals.writeStream.foreachBatch(self._pair_batch).option("checkpointLocation", self.checkpoint)
 
     def read(self) -> DataFrame:
         return self.pairs.read()
 
     def _pair_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Only earlier batches are read back, so a replay gives the same rows whichever commits it finds done."""
-        children, new_parents = (batch.where(F.col("side") == side).select(f"{side}.*") for side in self.sides)
-        parents = stack([self.parents.read(before=batch_id), new_parents])
-        released = self._paired(self.early_children.read(before=batch_id), new_parents)
-        additions = {
-            self.pairs: stack([self._paired(children, parents), released]),
-            self.early_children: attach(children, parents, self.on, "left_anti"),
-            self.parents: new_parents,
-        }
-        side_by_side(batch.sparkSession, [partial(table.append, rows, batch_id) for table, rows in additions.items()])
+        self.held.append(batch, batch_id)
+        held, is_new = self.held.versions(), F.col(COMMIT) == batch_id
+
+        def rows(side: str, arrival: Column) -> DataFrame:
+            return held.where((F.col("side") == side) & arrival).select(f"{side}.*")
+
+        of_new_children = self._paired(rows("child", is_new), rows("parent", F.lit(True)))
+        of_waiting_children = self._paired(rows("child", ~is_new), rows("parent", is_new))
+        self.pairs.append(stack([of_new_children, of_waiting_children]), batch_id)
 
     def _paired(self, children: DataFrame, parents: DataFrame) -> DataFrame:
         return attach(children, parents, self.on, "inner").select(*self.columns)
