@@ -116,8 +116,7 @@ def _snapshot(args: argparse.Namespace) -> None:
 
 def _list_jobs(args: argparse.Namespace) -> None:
     """List the jobs that run on a hospital data folder."""
-    for name, job in all_jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _run_job(args: argparse.Namespace) -> None:

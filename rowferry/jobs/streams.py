@@ -1,7 +1,8 @@
 """Jobs that load rows as they arrive.
 
 Each takes in what its source folder holds, in several batches, and returns the table as it then stands. Run it
-again with the same ``output_dir`` to take in only what has arrived since, or to carry on after a stop.
+again with the same ``output_dir`` to take in only what has arrived since, or to carry on after a stop. They
+write fewer columns than the recipes do, so they should not share that folder with a batch migration.
 """
 
 from dataclasses import replace

@@ -165,6 +165,10 @@ class CodeBook:
         entries = _entries(self.table)
         return F.broadcast(entries) if self.is_small else entries
 
+    @cached_property
+    def _filled_lists(self) -> set[str]:
+        return {name for (name,) in self.table.select("list_name").distinct().collect()}
+
     def lookup(self, name: str) -> Lookup:
         return Lookup(self._all_entries, prefix=f"{name}:")
 
@@ -177,9 +181,6 @@ class CodeBook:
 
     def require(self, names: Iterable[str]) -> None:
         """Fail if a list is absent, before a load stores nulls that it could never correct."""
-        absent = set(names) - self.declared
-        if absent:
-            found = self.table.where(F.col("list_name").isin(*absent)).select("list_name").distinct()
-            absent -= {row.list_name for row in found.collect()}
-        if absent:
+        undeclared = set(names) - self.declared
+        if undeclared and (absent := undeclared - self._filled_lists):
             raise SetupError(f"no such code lists: {', '.join(sorted(absent))}")

@@ -11,7 +11,7 @@ from rowferry.functions.conversion import convert
 from rowferry.functions.keys import as_text
 from rowferry.functions.text import cut_to
 from rowferry.operators.cleaning import restrict_columns
-from rowferry.operators.constraints import Constraint, Convertible, MaxLength, Required
+from rowferry.operators.constraints import VIOLATIONS, Constraint, Convertible, MaxLength, Required
 from rowferry.sources.spec import TableSpec
 
 # ``Fit.clean`` flags each cut value in a column named "_cut:<column>".
@@ -27,6 +27,8 @@ class Fit:
         self.columns = [name for name in provided if name in self.types or spec.schema is None]
         self.dropped = [name for name in provided if name not in self.columns]
         self.unfilled = [name for name in self.types if name not in provided]
+        if awkward := [name for name in self.types or self.columns if "." in name or "`" in name or name == VIOLATIONS]:
+            raise SetupError(f"columns of {spec.name} that cannot be loaded under their name: {', '.join(awkward)}")
 
     def warnings(self) -> list[str]:
         notes = {

@@ -34,7 +34,7 @@ class CommitTable:
         self.schema = schema
 
     def exists(self) -> bool:
-        return self.location.has_child(f"{COMMIT}=*")
+        return self.location.first_child(f"{COMMIT}=*") is not None
 
     def append(self, rows: DataFrame, name: int | str | None = None) -> bool:
         """Add rows. A commit that has a ``name`` happens at most once; its replay returns false."""

@@ -32,9 +32,11 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def has_child(self, pattern: str) -> bool:
+    def first_child(self, pattern: str) -> str | None:
+        """The name of a file or folder in here that matches the glob ``pattern``, if there is one."""
         system, path = (self / pattern)._resolve()
-        return bool(system.globStatus(path))
+        matches = system.globStatus(path)
+        return matches[0].getPath().getName() if matches else None
 
     def move_to(self, destination: "Location") -> None:
         system, path = self._resolve()

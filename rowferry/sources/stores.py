@@ -58,7 +58,11 @@ class ParquetStore(Store):
         return reader.parquet(self.location(table).path)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.location(table).path)
+        """Add files to the table's folder, in the partition folders that it already uses."""
+        location = self.location(table)
+        if location.exists() and not location.is_folder():
+            raise SetupError(f"{location.path} is a single file; only a folder can be appended to")
+        rows.write.mode("append").partitionBy(*_partition_columns(location)).parquet(location.path)
 
     def describe(self, table: str) -> TableSpec:
         declared = self._declared(table)
@@ -139,3 +143,9 @@ class OverlayStore(Store):
 
     def describe(self, table: str) -> TableSpec:
         return self.base.describe(table)
+
+
+def _partition_columns(table: Location) -> list[str]:
+    """The columns that a table's folders are named for, outermost first."""
+    folder = table.first_child("*=*")
+    return [folder.partition("=")[0], *_partition_columns(table / folder)] if folder else []
