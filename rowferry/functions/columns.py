@@ -54,6 +54,11 @@ def aliased(**columns: ColumnOrName) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each named column under the same name, and 0 if it has no values."""
+    return [zero_if_null(F.sum(name)).alias(name) for name in names]
+
+
 def one_row_each(label: str, rows: Mapping[str, Mapping[str, ColumnOrName]]) -> Column:
     """Generator that turns every input row into one row per entry of ``rows``, named in ``label``."""
     records = [F.struct(F.lit(name).alias(label), *aliased(**fields)) for name, fields in rows.items()]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import aliased
+from rowferry.functions.columns import aliased, sums
 from rowferry.functions.dates import date_of, gregorian_date, month_of
 from rowferry.functions.numbers import exact_sum
 from rowferry.functions.text import recode
@@ -27,16 +27,17 @@ CHECKSUM_COLUMNS = (APPOINTMENT_ID, "t_patient_id", "patient_appointment_date",
 def reconcile_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per day, the charges in the source and in the target, and the number and amount of those still missing."""
     hospital = open_hospital(spark, data_dir, output_dir)
-    lines = hospital.flag_unloaded(orders.chargeable_orders(hospital.source), "t_order_id", "opitemrece")
-    due = lines.select("missing", *aliased(charge_date=gregorian_date("order_date_time"), amount=orders.line_amount()))
-    stored = hospital.ledger("opitemrece").select(F.col("row_date").alias("charge_date"))
+    lines = hospital.flag_unloaded(orders.live_orders(hospital.source), "t_order_id", "opitemrece")
     counts = aliased(
-        source_rows=F.count("missing"),
-        target_rows=F.count_if(F.isnull("missing")),
+        source_rows=F.count("*"),
         missing_rows=F.count_if("missing"),
-        missing_amount=exact_sum(F.when(F.col("missing"), F.col("amount")), scale=4),
+        missing_amount=exact_sum(F.when(F.col("missing"), orders.line_amount()), scale=4),
     )
-    return stack([due, stored]).groupBy("charge_date").agg(*counts)
+    per_visit = lines.groupBy("t_visit_id", gregorian_date("order_date_time").alias("charge_date")).agg(*counts)
+    due = per_visit.join(hospital.source.read("t_visit"), "t_visit_id", "left_semi")
+    stored = hospital.ledger("opitemrece").select(*aliased(charge_date="row_date", target_rows=F.lit(1)))
+    totals = sums("source_rows", "target_rows", "missing_rows", "missing_amount")
+    return stack([due, stored]).groupBy("charge_date").agg(*totals)
 
 
 def reconcile_billing_amounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def missing_date_ranges(spark: SparkSession, data_dir: str, output_dir: str | No
     rows = flag_unlisted(dated_keys(hospital.source, RANGED_TABLES), hospital.ledger(*RANGED_TABLES))
     counts = {"missing_rows": F.count_if("missing"), "source_rows": F.count("*")}
     days = rows.groupBy("target_table", "row_date").agg(*aliased(**counts))
-    return day_runs(days.where("missing_rows > 0"), "target_table", "row_date", sums=list(counts))
+    return day_runs(days.where("missing_rows > 0"), "target_table", "row_date", added=list(counts))
 
 
 def target_only_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,8 +156,7 @@ def patient_completeness(spark: SparkSession, data_dir: str, output_dir: str | N
         stack(facts)
         .where(F.col("t_patient_id") != "")
         .groupBy("t_patient_id")
-        .agg(F.some("registered").alias("registered"), *(F.sum(name).alias(name) for name in counts))
+        .agg(F.some("registered").alias("registered"), *sums(*counts))
         .where(F.isnotnull("registered"))
-        .fillna(0)
         .withColumn("complete", complete)
     )

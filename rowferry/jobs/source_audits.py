@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import aliased, zero_if_null
+from rowferry.functions.columns import aliased, sums, zero_if_null
 from rowferry.functions.dates import gregorian_date, is_buddhist_era, month_of
 from rowferry.functions.numbers import exact_sum
 from rowferry.hospital import bills, encounters, orders
@@ -67,16 +67,21 @@ def encounter_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | No
 def calendar_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the Buddhist-era orders: ranged loads take their charges but not their batches or lab work."""
     hospital = open_hospital(spark, data_dir)
-    lines = orders.with_item_group(orders.chargeable_orders(hospital.source, "f_visit_type_id"), hospital.codes)
-    buddhist = is_buddhist_era("order_date_time")
+    lines = orders.with_item_group(orders.live_orders(hospital.source), hospital.codes)
+    month, buddhist = month_of(gregorian_date("order_date_time")), is_buddhist_era("order_date_time")
     counts = aliased(
         order_rows=F.count("*"),
         buddhist_rows=F.count_if(buddhist),
-        inpatient_rows=F.count_if(buddhist & encounters.is_inpatient()),
         lab_rows=F.count_if(buddhist & (F.col("item_group") == orders.LAB_GROUP)),
         buddhist_amount=exact_sum(F.when(buddhist, orders.line_amount()), scale=4),
     )
-    return lines.groupBy(month_of(gregorian_date("order_date_time")).alias("order_month")).agg(*counts)
+    per_visit = lines.groupBy("t_visit_id", month.alias("order_month")).agg(*counts)
+    return (
+        per_visit.join(hospital.source.read("t_visit"), "t_visit_id")
+        .withColumn("inpatient_rows", F.when(encounters.is_inpatient(), F.col("buddhist_rows")).otherwise(0))
+        .groupBy("order_month")
+        .agg(*sums("order_rows", "buddhist_rows", "inpatient_rows", "lab_rows", "buddhist_amount"))
+    )
 
 
 def plan_choice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

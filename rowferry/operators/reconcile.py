@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
-from rowferry.functions.columns import aliased, one_row_each
+from rowferry.functions.columns import aliased, one_row_each, sums
 from rowferry.functions.dates import microsecond_text
 from rowferry.functions.keys import as_text, encode_key
 from rowferry.functions.text import recode
@@ -23,8 +23,8 @@ def bucket_digests(rows: DataFrame, bucket: Sequence[str], content: Sequence[str
     cancel out, and each task sends on just one partial sum per bucket.
     """
     texts = rows.select(*bucket, encode_key(rows.schema, content).alias("_content"))
-    sums = [F.sum(F.xxhash64(F.lit(seed), "_content").cast("decimal(20,0)")) for seed in range(_DIGEST_HASHES)]
-    digest = F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
+    totals = [F.sum(F.xxhash64(F.lit(seed), "_content").cast("decimal(20,0)")) for seed in range(_DIGEST_HASHES)]
+    digest = F.sha2(F.concat_ws(":", F.count("*"), *totals), 256)
     return texts.groupBy(*bucket).agg(*aliased(rows=F.count("*"), digest=digest))
 
 
@@ -57,12 +57,11 @@ def changed_values(source: DataFrame, target: DataFrame, key: Sequence[str], col
     )
 
 
-def day_runs(days: DataFrame, by: str, day: str, sums: Sequence[str]) -> DataFrame:
+def day_runs(days: DataFrame, by: str, day: str, added: Sequence[str]) -> DataFrame:
     """Merge rows of one group and day each into runs of consecutive days, ``date_from`` to ``date_to``."""
     anchor = F.date_sub(day, F.row_number().over(Window.partitionBy(by).orderBy(day)))
-    totals = [F.sum(name).alias(name) for name in sums]
     runs = days.withColumn("_run", anchor).groupBy(by, "_run")
-    return runs.agg(*aliased(date_from=F.min(day), date_to=F.max(day)), *totals).drop("_run")
+    return runs.agg(*aliased(date_from=F.min(day), date_to=F.max(day)), *sums(*added)).drop("_run")
 
 
 def count_orphans(links: Mapping[str, str], read: Callable[[str], DataFrame]) -> DataFrame:

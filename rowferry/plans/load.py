@@ -1,8 +1,9 @@
 """Loading one table: check the missing rows, number them, append them and report."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,12 @@ class Pacing:
     commits: int
     should_stop: Callable[[int], bool] = lambda appended: False
 
-    def commit_ends(self, rows: int) -> list[int]:
-        """The position of the last row of each non-empty commit."""
-        return sorted({rows * part // self.commits for part in range(1, self.commits + 1)} - {0})
+    def stretches(self, rows: int) -> Iterator[tuple[int, int]]:
+        """For each commit that is to go ahead, how many rows are appended before and after it."""
+        for start, end in pairwise(sorted({rows * part // self.commits for part in range(self.commits + 1)})):
+            if self.should_stop(start):
+                return
+            yield start, end
 
 
 ALL_AT_ONCE = Pacing(commits=1)
@@ -104,21 +108,14 @@ def _deliver(migration: Migration, offer: Offer, pacing: Pacing, attempt_of: str
     accepted = offer.fit.complete(screened.accepted, ids, leave_unfilled=migration.target.fills_defaults)
     written = offer.fit.written(accepted)
 
-    def between(start: int, end: int) -> DataFrame:
-        if end - start == screened.loadable:
-            return accepted
-        return accepted.where(F.col(_POSITION).between(start + 1, end)) if end > start else accepted.limit(0)
-
     if screened.tally.failed:
         migration.journal.quarantine(table).append(screened.rejected, attempt_of)
     inserted = 0
-    for end in pacing.commit_ends(screened.loadable):
-        if pacing.should_stop(inserted):
-            break
-        migration.target.append(table, between(inserted, end).select(*written))
+    for start, end in pacing.stretches(screened.loadable):
+        migration.target.append(table, _stretch(accepted, start, end, screened.loadable).select(*written))
         inserted = end
 
-    appended = between(0, inserted).select(*dict.fromkeys([*written, *order_names(offer.order)]))
+    appended = _stretch(accepted, 0, inserted, screened.loadable).select(*_with_order(written, offer))
     next_ids = {name: marks[name] + inserted + 1 for name in offer.serials}
     next_ids |= {name: max(marks[name], mark) + 1 for name, mark in high_water_marks(appended, copied_ids).items()}
     report = _report(offer, screened, inserted, source_rows=source_rows, target_rows=target_rows, next_ids=next_ids)
@@ -127,8 +124,7 @@ def _deliver(migration: Migration, offer: Offer, pacing: Pacing, attempt_of: str
 
 def _screen(offer: Offer, numbered: bool) -> _Screened:
     checked = tag_violations(offer.missing, offer.fit.constraints(offer.missing.schema))
-    values = [name for name in offer.fit.columns if name not in offer.serials]
-    values = list(dict.fromkeys([*values, *order_names(offer.order)]))
+    values = _with_order([name for name in offer.fit.columns if name not in offer.serials], offer)
     checked = stage(checked.select(*values, *note_columns(checked)))
 
     sound = offer.fit.convert(checked.where(F.isnull(VIOLATIONS)).drop(*note_columns(checked)))
@@ -169,6 +165,17 @@ def _report(offer: Offer, screened: _Screened, inserted: int, **figures: object)
     )
 
 
+def _stretch(rows: DataFrame, start: int, end: int, total: int) -> DataFrame:
+    """The rows after the first ``start`` up to ``end``. Taking all or none of them needs no positions."""
+    if end - start == total:
+        return rows
+    return rows.where(F.col(_POSITION).between(start + 1, end)) if end > start else rows.limit(0)
+
+
+def _with_order(columns: list[str], offer: Offer) -> list[str]:
+    return list(dict.fromkeys([*columns, *order_names(offer.order)]))
+
+
 def _copied_ids(offer: Offer) -> list[str]:
     """The first key column if it is an integer: whatever feeds it in the target must move past the copies."""
     return [name for name in offer.spec.key[:1] if isinstance(offer.fit.types.get(name), IntegralType)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.errors import SetupError
-from rowferry.functions.columns import zero_if_null
+from rowferry.functions.columns import sums
 from rowferry.operators.filters import ALL_DATES, ALL_NUMBERS, DateRange, NumberRange
 from rowferry.operators.frames import stack
 from rowferry.plans.journal import Report, Status, reports_frame
@@ -74,6 +74,5 @@ def summarize(migration: Migration, reports: Sequence[Report]) -> DataFrame:
     """Save and return one row of counts per table, and one more with their totals."""
     errors = (F.col("status") == Status.ERROR.value).cast("bigint")
     tables = reports_frame(migration.spark, reports).withColumn("errors", errors)
-    sums = [zero_if_null(F.sum(name)).alias(name) for name in COUNTS]
-    total = tables.select(F.lit(TOTAL).alias("table_name"), *sums)
+    total = tables.select(F.lit(TOTAL).alias("table_name"), *sums(*COUNTS))
     return migration.journal.save("summary", stack([tables.select("table_name", *COUNTS, "status", "error"), total]))
