@@ -7,13 +7,13 @@ from rowferry.functions.columns import aliased
 from rowferry.hospital import bills, encounters
 from rowferry.hospital.code_lists import BATCH_OF_ORDER, LOGIN
 from rowferry.hospital.dataset import hospital_tables, open_hospital
-from rowferry.hospital.orders import RESULT_LINK
+from rowferry.hospital.orders import RESULT_LINK, results_of
 from rowferry.hospital.recipes.appointments import with_origin_visit
 from rowferry.hospital.recipes.labs import with_test
 from rowferry.hospital.recipes.patients import with_parents
 from rowferry.hospital.recipes.visits import with_doctor_and_plan
 from rowferry.hospital.recipes.xrays import XRAY_HEADERS
-from rowferry.operators.joins import attach, missing_from, with_children
+from rowferry.operators.joins import missing_from, with_children
 from rowferry.operators.lookups import Translate, translate
 
 
@@ -29,8 +29,7 @@ def results_with_unloaded_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lab results that agree with an order on both its id and its visit."""
     source = hospital_tables(spark, data_dir)
-    ordered = source.read("t_order").withColumnRenamed("b_item_id", "ordered_item")
-    paired = attach(source.read("t_result_lab"), ordered, RESULT_LINK, "inner")
+    paired = results_of(source.read("t_order"), source)
     return paired.select(*RESULT_LINK, "ordered_item", "order_date_time", "b_item_id", "result_lab_value")
 
 
@@ -56,7 +55,7 @@ def persons_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def inpatient_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnoses that belong to an admission."""
     source = hospital_tables(spark, data_dir)
-    admitted = attach(encounters.diagnoses(source), encounters.admissions(source), "t_visit_id", "left_semi")
+    admitted = encounters.of_visits(encounters.diagnoses(source), encounters.admissions(source).select("t_visit_id"))
     return admitted.select("t_diag_icd10_id", "t_visit_id", "diag_icd10_number")
 
 

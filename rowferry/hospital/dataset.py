@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.files import Location
 from rowferry.hospital.code_lists import SOURCE_LISTS, TARGET_LISTS
 from rowferry.hospital.ledger import LEDGER_COLUMNS, LedgerStore, ledger_rows
 from rowferry.hospital.schema import CODE_MAP, LEDGER, TABLES
@@ -15,7 +16,6 @@ from rowferry.operators.lookups import CodeBook
 from rowferry.plans.journal import Journal
 from rowferry.plans.migration import Migration
 from rowferry.session import new_run_folder
-from rowferry.sources.files import Location
 from rowferry.sources.stores import OverlayStore, ParquetStore
 
 # What the ready-made jobs cover unless they are given another range.

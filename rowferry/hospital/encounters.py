@@ -8,9 +8,9 @@ from rowferry.functions.dates import date_of
 from rowferry.functions.entries import highest_entry, lowest_entry
 from rowferry.functions.text import replace_all
 from rowferry.operators.filters import ALL_DATES, DateRange
-from rowferry.operators.grouping import first_per_key
-from rowferry.operators.joins import attach
+from rowferry.operators.grouping import first_per_key, first_value
 from rowferry.operators.numbering import number_rows
+from rowferry.operators.salting import attach_salted
 from rowferry.sources.stores import Store
 
 # Codes of the source system.
@@ -77,6 +77,11 @@ def last_service_point() -> Column:
     return highest_entry("services", "assign_date_time")["b_service_point_id"]
 
 
+def charge_plan() -> Column:
+    """Aggregate over a visit's active payments: the plan under which its charges are filed."""
+    return first_value("b_contract_plans_id", *TOP_PRIORITY_PAYMENT).alias("charge_plan")
+
+
 def undotted(code: ColumnOrName) -> Column:
     """A diagnosis code as the target writes it."""
     return replace_all(code, {".": ""})
@@ -112,9 +117,12 @@ def primary_diagnosis_per_visit(source: Store, order: Order) -> DataFrame:
     return first_per_key(primary, ["t_visit_id"], order)
 
 
-def of_visits(rows: DataFrame, parents: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The rows that belong to one of the visits in ``parents``, with that visit's ``columns``."""
-    return attach(rows, parents.select("t_visit_id", *columns), "t_visit_id", "inner")
+def of_visits(rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """The rows, whose first column is their id, that belong to one of the ``parents``, with that visit's columns.
+
+    A catch-all visit, such as the one for counter sales, can hold a large share of them.
+    """
+    return attach_salted(rows, parents, ["t_visit_id"], "inner", spread_by=rows.columns[0])
 
 
 def with_queue_number(rows: DataFrame) -> DataFrame:

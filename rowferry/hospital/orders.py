@@ -10,6 +10,7 @@ from rowferry.functions.text import concat_present, recode
 from rowferry.hospital.encounters import ACTIVE, admissions, of_visits, visits
 from rowferry.operators.filters import ALL_DATES, DateRange
 from rowferry.operators.lookups import CodeBook, Translate
+from rowferry.operators.salting import attach_salted
 from rowferry.plans.migration import Migration
 from rowferry.sources.stores import Store
 
@@ -76,7 +77,13 @@ def live_orders(source: Store, dated: DateRange = ALL_DATES) -> DataFrame:
 
 def chargeable_orders(source: Store, *visit_columns: ColumnOrName) -> DataFrame:
     """Live orders that have a visit, with those columns of it."""
-    return of_visits(live_orders(source), visits(source), *visit_columns)
+    return of_visits(live_orders(source), visits(source).select("t_visit_id", *visit_columns))
+
+
+def results_of(orders: DataFrame, source: Store) -> DataFrame:
+    """The lab results of those orders, with their order's columns; its item is the ``ordered_item``."""
+    ordered = orders.withColumnRenamed("b_item_id", "ordered_item")
+    return attach_salted(source.read("t_result_lab"), ordered, RESULT_LINK, "inner", spread_by="record_date_time")
 
 
 def with_item_group(orders: DataFrame, codes: CodeBook) -> DataFrame:
@@ -89,7 +96,7 @@ def in_item_group(orders: DataFrame, codes: CodeBook, group: str) -> DataFrame:
 
 def inpatient_orders(source: Store, dated: DateRange) -> DataFrame:
     """Live orders of inpatients, whenever they were admitted, with the admission number."""
-    return of_visits(live_orders(source, dated), admissions(source), "an", "f_visit_type_id")
+    return of_visits(live_orders(source, dated), admissions(source).select("t_visit_id", "an", "f_visit_type_id"))
 
 
 def batch_lines(hospital: Migration, dated: DateRange) -> DataFrame:

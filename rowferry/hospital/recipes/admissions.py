@@ -87,7 +87,7 @@ ADMISSIONS = Recipe(
 
 def _admission_payments(hospital: Migration, period: DateRange) -> DataFrame:
     admissions = encounters.admissions(hospital.source, period)
-    return encounters.of_visits(encounters.active_payments(hospital.source), admissions, "an")
+    return encounters.of_visits(encounters.active_payments(hospital.source), admissions.select("t_visit_id", "an"))
 
 
 def plan_number() -> Column:
@@ -107,7 +107,8 @@ ADMISSION_COVERAGE = Recipe(
 def _admission_diagnoses(hospital: Migration, period: DateRange) -> DataFrame:
     active = encounters.diagnoses(hospital.source).where(F.col("diag_icd10_active") == ACTIVE)
     trimmed = active.withColumn("diag_icd10_number", F.trim("diag_icd10_number"))
-    return encounters.of_visits(trimmed, encounters.admissions(hospital.source, period), "an", "visit_hn")
+    admissions = encounters.admissions(hospital.source, period)
+    return encounters.of_visits(trimmed, admissions.select("t_visit_id", "an", "visit_hn"))
 
 
 ADMISSION_DIAGNOSES = Recipe(

@@ -8,7 +8,7 @@ from rowferry.functions.dates import date_of, time_of, to_gregorian, whole_secon
 from rowferry.functions.text import concat_present
 from rowferry.hospital import encounters, orders
 from rowferry.hospital.code_lists import BATCH_OF_ORDER, LOGIN, NUMBER_OF_USAGE, WARD_OF_ADMISSION
-from rowferry.hospital.encounters import BEGAN, TOP_PRIORITY_PAYMENT
+from rowferry.hospital.encounters import BEGAN
 from rowferry.operators.filters import DateRange
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.lookups import Translate
@@ -115,13 +115,13 @@ def with_batch_link(lines: DataFrame) -> DataFrame:
 
 def _charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
     """Everything that a line takes from its visit is gathered first, so the lines meet the visits only once."""
-    plans = encounters.payment_per_visit(hospital.source, TOP_PRIORITY_PAYMENT)
+    plans = encounters.active_payments(hospital.source).groupBy("t_visit_id").agg(encounters.charge_plan())
     visits = encounters.visits(hospital.source).join(plans, "t_visit_id", "left")
     derived = aliased(vstdate=date_of(BEGAN), vsttime=time_of(BEGAN), vn=encounters.outpatient_number())
+    visits = visits.select("t_visit_id", "f_visit_type_id", "visit_hn", "an", "charge_plan", *derived)
     lines = orders.live_orders(hospital.source).where(period.covers_either_calendar("order_date_time"))
     lines = lines.withColumns({"usage_key": orders.first_usage_key(), "ordered_at": to_gregorian("order_date_time")})
-    lines = encounters.of_visits(lines, visits, "f_visit_type_id", "visit_hn", "an", "b_contract_plans_id", *derived)
-    return with_batch_link(lines)
+    return with_batch_link(encounters.of_visits(lines, visits))
 
 
 CHARGES = Recipe(
@@ -148,8 +148,8 @@ CHARGES = Recipe(
         "order_no": Translate("batched_order_id", BATCH_OF_ORDER),
         "sp_use": "usage_key",
         "drugusage": Translate("usage_key", NUMBER_OF_USAGE),
-        "pttype": Translate("b_contract_plans_id", "pttype"),
-        "paidst": Translate("b_contract_plans_id", "pttype"),
+        "pttype": Translate("charge_plan", "pttype"),
+        "paidst": Translate("charge_plan", "pttype"),
         "dep_code": Translate("order_service_point", "depcode"),
         "doctor": Translate("order_staff_order", "doctor"),
         "staff": Translate("order_staff_order", LOGIN),

@@ -36,13 +36,13 @@ def result_summaries(source: Store) -> DataFrame:
     return source.read("t_result_lab").groupBy(orders.RESULT_LINK).agg(*summary)
 
 
-def _of_known_visits(rows: DataFrame, source: Store) -> DataFrame:
-    return of_visits(rows, visits(source), "visit_hn", "f_visit_type_id", encounter_number().alias("encounter"))
+def _encounters(source: Store) -> DataFrame:
+    return visits(source).select("t_visit_id", "visit_hn", "f_visit_type_id", encounter_number().alias("encounter"))
 
 
 def lab_orders(hospital: Migration, period: DateRange) -> DataFrame:
     ordered = orders.in_item_group(orders.live_orders(hospital.source, period), hospital.codes, orders.LAB_GROUP)
-    return _of_known_visits(ordered, hospital.source)
+    return of_visits(ordered, _encounters(hospital.source))
 
 
 def _with_report(headers: DataFrame, hospital: Migration) -> DataFrame:
@@ -96,9 +96,8 @@ LAB_HEADERS = Recipe(
 
 def _ordered_results(hospital: Migration, period: DateRange) -> DataFrame:
     """Results, active or not, with their order and the ``panel`` that the ordered item stands for."""
-    ordered = orders.live_orders(hospital.source, period).withColumnRenamed("b_item_id", "ordered_item")
-    results = attach(hospital.source.read("t_result_lab"), ordered, orders.RESULT_LINK, "inner")
-    results = _of_known_visits(results, hospital.source)
+    results = orders.results_of(orders.live_orders(hospital.source, period), hospital.source)
+    results = attach(results, _encounters(hospital.source), "t_visit_id", "inner")
     return hospital.codes.translate(results, panel=Translate("ordered_item", "lab_set"))
 
 

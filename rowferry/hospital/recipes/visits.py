@@ -97,7 +97,7 @@ COVERAGE_COLUMNS = {
 def _visit_payments(hospital: Migration, period: DateRange) -> DataFrame:
     """All payments, inactive ones and those of cancelled visits too."""
     payments = hospital.source.read("t_visit_payment")
-    return encounters.of_visits(payments, encounters.visits(hospital.source, period), "vn")
+    return encounters.of_visits(payments, encounters.visits(hospital.source, period).select("t_visit_id", "vn"))
 
 
 VISIT_COVERAGE = Recipe(
@@ -118,8 +118,8 @@ DIAGNOSIS_COLUMNS = {
 
 
 def _visit_diagnoses(hospital: Migration, period: DateRange) -> DataFrame:
-    visits = encounters.visits(hospital.source, period)
-    return encounters.of_visits(encounters.diagnoses(hospital.source), visits, "vn", "visit_hn", BEGAN)
+    visits = encounters.visits(hospital.source, period).select("t_visit_id", "vn", "visit_hn", BEGAN)
+    return encounters.of_visits(encounters.diagnoses(hospital.source), visits)
 
 
 VISIT_DIAGNOSES = Recipe(

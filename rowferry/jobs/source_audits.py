@@ -15,6 +15,7 @@ from rowferry.operators.grouping import first_value, latest_first
 from rowferry.operators.joins import attach
 from rowferry.operators.profiling import profile_text_columns, rate_candidate_keys
 from rowferry.operators.reconcile import count_orphans
+from rowferry.sources.stores import ParquetStore
 
 # The source's links, from a child column to the column that it should be found in.
 LINKS = {
@@ -37,14 +38,14 @@ def orphan_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str, table: str = "t_visit") -> DataFrame:
     """Profile a table's text columns, to choose lengths, required columns and defaults for its target."""
-    return profile_text_columns(hospital_tables(spark, data_dir).read(table))
+    return profile_text_columns(ParquetStore(spark, data_dir).read(table))
 
 
 def candidate_key_check(
     spark: SparkSession, data_dir: str, table: str = "t_result_lab", key: Sequence[str] = RESULT_KEY_CANDIDATES
 ) -> DataFrame:
     """Rate every combination of the ``key`` columns as the sync key of a table that has none."""
-    return rate_candidate_keys(hospital_tables(spark, data_dir).read(table), key)
+    return rate_candidate_keys(ParquetStore(spark, data_dir).read(table), key)
 
 
 def encounter_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,7 +90,7 @@ def plan_choice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = hospital_tables(spark, data_dir)
     choices = aliased(
         visit_plan=F.max_by("b_contract_plans_id", "t_visit_payment_id"),
-        charge_plan=first_value("b_contract_plans_id", *encounters.TOP_PRIORITY_PAYMENT),
+        charge_plan=encounters.charge_plan(),
         active_payments=F.count("*"),
     )
     charges = aliased(charge_rows=F.count("*"), charge_amount=orders.order_total())

@@ -31,6 +31,7 @@ def attach(rows: DataFrame, details: DataFrame, on: Keys, how: str = "left") ->
     if how in ("inner", "left_semi"):
         rows = rows.where(all_present(pairs))
     else:
+        # A further join key: 0 for every row with a key, and anything for those that match nothing anyway.
         lane = F.when(all_present(pairs), 0).otherwise(scatter(rows))
         conditions.append(lane == F.when(all_present(hidden.values()), 0))
     return rows.join(details, all_of(conditions), how).drop(*hidden.values())

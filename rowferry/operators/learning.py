@@ -25,7 +25,8 @@ def naive_bayes(examples: DataFrame, identity: str, features: str, label: str, s
     labelled = examples.agg(F.count(label)).scalar()
     shares = counts.where("feature = ''").select(label, (F.col("count") / labelled).alias("share"))
     evidence = F.log1p(F.col("count") / (F.col("share") * smoothing))
-    weight = F.when(F.col("feature") == "", F.log("share")).otherwise(evidence)
+    # Decimals add up to the same in any order, so a tie never depends on partitioning.
+    weight = F.when(F.col("feature") == "", F.log("share")).otherwise(evidence).cast("decimal(8,6)")
     model = attach(counts, shares, label, "inner").select("feature", label, weight.alias("weight"))
 
     scores = attach(held.drop(label), model, "feature", "inner").groupBy(identity, label).sum("weight")

@@ -10,9 +10,9 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.files import Location
 from rowferry.operators.frames import literal_rows
 from rowferry.sources.commits import CommitTable
-from rowferry.sources.files import Location
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowferry.files import Location
 from rowferry.operators.frames import no_rows
-from rowferry.sources.files import Location
 
 COMMIT = "commit_id"
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowferry.errors import SetupError
+from rowferry.files import Location
 from rowferry.operators.frames import stack
 from rowferry.sources.commits import CommitTable
-from rowferry.sources.files import Location
 from rowferry.sources.spec import TableSpec
 
 

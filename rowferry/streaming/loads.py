@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rowferry.files import Location
 from rowferry.plans.load import load
 from rowferry.plans.migration import Migration, Plan
-from rowferry.sources.files import Location
 
 
 def continuous_load(

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rowferry.files import Location
 from rowferry.functions.columns import all_present
 from rowferry.operators.frames import stack, stack_labelled
 from rowferry.operators.joins import attach
 from rowferry.sources.commits import COMMIT, CommitTable
-from rowferry.sources.files import Location
 
 
 class Pairing:

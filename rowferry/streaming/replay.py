@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rowferry.files import Location
 from rowferry.sources.commits import write_once
-from rowferry.sources.files import Location
 from rowferry.sources.stores import ParquetStore
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rowferry.files import Location
 from rowferry.functions.columns import Desc
 from rowferry.operators.frames import stack
 from rowferry.operators.grouping import first_per_key
 from rowferry.session import stage
 from rowferry.sources.commits import COMMIT, CommitTable
-from rowferry.sources.files import Location
 
 
 class GrowingTable:

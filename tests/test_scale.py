@@ -12,6 +12,7 @@ from rowferry.hospital.recipes import CHARGES
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach, flag_missing, missing_from, with_children
 from rowferry.operators.numbering import number_rows, with_group_value
+from rowferry.operators.salting import attach_salted, hot_values
 from rowferry.session import shared_folder
 from tests.support import bag, plan_of
 
@@ -73,6 +74,19 @@ def test_rows_without_a_key_are_spread_even_without_adaptive_execution(skewed, s
     assert largest_partition(join(skewed.replace("0", None, "key"))) < ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, skewed, settings, tmp_path, how):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    skewed.withColumn("padding", F.sha2("v", 512)).write.parquet(str(tmp_path / "large table"))
+    rows, details = spark.read.parquet(str(tmp_path / "large table")).drop("padding"), per_key(skewed.where("id < 999"))
+
+    salted = attach_salted(rows, details, ["key"], how, spread_by="id")
+
+    assert list(hot_values(rows, "key")) == ["0"]
+    assert largest_partition(salted) < ROWS / 10
+    assert bag(salted) == bag(rows.join(details, "key", how).select(*salted.columns))
+
+
 def test_groups_are_cut_down_before_the_shuffle(skewed):
     plan = plan_of(first_per_key(skewed, ["key"], ["id"]))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
