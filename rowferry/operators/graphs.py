@@ -1,5 +1,6 @@
 """Iterative jobs over rows that point to each other. Each pass is staged, so lineage stays short."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import aliased
 from rowferry.operators.joins import attach
 from rowferry.operators.numbering import with_group_value
-from rowferry.session import stage
+from rowferry.session import stage_as_table
 
-# A row skips ahead to its ancestors' ancestors only while that leaves it this many to wait for.
-_MAX_AWAITED = 8
+# A row skips ahead to its ancestors' ancestors only while that leaves it few to wait for. A pass costs the square of
+# that number per waiting row, so it may rise within these bounds as the waiting rows become fewer.
+_FEWEST_AWAITED, _MOST_AWAITED, _LINKS_PER_PASS = 8, 128, 2_000_000
 # Distances around a loop double with every pass, so they are held below what an int can take.
 _MAX_DISTANCE = 2**30 - 1
 
@@ -45,7 +47,7 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
         edges = attach(edges, lowest, {"low": "high"}).select("high", F.coalesce("lowest", "low").alias("low"))
         edges = with_group_value(edges, ["high"], F.min("low"), "lowest")
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        edges = stage(edges.select(*aliased(high=moved, low="lowest")).distinct())
+        edges = stage_as_table(edges.select(*aliased(high=moved, low="lowest")).distinct())
 
         ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
         roles = ends.groupBy("node").agg(*aliased(edges=F.count("*"), points_away=F.max("is_high")))
@@ -66,19 +68,20 @@ def load_waves(rows: DataFrame, identity: str, parents: Sequence[str]) -> DataFr
     direct = known.groupBy(identity).agg(F.collect_list(_link(F.col("ancestor"), F.lit(1))).alias("awaited"))
     awaited = F.coalesce("awaited", F.array())
     start = aliased(node=identity, parent_count=F.size(awaited), wave=F.lit(0), awaited=awaited)
-    state = stage(rows.select(identity).join(direct, identity, "left").select(*start))
+    state = stage_as_table(rows.select(identity).join(direct, identity, "left").select(*start))
 
     settled = F.size("awaited") == 0
     waiting_before = None
     # Some row settles in every pass until only loops and their descendants are left.
     while (waiting := state.where(~settled).count()) not in (0, waiting_before):
         waiting_before = waiting
-        state = stage(state.where(settled).unionByName(_skip_ahead(state)))
+        max_awaited = min(max(math.isqrt(_LINKS_PER_PASS // waiting), _FEWEST_AWAITED), _MOST_AWAITED)
+        state = stage_as_table(state.where(settled).unionByName(_skip_ahead(state, max_awaited)))
     wave = F.when(settled, F.col("wave"))
     return state.select(F.col("node").alias(identity), "parent_count", wave.alias("wave"))
 
 
-def _skip_ahead(state: DataFrame) -> DataFrame:
+def _skip_ahead(state: DataFrame, max_awaited: int) -> DataFrame:
     """The next state of the rows that still wait. ``wave`` is a lower bound until none is awaited."""
     asks = state.select("node", "parent_count", "wave", F.inline("awaited"))
     answers = attach(asks, state.selectExpr("node", "wave AS its_wave", "awaited AS beyond"), {"ancestor": "node"})
@@ -91,7 +94,7 @@ def _skip_ahead(state: DataFrame) -> DataFrame:
         F.sort_array(F.flatten(F.collect_list(if_no_wider))).alias("cautious"),
     )
     merged = merged.withColumns({name: _longest_links(name) for name in ("bold", "cautious")})
-    awaited = F.when(F.size("bold") <= _MAX_AWAITED, F.col("bold")).otherwise(F.col("cautious"))
+    awaited = F.when(F.size("bold") <= max_awaited, F.col("bold")).otherwise(F.col("cautious"))
     return merged.select("node", "parent_count", "wave", awaited.alias("awaited"))
 
 

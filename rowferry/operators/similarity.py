@@ -13,7 +13,7 @@ from rowferry.functions.columns import aliased, all_present
 from rowferry.operators.frames import stack
 from rowferry.operators.joins import attach, missing_from
 from rowferry.operators.numbering import with_group_value
-from rowferry.session import stage
+from rowferry.session import stage_as_table
 
 # Rows with the very same text are paired in lanes of this many, so that their pairs spread over many tasks.
 _COPIES_PER_LANE = 100
@@ -28,7 +28,7 @@ def similar_pairs(rows: DataFrame, identity: str, block: str, text: str, edits:
     rows = rows.where(all_present([block, text])).select(*aliased(block=block, text=text, row=F.struct("*")))
     rows = with_group_value(rows, ["block", "text"], F.count("*"), "copies")
     lane = F.pmod(F.hash(F.col("row")[identity]), F.ceil(F.col("copies") / _COPIES_PER_LANE))
-    rows = stage(rows.withColumn("lane", lane))
+    rows = stage_as_table(rows.withColumn("lane", lane))
 
     lanes = rows.select("block", F.col("text").alias("other"), "lane", "copies").distinct()
     equal = lanes.where("copies > 1").withColumns({"text": F.col("other"), "distance": F.lit(0)})
@@ -57,11 +57,12 @@ def _similar_texts(texts: DataFrame, edits: int, crowd: int) -> DataFrame:
         entries = _by_piece(entries, edits)
         smaller_side = F.least(F.count_if("seeks"), F.count_if(~F.col("seeks")))
         cuttable = entries.where(F.length("rest") - F.col("surplus") > edits)
-        crowded = stage(cuttable.groupBy("bucket").agg(smaller_side.alias("size")).where(F.col("size") > crowd))
+        sizes = cuttable.groupBy("bucket").agg(smaller_side.alias("size"))
+        crowded = stage_as_table(sizes.where(F.col("size") > crowd))
         if crowded.isEmpty():
             return _verified(stack([*settled, entries]), edits)
         settled.append(missing_from(entries, crowded, "bucket"))
-        entries = stage(attach(entries, crowded, "bucket", "left_semi").distinct())
+        entries = stage_as_table(attach(entries, crowded, "bucket", "left_semi").distinct())
 
 
 def _by_piece(entries: DataFrame, edits: int) -> DataFrame:

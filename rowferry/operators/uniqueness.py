@@ -12,7 +12,7 @@ from rowferry.operators.frames import stack
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach, flag_missing, missing_from
 from rowferry.operators.numbering import number_rows, with_group_value
-from rowferry.session import stage
+from rowferry.session import stage_as_table
 
 
 @dataclass(frozen=True)
@@ -90,9 +90,9 @@ def _first_come_on_several_keys(rows: DataFrame, keys: Sequence[UniqueKey], orde
     blocked = []
     while True:
         claims = with_group_value(claims, ["claim"], F.min("_turn"), "first")
-        claims = stage(with_group_value(claims, ["_turn"], F.every(F.col("first") == F.col("_turn")), "wins"))
+        claims = stage_as_table(with_group_value(claims, ["_turn"], F.every(F.expr("first = _turn")), "wins"))
         claims = with_group_value(claims, ["claim"], F.some("wins"), "taken")
-        claims = stage(with_group_value(claims.where("NOT wins"), ["_turn"], F.some("taken"), "blocked"))
+        claims = stage_as_table(with_group_value(claims.where("NOT wins"), ["_turn"], F.some("taken"), "blocked"))
         blocked.append(claims.where("blocked").select("_turn"))
         claims = claims.where("NOT blocked").select("_turn", "claim")
         if claims.isEmpty():

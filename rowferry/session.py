@@ -67,6 +67,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for the passes of a loop.
+
+    A checkpoint keeps its plan's size estimate, which every self-join squares, so that after twenty passes Spark
+    would spend its time multiplying numbers with millions of digits. A written table is measured instead.
+    """
+    folder = new_run_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

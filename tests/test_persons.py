@@ -10,7 +10,7 @@ import pytest
 
 from rowferry.jobs.persons import duplicate_patient_clusters, family_load_order, similar_patient_pairs
 from rowferry.operators import graphs, similarity
-from rowferry.session import stage
+from rowferry.session import stage_as_table
 from tests.support import bag, hospital_folder
 
 
@@ -121,7 +121,7 @@ def stagings(monkeypatch) -> list:
     """Grows by one for each frame that the iterative operators stage."""
     staged = []
     for module in (graphs, similarity):
-        monkeypatch.setattr(module, "stage", lambda rows: staged.append(rows) or stage(rows))
+        monkeypatch.setattr(module, "stage_as_table", lambda rows: staged.append(rows) or stage_as_table(rows))
     return staged
 
 
@@ -164,7 +164,8 @@ def test_long_lines_and_loops_of_ancestors_take_few_passes(spark, tmp_path, stag
     line = [child(f"line{n}", f"line{n - 1}") for n in range(500)]
     ladder = [child(f"{side}{n}", f"left{n - 1}", f"right{n - 1}") for n in range(200) for side in ("left", "right")]
     loop = [child(f"loop{a}", f"loop{b}") for a, b in pairwise([*range(77), 0])]
-    persons = [*line, *ladder, *loop, child("below", "loop5", "line3"), child("own", "own", "own")]
+    braid = [child(f"braid{n}", f"braid{n - 2}", f"braid{n - 1}") for n in range(100)]
+    persons = [*line, *ladder, *loop, *braid, child("below", "loop5", "line3"), child("own", "own", "own")]
 
     waves = family_load_order(spark, hospital_folder(tmp_path, t_person=persons))
 

@@ -13,7 +13,7 @@ from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach, flag_missing, missing_from, with_children
 from rowferry.operators.numbering import number_rows, with_group_value
 from rowferry.operators.salting import attach_salted, hot_values
-from rowferry.session import shared_folder
+from rowferry.session import shared_folder, stage_as_table
 from tests.support import bag, plan_of
 
 ROWS = 60_000
@@ -108,6 +108,13 @@ def test_a_dry_run_pushes_its_filters_down_and_reads_only_keys(spark, tiny_data,
     assert "order_price" not in plan
 
 
+def test_the_size_estimate_of_a_loop_does_not_grow_with_its_passes(spark):
+    rows = spark.range(10)
+    for _ in range(5):
+        rows = stage_as_table(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
