@@ -99,7 +99,7 @@ ADMISSION_COVERAGE = Recipe(
     TableSpec("ipt_pttype", key=["hos_guid"]),
     source=_admission_payments,
     key_is_unique=True,
-    number_by=["t_visit_id", "pttype_number", "hos_guid"],
+    number_by=["t_visit_id", "pttype_number"],
     columns={"ipt_pttype_id": Serial(), "an": "an", "pttype_number": Derive(plan_number), **COVERAGE_COLUMNS},
 )
 
@@ -115,7 +115,7 @@ ADMISSION_DIAGNOSES = Recipe(
     TableSpec("iptdiag", key=["hos_guid"]),
     source=_admission_diagnoses,
     key_is_unique=True,
-    number_by=["t_visit_id", "f_diag_icd10_type_id", "hos_guid"],
+    number_by=["t_visit_id", "f_diag_icd10_type_id"],
     columns={
         "ipt_diag_id": Serial(),
         "an": "an",

@@ -60,7 +60,7 @@ LAB_HEADERS = Recipe(
     source=lab_orders,
     key_is_unique=True,
     enrich=_with_report,
-    number_by=[VERIFIED, "hos_guid"],
+    number_by=[VERIFIED],
     columns={
         "hos_guid": "t_order_id",
         "lab_order_number": Serial(),

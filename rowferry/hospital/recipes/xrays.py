@@ -31,7 +31,7 @@ XRAY_HEADERS = Recipe(
     source=xray_orders,
     needing_text=["b_item_id"],
     key_is_unique=True,
-    number_by=["order_date_time", "hos_guid"],
+    number_by=["order_date_time"],
     columns={
         "hos_guid": "t_order_id",
         "xray_order_number": Serial(),

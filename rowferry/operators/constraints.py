@@ -98,14 +98,14 @@ class ForeignKey(Constraint):
 def tag_violations(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """Add ``violations``: the labels of all broken constraints joined by commas, null for a sound row."""
     labels = F.concat_ws(",", *(F.when(rule.broken(), rule.label) for rule in constraints))
-    return _prepared(rows, constraints).select(*rows.columns, null_if_empty(labels).alias(VIOLATIONS))
+    return _with_verdict(rows, constraints, VIOLATIONS, null_if_empty(labels))
 
 
 def tag_first_fault(rows: DataFrame, constraints: Sequence[Constraint], into: str) -> DataFrame:
     """Add the ``fault`` of the first broken constraint, null for a sound row."""
     faults = [F.when(rule.broken(), fault(rule.reason, rule.field, F.col(rule.field))) for rule in constraints]
     none = F.lit(None).cast("struct<reason string, field string, value string>")
-    return _prepared(rows, constraints).select(*rows.columns, F.coalesce(*faults, none).alias(into))
+    return _with_verdict(rows, constraints, into, F.coalesce(*faults, none))
 
 
 def fault(reason: str, field: str | None = None, value: Column | None = None) -> Column:
@@ -114,7 +114,8 @@ def fault(reason: str, field: str | None = None, value: Column | None = None) ->
     return F.struct(*aliased(**{name: F.lit(part).cast("string") for name, part in parts.items()}))
 
 
-def _prepared(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
+def _with_verdict(rows: DataFrame, constraints: Sequence[Constraint], name: str, verdict: Column) -> DataFrame:
+    width = len(rows.columns)
     for rule in constraints:
         rows = rule.prepare(rows)
-    return rows
+    return rows.withColumn(name, verdict).drop(*rows.columns[width:])

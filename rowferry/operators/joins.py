@@ -69,7 +69,7 @@ def flag_missing(
     """All source rows, with ``flag`` true for those that ``missing_from`` would return."""
     keys, condition = _target_keys(source, target, on, nulls_match)
     joined = source.join(keys.withColumn("_found", F.lit(True)), condition, "left")
-    return joined.select(*source.columns, F.isnull("_found").alias(flag))
+    return joined.withColumn(flag, F.isnull("_found")).drop("_found", *keys.columns)
 
 
 def attach_latest_before_day(

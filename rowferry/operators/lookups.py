@@ -95,7 +95,7 @@ def translate(
     With ``track``, unmatched input is kept in further columns. In a chain a null result counts as
     unmatched and only the failing hop is charged; a rule with a fallback loses nothing and is not tracked.
     """
-    original, no_code = rows.columns, scatter(rows).cast("string")
+    width, no_code = len(rows.columns), scatter(rows).cast("string")
     answers: dict[tuple, _Answer] = {}
     added: dict[str, Column] = {}
     for name, rule in rules.items():
@@ -113,8 +113,7 @@ def translate(
                 else:
                     added.setdefault(column, F.when(~answer.listed, answer.code))
         added[name] = _result(rule, answer)
-    kept = [name for name in original if name not in added]
-    return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
+    return rows.withColumns(added).drop(*rows.columns[width:])
 
 
 def _entries(lists: DataFrame) -> DataFrame:

@@ -125,14 +125,15 @@ def _deliver(migration: Migration, offer: Offer, pacing: Pacing, attempt_of: str
 def _screen(offer: Offer, numbered: bool) -> _Screened:
     checked = tag_violations(offer.missing, offer.fit.constraints(offer.missing.schema))
     values = _with_order([name for name in offer.fit.columns if name not in offer.serials], offer)
-    checked = stage(checked.select(*values, *note_columns(checked)))
+    notes = note_columns(checked)
+    checked = stage(checked.select(*values, VIOLATIONS, *notes))
 
-    sound = offer.fit.convert(checked.where(F.isnull(VIOLATIONS)).drop(*note_columns(checked)))
+    sound = offer.fit.convert(checked.where(F.isnull(VIOLATIONS)).drop(VIOLATIONS, *notes))
     counts, accepted = side_by_side(
         checked.sparkSession, [lambda: tally(checked), lambda: _admit(sound, offer, numbered)]
     )
     loadable = accepted.count() if offer.unique_keys else counts.rows - counts.failed
-    return _Screened(counts, accepted, loadable, checked.where(F.isnotnull(VIOLATIONS)).select(*values, VIOLATIONS))
+    return _Screened(counts, accepted, loadable, checked.where(F.isnotnull(VIOLATIONS)).drop(*notes))
 
 
 def _admit(sound: DataFrame, offer: Offer, numbered: bool) -> DataFrame:

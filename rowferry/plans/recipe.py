@@ -14,7 +14,7 @@ from rowferry.operators.joins import missing_from
 from rowferry.operators.lookups import Hop, TableLookup, Translate
 from rowferry.plans.fitting import Fit
 from rowferry.plans.migration import Migration, Offer, Plan
-from rowferry.plans.rules import Rule, Serial, apply_rules
+from rowferry.plans.rules import Guid, Rule, Serial, apply_rules
 from rowferry.sources.spec import TableSpec
 
 SourceQuery = Callable[[Migration, Span], DataFrame]
@@ -35,9 +35,9 @@ class Recipe(Plan):
         enrich: Adds the fields that only the missing rows need. It must keep each row exactly once.
         needing_text: Fields for which a blank value drops the row.
         key_is_unique: A promise that no two source rows share a key, which saves sorting them.
-        prefer: Which row wins among those that share a key; by default the least in all its fields.
+        prefer: Which row wins among those that share a key. It should leave no ties; the default is all fields.
         apart_by: Fields in which rows may differ to be kept although they share a key.
-        number_by: The order of running ids, by target columns or source fields; by default the key.
+        number_by: The order of running ids, by target columns or source fields. The key breaks ties.
         ranged_by: The kind of range that ``source`` takes.
     """
 
@@ -79,7 +79,7 @@ class Recipe(Plan):
         rows = self._map(rows, [name for name in fit.columns if name not in (*key, *serials)], fit, migration)
         rows = rows.drop(*fit.columns)
         rows = rows.toDF(*(name.removeprefix(_MAPPED) for name in rows.columns))
-        return Offer(fit, span, source, stored, rows, self.number_by or key, serials, warnings=fit.warnings())
+        return Offer(fit, span, source, stored, rows, [*self.number_by, *key], serials, warnings=fit.warnings())
 
     def offer_keys(self, migration: Migration, span: Span) -> Offer:
         warnings = self._check(migration).warnings()
@@ -91,7 +91,7 @@ class Recipe(Plan):
     def _check(self, migration: Migration) -> Fit:
         """Fail before any work if the target, a key column or a lookup is absent."""
         key = self.target.key
-        if not key or any(isinstance(self.columns.get(name), Serial | None) for name in key):
+        if not key or any(isinstance(self.columns.get(name), Serial | Guid | None) for name in key):
             raise SetupError(f"{self.target.name} needs a key whose columns are mapped from source fields")
         spec = self.target.completed_by(migration.describe_target(self.target.name))
         if isinstance(self.columns[key[0]], Translate) and key[0] not in spec.required:

@@ -21,14 +21,14 @@ class Tally:
 
 
 def note_columns(checked: DataFrame) -> list[str]:
-    """The text columns that say what happened to a row, and are null if nothing did. None is stored."""
-    return [name for name in checked.columns if name.startswith((UNMATCHED, CUT)) or name == VIOLATIONS]
+    """The text columns that say what a row lost on its way, and are null if it lost nothing. None is stored."""
+    return [name for name in checked.columns if name.startswith((UNMATCHED, CUT))]
 
 
 def tally(checked: DataFrame) -> Tally:
     totals = (
         checked.withColumn(_ROW, F.lit(""))
-        .unpivot([], [_ROW, *note_columns(checked)], "note", "value")
+        .unpivot([], [_ROW, VIOLATIONS, *note_columns(checked)], "note", "value")
         .where("value IS NOT NULL")
         .groupBy(F.substring_index("note", ":", 2))
         .agg(F.count("*"), F.count_distinct("value"))
