@@ -122,7 +122,7 @@ def of_visits(rows: DataFrame, parents: DataFrame) -> DataFrame:
 
     A catch-all visit, such as the one for counter sales, can hold a large share of them.
     """
-    return attach_salted(rows, parents, ["t_visit_id"], "inner", spread_by=rows.columns[0])
+    return attach_salted(rows, parents, ["t_visit_id"], "inner")
 
 
 def with_queue_number(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from rowferry.hospital.schema import APPOINTMENTS, ORDERS
 from rowferry.operators.constraints import VIOLATIONS, Check, Constraint, ForeignKey, Required
 from rowferry.operators.filters import DateRange
 from rowferry.operators.joins import missing_from
-from rowferry.operators.lookups import CodeBook
 from rowferry.operators.uniqueness import insert_outcomes
 from rowferry.plans.compare import compare
 from rowferry.plans.fitting import Fit
@@ -88,7 +87,7 @@ def run_recipe(
 ) -> DataFrame:
     """Run a recipe of one's own and return the rows that it appended. Every list that it names must have rows."""
     hospital = open_hospital(spark, data_dir, output_dir)
-    appended = load(replace(hospital, codes=CodeBook(hospital.codes.table)), recipe, period).appended
+    appended = load(replace(hospital, codes=replace(hospital.codes, declared=())), recipe, period).appended
     return appended.select(*(name for name in appended.columns if name in recipe.columns))
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased
+from rowferry.functions.conversion import convert
+from rowferry.functions.keys import as_text
 from rowferry.functions.text import null_if_empty
-from rowferry.operators.joins import flag_missing
+from rowferry.operators.salting import attach_salted
 
 VIOLATIONS = "violations"
 
@@ -82,17 +84,24 @@ class Check(Constraint):
 
 @dataclass(frozen=True)
 class ForeignKey(Constraint):
-    """A non-null value is among ``parents``, a frame of one column."""
+    """A non-null value, converted to their type, is among ``parents``, a frame of one column."""
 
     reason = "foreign_key"
     parents: DataFrame
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        (parent_key,) = self.parents.columns
-        return flag_missing(rows, self.parents, {self.field: parent_key}, f"_orphan:{self.label}")
+        (key,) = self.parents.schema
+        wanted, value = f"_wanted:{self.label}", convert(self.field, rows.schema[self.field].dataType, key.dataType)
+        known = self.parents.select(as_text(key.name, key.dataType).alias(wanted)).distinct()
+        asking = rows.withColumn(wanted, as_text(value, key.dataType))
+        return attach_salted(asking, known.withColumn(self._found, F.lit(True)), [wanted], "left")
 
     def broken(self) -> Column:
-        return F.isnotnull(self.field) & F.col(f"`_orphan:{self.label}`")
+        return F.isnotnull(self.field) & F.isnull(self._found)
+
+    @property
+    def _found(self) -> str:
+        return f"_found:{self.label}"
 
 
 def tag_violations(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:

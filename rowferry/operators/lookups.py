@@ -144,25 +144,24 @@ def _result(rule: Translate, answer: _Answer) -> Column:
     return result if rule.if_blank is None else default_if_blank(result.cast("string"), rule.if_blank)
 
 
+@dataclass(frozen=True)
 class CodeBook:
-    """Named code lists, stacked in one table of ``list_name``, ``match_value`` and ``ret_value``.
+    """Named code lists, stacked in one ``table`` of ``list_name``, ``match_value`` and ``ret_value``.
 
     All lists are reduced to one lookup table, so a query that uses a dozen of them reads and broadcasts it once.
 
-    Args:
+    Attributes:
         declared: Lists that exist even if they have no rows.
         stored_bytes: The table's size, if known. A small table is always broadcast; for any other, Spark decides.
     """
 
-    def __init__(self, table: DataFrame, declared: Collection[str] = (), stored_bytes: int | None = None) -> None:
-        self.table = table
-        self.declared = frozenset(declared)
-        self.is_small = stored_bytes is not None and stored_bytes <= SMALL_CODE_BOOK_BYTES
+    table: DataFrame
+    declared: Collection[str] = ()
+    stored_bytes: int | None = None
 
     @cached_property
     def _all_entries(self) -> DataFrame:
-        entries = _entries(self.table)
-        return F.broadcast(entries) if self.is_small else entries
+        return self._hinted(_entries(self.table))
 
     @cached_property
     def _filled_lists(self) -> set[str]:
@@ -173,13 +172,17 @@ class CodeBook:
 
     def listed(self, name: str) -> DataFrame:
         """The codes of one list, as they are stored."""
-        return self.table.where(F.col("list_name") == name).select("match_value")
+        return self._hinted(self.table.where(F.col("list_name") == name).select("match_value"))
 
     def translate(self, rows: DataFrame, **rules: Translate) -> DataFrame:
         return translate(rows, rules, self.lookup)
 
     def require(self, names: Iterable[str]) -> None:
         """Fail if a list is absent, before a load stores nulls that it could never correct."""
-        undeclared = set(names) - self.declared
+        undeclared = set(names) - set(self.declared)
         if undeclared and (absent := undeclared - self._filled_lists):
             raise SetupError(f"no such code lists: {', '.join(sorted(absent))}")
+
+    def _hinted(self, part: DataFrame) -> DataFrame:
+        is_small = self.stored_bytes is not None and self.stored_bytes <= SMALL_CODE_BOOK_BYTES
+        return F.broadcast(part) if is_small else part

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from rowferry.files import Location
 from rowferry.functions.text import recode
-from rowferry.operators.joins import attach
+from rowferry.operators.joins import attach, scatter
 from rowferry.operators.sketches import frequent_values
 
 # A value is hot if it holds this share of the rows, so there are at most a few hundred of them.
 HOT_SHARE = 0.01
-# Files that add up to less than this are read by a single task, and are not worth looking into.
+# A side whose files add up to less than this is read by a single task or broadcast, so salting cannot help.
 SMALL_INPUT_BYTES = 4 * 2**20
 
 _SAMPLED_SHARE = 0.05
@@ -29,30 +29,31 @@ _FEW_FILES = 64
 _LANES_PER_PARTITION = 16
 
 
-def attach_salted(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str, spread_by: str) -> DataFrame:
+def attach_salted(
+    rows: DataFrame, details: DataFrame, on: Sequence[str], how: str, spread_by: str | None = None
+) -> DataFrame:
     """Like ``attach``, for keys whose first column is text.
 
-    The rows of a hot value are dealt into lanes by their ``spread_by``, and only its details are copied into each.
+    The rows of a hot value are dealt into lanes by ``spread_by``, or else by their first column, and only that
+    value's details are copied into each lane.
     """
-    hot = hot_values(rows, on[0])
+    hot = hot_values(rows, on[0]) if _reads_large_files(rows) and _reads_large_files(details) else None
     if not hot:
         return attach(rows, details, on, how)
     lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = recode(on[0], {value: math.ceil(lanes * count / hot.total()) for value, count in hot.items()}, default=1)
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), width))
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by) if spread_by else scatter(rows), width))
     copied = details.withColumn("_lane", F.explode(F.sequence(F.lit(0), width - 1)))
     return attach(dealt, copied, [*on, "_lane"], how).drop("_lane")
 
 
 def hot_values(rows: DataFrame, column: str) -> Counter[str]:
     """The hot values in a sample of one column. They decide only where rows are joined, never the result."""
-    if rows.isStreaming or not _reads_large_files(rows):
-        return Counter()
     sample = rows.select(column).sample(_SAMPLED_SHARE, seed=0)
     return Counter({value: count for _, value, count in frequent_values(sample, [column], HOT_SHARE).collect()})
 
 
 def _reads_large_files(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
+    files = [] if rows.isStreaming else rows.inputFiles()
     sizes = (Location(rows.sparkSession, unquote(uri)).size() for uri in files)
     return len(files) > _FEW_FILES or sum(sizes) > SMALL_INPUT_BYTES

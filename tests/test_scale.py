@@ -78,9 +78,10 @@ def test_rows_without_a_key_are_spread_even_without_adaptive_execution(skewed, s
 def test_salting_spreads_a_hot_key_and_changes_no_row(spark, skewed, settings, tmp_path, how):
     settings({"spark.sql.adaptive.enabled": "false"})
     skewed.withColumn("padding", F.sha2("v", 512)).write.parquet(str(tmp_path / "large table"))
-    rows, details = spark.read.parquet(str(tmp_path / "large table")).drop("padding"), per_key(skewed.where("id < 999"))
+    rows = spark.read.parquet(str(tmp_path / "large table")).drop("padding")
+    details = per_key(rows.where("id < 999"))
 
-    salted = attach_salted(rows, details, ["key"], how, spread_by="id")
+    salted = attach_salted(rows, details, ["key"], how)
 
     assert list(hot_values(rows, "key")) == ["0"]
     assert largest_partition(salted) < ROWS / 10
