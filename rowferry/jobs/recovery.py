@@ -14,7 +14,7 @@ from rowferry.hospital.source_keys import all_ids, dated_keys, flag_unlisted
 from rowferry.operators.filters import DateRange
 from rowferry.operators.frames import stack_labelled
 from rowferry.operators.grouping import first_per_key
-from rowferry.operators.joins import flag_missing
+from rowferry.operators.joins import attach
 from rowferry.operators.numbering import with_group_value
 from rowferry.plans.load import LoadResult, Pacing, load
 from rowferry.session import stage
@@ -83,10 +83,16 @@ def retry_failed_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     log = hospital.source.read("load_error").where(F.col("row_key") != "")
     runs = log.groupBy(*row).agg(F.count_distinct("run_id").alias("runs"))
     failures = runs.join(first_per_key(log, row, [Desc("logged_at"), "message"]), row)
-    in_source = stack_labelled("target_table", all_ids(hospital.source))
-    failures = flag_missing(flag_unlisted(failures, hospital.ledger()), in_source, row, "deleted", nulls_match=False)
-
-    state = F.when(~F.col("missing"), "loaded").when(F.col("deleted"), "gone").otherwise("retry")
+    places = {
+        "in_target": hospital.ledger().withColumnRenamed("key1", "row_key"),
+        "in_source": stack_labelled("target_table", all_ids(hospital.source)),
+    }
+    for place, keys in places.items():
+        # Few rows ever fail, so the large side is cut down to those before anything else is done with it.
+        found = attach(keys.select(*row), runs, row, "left_semi").distinct()
+        failures = failures.join(found.withColumn(place, F.lit(True)), row, "left")
+
+    state = F.when(F.col("in_target"), "loaded").when(F.col("in_source"), "retry").otherwise("gone")
     verdict = aliased(last_failed_at="logged_at", last_message="message", state=state)
     states = stage(failures.select(*row, "runs", *verdict))
     hospital.journal.save("retry_keys", states.where("state = 'retry'").select(*row), split_by=["target_table"])

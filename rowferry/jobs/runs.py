@@ -108,6 +108,7 @@ def migrate_inpatient_chain(
     hospital = open_hospital(spark, data_dir, output_dir)
     load(hospital, recipes.ADMISSIONS.only("ward", "regdate"), period)
     batches = load(hospital, recipes.ORDER_BATCHES.only("ipt_order_id", "order_no", "ward", "rxdate"), period).report
+    # A charge does not store its visit id, but the fields that order a load come back with its rows.
     links = replace(recipes.CHARGES.only("order_no"), source=_inpatient_lines, number_by=["t_visit_id"])
     charges = load(hospital, links, period).appended
 

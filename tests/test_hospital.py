@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 
+from rowferry import DateRange, load
 from rowferry.hospital.dataset import open_hospital
 from rowferry.hospital.recipes import RECIPES
 from rowferry.jobs import reconciliation, recovery, runs, syncs, target_audits
@@ -105,6 +106,28 @@ def test_a_rerun_finds_nothing_to_add(spark, tiny_data, tmp_path, job):
     assert first > 0 == second
 
 
+def test_a_backfill_writes_what_monthly_loads_would(spark, sample_data, tmp_path):
+    months = [DateRange(date(2024, 10, 1), date(2024, 10, 31)), DateRange(date(2024, 11, 1), date(2024, 11, 30))]
+    one_by_one = open_hospital(spark, sample_data)
+    reports = {month.first: load(one_by_one, RECIPES["rcpt_print"], month).report for month in months}
+
+    both = DateRange(months[0].first, months[1].last)
+    recovery.backfill_by_month(spark, sample_data, both, all_columns=True, output_dir=str(tmp_path))
+
+    written = open_hospital(spark, sample_data, str(tmp_path)).target.additions("rcpt_print").read()
+    assert bag(written) == bag(one_by_one.target.additions("rcpt_print").read())
+    assert bag(spark.read.parquet(f"{tmp_path}/journal/backfill_months/*")) == bag(
+        [(month, report.source_rows, report.missing_rows, report.inserted) for month, report in reports.items()]
+    )
+
+
+def test_a_dry_run_of_several_tables_appends_nothing(spark, tiny_data, tmp_path):
+    summary = runs.sync_summary(spark, tiny_data, dry_run=True, output_dir=str(tmp_path))
+
+    assert bag(summary.select("status")) == {"dry-run": 4, "error": 1, None: 1}
+    assert not (tmp_path / "target").exists()
+
+
 def test_offering_appointments_again_inserts_none(spark, tiny_data, tmp_path):
     first, second = (bag(syncs.insert_if_absent(spark, tiny_data, str(tmp_path)).select("outcome")) for _ in range(2))
 
