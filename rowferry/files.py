@@ -17,41 +17,42 @@ class Location:
 
     @property
     def parent(self) -> "Location":
-        return Location(self.spark, self._resolve()[1].getParent().toString())
+        return Location(self.spark, self.resolve()[1].getParent().toString())
 
     def is_folder(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.getFileStatus(path).isDirectory()
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def size(self) -> int:
         """The bytes of a file, or of everything in a folder."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.getContentSummary(path).getLength()
 
     def first_child(self, pattern: str) -> str | None:
         """The name of a file or folder in here that matches the glob ``pattern``, if there is one."""
-        system, path = (self / pattern)._resolve()
+        system, path = (self / pattern).resolve()
         matches = system.globStatus(path)
         return matches[0].getPath().getName() if matches else None
 
     def move_to(self, destination: "Location") -> None:
-        system, path = self._resolve()
-        if destination.exists() or not system.rename(path, destination._resolve()[1]):
+        system, path = self.resolve()
+        if destination.exists() or not system.rename(path, destination.resolve()[1]):
             raise OSError(f"cannot move {self.path} to {destination.path}")
 
-    def write_new(self, text: str) -> None:
+    def write_new(self, content: str | bytes) -> None:
         """Create a file, failing if it exists."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
-    def _resolve(self):
+    def resolve(self):
+        """The JVM's file system and path objects."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

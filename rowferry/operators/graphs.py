@@ -28,7 +28,7 @@ def cluster_by_shared_keys(rows: DataFrame, identity: str, keys: Sequence[Column
     holders = rows.select(F.col(identity).alias("high"), held).where(F.isnotnull("value"))
     hubs = holders.groupBy("kind", "value").agg(*aliased(low=F.min("high"), holders=F.count("*")))
     spokes = attach(holders, hubs.where("holders > 1"), ["kind", "value"], "inner")
-    stars = _contract_to_stars(spokes.where("high > low").select("high", "low").distinct())
+    stars = contract_to_stars(spokes.where("high > low").select("high", "low").distinct())
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("cluster_size"))
     members = rows.select(identity).join(stars.withColumnRenamed("high", identity), identity, "left")
@@ -36,7 +36,7 @@ def cluster_by_shared_keys(rows: DataFrame, identity: str, keys: Sequence[Column
     return attach(members, sizes, {"cluster_id": "low"}).fillna({"cluster_size": 1})
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
+def contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from ``high`` to ``low`` until each node points straight at its component's lowest.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in

@@ -1,30 +1,27 @@
-"""Salting the joins in which a large table meets its parents.
+"""Joins in which a large table meets its parents, and one parent may have a third of the rows.
 
 Adaptive execution splits a hot key only once its partition is both huge and several times the median, and each
-split then reads the whole matching partition of the other side. For a join that reads a table straight from its
-files, it is cheap to find the hot keys first and spread them evenly at any size.
+split then reads the whole matching partition of the other side. Finding the hot keys first costs one scan of the
+key column, and spreads them evenly whatever the size of the table and wherever it is read from.
 """
 
 import math
 from collections import Counter
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.files import Location
 from rowferry.functions.text import recode
 from rowferry.operators.joins import attach, scatter
 from rowferry.operators.sketches import frequent_values
 
 # A value is hot if it holds this share of the rows, so there are at most a few hundred of them.
 HOT_SHARE = 0.01
-# A side whose files add up to less than this is read by a single task or broadcast, so salting cannot help.
-SMALL_INPUT_BYTES = 4 * 2**20
+# The most that ``attach_measured`` broadcasts, in bytes of the rows written as JSON.
+BROADCAST_BYTES = 16 * 2**20
 
 _SAMPLED_SHARE = 0.05
-_FEW_FILES = 64
 # The hot values share this many lanes per shuffle partition, which bounds the copies of their details.
 _LANES_PER_PARTITION = 16
 
@@ -32,28 +29,36 @@ _LANES_PER_PARTITION = 16
 def attach_salted(
     rows: DataFrame, details: DataFrame, on: Sequence[str], how: str, spread_by: str | None = None
 ) -> DataFrame:
-    """Like ``attach``, for keys whose first column is text.
+    """Like ``attach``, with the hot values of the first key column salted.
 
     The rows of a hot value are dealt into lanes by ``spread_by``, or else by their first column, and only that
-    value's details are copied into each lane.
+    value's details are copied into each lane. A stream cannot be sampled, so pass its batches to have them salted.
     """
-    hot = hot_values(rows, on[0]) if _reads_large_files(rows) and _reads_large_files(details) else None
+    hot = None if rows.isStreaming else hot_values(rows, on[0])
     if not hot:
         return attach(rows, details, on, how)
     lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = recode(on[0], {value: math.ceil(lanes * count / hot.total()) for value, count in hot.items()}, default=1)
+    widths = {value: math.ceil(lanes * count / hot.total()) for value, count in hot.items()}
+    width = recode(F.col(on[0]).cast("string"), widths, default=1)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by) if spread_by else scatter(rows), width))
     copied = details.withColumn("_lane", F.explode(F.sequence(F.lit(0), width - 1)))
     return attach(dealt, copied, [*on, "_lane"], how).drop("_lane")
 
 
+def attach_measured(
+    rows: DataFrame, details: DataFrame, on: Sequence[str], how: str, spread_by: str | None = None
+) -> DataFrame:
+    """Like ``attach_salted``, but ``details`` is measured first and broadcast if it is small enough.
+
+    ``details`` is read twice, so it should be a table or staged.
+    """
+    (size,) = details.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= BROADCAST_BYTES:
+        return attach(rows, F.broadcast(details), on, how)
+    return attach_salted(rows, details, on, how, spread_by)
+
+
 def hot_values(rows: DataFrame, column: str) -> Counter[str]:
-    """The hot values in a sample of one column. They decide only where rows are joined, never the result."""
+    """The hot values in a sample of one column, as text. They decide only where rows are joined, never the result."""
     sample = rows.select(column).sample(_SAMPLED_SHARE, seed=0)
     return Counter({value: count for _, value, count in frequent_values(sample, [column], HOT_SHARE).collect()})
-
-
-def _reads_large_files(rows: DataFrame) -> bool:
-    files = [] if rows.isStreaming else rows.inputFiles()
-    sizes = (Location(rows.sparkSession, unquote(uri)).size() for uri in files)
-    return len(files) > _FEW_FILES or sum(sizes) > SMALL_INPUT_BYTES
