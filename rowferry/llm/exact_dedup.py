@@ -29,7 +29,12 @@ from rowferry.operators.salting import attach_measured, attach_salted
 from rowferry.session import DISK_BACKED_STATE, Scratch, new_run_folder, overridden, stage_as_table
 from rowferry.sources.commits import CommitTable
 
-_STATE_SETTINGS = {**DISK_BACKED_STATE, "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
+_STATE_SETTINGS = {
+    **DISK_BACKED_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition of the state reserves megabytes of local disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @dataclass(frozen=True)
