@@ -11,7 +11,7 @@ from rowferry.functions.text import ascii_lower
 from rowferry.hospital.dataset import Hospital, open_hospital
 from rowferry.operators.frames import stack
 from rowferry.operators.joins import attach
-from rowferry.operators.learning import accuracy, learn_limits, level_by_limits, naive_bayes
+from rowferry.operators.learning import VALUE_TYPE, accuracy, learn_limits, level_by_limits, naive_bayes
 from rowferry.operators.lookups import Translate
 from rowferry.operators.profiling import commonest
 from rowferry.session import stage
@@ -54,7 +54,7 @@ def impute_lab_flags(
     hospital = open_hospital(spark, data_dir, output_dir)
     results = hospital.source.read("t_result_lab")
     measured = results.where((F.col("b_item_id") != "") & matches("result_lab_value", MEASUREMENT))
-    measured = measured.withColumn("value", F.col("result_lab_value").try_cast("double"))
+    measured = measured.withColumn("value", F.col("result_lab_value").try_cast(VALUE_TYPE))
     labelled = F.col(FLAG).isin(*FLAG_LEVELS)
     teaches = F.coalesce(labelled & (F.col("record_date_time") < learn_before), F.lit(False))
 
@@ -98,9 +98,9 @@ def _range_edges(results: DataFrame) -> DataFrame:
     printed = results.where(matches("default_values", f"{MEASUREMENT}-{MEASUREMENT}"))
     low, high = (F.substring_index("default_values", "-", side).try_cast("double") for side in (1, -1))
     edges = [(low * (1 - RANGE_MARGIN), "L"), (low, NORMAL_FLAG), (high, NORMAL_FLAG), (high * (1 + RANGE_MARGIN), "H")]
-    lessons = F.array(*(F.struct(value.alias("value"), F.lit(flag).alias(FLAG)) for value, flag in edges))
+    lessons = [F.struct(value.cast(VALUE_TYPE).alias("value"), F.lit(flag).alias(FLAG)) for value, flag in edges]
     ranges = printed.select("b_item_id", "default_values").distinct().where(low < high)
-    return ranges.select("b_item_id", F.inline(lessons))
+    return ranges.select("b_item_id", F.inline(F.array(*lessons)))
 
 
 def _report(hospital: Hospital, name: str, measurement: DataFrame) -> None:

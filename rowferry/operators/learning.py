@@ -1,15 +1,18 @@
 """Two small learners for filling gaps in coded data. Both train by grouping, so they need no iterations."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import aliased
+from rowferry.functions.columns import aliased, sums
 from rowferry.operators.joins import attach
+from rowferry.session import stage
 
-# Values are binned to this many significant digits, which bounds the length of each group's window.
-_SIGNIFICANT_DIGITS = 5
+# Values are exact decimals of this type, and a limit that no value reaches is this far out.
+VALUE_TYPE = "decimal(27,12)"
+_BEYOND_ALL_VALUES = 10**15
 
 
 def naive_bayes(examples: DataFrame, identity: str, features: str, label: str, smoothing: float = 1.0) -> DataFrame:
@@ -40,17 +43,29 @@ def naive_bayes(examples: DataFrame, identity: str, features: str, label: str, s
 def learn_limits(observations: DataFrame, by: str, value: str, label: str, levels: Sequence[str]) -> DataFrame:
     """Per group, the ``limits`` between consecutive ``levels`` that put the fewest observations on the wrong side.
 
-    A limit lies midway between two observed values, or at infinity if all of them belong on one side.
+    A limit lies midway between two observed values, or beyond all values if all of them belong on one side.
+    The running count of votes is taken within ranges of values and then across the ranges, so a group with very
+    many values spreads over as many tasks as it needs.
     """
     level = F.array_position(F.lit(list(levels)), F.col(label))
     borders = [f"border{index}" for index in range(1, len(levels))]
     votes = [F.sum(F.when(level <= index, 1).otherwise(-1)).alias(name) for index, name in enumerate(borders, 1)]
-    bins = observations.groupBy(by, _binned(F.col(value)).alias("bin")).agg(*votes)
-
-    rising = Window.partitionBy(by).orderBy("bin")
-    above = F.coalesce((F.col("bin") + F.lead("bin").over(rising)) / 2, F.lit(float("inf")))
-    cuts = bins.select(by, above.alias("cut"), *(F.sum(name).over(rising).alias(name) for name in borders))
-    best = [F.when(F.max(name) > 0, F.max(F.struct(name, "cut"))["cut"]).otherwise(float("-inf")) for name in borders]
+    points = observations.groupBy(by, F.col(value).cast(VALUE_TYPE).alias("point")).agg(*votes)
+    points = stage(points.repartitionByRange(by, "point").withColumn("range", F.spark_partition_id()))
+
+    across = Window.partitionBy(by).orderBy("range")
+    ranges = points.groupBy(by, "range").agg(F.min("point").alias("point"), *sums(*borders))
+    carried = [(F.sum(name).over(across) - F.col(name)).alias(f"before_{name}") for name in borders]
+    ranges = ranges.select(by, "range", F.lead("point").over(across).alias("next_range"), *carried)
+
+    within = Window.partitionBy(by, "range").orderBy("point")
+    above = (F.col("point") + F.coalesce(F.lead("point").over(within), "next_range")) * F.lit(Decimal("0.5"))
+    running = [(F.sum(name).over(within) + F.col(f"before_{name}")).alias(name) for name in borders]
+    cut = F.coalesce(above, F.lit(_BEYOND_ALL_VALUES)).alias("cut")
+    cuts = points.join(ranges, [by, "range"]).select(by, cut, *running)
+    best = [
+        F.when(F.max(name) > 0, F.max(F.struct(name, "cut"))["cut"]).otherwise(-_BEYOND_ALL_VALUES) for name in borders
+    ]
     return cuts.groupBy(by).agg(F.array(*best).alias("limits"))
 
 
@@ -63,8 +78,3 @@ def accuracy(rows: DataFrame, truth: str, guess: str) -> DataFrame:
     """One row: how many ``rows`` have a known ``truth``, and the share of those that were guessed right."""
     right = F.equal_null(truth, guess).cast("double")
     return rows.where(F.isnotnull(truth)).agg(*aliased(rows=F.count("*"), accuracy=F.avg(right)))
-
-
-def _binned(value: Column) -> Column:
-    step = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(value))) + 1 - _SIGNIFICANT_DIGITS)
-    return F.coalesce(F.rint(value / step) * step, value)

@@ -100,3 +100,21 @@ def test_limits_ignore_a_stray_flag_and_never_learn_from_returned_rows(spark, tm
         + [("test", "5.1", "")] * 3
         + [("ranged", "9", "L"), ("ranged", "10", ""), ("ranged", "21", "H")]
     )
+
+
+def test_limits_tell_apart_values_that_differ_in_their_last_digit(spark, tmp_path, many_partitions):
+    results = [
+        {
+            "b_item_id": item,
+            "result_lab_value": f"{item}{step:02}",
+            "result_lab_normal_flag": FLAG_LEVELS[step // 8],
+            "record_date_time": at,
+        }
+        for item in ("1000.0", "999999999.0000000")
+        for step in range(40)
+        for at in (EARLY, CUT_OFF)
+    ]
+
+    rows = impute_lab_flags(spark, hospital_folder(tmp_path, t_result_lab=results))
+
+    assert rows.where("suggested_flag = result_lab_normal_flag").count() == 80
