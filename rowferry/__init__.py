@@ -1,6 +1,6 @@
 """Insert-only table sync, cross-schema migration and reconciliation on PySpark."""
 
-from rowferry.errors import SetupError
+from rowferry.errors import RowsRefused, SetupError
 from rowferry.functions.columns import Desc
 from rowferry.functions.keys import GuidStyle
 from rowferry.functions.text import Charset
@@ -8,7 +8,7 @@ from rowferry.operators.constraints import Check, ForeignKey, Required
 from rowferry.operators.filters import DateRange, NumberRange
 from rowferry.operators.lookups import CodeBook, TableLookup, Translate
 from rowferry.plans.compare import compare
-from rowferry.plans.diagnose import diagnose
+from rowferry.plans.diagnose import diagnose, diagnose_each
 from rowferry.plans.journal import Journal, Report, Status
 from rowferry.plans.load import LoadResult, Pacing, load
 from rowferry.plans.migration import Migration
@@ -45,6 +45,7 @@ __all__ = [
     "Recipe",
     "Report",
     "Required",
+    "RowsRefused",
     "Serial",
     "SetupError",
     "Status",
@@ -55,6 +56,7 @@ __all__ = [
     "Translate",
     "compare",
     "diagnose",
+    "diagnose_each",
     "load",
     "load_tables",
     "open_session",

@@ -17,12 +17,13 @@ from rowferry.catalogue import all_jobs
 from rowferry.config import MigrationFile
 from rowferry.errors import SetupError
 from rowferry.hospital.databases import write_snapshot
+from rowferry.hospital.periods import write_period
 from rowferry.operators.filters import DateRange, NumberRange, Span
 from rowferry.operators.frames import stack, stack_labelled
 from rowferry.plans.compare import compare
-from rowferry.plans.diagnose import diagnose
+from rowferry.plans.diagnose import diagnose, diagnose_each
 from rowferry.plans.journal import Status
-from rowferry.plans.migration import Plan
+from rowferry.plans.migration import Migration, Plan
 from rowferry.plans.runs import load_tables, summarize
 from rowferry.session import open_session
 
@@ -65,8 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, tables).add_argument("--dry-run", action="store_true", help="only count")
     command("compare", _compare, tables)
     command("diagnose", _diagnose, tables)
+    command("explain", _explain, file, ranges, output).add_argument("table", help="the one table to explain")
     command("history", _history, file, output)
     command("snapshot", _snapshot, file).add_argument("data_dir", help="the folder to write")
+    command("extract", _extract, file, ranges).add_argument("folder", help="the folder to write")
     command("jobs", _list_jobs)
     job = command("job", _run_job, ranges, output)
     job.add_argument("name", help="one of those that 'jobs' lists")
@@ -101,6 +104,13 @@ def _diagnose(args: argparse.Namespace) -> None:
     _emit(stack_labelled("table_name", causes).orderBy("table_name", "row_count", ascending=[True, False]), args)
 
 
+def _explain(args: argparse.Namespace) -> None:
+    """Name, for each missing row of one table, the column and value that stop it."""
+    file = MigrationFile(args.file)
+    (plan,) = file.plans([args.table])
+    _emit(diagnose_each(file.open(open_session()), plan, _span(plan, args)), args)
+
+
 def _history(args: argparse.Namespace) -> None:
     """Show the reports of earlier loads, latest first."""
     _emit(MigrationFile(args.file).journal(open_session()).history().orderBy("finished_at", ascending=False), args)
@@ -108,10 +118,19 @@ def _history(args: argparse.Namespace) -> None:
 
 def _snapshot(args: argparse.Namespace) -> None:
     """Write a hospital's two databases as a data folder."""
+    write_snapshot(_hospital_databases(args, "a snapshot"), args.data_dir)
+
+
+def _extract(args: argparse.Namespace) -> None:
+    """Write the part of a hospital's source database that the loads of some dates need."""
+    write_period(_hospital_databases(args, "an extract").source.database, DateRange(*args.dates), args.folder)
+
+
+def _hospital_databases(args: argparse.Namespace, purpose: str) -> Migration:
     file = MigrationFile(args.file)
     if not file.is_hospital:
-        raise SetupError("a snapshot needs a migration file with 'hospital = true'")
-    write_snapshot(file.open(open_session()), args.data_dir)
+        raise SetupError(f"{purpose} needs a migration file with 'hospital = true'")
+    return file.open(open_session())
 
 
 def _list_jobs(args: argparse.Namespace) -> None:

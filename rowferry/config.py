@@ -35,6 +35,7 @@ _TABLE_SETTINGS = {
     "key": list,
     "date_column": str,
     "unique": list,
+    "caseless": list,
     "required": list,
     "checks": dict,
     "lengths": dict,

@@ -3,3 +3,7 @@
 
 class SetupError(Exception):
     """A job cannot start because a table, key, code list or setting that it needs is absent or wrong."""
+
+
+class RowsRefused(Exception):
+    """A store would not take at least one of the rows that were appended. Some of the others may have got in."""

@@ -16,6 +16,7 @@ from rowferry.hospital.code_lists import SOURCE_LISTS, TARGET_LISTS
 from rowferry.hospital.ledger import LEDGER_COLUMNS, ledger_rows
 from rowferry.hospital.schema import CODE_MAP, LEDGER, SOURCE_TABLES
 from rowferry.operators.frames import no_rows, stack, stack_labelled
+from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach
 from rowferry.operators.lookups import CodeBook
 from rowferry.operators.numbering import with_group_value
@@ -53,6 +54,8 @@ CHILD_TABLES = {
     "lab_numbers": ChildTable("t_lis_order", "t_order_id", "lab_number"),
 }
 
+# Where a child table has this column, it gives the order of entry.
+ENTRY = "entry_id"
 # The column that holds each kind of bill's amount.
 BILL_AMOUNTS = {"receipt": "billing_receipt_paid", "invoice": "billing_invoice_total"}
 
@@ -60,7 +63,8 @@ BILL_AMOUNTS = {"receipt": "billing_receipt_paid", "invoice": "billing_invoice_t
 class NestedSource(Store):
     """Shows the source database's tables as the recipes read them. Other tables are shown as they are.
 
-    A list is ordered by its entries' fields, id first. A value that does not fit its column's type becomes null.
+    A list is in the order of entry if that is known, and else ordered by its entries' fields, id first. A value
+    that does not fit its column's type becomes null.
     """
 
     def __init__(self, database: Store) -> None:
@@ -77,31 +81,41 @@ class NestedSource(Store):
     def read(self, table: str) -> DataFrame:
         if table not in self.specs:
             return self.database.read(table)
-        rows, types = self._flat(table), self.specs[table].writable_types()
+        rows, types = flat_table(self.database, table), self.specs[table].writable_types()
         for name in [name for name in types if name in CHILD_TABLES]:
             # Spark leaves out this join, and the child table's scan, for a query that does not use the list.
             rows = rows.join(self._lists(name, types[name].elementType), CHILD_TABLES[name].link, "left")
-        if table == "t_person":
+        if "_unique_id" in rows.columns:
             rows = rows.withColumn("t_person_id", F.col("_unique_id"))
         return rows.select(*_typed(types))
 
     def _lists(self, name: str, entry_type: DataType) -> DataFrame:
         child = CHILD_TABLES[name]
-        fields = {child.column: entry_type} if child.column else {field.name: field.dataType for field in entry_type}
-        entries = F.sort_array(F.collect_list(F.struct(*_typed(fields))))
-        listed = entries[child.column] if child.column else entries
-        return self._flat(child.name).where(F.isnotnull(child.link)).groupBy(child.link).agg(listed.alias(name))
-
-    def _flat(self, table: str) -> DataFrame:
-        read = self.database.read
-        if table == "t_billing":
-            kinds = {kind: _bills(read(f"t_billing_{kind}"), kind) for kind in BILL_AMOUNTS}
-            return stack_labelled("billing_kind", kinds)
-        if table == "t_person":
-            return _persons(read("t_person"), read("t_patient"))
-        if table == "t_person_address":
-            return attach(read(table).select("t_person_id", "t_address_id"), read("t_address"), "t_address_id")
-        return read(table)
+        rows = flat_table(self.database, child.name).where(F.isnotnull(child.link))
+        entry = F.struct(*_typed(entry_fields(child, entry_type)))
+        place = F.col(ENTRY) if ENTRY in rows.columns else F.lit(0)
+        entries = F.sort_array(F.collect_list(F.struct(place, entry.alias("entry"))))["entry"]
+        return rows.groupBy(child.link).agg((entries[child.column] if child.column else entries).alias(name))
+
+
+def entry_fields(child: ChildTable, entry_type: DataType) -> dict[str, DataType]:
+    return {child.column: entry_type} if child.column else {field.name: field.dataType for field in entry_type}
+
+
+def flat_table(database: Store, table: str) -> DataFrame:
+    """A source or child table without lists. Bills, persons and addresses are put together if they are kept apart."""
+    read = database.read
+    if table == "t_billing" and database.exists("t_billing_receipt"):
+        return stack_labelled("billing_kind", {kind: _bills(read(f"t_billing_{kind}"), kind) for kind in BILL_AMOUNTS})
+    if table == "t_person" and database.exists("t_patient"):
+        return _persons(read("t_person"), read("t_patient"))
+    if table == "t_person_address":
+        links, addresses = read(table), read("t_address")
+        if ENTRY in addresses.columns:
+            addresses = first_per_key(addresses, ["t_address_id"], [ENTRY]).drop(ENTRY)
+        kept = [name for name in (ENTRY, "t_person_id", "t_address_id") if name in links.columns]
+        return attach(links.select(*kept), addresses, "t_address_id")
+    return read(table)
 
 
 def between_databases(source: Store, target: Store, journal: Journal) -> Migration:

@@ -1,6 +1,7 @@
 """Opening a hospital data folder as a migration."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from rowferry.sources.stores import OverlayStore, ParquetStore
 
 # What the ready-made jobs cover unless they are given another range.
 DEFAULT_PERIOD = DateRange.year(2024)
+SAMPLE_QUARTER = DateRange(date(2024, 4, 1), date(2024, 6, 30))
 DEFAULT_PATIENT_NUMBERS = NumberRange(1, 999_999_999)
 
 

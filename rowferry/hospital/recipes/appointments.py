@@ -13,6 +13,7 @@ from rowferry.operators.lookups import Translate
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Derive, Serial
+from rowferry.session import stage_as_table
 from rowferry.sources.spec import TableSpec
 from rowferry.sources.stores import Store
 
@@ -37,7 +38,9 @@ def with_origin_visit(appointments: DataFrame, source: Store) -> DataFrame:
     """
     linked = F.when(F.length("visit_id_make_appointment") >= VISIT_ID_LENGTH, F.col("visit_id_make_appointment"))
     asking = appointments.withColumn("_unlinked_at", F.when(F.isnull(linked), F.col("record_date_time")))
+    patients = asking.where(F.isnotnull("_unlinked_at")).select("t_patient_id").distinct()
     history = source.read("t_visit").select("t_patient_id", BEGAN, "t_visit_id")
+    history = attach(history, patients, "t_patient_id", "left_semi")
     found = attach_latest_before_day(asking, history, "t_patient_id", "_unlinked_at", BEGAN)
     return found.withColumn("t_visit_id", F.coalesce(linked, "t_visit_id")).drop("_unlinked_at")
 
@@ -49,7 +52,9 @@ def _recorded_appointments(hospital: Migration, period: DateRange) -> DataFrame:
 def _with_visit(appointments: DataFrame, hospital: Migration) -> DataFrame:
     first_point = first_service_point().alias("first_point")
     details = visits(hospital.source).select("t_visit_id", "visit_hn", "vn", BEGAN, first_point)
-    return attach(with_origin_visit(appointments, hospital.source), details, "t_visit_id")
+    # The as-of join reads its input more than once, so the missing rows are found first.
+    tied = with_origin_visit(stage_as_table(appointments), hospital.source)
+    return attach(tied, details, "t_visit_id")
 
 
 APPOINTMENTS = Recipe(

@@ -12,6 +12,7 @@ from rowferry.hospital.encounters import INPATIENT, NEWEST_PAYMENT, payment_per_
 from rowferry.operators.filters import DateRange
 from rowferry.operators.joins import attach
 from rowferry.operators.lookups import Translate
+from rowferry.operators.salting import attach_salted
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Constant, Derive, Serial
@@ -25,6 +26,10 @@ def _visit_plans(hospital: Migration) -> DataFrame:
     return payment_per_visit(hospital.source, NEWEST_PAYMENT).select("t_visit_id", "b_contract_plans_id")
 
 
+def _with_details(rows: DataFrame, by_visit: DataFrame, hospital: Migration) -> DataFrame:
+    return attach_salted(rows, by_visit, ["t_visit_id"], "left", like=hospital.source.read("t_billing"))
+
+
 def _receipts(hospital: Migration, period: DateRange) -> DataFrame:
     unused = ("billing_kind", "t_patient_id", "t_payment_id", "transaction_date")
     return bills.receipts(hospital.source, period).drop(*unused)
@@ -34,7 +39,7 @@ def _with_receipt_visit(receipts: DataFrame, hospital: Migration) -> DataFrame:
     """A receipt gets the plan that is filed under its visit id even if the visit itself is gone."""
     encounter = F.when(F.trim("visit_an") != "", F.col("visit_an")).otherwise(F.coalesce("vn", "visit_vn"))
     details = visits(hospital.source).select("t_visit_id", "visit_hn", encounter.alias("encounter"))
-    return attach(receipts, details.join(_visit_plans(hospital), "t_visit_id", "full"), "t_visit_id")
+    return _with_details(receipts, details.join(_visit_plans(hospital), "t_visit_id", "full"), hospital)
 
 
 RECEIPTS = Recipe(
@@ -78,7 +83,7 @@ def _with_invoice_visit_and_approval(invoices: DataFrame, hospital: Migration) -
     code = highest_entry(granted, "t_visit_govoffical_plan_id")["govoffical_number"]
     approved = hospital.source.read("t_visit_payment").where(F.size("approvals") > 0)
     approvals = approved.select("t_visit_payment_id", code.alias("approval_code"))
-    return attach(attach(invoices, details, "t_visit_id"), approvals, {"t_payment_id": "t_visit_payment_id"})
+    return attach(_with_details(invoices, details, hospital), approvals, {"t_payment_id": "t_visit_payment_id"})
 
 
 INVOICES = Recipe(

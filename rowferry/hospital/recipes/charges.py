@@ -12,6 +12,7 @@ from rowferry.hospital.encounters import BEGAN
 from rowferry.operators.filters import DateRange
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.lookups import Translate
+from rowferry.operators.salting import attach_salted
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Derive, Guid, Serial
@@ -61,7 +62,7 @@ def drug_entries(hospital: Migration, period: DateRange) -> DataFrame:
     return entries.select("t_order_id", "entry_index", "drug.*", orders.usage_key(F.col("drug")).alias("usage_key"))
 
 
-def _coded_usages(hospital: Migration, period: DateRange) -> DataFrame:
+def distinct_usages(hospital: Migration, period: DateRange) -> DataFrame:
     """The first entry of each combination of parts. These are few, so they are kept rather than found again."""
     entries = hospital.codes.translate(
         stage(first_per_key(drug_entries(hospital, period), orders.USAGE_PARTS, FIRST_ENTRY)),
@@ -70,7 +71,11 @@ def _coded_usages(hospital: Migration, period: DateRange) -> DataFrame:
         frequency_number=Translate("b_item_drug_frequency_id", "frequency_number"),
     )
     code = concat_present("instruction_number", "order_drug_dose", "unit_number", "frequency_number")
-    return entries.withColumn("usage_code", code).where(F.col("usage_code") != "")
+    return entries.withColumn("usage_code", code)
+
+
+def _coded_usages(hospital: Migration, period: DateRange) -> DataFrame:
+    return distinct_usages(hospital, period).where(F.col("usage_code") != "")
 
 
 def with_usage_label(entries: DataFrame, hospital: Migration) -> DataFrame:
@@ -108,25 +113,26 @@ DRUG_USAGES = Recipe(
 )
 
 
-def with_batch_link(lines: DataFrame) -> DataFrame:
-    """Add the id by which a charge's batch is looked up. Only inpatient lines belong to a batch."""
-    return lines.withColumn("batched_order_id", F.when(encounters.is_inpatient(), F.col("t_order_id")))
+def charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
+    lines = orders.live_orders(hospital.source).where(period.covers_either_calendar("order_date_time"))
+    return lines.withColumns({"usage_key": orders.first_usage_key(), "ordered_at": to_gregorian("order_date_time")})
 
 
-def _charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
-    """Everything that a line takes from its visit is gathered first, so the lines meet the visits only once."""
+def with_charged_visit(lines: DataFrame, hospital: Migration) -> DataFrame:
+    """The lines that have a visit. All that they take from it is gathered first, so they meet the visits only once."""
     plans = encounters.active_payments(hospital.source).groupBy("t_visit_id").agg(encounters.charge_plan())
     visits = encounters.visits(hospital.source).join(plans, "t_visit_id", "left")
     derived = aliased(vstdate=date_of(BEGAN), vsttime=time_of(BEGAN), vn=encounters.outpatient_number())
     visits = visits.select("t_visit_id", "f_visit_type_id", "visit_hn", "an", "charge_plan", *derived)
-    lines = orders.live_orders(hospital.source).where(period.covers_either_calendar("order_date_time"))
-    lines = lines.withColumns({"usage_key": orders.first_usage_key(), "ordered_at": to_gregorian("order_date_time")})
-    return with_batch_link(encounters.of_visits(lines, visits))
+    linked = attach_salted(lines, visits, ["t_visit_id"], "inner", like=hospital.source.read("t_order"))
+    # Only inpatient lines belong to a batch.
+    return linked.withColumn("batched_order_id", F.when(encounters.is_inpatient(), F.col("t_order_id")))
 
 
 CHARGES = Recipe(
     TableSpec("opitemrece", key=["idr"], date_column="rxdate"),
-    source=_charge_lines,
+    source=charge_lines,
+    link=with_charged_visit,
     key_is_unique=True,
     columns={
         "idr": "t_order_id",

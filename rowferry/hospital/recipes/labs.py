@@ -10,8 +10,8 @@ from rowferry.hospital import orders
 from rowferry.hospital.code_lists import HEADER_OF_ORDER, LOGIN
 from rowferry.hospital.encounters import OUTPATIENT, encounter_number, of_visits, visits
 from rowferry.operators.filters import DateRange
-from rowferry.operators.joins import attach
 from rowferry.operators.lookups import Translate
+from rowferry.operators.salting import attach_salted
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Constant, Derive, Serial
@@ -97,7 +97,8 @@ LAB_HEADERS = Recipe(
 def _ordered_results(hospital: Migration, period: DateRange) -> DataFrame:
     """Results, active or not, with their order and the ``panel`` that the ordered item stands for."""
     results = orders.results_of(orders.live_orders(hospital.source, period), hospital.source)
-    results = attach(results, _encounters(hospital.source), "t_visit_id", "inner")
+    table = hospital.source.read("t_result_lab")
+    results = attach_salted(results, _encounters(hospital.source), ["t_visit_id"], "inner", "record_date_time", table)
     return hospital.codes.translate(results, panel=Translate("ordered_item", "lab_set"))
 
 

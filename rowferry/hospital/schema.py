@@ -150,5 +150,14 @@ LOAD_ERRORS = TableSpec(
     schema="run_id string, target_table string, row_key string, logged_at timestamp_ntz, message string",
 )
 
+# Requests for a portal account, and the target's copy of them.
+_ACCOUNT_COLUMNS = """
+    account_id bigint, t_patient_id string, phone_number string, login_name string, t_visit_id string,
+    valid_from date, valid_to date
+"""
+ACCOUNTS = TableSpec("t_patient_account", key=["account_id"], schema=_ACCOUNT_COLUMNS)
+ACCOUNT_COPY = TableSpec("target_patient_account", key=["account_id"], schema=_ACCOUNT_COLUMNS)
+
 SOURCE_TABLES = (PERSONS, VISITS, PAYMENTS, DIAGNOSES, APPOINTMENTS, ORDERS, LAB_RESULTS, BILLS)
-TABLES = {spec.name: spec for spec in (*SOURCE_TABLES, CODE_MAP, LEDGER, APPOINTMENT_COPY, LOAD_ERRORS)}
+_OTHER_TABLES = (CODE_MAP, LEDGER, APPOINTMENT_COPY, LOAD_ERRORS, ACCOUNTS, ACCOUNT_COPY)
+TABLES = {spec.name: spec for spec in (*SOURCE_TABLES, *_OTHER_TABLES)}

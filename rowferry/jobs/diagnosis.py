@@ -16,7 +16,7 @@ from rowferry.operators.frames import for_every_label
 from rowferry.operators.grouping import first_value
 from rowferry.operators.numbering import with_group_value
 from rowferry.operators.profiling import rate_number_parsing, type_mismatches, weighted_count
-from rowferry.plans.diagnose import diagnose
+from rowferry.plans.diagnose import diagnose, diagnose_each
 
 # The target's types for the payment columns that the source keeps as text.
 PAYMENT_TYPES = {
@@ -47,6 +47,14 @@ def diagnose_missing(
     return diagnose(against_copy(hospital), appointment_sync(hospital, charset=None), period, alone=True)
 
 
+def diagnose_rows(
+    spark: SparkSession, data_dir: str, period: DateRange = DEFAULT_PERIOD, output_dir: str | None = None
+) -> DataFrame:
+    """Name, for each appointment that the copy lacks, why it would be refused and the column and value at fault."""
+    hospital = open_hospital(spark, data_dir, output_dir)
+    return diagnose_each(against_copy(hospital), appointment_sync(hospital, charset=None), period)
+
+
 def diagnose_recipe_load(
     spark: SparkSession, data_dir: str, period: DateRange = DEFAULT_PERIOD, output_dir: str | None = None
 ) -> DataFrame:

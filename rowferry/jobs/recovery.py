@@ -21,37 +21,31 @@ from rowferry.session import stage
 from rowferry.sources.stores import FrameStore, OverlayStore
 
 DEBT_COLUMNS = ("hos_guid", "debt_id", "debt_date", "amount", "status")
-# The columns of a receipt that need neither its visit nor a code list.
-OWN_COLUMNS = ("finance_number", "rcpno", "book_number", "bill_number", "status", "bill_amount", "bill_date_time")
 LATE_ROW_TABLES = ("opitemrece", "rcpt_debt", "ipt")
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A recovery drill: stop a load of invoice amounts halfway, run it again, and return the written rows.
+    """A recovery drill: stop a load of invoices halfway, run it again, and return the written rows.
 
     The second run knows nothing but the target's contents, yet the ids are those of one uninterrupted load.
     """
     hospital = open_hospital(spark, data_dir, output_dir)
-    debts = replace(recipes.INVOICES.only(*DEBT_COLUMNS), number_by=bills.RECORDING_ORDER)
+    debts = recipes.INVOICES.uncleaned()
     load(hospital, debts, pacing=Pacing(commits=2, should_stop=lambda appended: appended > 0))
     finished = load(hospital, debts).appended.select(*DEBT_COLUMNS)
     return hospital.target.additions(debts.target.name, finished.schema).read()
 
 
 def backfill_by_month(
-    spark: SparkSession,
-    data_dir: str,
-    period: DateRange = DEFAULT_PERIOD,
-    all_columns: bool = False,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, period: DateRange = DEFAULT_PERIOD, output_dir: str | None = None
 ) -> DataFrame:
     """Load a period's receipts as one run per month would, but in a single pass.
 
     Repeated receipt numbers are judged within each month, while finance numbers run on. The counts per month
-    are saved in the journal. The visit, plan and staff are filled in only with ``all_columns``.
+    are saved in the journal.
     """
     hospital = open_hospital(spark, data_dir, output_dir)
-    recipe = recipes.RECEIPTS if all_columns else recipes.RECEIPTS.only(*OWN_COLUMNS).with_target(charset=None)
+    recipe = recipes.RECEIPTS.uncleaned("rcpno")
     result = load(hospital, replace(recipe, rank=_numbered_by_month), period)
     hospital.journal.save("backfill_months", _monthly_counts(bills.receipts(hospital.source, period), result))
     return _with_run_month(result.appended).select("hos_guid", "run_month", "finance_number", "rcpno", "bill_amount")

@@ -2,16 +2,18 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased, zero_if_null
-from rowferry.hospital import orders, recipes
+from rowferry.hospital import recipes
 from rowferry.hospital.code_lists import HEADER_OF_ORDER, WARD_OF_ADMISSION
 from rowferry.hospital.dataset import DEFAULT_PATIENT_NUMBERS, DEFAULT_PERIOD, open_hospital
+from rowferry.hospital.encounters import is_inpatient
 from rowferry.hospital.recipes import RECIPES, plan_for
-from rowferry.hospital.recipes.charges import drug_entries, with_batch_link
+from rowferry.hospital.recipes.charges import charge_lines, distinct_usages, with_charged_visit
 from rowferry.hospital.recipes.labs import lab_orders
 from rowferry.operators.filters import ALL_DATES, DateRange, NumberRange
 from rowferry.operators.joins import flag_missing
@@ -67,8 +69,9 @@ def dry_run_recipes(
     period: DateRange = DEFAULT_PERIOD,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Count the source, target and missing rows of each recipe in a period, without loading any."""
-    return compare_all(open_hospital(spark, data_dir, output_dir), map(plan_for, tables), period)
+    """Count the source, target and missing rows of each recipe in a period, by their keys as they stand."""
+    plans = [RECIPES[table].uncleaned() if table in RECIPES else plan_for(table) for table in tables]
+    return compare_all(open_hospital(spark, data_dir, output_dir), plans, period)
 
 
 def migrate_lab_chain(
@@ -79,11 +82,9 @@ def migrate_lab_chain(
     Returns each lab order with its header number, whether that is new, and how many results were added.
     """
     hospital = open_hospital(spark, data_dir, output_dir)
-    new_headers = load(hospital, recipes.LAB_HEADERS, period).appended
-    results, _ = side_by_side(
-        spark,
-        [lambda: load(hospital, recipes.LAB_RESULTS, period), lambda: load(hospital, recipes.LAB_SERVICES, period)],
-    )
+    new_headers = load(hospital, recipes.LAB_HEADERS.uncleaned(), period).appended
+    details = [recipe.uncleaned() for recipe in (recipes.LAB_RESULTS, recipes.LAB_SERVICES)]
+    results, _ = side_by_side(spark, [partial(load, hospital, recipe, period) for recipe in details])
     ordered = lab_orders(hospital, period).select(F.col("t_order_id").alias("hos_guid")).where("hos_guid <> ''")
     return (
         translate(ordered, {"lab_order_number": Translate("hos_guid", HEADER_OF_ORDER)}, hospital.lookup)
@@ -100,16 +101,15 @@ def migrate_lab_chain(
 def migrate_inpatient_chain(
     spark: SparkSession, data_dir: str, period: DateRange = DEFAULT_PERIOD, output_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse the links from inpatient charges to their batch and ward.
+    """Load admissions, their order batches, and then the inpatient charges that point to those.
 
-    Loads just the keys and link columns of admissions, batches and charges, so give it an ``output_dir`` of its
-    own. Returns each new charge with its batch number, whether that number is new, and its admission's ward.
+    Returns each new charge with its batch number, whether that number is new, and its admission's ward.
     """
     hospital = open_hospital(spark, data_dir, output_dir)
-    load(hospital, recipes.ADMISSIONS.only("ward", "regdate"), period)
-    batches = load(hospital, recipes.ORDER_BATCHES.only("ipt_order_id", "order_no", "ward", "rxdate"), period).report
+    load(hospital, recipes.ADMISSIONS.uncleaned("ward"), period)
+    batches = load(hospital, recipes.ORDER_BATCHES.uncleaned(), period).report
     # A charge does not store its visit id, but the fields that order a load come back with its rows.
-    links = replace(recipes.CHARGES.only("order_no"), source=_inpatient_lines, number_by=["t_visit_id"])
+    links = replace(recipes.CHARGES.uncleaned(), source=_batched_lines, link=_of_inpatients, number_by=["t_visit_id"])
     charges = load(hospital, links, period).appended
 
     first_new_number = batches.next_ids["order_no"] - batches.inserted
@@ -121,22 +121,25 @@ def migrate_inpatient_chain(
 def migrate_drug_chain(
     spark: SparkSession, data_dir: str, period: DateRange = ALL_DATES, output_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse the links from drug charges to their usage.
+    """Extend the drug usages by every new key, then load the drug charges that point to them.
 
-    Loads just the keys and link columns of usages and charges, so give it an ``output_dir`` of its own. Returns
-    each new drug charge with its usage's key and number, and whether that usage is new.
+    Returns each new drug charge with its usage's key and number, and whether that usage is new.
     """
     hospital = open_hospital(spark, data_dir, output_dir)
-    usages = load(hospital, replace(recipes.DRUG_USAGES.only("drugusage"), source=drug_entries), period)
-    charges = load(hospital, replace(recipes.CHARGES.only("sp_use", "drugusage"), source=_drug_lines), period)
+    usages = load(hospital, replace(recipes.DRUG_USAGES.uncleaned(), source=distinct_usages), period)
+    charges = load(hospital, replace(recipes.CHARGES.uncleaned("sp_use", "drugusage"), source=_drug_lines), period)
     linked = flag_missing(charges.appended, usages.appended, {"sp_use": "hos_guid"}, "usage_old")
     return linked.select("idr", "sp_use", "drugusage", (~F.col("usage_old")).alias("usage_new"))
 
 
-def _inpatient_lines(hospital: Migration, period: DateRange) -> DataFrame:
-    return with_batch_link(orders.inpatient_orders(hospital.source, period))
+def _batched_lines(hospital: Migration, period: DateRange) -> DataFrame:
+    """Batches know only the Gregorian calendar."""
+    return charge_lines(hospital, period).where(period.covers("order_date_time"))
+
+
+def _of_inpatients(lines: DataFrame, hospital: Migration) -> DataFrame:
+    return with_charged_visit(lines, hospital).where(is_inpatient())
 
 
 def _drug_lines(hospital: Migration, period: DateRange) -> DataFrame:
-    lines = orders.chargeable_orders(hospital.source).where(period.covers("order_date_time") & (F.size("drugs") > 0))
-    return lines.withColumn("usage_key", orders.first_usage_key()).where(F.col("usage_key") != "")
+    return charge_lines(hospital, period).where(period.covers("order_date_time") & (F.col("usage_key") != ""))

@@ -1,8 +1,8 @@
 """Jobs that load rows as they arrive.
 
 Each takes in what its source folder holds, in several batches, and returns the table as it then stands. Run it
-again with the same ``output_dir`` to take in only what has arrived since, or to carry on after a stop. They
-write fewer columns than the recipes do, so they should not share that folder with a batch migration.
+again with the same ``output_dir`` to take in only what has arrived since, or to carry on after a stop. Those
+that append to the target write all of its columns, so they can share that folder with a batch migration.
 """
 
 from dataclasses import replace
@@ -11,20 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased
-from rowferry.functions.dates import date_of, gregorian_date
+from rowferry.functions.dates import date_of
 from rowferry.functions.text import null_if_empty
 from rowferry.hospital import orders
 from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
-from rowferry.hospital.encounters import outpatient_number
 from rowferry.hospital.recipes import CHARGES, LAB_RESULTS, VISIT_DIAGNOSES
 from rowferry.operators.filters import DateRange
-from rowferry.operators.joins import missing_from
 from rowferry.operators.lookups import Translate
 from rowferry.plans.sync import TableSync
+from rowferry.sources.stores import OverlayStore
 from rowferry.streaming.loads import continuous_load
 from rowferry.streaming.pairing import Pairing
 from rowferry.streaming.replay import replay, run_available
-from rowferry.streaming.tables import CurrentTable, GrowingTable
+from rowferry.streaming.tables import CurrentTable
 
 BATCHES = 3
 
@@ -37,9 +36,14 @@ _FLAGGED_RESULT_COLUMNS = (*_RESULT_COLUMNS, "t_visit_id", "result_lab_normal_fl
 def stream_sync_table(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the first result to arrive for each lab order and test; results without a whole key are quarantined."""
+    """Append the first result to arrive for each lab order and test; results without a whole key are quarantined.
+
+    These rows lack their order's columns. They go to an edition of the table of their own, so that they never
+    keep the complete rows of a batch migration out.
+    """
     hospital = open_hospital(spark, data_dir, output_dir)
     folder = hospital.output / "result_sync"
+    hospital = replace(hospital, target=OverlayStore(hospital.target, (folder / "target").path))
     results = replay(hospital.source, "t_result_lab", folder, batches, _RESULT_COLUMNS)
     columns = aliased(
         hos_guid=null_if_empty("t_order_id"),
@@ -62,7 +66,7 @@ def stream_assign_ids(
     hospital = open_hospital(spark, data_dir, output_dir)
     folder = hospital.output / "diagnosis_ids"
     schema = "vn string, icd10 string, ovst_diag_id bigint, hos_guid string"
-    recipe = VISIT_DIAGNOSES.only("ovst_diag_id", "hos_guid").with_target(charset=None)
+    recipe = VISIT_DIAGNOSES.uncleaned("hos_guid")
     arrivals = replay(hospital.source, "t_diag_icd10", folder, batches)
     run_available(continuous_load(hospital, recipe, "t_diag_icd10", arrivals, folder / "checkpoint"))
     return hospital.target.additions(recipe.target.name, schema).read()
@@ -74,16 +78,11 @@ def stream_migrate_charges(
     """Turn arriving order lines into charges with their visit and codes, unless the target already has them."""
     hospital = open_hospital(spark, data_dir, output_dir)
     folder = hospital.output / "charges"
-    live = hospital.with_source_table("t_order", replay(hospital.source, "t_order", folder, batches, _PRICED_COLUMNS))
-    lines = orders.chargeable_orders(live.source, outpatient_number().alias("vn"), "an").where("t_order_id <> ''")
-    lines = missing_from(lines, hospital.ledger("opitemrece"), {"t_order_id": "key1"}, nulls_match=False)
-    charges = hospital.codes.translate(lines, income=CHARGES.columns["income"], staff=CHARGES.columns["staff"]).select(
-        *aliased(idr="t_order_id", rxdate=gregorian_date("order_date_time"), vn="vn", an="an"),
-        *aliased(sum_price=orders.line_amount(), income="income", staff="staff"),
-    )
-    table = GrowingTable(charges, folder)
-    run_available(table.writer())
-    return table.read()
+    schema = "idr string, rxdate date, vn string, an string, sum_price decimal(24,4), income string, staff string"
+    recipe = CHARGES.uncleaned("vn", "an", "income", "staff")
+    arrivals = replay(hospital.source, "t_order", folder, batches)
+    run_available(continuous_load(hospital, recipe, "t_order", arrivals, folder / "checkpoint"))
+    return hospital.target.additions(recipe.target.name, schema).read()
 
 
 def stream_order_batches(
@@ -104,7 +103,7 @@ def stream_order_batches(
 
     merges = aliased(item_count=F.sum("item_count"), amount=F.sum("amount"), staff_id=F.min("staff_id"))
     table = CurrentTable(totals(arrivals).schema, orders.BATCH_KEY, folder)
-    run_available(table.accumulating(arrivals, totals, merges))
+    run_available(table.accumulating(arrivals, totals, merges, dated_by="order_date_time"))
     return table.read()
 
 

@@ -7,8 +7,9 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowferry.functions.columns import aliased
+from rowferry.functions.columns import ColumnOrName, aliased, all_present
 from rowferry.functions.conversion import convert
 from rowferry.functions.keys import as_text
 from rowferry.functions.text import null_if_empty
@@ -34,6 +35,10 @@ class Constraint(ABC):
         """Join in whatever ``broken`` needs to see."""
         return rows
 
+    def value(self) -> Column:
+        """The value that the rule judges."""
+        return F.col(self.field)
+
     @abstractmethod
     def broken(self) -> Column:
         """True for rows that break the rule. As in SQL, a null verdict lets a row pass."""
@@ -84,20 +89,31 @@ class Check(Constraint):
 
 @dataclass(frozen=True)
 class ForeignKey(Constraint):
-    """A non-null value, converted to their type, is among ``parents``, a frame of one column."""
+    """A non-null value, converted to their type, is among ``parents``, a frame of one column.
+
+    A key of several columns names them all in ``field``, as in 'visit, patient', and has as many in ``parents``.
+    It passes if any part is null.
+    """
 
     reason = "foreign_key"
     parents: DataFrame
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        (key,) = self.parents.schema
-        wanted, value = f"_wanted:{self.label}", convert(self.field, rows.schema[self.field].dataType, key.dataType)
-        known = self.parents.select(as_text(key.name, key.dataType).alias(wanted)).distinct()
-        asking = rows.withColumn(wanted, as_text(value, key.dataType))
+        wanted, keys = f"_wanted:{self.label}", self.parents.schema
+        values = [convert(name, rows.schema[name].dataType, key.dataType) for name, key in zip(self._parts, keys)]
+        known = self.parents.select(_whole_key(keys.names, keys).alias(wanted)).distinct()
+        asking = rows.withColumn(wanted, _whole_key(values, keys))
         return attach_salted(asking, known.withColumn(self._found, F.lit(True)), [wanted], "left")
 
     def broken(self) -> Column:
-        return F.isnotnull(self.field) & F.isnull(self._found)
+        return all_present(self._parts) & F.isnull(self._found)
+
+    def value(self) -> Column:
+        return F.concat_ws(", ", *(F.col(name).cast("string") for name in self._parts))
+
+    @property
+    def _parts(self) -> list[str]:
+        return self.field.split(", ", len(self.parents.columns) - 1)
 
     @property
     def _found(self) -> str:
@@ -112,7 +128,7 @@ def tag_violations(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFr
 
 def tag_first_fault(rows: DataFrame, constraints: Sequence[Constraint], into: str) -> DataFrame:
     """Add the ``fault`` of the first broken constraint, null for a sound row."""
-    faults = [F.when(rule.broken(), fault(rule.reason, rule.field, F.col(rule.field))) for rule in constraints]
+    faults = [F.when(rule.broken(), fault(rule.reason, rule.field, rule.value())) for rule in constraints]
     none = F.lit(None).cast("struct<reason string, field string, value string>")
     return _with_verdict(rows, constraints, into, F.coalesce(*faults, none))
 
@@ -123,6 +139,12 @@ def fault(reason: str, field: str | None = None, value: Column | None = None) ->
     return F.struct(*aliased(**{name: F.lit(part).cast("string") for name, part in parts.items()}))
 
 
+def _whole_key(parts: Sequence[ColumnOrName], types: StructType) -> Column:
+    """One text for all parts, each but the last behind its length; null if any part is."""
+    *leading, last = (as_text(part, field.dataType) for part, field in zip(parts, types))
+    return F.concat(*(F.concat(F.length(text).cast("string"), F.lit(":"), text) for text in leading), last)
+
+
 def _with_verdict(rows: DataFrame, constraints: Sequence[Constraint], name: str, verdict: Column) -> DataFrame:
     width = len(rows.columns)
     for rule in constraints:

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, NumericType
+from pyspark.sql.types import DataType, DateType, IntegralType, MapType, NumericType, StringType, TimestampNTZType
 
 from rowferry.functions.columns import all_of, all_present
 from rowferry.functions.dates import date_of
@@ -53,16 +53,35 @@ def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame
     return stack([missing_from(parents, children, on, nulls_match=False), attach(children, parents, on, "inner")])
 
 
-def missing_from(source: DataFrame, target: DataFrame, on: Keys, nulls_match: bool = True) -> DataFrame:
+def missing_from(
+    source: DataFrame, target: DataFrame, on: Keys, nulls_match: bool = True, variant: str | None = None
+) -> DataFrame:
     """The source rows whose key is nowhere in the target. Rows that share a key all survive.
 
     Key columns of different types are compared as text. Only the target's distinct keys are shuffled.
-    Without ``nulls_match`` a key with a null part is always missing.
+    Without ``nulls_match`` a key with a null part is always missing. A target row that has a value in the
+    column ``variant`` stands only for the source rows that have the same.
     """
-    keys, condition = _target_keys(source, target, on, nulls_match)
+    variants = [F.col(variant).alias("_target_variant")] if variant else []
+    keys, condition = _target_keys(source, target, on, nulls_match, *variants)
+    if variant:
+        condition &= F.isnull("_target_variant") | (F.col("_target_variant") == F.col(variant))
     return source.join(keys, condition, "left_anti")
 
 
+def within_range_of(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is null or lies between the extremes of ``values``, a frame of one column.
+
+    The bounds reach Parquet statistics and database indexes. So if keys grow with time, a batch reads only the
+    part of a long history that it can meet.
+    """
+    (field,), kind = values.schema, table.schema[column].dataType
+    if field.dataType != kind or not isinstance(kind, (StringType, IntegralType, DateType, TimestampNTZType)):
+        return table
+    extremes = values.agg(F.min(field.name).cast("string"), F.max(field.name).cast("string")).first()
+    return table.where(F.isnull(column) | F.col(column).between(*(F.lit(bound).cast(kind) for bound in extremes)))
+
+
 def flag_missing(
     source: DataFrame, target: DataFrame, on: Keys, flag: str = "missing", nulls_match: bool = True
 ) -> DataFrame:
@@ -113,7 +132,7 @@ def _compare_natively(left: DataType, right: DataType) -> bool:
 
 
 def _target_keys(
-    source: DataFrame, target: DataFrame, on: Keys, nulls_match: bool
+    source: DataFrame, target: DataFrame, on: Keys, nulls_match: bool, *further: Column
 ) -> tuple[DataFrame, Column]:
     """The target's distinct keys, and the condition that matches source rows to them."""
     keys, conditions = [], []
@@ -126,4 +145,4 @@ def _target_keys(
         name = f"_target_key{index}"
         keys.append(key.alias(name))
         conditions.append(F.equal_null(probe, name) if nulls_match else probe == F.col(name))
-    return target.select(*keys).distinct(), all_of(conditions)
+    return target.select(*keys, *further).distinct(), all_of(conditions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import SetupError
 from rowferry.functions.columns import aliased
-from rowferry.functions.text import default_if_blank, list_items, null_if_empty
+from rowferry.functions.text import Charset, default_if_blank, list_items, null_if_empty, restrict_to
 from rowferry.operators.joins import scatter
 
 # ``translate`` leaves each unmatched input in a column named "_unmatched:<lookup>:<field>".
@@ -19,10 +19,14 @@ SMALL_CODE_BOOK_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Lookup:
-    """A frame of ``code`` and ``value`` with one row per code. Each code is stored behind the ``prefix``."""
+    """A frame of ``code`` and ``value`` with one row per code. Each code is stored behind the ``prefix``.
+
+    With a ``charset``, the codes are cleaned, and each value is a map from the code's stored spellings.
+    """
 
     entries: DataFrame
     prefix: str = ":"
+    charset: Charset | None = None
 
     @classmethod
     def of(cls, table: DataFrame, match: str, returns: str, separator: str | None = None) -> "Lookup":
@@ -32,6 +36,13 @@ class Lookup:
             code = F.explode(list_items(code, separator))
         return cls(_entries(table.select(*aliased(list_name=F.lit(""), match_value=code, ret_value=returns))))
 
+    def also_cleaned(self, charset: Charset) -> "Lookup":
+        """This lookup, where a code that is not listed as it is may be listed as a load would have stored it."""
+        spellings = F.map_from_entries(F.collect_list(F.struct("code", F.struct("value"))))
+        grouped = self.entries.groupBy(restrict_to("code", charset).alias("code")).agg(spellings.alias("value"))
+        # A derived code gives the join a shuffle of its own, in which Spark can split a much-used code.
+        return Lookup(grouped.withColumn("code", F.concat("code", F.lit(""))), self.prefix, charset)
+
 
 @dataclass(frozen=True)
 class TableLookup:
@@ -129,9 +140,13 @@ def _entries(lists: DataFrame) -> DataFrame:
 def _ask(rows: DataFrame, value: Column, lookup: Lookup, name: str, no_code: Column) -> tuple[DataFrame, _Answer]:
     """Rows without a code ask for ``no_code``, which has no colon and so matches nothing."""
     code, found = null_if_empty(value.cast("string")), F.col(f"{name}_code")
-    asked = F.coalesce(F.concat(F.lit(lookup.prefix), code), no_code)
+    given = F.concat(F.lit(lookup.prefix), code)
+    asked = F.coalesce(restrict_to(given, lookup.charset) if lookup.charset else given, no_code)
     joined = rows.join(lookup.entries.toDF(f"{name}_code", name), asked == found, "left")
-    return joined, _Answer(code, F.isnotnull(found), F.col(name))
+    if lookup.charset is None:
+        return joined, _Answer(code, F.isnotnull(found), F.col(name))
+    entry = F.coalesce(F.try_element_at(name, given), F.try_element_at(name, found))
+    return joined, _Answer(code, F.isnotnull(entry), entry["value"])
 
 
 def _result(rule: Translate, answer: _Answer) -> Column:

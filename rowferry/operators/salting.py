@@ -27,14 +27,20 @@ _LANES_PER_PARTITION = 16
 
 
 def attach_salted(
-    rows: DataFrame, details: DataFrame, on: Sequence[str], how: str, spread_by: str | None = None
+    rows: DataFrame,
+    details: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``attach``, with the hot values of the first key column salted.
 
     The rows of a hot value are dealt into lanes by ``spread_by``, or else by their first column, and only that
     value's details are copied into each lane. A stream cannot be sampled, so pass its batches to have them salted.
+    Rows that are costly to compute can name a table that they are ``like``, which is sampled in their place.
     """
-    hot = None if rows.isStreaming else hot_values(rows, on[0])
+    hot = None if rows.isStreaming else hot_values(rows if like is None else like, on[0])
     if not hot:
         return attach(rows, details, on, how)
     lanes = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

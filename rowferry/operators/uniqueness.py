@@ -1,26 +1,45 @@
 """Insert-if-absent: which rows get into a table that has unique keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import Order, all_present
+from rowferry.functions.columns import ColumnOrName, Order, aliased, all_present
 from rowferry.functions.keys import encode_key
+from rowferry.functions.text import ascii_lower
 from rowferry.operators.frames import stack
-from rowferry.operators.grouping import first_per_key
+from rowferry.operators.graphs import contract_to_stars
+from rowferry.operators.grouping import first_per_key, first_rows
 from rowferry.operators.joins import attach, flag_missing, missing_from
 from rowferry.operators.numbering import number_rows, with_group_value
 from rowferry.session import stage_as_table
 
+# Chains of collisions that outlast this many passes are followed row by row, this many rows of each in a pass.
+_PARALLEL_PASSES, _ROWS_PER_CHAIN = 6, 1000
+
 
 @dataclass(frozen=True)
 class UniqueKey:
-    """Columns that no two rows may share. As in SQL, a null part never collides, unless ``nulls_match``."""
+    """Columns that no two rows may share. As in SQL, a null part never collides, unless ``nulls_match``.
+
+    Those that are ``caseless`` collide whatever the case of A-Z.
+    """
 
     columns: Sequence[str]
     nulls_match: bool = False
+    caseless: Sequence[str] = ()
+
+    @property
+    def compared(self) -> list[str]:
+        """The columns by which ``comparable`` rows are compared."""
+        return [f"_lower:{name}" if name in self.caseless else name for name in self.columns]
+
+    def comparable(self, rows: DataFrame) -> DataFrame:
+        pairs = zip(self.compared, self.columns)
+        return rows.withColumns({lowered: ascii_lower(name) for lowered, name in pairs if lowered != name})
 
     def applies(self) -> Column:
         return F.lit(True) if self.nulls_match else all_present(self.columns)
@@ -29,10 +48,17 @@ class UniqueKey:
 def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[UniqueKey]) -> DataFrame:
     """The rows that collide with no stored row on any of the keys."""
     for key in keys:
-        rows = missing_from(rows, stored.where(key.applies()), key.columns)
+        free = missing_from(key.comparable(rows), key.comparable(stored.where(key.applies())), key.compared)
+        rows = free.drop(*free.columns[len(rows.columns) :])
     return rows
 
 
+def with_holder(rows: DataFrame, holders: DataFrame, key: UniqueKey, identity: ColumnOrName, into: str) -> DataFrame:
+    """Add the lowest ``identity`` among the ``holders`` that share the key with a row."""
+    lowest = key.comparable(holders).groupBy(*key.compared).agg(F.min(identity).alias(into))
+    return attach(key.comparable(rows), lowest, key.compared).drop(*set(key.compared) - set(key.columns))
+
+
 def first_come(rows: DataFrame, keys: Sequence[UniqueKey], order: Order) -> DataFrame:
     """The rows that would get in if they were inserted one at a time in ``order``."""
     if not keys:
@@ -40,7 +66,25 @@ def first_come(rows: DataFrame, keys: Sequence[UniqueKey], order: Order) -> Data
     if len(keys) > 1:
         return _first_come_on_several_keys(rows, keys, order)
     (key,) = keys
-    return first_per_key(rows.where(key.applies()), key.columns, order).union(rows.where(~key.applies()))
+    first = first_per_key(key.comparable(rows.where(key.applies())), key.compared, order)
+    return first.drop(*first.columns[len(rows.columns) :]).union(rows.where(~key.applies()))
+
+
+def with_holders_in_turn(
+    offered: DataFrame, stored: DataFrame, identity: str, keys: Mapping[str, UniqueKey], sound: Column
+) -> DataFrame:
+    """Add, under each key's name, the lowest identity that holds a row's value when the row's turn comes.
+
+    Rows take turns by their unique ``identity``. One gets in, and holds its values from then on, if it is ``sound``
+    and finds none of them held.
+    """
+    contenders = without_stored(offered.where(sound), stored, list(keys.values()))
+    inserted = stage_as_table(first_come(contenders, list(keys.values()), [identity]))
+    for name, key in keys.items():
+        offered = with_holder(with_holder(offered, stored, key, identity, name), inserted, key, identity, "_new_holder")
+        earlier = F.when(F.col("_new_holder") < F.col(identity), F.col("_new_holder"))
+        offered = offered.withColumn(name, F.coalesce(name, earlier)).drop("_new_holder")
+    return offered
 
 
 def insert_outcomes(
@@ -51,26 +95,26 @@ def insert_outcomes(
     ``outcome`` is 'present', 'failed' (a required value is null), 'clash_target', 'clash_batch' or 'inserted'.
     For the two clashes, ``clashes_with`` is the lowest identity that holds one of the row's ``unique`` keys.
     """
-    rows = _with_holder(flag_missing(offered, stored, identity, "_new"), stored, unique, identity, "_stored")
+    rows = _with_any_holder(flag_missing(offered, stored, identity, "_new"), stored, unique, identity, "_stored")
     refusal = (
         F.when(~F.col("_new"), "present")
         .when(~all_present([identity, *required]), "failed")
         .when(F.isnotnull("_stored"), "clash_target")
     )
     inserted = first_come(rows.where(F.isnull(refusal)), [UniqueKey(key) for key in unique], [identity])
-    rows = _with_holder(rows, inserted, unique, identity, "_earlier")
+    rows = _with_any_holder(rows, inserted, unique, identity, "_earlier")
     outcome = F.coalesce(refusal, F.when(F.col("_earlier") < F.col(identity), "clash_batch"), F.lit("inserted"))
     holder = F.when(outcome == "clash_target", F.col("_stored")).when(outcome == "clash_batch", F.col("_earlier"))
     return rows.select(*offered.columns, outcome.alias("outcome"), holder.alias("clashes_with"))
 
 
-def _with_holder(
+def _with_any_holder(
     rows: DataFrame, holders: DataFrame, keys: Sequence[Sequence[str]], identity: str, into: str
 ) -> DataFrame:
     """Add the lowest ``identity`` among the ``holders`` that share any of the keys with a row."""
     rows = rows.withColumn(into, F.lit(None).cast(holders.schema[identity].dataType))
     for key in keys:
-        rows = attach(rows, holders.groupBy(*key).agg(F.min(identity).alias("_holder")), key)
+        rows = with_holder(rows, holders, UniqueKey(key), identity, "_holder")
         rows = rows.withColumn(into, F.least(into, "_holder")).drop("_holder")
     return rows
 
@@ -79,21 +123,43 @@ def _first_come_on_several_keys(rows: DataFrame, keys: Sequence[UniqueKey], orde
     """Settle the keys together, because a row that loses on one key must not block others on another.
 
     Each pass admits the rows that are first in line for all their keys and removes those that they block.
-    It takes one pass for every two rows in the longest chain of overlapping collisions.
+    That settles two rows of each chain of overlapping collisions, so the few long chains are then followed instead.
     """
     rows = number_rows(rows, order, "_turn")
+    comparable = reduce(lambda frame, key: key.comparable(frame), keys, rows)
     wanted = [
-        F.when(key.applies(), F.concat(F.lit(f"{index}:"), encode_key(rows.schema, key.columns)))
+        F.when(key.applies(), F.concat(F.lit(f"{index}:"), encode_key(comparable.schema, key.compared)))
         for index, key in enumerate(keys)
     ]
-    claims = rows.select("_turn", F.explode(F.array(*wanted)).alias("claim")).where(F.isnotnull("claim"))
-    blocked = []
+    claims = comparable.select("_turn", F.explode(F.array(*wanted)).alias("claim")).where(F.isnotnull("claim"))
+    blocked, chains = [], None
     while True:
         claims = with_group_value(claims, ["claim"], F.min("_turn"), "first")
-        claims = stage_as_table(with_group_value(claims, ["_turn"], F.every(F.expr("first = _turn")), "wins"))
-        claims = with_group_value(claims, ["claim"], F.some("wins"), "taken")
+        if len(blocked) == _PARALLEL_PASSES:
+            links = claims.where("_turn > first").select(*aliased(high="_turn", low="first"))
+            chains = contract_to_stars(stage_as_table(links.distinct())).toDF("_turn", "chain")
+        if chains is None:
+            claims = with_group_value(claims, ["_turn"], F.every(F.expr("first = _turn")), "wins")
+        else:
+            claims = claims.join(_winners_along(claims, chains), "_turn", "left").fillna({"wins": False})
+        claims = with_group_value(stage_as_table(claims), ["claim"], F.some("wins"), "taken")
         claims = stage_as_table(with_group_value(claims.where("NOT wins"), ["_turn"], F.some("taken"), "blocked"))
         blocked.append(claims.where("blocked").select("_turn"))
         claims = claims.where("NOT blocked").select("_turn", "claim")
         if claims.isEmpty():
             return rows.join(stack(blocked), "_turn", "left_anti").drop("_turn")
+
+
+def _winners_along(claims: DataFrame, chains: DataFrame) -> DataFrame:
+    """The turns that win when the earliest rows of each chain are inserted one at a time."""
+
+    def insert(table: Column, row: Column) -> Column:
+        grown = aliased(held=F.concat(table["held"], row["wants"]), won=F.array_append(table["won"], row["_turn"]))
+        return F.when(F.arrays_overlap(table["held"], row["wants"]), table).otherwise(F.struct(*grown))
+
+    waiting = claims.groupBy("_turn").agg(F.collect_list("claim").alias("wants")).join(chains, "_turn", "left")
+    waiting = waiting.withColumn("chain", F.coalesce("chain", "_turn"))
+    earliest = first_rows(waiting, ["chain"], ["_turn"], _ROWS_PER_CHAIN, "_place")
+    queues = earliest.groupBy("chain").agg(F.sort_array(F.collect_list(F.struct("_turn", "wants"))).alias("queue"))
+    empty = F.struct(*aliased(held=F.array().cast("array<string>"), won=F.array().cast("array<bigint>")))
+    return queues.select(*aliased(_turn=F.explode(F.aggregate("queue", empty, insert)["won"]), wins=F.lit(True)))

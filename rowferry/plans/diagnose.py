@@ -11,7 +11,7 @@ from rowferry.operators.constraints import fault, tag_first_fault
 from rowferry.operators.filters import ALL_DATES, Span
 from rowferry.operators.grouping import first_rows
 from rowferry.operators.joins import flag_missing
-from rowferry.operators.uniqueness import first_come
+from rowferry.operators.uniqueness import first_come, with_holder
 from rowferry.plans.journal import Report, Status
 from rowferry.plans.migration import Migration, Offer, Plan
 from rowferry.session import stage
@@ -46,11 +46,37 @@ def diagnose(
     return groups
 
 
+def diagnose_each(migration: Migration, plan: Plan, span: Span = ALL_DATES) -> DataFrame:
+    """Judge each missing row as if it were the only one.
+
+    Gives its key, the first ``reason`` that stops it, the ``field`` at fault and its ``bad_value``. For a clash on
+    a unique key these list all of that key's columns, and ``clashes_with`` is the lowest stored key that holds them.
+    """
+    offer = plan.offer(migration, span)
+    key, rows = offer.spec.key, tag_first_fault(offer.missing, offer.fit.constraints(offer.missing.schema), _FAULT)
+    rows = offer.fit.convert(rows.withColumns({"_key": F.struct(*key), "_clashes_with": F.lit(None).cast("string")}))
+    holder = F.struct(*key, _shown_key(offer.stored, key).alias("_shown"))
+    for unique in offer.stored_unique_keys:
+        rows = with_holder(rows, offer.stored, unique, holder, "_holder")
+        clashes = F.isnull(_FAULT) & F.isnotnull("_holder")
+        values = F.concat_ws(", ", *(F.col(name).cast("string") for name in unique.columns))
+        rows = rows.withColumn("_clashes_with", F.coalesce("_clashes_with", F.when(clashes, F.col("_holder._shown"))))
+        rows = _charge(rows, clashes, fault(CLASHES_WITH_TARGET, ", ".join(unique.columns), values)).drop("_holder")
+    named = aliased(bad_value=f"{_FAULT}.value", clashes_with="_clashes_with")
+    rows = _charge(rows, F.lit(True), fault(LOADS_ALONE))
+    return rows.select("_key.*", f"{_FAULT}.reason", f"{_FAULT}.field", *named)
+
+
+def _shown_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.col(key[0]).cast("string") if len(key) == 1 else display_key(rows.schema, key)
+
+
 def _with_faults(offer: Offer, alone: bool) -> DataFrame:
     rows = tag_first_fault(offer.missing, offer.fit.constraints(offer.missing.schema), _FAULT)
     rows = offer.fit.convert(rows)
     for key in offer.stored_unique_keys:
-        rows = flag_missing(rows, offer.stored.where(key.applies()), key.columns, "_free")
+        held = key.comparable(offer.stored.where(key.applies()))
+        rows = flag_missing(key.comparable(rows), held, key.compared, "_free")
         rows = _charge(rows, ~F.col("_free"), fault(CLASHES_WITH_TARGET)).drop("_free")
     if not alone and offer.unique_keys:
         rows = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
@@ -69,8 +95,7 @@ def _summarize(rows: DataFrame, key: Sequence[str], samples: int, measures: list
     rows = rows.withColumn("_cause", F.col(_FAULT).dropFields("value"))
     counts = rows.groupBy("_cause").agg(F.count("*").alias("row_count"), *measures)
 
-    shown = F.col(key[0]).cast("string") if len(key) == 1 else display_key(rows.schema, key)
-    ordered = F.sort_array(F.collect_list(F.struct("_rank", shown.alias("key"), f"{_FAULT}.value")))
+    ordered = F.sort_array(F.collect_list(F.struct("_rank", _shown_key(rows, key).alias("key"), f"{_FAULT}.value")))
     examples = (
         first_rows(rows, ["_cause"], key, samples, "_rank")
         .groupBy("_cause")

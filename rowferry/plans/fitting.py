@@ -16,6 +16,8 @@ from rowferry.sources.spec import TableSpec
 
 # ``Fit.clean`` flags each cut value in a column named "_cut:<column>".
 CUT = "_cut:"
+# A recipe keeps each key that cleaning or cutting changed, as it was before, in this column.
+ALTERED = "_altered:key"
 
 
 class Fit:
@@ -41,13 +43,18 @@ class Fit:
         """Delete what the target cannot store, then cut. In ``rows`` the ``columns`` have the ``prefix``."""
         texts = {name: prefix + name for name in columns if isinstance(rows.schema[prefix + name].dataType, StringType)}
         if self.spec.charset:
-            rows = restrict_columns(rows, list(texts.values()), self.spec.charset)
+            restricted = [name for column, name in texts.items() if column not in self.spec.verbatim]
+            rows = restrict_columns(rows, restricted, self.spec.charset)
         fitted = {}
         for column, name in texts.items():
             if limit := self.spec.lengths.get(column):
                 fitted |= {name: cut_to(name, limit), CUT + column: F.when(F.length(name) > limit, "cut")}
         return rows.withColumns(fitted)
 
+    def may_alter(self, column: str) -> bool:
+        """Whether ``clean`` can change a text in this column."""
+        return bool(self.spec.charset and column not in self.spec.verbatim or self.spec.lengths.get(column))
+
     def stored_key(self, column: str, field: StructField) -> Column:
         """A key part as the target would hold it. One that does not convert keeps its text and matches nothing."""
         converted = self._converted(column, field)

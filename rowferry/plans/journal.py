@@ -11,7 +11,10 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.files import Location
+from rowferry.operators.constraints import VIOLATIONS
 from rowferry.operators.frames import literal_rows
+from rowferry.operators.joins import missing_from
+from rowferry.session import stage
 from rowferry.sources.commits import CommitTable
 
 log = logging.getLogger(__name__)
@@ -98,6 +101,19 @@ class Journal:
         """The rows that ``table`` refused, whole and with their ``violations``."""
         return CommitTable(self.folder / "quarantine" / table)
 
+    def set_aside(self, table: str, rows: DataFrame, telling: Sequence[str], attempt_of: str | None = None) -> None:
+        """Quarantine the rows that are not there yet, as judged by their ``telling`` columns and their violations.
+
+        Rows that are named as an ``attempt_of`` something are all added, but only at its first attempt.
+        """
+        quarantine = self.quarantine(table)
+        if attempt_of is None and quarantine.exists():
+            held = quarantine.read()
+            rows = stage(missing_from(rows, held, [name for name in (*telling, VIOLATIONS) if name in held.columns]))
+            if rows.isEmpty():
+                return
+        quarantine.append(rows, attempt_of)
+
     def save(self, name: str, findings: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Write ``findings`` to ``<name>/<current time>``, next to earlier editions, and read them back."""
         edition = self.folder / name / datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")

@@ -12,13 +12,17 @@ from pyspark.sql.types import IntegralType
 from rowferry.functions.columns import order_names
 from rowferry.operators.constraints import VIOLATIONS, tag_violations
 from rowferry.operators.filters import ALL_DATES, Span
+from rowferry.operators.frames import stack
+from rowferry.operators.joins import missing_from
 from rowferry.operators.numbering import count_on, high_water_marks, number_rows
-from rowferry.operators.uniqueness import first_come, without_stored
+from rowferry.operators.uniqueness import UniqueKey, first_come, without_stored
 from rowferry.plans.compare import dry_run_report
+from rowferry.plans.fitting import ALTERED
 from rowferry.plans.journal import Report, Status
 from rowferry.plans.migration import Migration, Offer, Plan
+from rowferry.plans.refusals import REFUSED, append_around_refusals
 from rowferry.plans.tally import Tally, note_columns, tally
-from rowferry.session import side_by_side, stage
+from rowferry.session import side_by_side, stage, stage_as_table
 
 _POSITION = "_position"
 
@@ -51,7 +55,7 @@ class LoadResult:
 
     Attributes:
         appended: The rows that were added, followed by any source fields that decided their order.
-        rejected: The rows that were set aside, with their ``violations``.
+        rejected: The rows that broke a declared constraint, with their ``violations``.
     """
 
     report: Report
@@ -67,17 +71,20 @@ def load(
     dry_run: bool = False,
     pacing: Pacing = ALL_AT_ONCE,
     attempt_of: str | None = None,
+    after: Report | None = None,
 ) -> LoadResult:
     """Append the rows of ``span`` that the target lacks. Stored rows never change, so a rerun is safe.
 
     A row that breaks a constraint goes to the journal's quarantine without stopping the others, and takes
-    no running id. Loads with the same ``attempt_of`` quarantine their rows only once.
+    no running id. So does a row that the target itself refuses, though that one has used up its id. A row that
+    the quarantine holds is not added again; if loads name what they are an ``attempt_of``, that name decides.
+    ``after`` is the report of the plan's load just before, and saves measuring the target again.
     """
     started = time.monotonic()
     if dry_run:
         result = LoadResult(dry_run_report(plan.offer_keys(migration, span)))
     else:
-        result = _deliver(migration, plan.offer(migration, span), pacing, attempt_of)
+        result = _deliver(migration, plan.offer(migration, span), pacing, attempt_of, after)
     report = replace(result.report, seconds=round(time.monotonic() - started, 3))
     migration.journal.record(report)
     return replace(result, report=report)
@@ -93,46 +100,71 @@ class _Screened:
     rejected: DataFrame
 
 
-def _deliver(migration: Migration, offer: Offer, pacing: Pacing, attempt_of: str | None) -> LoadResult:
-    table, in_span, copied_ids = offer.spec.name, offer.stored_in_span(), _copied_ids(offer)
+def _deliver(
+    migration: Migration, offer: Offer, pacing: Pacing, attempt_of: str | None, after: Report | None
+) -> LoadResult:
+    table, copied_ids = offer.spec.name, _copied_ids(offer)
     screened, marks, source_rows, target_rows = side_by_side(
         migration.spark,
         [
             lambda: _screen(offer, numbered=bool(offer.serials) or pacing.commits > 1),
-            lambda: high_water_marks(offer.stored, [*offer.serials, *copied_ids]),
+            lambda: _last_ids(offer, [*offer.serials, *copied_ids], after),
             offer.source.count,
-            lambda: None if in_span is None else in_span.count(),
+            lambda: _target_rows(offer, after),
         ],
     )
     ids = {name: count_on(_POSITION, marks[name], width) for name, width in offer.serials.items()}
     accepted = offer.fit.complete(screened.accepted, ids, leave_unfilled=migration.target.fills_defaults)
     written = offer.fit.written(accepted)
+    telling = [name for name in offer.fit.columns if name not in (*offer.serials, *offer.random_columns)]
 
     if screened.tally.failed:
-        migration.journal.quarantine(table).append(screened.rejected, attempt_of)
-    inserted = 0
-    for start, end in pacing.stretches(screened.loadable):
-        migration.target.append(table, _stretch(accepted, start, end, screened.loadable).select(*written))
-        inserted = end
-
-    appended = _stretch(accepted, 0, inserted, screened.loadable).select(*_with_order(written, offer))
-    next_ids = {name: marks[name] + inserted + 1 for name in offer.serials}
+        migration.journal.set_aside(table, screened.rejected, telling, attempt_of)
+    offered, refusals = 0, []
+    for start, offered in pacing.stretches(screened.loadable):
+        rows = _stretch(accepted, start, offered, screened.loadable).select(*written)
+        if (refused := append_around_refusals(migration.target, table, rows, offer.spec.key)) is not None:
+            migration.journal.set_aside(f"{table}.{REFUSED}", refused, telling)
+            refusals.append(refused)
+
+    appended = _stretch(accepted, 0, offered, screened.loadable).select(*_with_order(written, offer))
+    if refusals:
+        appended = missing_from(appended, stack(refusals), offer.spec.key)
+    next_ids = {name: marks[name] + offered + 1 for name in offer.serials}
     next_ids |= {name: max(marks[name], mark) + 1 for name, mark in high_water_marks(appended, copied_ids).items()}
-    report = _report(offer, screened, inserted, source_rows=source_rows, target_rows=target_rows, next_ids=next_ids)
+    figures = {"source_rows": source_rows, "target_rows": target_rows, "next_ids": next_ids}
+    report = _report(offer, screened, offered, sum(rows.count() for rows in refusals), **figures)
     return LoadResult(report, appended, screened.rejected)
 
 
+def _last_ids(offer: Offer, columns: list[str], after: Report | None) -> dict[str, int]:
+    if after:
+        return {name: after.next_ids[name] - 1 for name in columns}
+    return high_water_marks(offer.stored, columns)
+
+
+def _target_rows(offer: Offer, after: Report | None) -> int | None:
+    if (in_span := offer.stored_in_span()) is None:
+        return None
+    return after.target_rows + after.inserted if after else in_span.count()
+
+
 def _screen(offer: Offer, numbered: bool) -> _Screened:
     checked = tag_violations(offer.missing, offer.fit.constraints(offer.missing.schema))
     values = _with_order([name for name in offer.fit.columns if name not in offer.serials], offer)
     notes = note_columns(checked)
-    checked = stage(checked.select(*values, VIOLATIONS, *notes))
-
-    sound = offer.fit.convert(checked.where(F.isnull(VIOLATIONS)).drop(VIOLATIONS, *notes))
-    counts, accepted = side_by_side(
-        checked.sparkSession, [lambda: tally(checked), lambda: _admit(sound, offer, numbered)]
-    )
-    loadable = accepted.count() if offer.unique_keys else counts.rows - counts.failed
+    checked = stage_as_table(checked.select(*values, VIOLATIONS, *notes))
+    sound = checked.where(F.isnull(VIOLATIONS))
+
+    def admit(rows: DataFrame) -> DataFrame:
+        return _admit(offer.fit.convert(rows.select(*values)), offer, numbered)
+
+    counts, accepted = side_by_side(checked.sparkSession, [lambda: tally(checked), lambda: admit(sound)])
+    if counts.altered_keys:
+        # Cleaning may have made keys equal. One that it left alone has the first claim.
+        ranked = sound.withColumn(ALTERED, F.coalesce(ALTERED, F.lit("")))
+        accepted = admit(first_come(ranked, [UniqueKey(offer.spec.key)], [ALTERED]))
+    loadable = accepted.count() if offer.unique_keys or counts.altered_keys else counts.rows - counts.failed
     return _Screened(counts, accepted, loadable, checked.where(F.isnotnull(VIOLATIONS)).drop(*notes))
 
 
@@ -144,21 +176,21 @@ def _admit(sound: DataFrame, offer: Offer, numbered: bool) -> DataFrame:
     return stage(admitted) if offer.unique_keys else admitted
 
 
-def _report(offer: Offer, screened: _Screened, inserted: int, **figures: object) -> Report:
+def _report(offer: Offer, screened: _Screened, offered: int, refused: int, **figures: object) -> Report:
     counts = screened.tally
-    finished = Status.PARTIAL if counts.failed else Status.OK
+    finished = Status.PARTIAL if counts.failed or refused else Status.OK
     cuts = [
         f"{count} values of {name} are cut to {offer.spec.lengths[name]} characters"
         for name, count in counts.cut_values.items()
     ]
     return Report(
         offer.spec.name,
-        status=finished if inserted == screened.loadable else Status.CANCELLED,
+        status=finished if offered == screened.loadable else Status.CANCELLED,
         missing_rows=counts.rows,
-        loadable=screened.loadable,
-        inserted=inserted,
+        loadable=screened.loadable - refused,
+        inserted=offered - refused,
         skipped=counts.rows - counts.failed - screened.loadable,
-        failed=counts.failed,
+        failed=counts.failed + refused,
         unmatched_codes=counts.unmatched_codes,
         cut_values=counts.cut_values,
         warnings=[*offer.warnings, *cuts],

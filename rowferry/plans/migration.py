@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.errors import SetupError
 from rowferry.functions.columns import Order
+from rowferry.functions.text import Charset
 from rowferry.operators.filters import DateRange, NumberRange, Span
 from rowferry.operators.lookups import CodeBook, Hop, Lookup, TableLookup
 from rowferry.operators.uniqueness import UniqueKey
@@ -20,21 +21,27 @@ from rowferry.sources.stores import FrameStore, Store
 
 @dataclass(frozen=True)
 class Migration:
-    """A source, a target, the journal of the loads between them, and the code lists that recipes use."""
+    """A source, a target, the journal of the loads between them, and the code lists that recipes use.
+
+    With ``in_batches`` the source is one batch of a stream, and plans read only the target's keys in its range.
+    """
 
     source: Store
     target: Store
     journal: Journal
     codes: CodeBook | None = None
+    in_batches: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.source.spark
 
-    def lookup(self, hop: Hop) -> Lookup:
-        if isinstance(hop, TableLookup):
-            return hop.on(self.target.read(hop.table))
-        return self.codes.lookup(hop)
+    def lookup(self, hop: Hop, charset: Charset | None = None) -> Lookup:
+        """With a ``charset``, a lookup into the target also finds the keys that were cleaned on their way there."""
+        if not isinstance(hop, TableLookup):
+            return self.codes.lookup(hop)
+        exact = hop.on(self.target.read(hop.table))
+        return exact.also_cleaned(charset) if charset else exact
 
     def with_source_table(self, table: str, rows: DataFrame) -> Self:
         """This migration with ``rows``, such as a stream or one batch of it, standing in for a source table."""
@@ -58,6 +65,7 @@ class Offer:
         order: The order in which they take running ids and contested unique keys.
         serials: The running ids to assign, each with its padded width or ``None`` for a number.
         key_may_repeat: Whether ``missing`` can still hold a key twice.
+        random_columns: Those that get a new value in every run.
     """
 
     fit: Fit
@@ -68,6 +76,7 @@ class Offer:
     order: Order
     serials: Mapping[str, int | None] = field(default_factory=dict)
     key_may_repeat: bool = False
+    random_columns: Sequence[str] = ()
     warnings: Sequence[str] = ()
 
     @property
@@ -98,7 +107,7 @@ class Offer:
     def _further_keys(self, rows: DataFrame) -> list[UniqueKey]:
         """A key cannot collide if one of its parts is a new running id or is not filled at all."""
         filled = (set(self.fit.columns) - set(self.serials)) & set(rows.columns)
-        return [UniqueKey(key) for key in self.spec.unique if filled >= set(key)]
+        return [UniqueKey(key, caseless=self.spec.caseless) for key in self.spec.unique if filled >= set(key)]
 
 
 class Plan(ABC):

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rowferry.errors import SetupError
 from rowferry.functions.columns import Order
 from rowferry.operators.filters import DateRange, Span, drop_blank
 from rowferry.operators.grouping import content_order, first_per_key
-from rowferry.operators.joins import missing_from
+from rowferry.operators.joins import missing_from, within_range_of
 from rowferry.operators.lookups import Hop, TableLookup, Translate
-from rowferry.plans.fitting import Fit
+from rowferry.plans.fitting import ALTERED, Fit
 from rowferry.plans.migration import Migration, Offer, Plan
 from rowferry.plans.rules import Guid, Rule, Serial, apply_rules
 from rowferry.sources.spec import TableSpec
@@ -27,14 +29,18 @@ _MAPPED = "_mapped:"
 class Recipe(Plan):
     """Fill ``target`` from the rows of a ``source`` query, with one rule for each of its ``columns``.
 
-    The key is mapped first and compared as it would be stored. Everything else, lookups included, is worked
-    out for the missing rows only. Rows whose first key field is null or empty are dropped.
+    The key is mapped first. It is present if the target has it as it is, or as it would be stored once cleaned and
+    cut. Everything else, lookups included, is worked out for the missing rows only. Rows whose first key field is
+    null or empty are dropped, and no two rows are ever stored under one key.
 
     Attributes:
         rank: Adds the fields that depend on all rows of the range, such as a place in a queue.
+        link: Joins the parents that a row needs in order to count at all. It comes after the key is compared, so
+            a run with little to do joins little.
         enrich: Adds the fields that only the missing rows need. It must keep each row exactly once.
         needing_text: Fields for which a blank value drops the row.
-        key_is_unique: A promise that no two source rows share a key, which saves sorting them.
+        key_is_unique: A promise that no two source rows share a key, which saves sorting them. Keys that only
+            cleaning makes equal are then counted as skipped.
         prefer: Which row wins among those that share a key. It should leave no ties; the default is all fields.
         apart_by: Fields in which rows may differ to be kept although they share a key.
         number_by: The order of running ids, by target columns or source fields. The key breaks ties.
@@ -46,6 +52,7 @@ class Recipe(Plan):
     columns: Mapping[str, Rule]
     _: KW_ONLY
     rank: Callable[[DataFrame], DataFrame] | None = None
+    link: Callable[[DataFrame, Migration], DataFrame] | None = None
     enrich: Callable[[DataFrame, Migration], DataFrame] | None = None
     needing_text: Sequence[str] = ()
     key_is_unique: bool = False
@@ -55,7 +62,10 @@ class Recipe(Plan):
     ranged_by: type[Span] = DateRange
 
     def only(self, *columns: str) -> "Recipe":
-        """This recipe cut down to its key and ``columns``, which must need no ranking or enrichment."""
+        """This recipe cut down to its key and ``columns``, which must need no ranking or enrichment.
+
+        It is for counting and diagnosing. Loaded rows are never completed, so a load should write all columns.
+        """
         kept = {name: rule for name, rule in self.columns.items() if name in (*self.target.key, *columns)}
         return replace(self, columns=kept, rank=None, enrich=None)
 
@@ -63,6 +73,10 @@ class Recipe(Plan):
         """This recipe for a target that is declared differently, such as ``required=["hn"]``."""
         return replace(self, target=replace(self.target, **declarations))
 
+    def uncleaned(self, *columns: str) -> "Recipe":
+        """This recipe with its key and ``columns`` compared and stored exactly as the source has them."""
+        return self.with_target(verbatim=[*self.target.key, *columns])
+
     def depends_on(self) -> set[str]:
         return {hop.table for hop in self._hops() if isinstance(hop, TableLookup)} - {self.target.name}
 
@@ -73,13 +87,17 @@ class Recipe(Plan):
         source, stored = self.source(migration, span), migration.target.read(fit.spec.name)
 
         rows = self.rank(source) if self.rank else source
-        rows = self._missing(self._map(rows, key, fit, migration), stored, fit)
+        rows = self._missing(self._map(rows, key, fit, migration), stored, fit, migration.in_batches)
+        if self.link:
+            source, rows = self.link(source, migration), self.link(rows, migration)
         if self.enrich:
             rows = self.enrich(rows, migration)
-        rows = self._map(rows, [name for name in fit.columns if name not in (*key, *serials)], fit, migration)
-        rows = rows.drop(*fit.columns)
+        others = [name for name in fit.columns if name not in (*key, *serials)]
+        rows = fit.clean(self._map(rows, others, fit, migration), others, _MAPPED).drop(*fit.columns)
         rows = rows.toDF(*(name.removeprefix(_MAPPED) for name in rows.columns))
-        return Offer(fit, span, source, stored, rows, [*self.number_by, *key], serials, warnings=fit.warnings())
+        guids = [name for name, rule in self.columns.items() if isinstance(rule, Guid)]
+        order = [*self.number_by, *key]
+        return Offer(fit, span, source, stored, rows, order, serials, random_columns=guids, warnings=fit.warnings())
 
     def offer_keys(self, migration: Migration, span: Span) -> Offer:
         warnings = self._check(migration).warnings()
@@ -109,17 +127,28 @@ class Recipe(Plan):
         return fit
 
     def _map(self, rows: DataFrame, names: Sequence[str], fit: Fit, migration: Migration) -> DataFrame:
-        mapped = apply_rules(rows, {_MAPPED + name: self.columns[name] for name in names}, migration.lookup)
-        return fit.clean(mapped, names, _MAPPED)
+        rules = {_MAPPED + name: self.columns[name] for name in names}
+        return apply_rules(rows, rules, partial(migration.lookup, charset=fit.spec.charset))
 
-    def _missing(self, rows: DataFrame, stored: DataFrame, fit: Fit) -> DataFrame:
-        """One row for each usable key that the target lacks."""
+    def _missing(self, rows: DataFrame, stored: DataFrame, fit: Fit, in_batches: bool) -> DataFrame:
+        """One row for each usable key that the target lacks. The key comes in mapped, and goes out cleaned."""
         key = {f"_key:{name}": name for name in fit.spec.key}
         rules = {probe: self.columns[name] for probe, name in key.items()}
         inputs = {probe: rule.field for probe, rule in rules.items() if isinstance(rule, Translate)}
+        first, first_name = next(iter(key.items()))
+        rows = drop_blank(rows, inputs.get(first, _MAPPED + first_name), self.needing_text)
+        given, stored = rows.select(_MAPPED + first_name), stored.where(F.isnotnull(first_name))
+
+        texts = [name for name in key.values() if isinstance(rows.schema[_MAPPED + name].dataType, StringType)]
+        if alterable := [name for name in texts if fit.may_alter(name)]:
+            rows = _with_stored_key(rows, alterable, fit, _MAPPED)
+        if in_batches:
+            stored = within_range_of(stored, first_name, given.union(rows.select(_MAPPED + first_name)))
+        if alterable:
+            stored = _with_stored_key(stored, alterable, fit)
+
         probes = {probe: fit.stored_key(name, rows.schema[_MAPPED + name]) for probe, name in key.items()}
-        first = next(iter(key))
-        rows = drop_blank(rows.withColumns(probes), inputs.get(first, first), self.needing_text)
+        rows = rows.withColumns(probes)
         if self.key_is_unique:
             # A large target needs this shuffle anyway. With a small one, it evens out what a hot join key left.
             rows = rows.repartition(*key)
@@ -127,8 +156,15 @@ class Recipe(Plan):
             # Different codes that both translate to null are still different things.
             untranslated = [F.when(F.isnull(probe), F.col(field)) for probe, field in inputs.items()]
             rows = first_per_key(rows, [*key, *untranslated, *self.apart_by], self.prefer or content_order(rows))
-        stored = stored.where(F.isnotnull(key[first]))
-        return missing_from(rows, stored, key, nulls_match=len(key) > 1).drop(*key)
+        return missing_from(rows, stored, key, len(key) > 1, variant=ALTERED if alterable else None).drop(*key)
+
+
+def _with_stored_key(rows: DataFrame, names: Sequence[str], fit: Fit, prefix: str = "") -> DataFrame:
+    """Clean and cut those parts of the key. Where that changes it, its former self is kept in ``ALTERED``."""
+    parts = F.array(*(F.col(prefix + name).cast("string") for name in names))
+    cleaned = fit.clean(rows.withColumn(ALTERED, parts), names, prefix)
+    former = F.concat_ws(" ", *(F.coalesce(F.hex(F.col(ALTERED)[place]), F.lit("-")) for place in range(len(names))))
+    return cleaned.withColumn(ALTERED, F.when(F.col(ALTERED) != parts, former))
 
 
 def sql_source(query: str, *tables: str) -> SourceQuery:

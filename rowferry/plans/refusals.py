@@ -1,0 +1,50 @@
+"""Going on after rows that the target itself refuses, under a rule that nobody declared."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from rowferry.errors import RowsRefused
+from rowferry.operators.constraints import VIOLATIONS
+from rowferry.operators.frames import literal_rows
+from rowferry.operators.joins import missing_from, within_range_of
+from rowferry.operators.numbering import number_rows
+from rowferry.session import stage
+from rowferry.sources.stores import Store
+
+REFUSED = "refused"
+# Finding a refused row takes an append for every halving. A rule that refuses more rows than this should be declared.
+MAX_REFUSALS = 1000
+
+_PLACE = "_place"
+
+
+def append_around_refusals(target: Store, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """Append all rows that the target takes. Returns the others with its message as ``violations``, if there are any.
+
+    A stretch of rows that is refused is halved until the rows at fault stand alone. Only their places and the
+    target's messages reach the caller's process.
+    """
+    try:
+        target.append(table, rows)
+        return None
+    except RowsRefused:
+        numbered = number_rows(rows, key, _PLACE)
+
+    refusals, stretches = [], [(1, numbered.count())]
+    while stretches:
+        first, last = stretches.pop()
+        part = numbered.where(numbered[_PLACE].between(first, last)).drop(_PLACE)
+        arrived = within_range_of(target.read(table), key[0], part.select(key[0]))
+        try:
+            target.append(table, stage(missing_from(part, arrived, key)))
+        except RowsRefused as refusal:
+            if len(refusals) == MAX_REFUSALS:
+                raise
+            if first == last:
+                refusals.append({_PLACE: first, VIOLATIONS: f"{REFUSED}:{refusal}"})
+            else:
+                middle = (first + last) // 2
+                stretches += [(middle + 1, last), (first, middle)]
+    reasons = literal_rows(rows.sparkSession, refusals, f"{_PLACE} bigint, {VIOLATIONS} string")
+    return numbered.join(reasons, _PLACE).drop(_PLACE)

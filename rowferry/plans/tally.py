@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.constraints import VIOLATIONS
 from rowferry.operators.lookups import UNMATCHED
-from rowferry.plans.fitting import CUT
+from rowferry.plans.fitting import ALTERED, CUT
 
 _ROW = "_row"
 
@@ -16,13 +16,14 @@ _ROW = "_row"
 class Tally:
     rows: int
     failed: int
+    altered_keys: int
     unmatched_codes: dict[str, int]
     cut_values: dict[str, int]
 
 
 def note_columns(checked: DataFrame) -> list[str]:
     """The text columns that say what a row lost on its way, and are null if it lost nothing. None is stored."""
-    return [name for name in checked.columns if name.startswith((UNMATCHED, CUT))]
+    return [name for name in checked.columns if name.startswith((UNMATCHED, CUT, ALTERED))]
 
 
 def tally(checked: DataFrame) -> Tally:
@@ -36,7 +37,8 @@ def tally(checked: DataFrame) -> Tally:
     )
     rows = {note: count for note, count, _ in totals}
     values = {note: count for note, _, count in totals}
-    return Tally(rows.get(_ROW, 0), rows.get(VIOLATIONS, 0), _under(UNMATCHED, values), _under(CUT, rows))
+    totals = [rows.get(note, 0) for note in (_ROW, VIOLATIONS, ALTERED)]
+    return Tally(*totals, _under(UNMATCHED, values), _under(CUT, rows))
 
 
 def _under(prefix: str, counts: dict[str, int]) -> dict[str, int]:

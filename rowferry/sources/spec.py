@@ -18,6 +18,7 @@ class TableSpec:
         schema: Columns and types, also as DDL text. With none, the table takes whatever is written to it.
         key: The columns by which a row is recognised as already loaded.
         unique: Further unique keys. A row that collides on one is skipped.
+        caseless: Columns in which those keys ignore the case of A-Z.
         required: Columns that may not be null.
         constraints: Checks and foreign keys. A row that breaks one is set aside.
         lengths: Limits in characters. Longer text is cut.
@@ -25,6 +26,7 @@ class TableSpec:
         generated: Columns that the table computes itself, which are never written.
         parsers: Conversions for columns that are stricter than their type; null means refused.
         charset: Characters outside it are deleted. ``None`` stores text as it is.
+        verbatim: Columns that are stored as they are, whatever the charset.
         date_column: The column by which the table's rows fall into a date range.
     """
 
@@ -33,6 +35,7 @@ class TableSpec:
     schema: StructType | str | None = None
     key: Sequence[str] = ()
     unique: Sequence[Sequence[str]] = ()
+    caseless: Sequence[str] = ()
     required: Sequence[str] = ()
     constraints: Sequence[Constraint] = ()
     lengths: Mapping[str, int] = field(default_factory=dict)
@@ -40,6 +43,7 @@ class TableSpec:
     generated: Sequence[str] = ()
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     charset: Charset | None = Charset.UNICODE
+    verbatim: Sequence[str] = ()
     date_column: str | None = None
 
     def writable_types(self) -> dict[str, DataType]:
@@ -56,6 +60,7 @@ class TableSpec:
             schema=self.schema or found.schema,
             key=key,
             unique=[other for columns, other in unique.items() if columns != set(key)],
+            caseless=[*self.caseless, *found.caseless],
             required=list(dict.fromkeys([*self.required, *found.required])),
             constraints=[*self.constraints, *found.constraints],
             lengths={**found.lengths, **self.lengths},

@@ -127,6 +127,8 @@ class OverlayStore(Store):
         self.spark = base.spark
         self.base = base
         self.folder = Location(base.spark, folder)
+        # Working out the columns of a table's additions opens every file, so they are remembered.
+        self._schemas: dict[str, StructType] = {}
 
     def additions(self, table: str, schema: StructType | str | None = None) -> CommitTable:
         return CommitTable(self.folder / table, schema)
@@ -135,11 +137,17 @@ class OverlayStore(Store):
         return self.base.exists(table)
 
     def read(self, table: str) -> DataFrame:
-        stored, additions = self.base.read(table), self.additions(table)
-        return stack([stored, additions.read()]) if additions.exists() else stored
+        stored, additions = self.base.read(table), self.additions(table, self._schemas.get(table))
+        if not additions.exists():
+            return stored
+        added = additions.read()
+        self._schemas[table] = added.schema
+        return stack([stored, added])
 
     def append(self, table: str, rows: DataFrame) -> None:
         self.additions(table).append(rows)
+        if table in self._schemas and not set(rows.columns) <= set(self._schemas[table].names):
+            del self._schemas[table]
 
     def describe(self, table: str) -> TableSpec:
         return self.base.describe(table)

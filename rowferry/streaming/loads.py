@@ -1,5 +1,7 @@
 """Running any recipe or table sync continuously."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,11 +16,15 @@ def continuous_load(
     """Load ``plan`` once per batch, with the batch's ``arrivals`` standing in for the source ``table``.
 
     The target's keys are the only state. A key that comes again, however late or in a replayed batch, is
-    already there, so it adds no row and uses up no running id.
+    already there, so it adds no row and uses up no running id. A batch reads only the keys within its own range,
+    and only the first batch after a start measures the target.
     """
+    previous = None
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal previous
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load(migration.with_source_table(table, batch), plan, attempt_of=f"{query_id}-{batch_id}")
+        sides = replace(migration.with_source_table(table, batch), in_batches=True)
+        previous = load(sides, plan, attempt_of=f"{query_id}-{batch_id}", after=previous).report
 
     return arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint.path)

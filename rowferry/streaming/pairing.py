@@ -9,16 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from rowferry.files import Location
 from rowferry.functions.columns import all_present
 from rowferry.operators.frames import stack, stack_labelled
-from rowferry.operators.joins import attach
-from rowferry.sources.commits import COMMIT, CommitTable
+from rowferry.operators.joins import attach, missing_from, within_range_of
+from rowferry.session import stage
+from rowferry.sources.commits import CommitTable
 
 
 class Pairing:
     """Writes the ``columns`` of each child and parent that agree in ``on``, as soon as the later of them arrives.
 
     Without a bound on lateness, Spark's own stream-to-stream join would hold both sides in the executors' state
-    for ever, with all children of one parent in one partition. This holds them in a table instead and pairs them
-    with batch joins, which can split a hot key.
+    for ever, with all children of one parent in one partition. This pairs them with batch joins instead, which can
+    split a hot key. It keeps the parents, which must be unique, and only those children that came too early. Both are
+    stored in the order of their key, and a batch reads just the range of keys that it brings.
     """
 
     def __init__(
@@ -30,7 +32,8 @@ class Pairing:
         self.on = on
         self.columns = columns
         self.checkpoint = (folder / "checkpoint").path
-        self.held = CommitTable(folder / "held", self.arrivals.schema)
+        self.parents = CommitTable(folder / "parents", parents.schema)
+        self.early = CommitTable(folder / "early", children.schema)
         self.pairs = CommitTable(folder / "pairs", self._paired(children, parents).schema)
 
     def writer(self) -> DataStreamWriter:
@@ -40,15 +43,14 @@ class Pairing:
         return self.pairs.read()
 
     def _pair_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.held.append(batch, batch_id)
-        held, is_new = self.held.versions(), F.col(COMMIT) == batch_id
-
-        def rows(side: str, arrival: Column) -> DataFrame:
-            return held.where((F.col("side") == side) & arrival).select(f"{side}.*")
-
-        of_new_children = self._paired(rows("child", is_new), rows("parent", F.lit(True)))
-        of_waiting_children = self._paired(rows("child", ~is_new), rows("parent", is_new))
-        self.pairs.append(stack([of_new_children, of_waiting_children]), batch_id)
+        batch, first = stage(batch), self.on[0]
+        children, parents = (batch.where(F.col("side") == side).select(f"{side}.*") for side in ("child", "parent"))
+        self.parents.append(parents.sortWithinPartitions(first), batch_id)
+        known = within_range_of(self.parents.read(), first, children.select(first))
+        self.early.append(missing_from(children, known, self.on).sortWithinPartitions(first), batch_id)
+
+        waiting = within_range_of(self.early.read(before=batch_id), first, parents.select(first))
+        self.pairs.append(stack([self._paired(children, known), self._paired(waiting, parents)]), batch_id)
 
     def _paired(self, children: DataFrame, parents: DataFrame) -> DataFrame:
         return attach(children, parents, self.on, "inner").select(*self.columns)

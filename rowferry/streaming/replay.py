@@ -10,23 +10,24 @@ from rowferry.files import Location
 from rowferry.sources.commits import write_once
 from rowferry.sources.stores import ParquetStore
 
+MAX_BATCH_BYTES = 64 * 2**30
+
 
 def replay(
     store: ParquetStore, table: str, scratch: Location, batches: int, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Stream those ``columns`` of a table in up to ``batches`` batches.
+    """Stream those ``columns`` of a table in about ``batches`` batches, or in more to keep each below the bound.
 
     A table that is a folder is read in place, and files added to it later are picked up too. A table that is
     a single file is first cut into pieces under ``scratch``, once.
     """
     rows, location = store.read(table).select(*columns), store.location(table)
     if not location.is_folder():
-        location = scratch / table
+        pieces, location = max(batches, math.ceil(location.size() / MAX_BATCH_BYTES)), scratch / table
         if not location.exists():
-            write_once(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)), location)
-    files = len(store.spark.read.schema(rows.schema).parquet(location.path).inputFiles())
-    per_batch = max(1, math.ceil(files / batches))
-    return store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(location.path)
+            write_once(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)), location)
+    per_batch = min(location.size() // batches + 1, MAX_BATCH_BYTES)
+    return store.spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", per_batch).parquet(location.path)
 
 
 def run_available(writer: DataStreamWriter) -> None:

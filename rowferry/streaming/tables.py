@@ -11,25 +11,11 @@ from rowferry.files import Location
 from rowferry.functions.columns import Desc
 from rowferry.operators.frames import stack
 from rowferry.operators.grouping import first_per_key
+from rowferry.operators.joins import within_range_of
 from rowferry.session import stage
 from rowferry.sources.commits import COMMIT, CommitTable
 
 
-class GrowingTable:
-    """Every row of a stream, exactly once."""
-
-    def __init__(self, rows: DataFrame, folder: Location) -> None:
-        self.rows = rows
-        self.folder = folder
-
-    def writer(self) -> DataStreamWriter:
-        paths = {"path": (self.folder / "rows").path, "checkpointLocation": (self.folder / "checkpoint").path}
-        return self.rows.writeStream.format("parquet").options(**paths)
-
-    def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.rows.schema).parquet((self.folder / "rows").path)
-
-
 class CurrentTable:
     """The current row of each ``key``. A batch writes the rows that it changed, and readers take the newest."""
 
@@ -50,19 +36,22 @@ class CurrentTable:
         return updates.option("checkpointLocation", self.checkpoint)
 
     def accumulating(
-        self, arrivals: DataFrame, summarize: Callable[[DataFrame], DataFrame], merges: Sequence[Column]
+        self, arrivals: DataFrame, summarize: Callable[[DataFrame], DataFrame], merges: Sequence[Column], dated_by: str
     ) -> DataStreamWriter:
         """Have each batch summarized by key, and combine that with the current rows by the aggregates ``merges``.
 
         The table is its own state, so it may have more groups than executors could hold, and ``summarize``
-        runs as a batch query, whose joins can split a hot key.
+        runs as a batch query, whose joins can split a hot key. A batch reads only the earlier rows within its own
+        range of ``dated_by``, a part of the key.
         """
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
             news, key = stage(summarize(batch)), F.struct(*self.key)
             touched = news.select(key.alias("_touched"))
-            versions = self.changes.versions(before=batch_id).join(touched, key == F.col("_touched"), "left_semi")
-            self.changes.append(stack([self._newest(versions), news]).groupBy(*self.key).agg(*merges), batch_id)
+            versions = within_range_of(self.changes.versions(before=batch_id), dated_by, news.select(dated_by))
+            versions = versions.join(touched, key == F.col("_touched"), "left_semi")
+            merged = stack([self._newest(versions), news]).groupBy(*self.key).agg(*merges)
+            self.changes.append(merged.sortWithinPartitions(dated_by), batch_id)
 
         return arrivals.writeStream.foreachBatch(add_batch).option("checkpointLocation", self.checkpoint)
 

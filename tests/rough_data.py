@@ -14,6 +14,7 @@ ALWAYS_FILLED = {
     "code_map": {"list_name", "side", "origin"},
     "target_row": {"target_table"},
     "target_appointment": {"t_patient_id", "patient_appointment_date", "confirmed"},
+    "target_patient_account": {"login_name"},
     "load_error": {"run_id", "target_table", "logged_at"},
 }
 JUNK = ("", " ", "\N{NO-BREAK SPACE}", "0", "007", "1", "-1.5", "1e999", "9" * 25, "n/a", "a,b", "2024-02-30", "é😀ก")

@@ -112,7 +112,7 @@ def test_a_backfill_writes_what_monthly_loads_would(spark, sample_data, tmp_path
     reports = {month.first: load(one_by_one, RECIPES["rcpt_print"], month).report for month in months}
 
     both = DateRange(months[0].first, months[1].last)
-    recovery.backfill_by_month(spark, sample_data, both, all_columns=True, output_dir=str(tmp_path))
+    recovery.backfill_by_month(spark, sample_data, both, output_dir=str(tmp_path))
 
     written = open_hospital(spark, sample_data, str(tmp_path)).target.additions("rcpt_print").read()
     assert bag(written) == bag(one_by_one.target.additions("rcpt_print").read())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowferry import CodeBook, SetupError, Translate
 from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
-from rowferry.hospital.recipes import CHARGES
+from rowferry.hospital.recipes import CHARGES, RECIPES
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach, flag_missing, missing_from, with_children
 from rowferry.operators.numbering import number_rows, with_group_value
@@ -75,10 +75,9 @@ def test_rows_without_a_key_are_spread_even_without_adaptive_execution(skewed, s
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_salting_spreads_a_hot_key_and_changes_no_row(spark, skewed, settings, tmp_path, how):
+def test_salting_spreads_a_hot_key_and_changes_no_row(skewed, settings, how):
     settings({"spark.sql.adaptive.enabled": "false"})
-    skewed.withColumn("padding", F.sha2("v", 512)).write.parquet(str(tmp_path / "large table"))
-    rows = spark.read.parquet(str(tmp_path / "large table")).drop("padding")
+    rows = skewed
     details = per_key(rows.where("id < 999"))
 
     salted = attach_salted(rows, details, ["key"], how)
@@ -109,6 +108,23 @@ def test_a_dry_run_pushes_its_filters_down_and_reads_only_keys(spark, tiny_data,
     assert "order_price" not in plan
 
 
+@pytest.mark.parametrize("table", RECIPES)
+def test_no_recipe_needs_a_nested_loop_or_python(spark, tiny_data, table):
+    recipe = RECIPES[table]
+    plan = plan_of(recipe.offer(open_hospital(spark, tiny_data), recipe.ranged_by()).missing)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+
+
+def test_charges_are_compared_with_the_target_once_and_before_any_other_join(spark, tiny_data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    plan = plan_of(CHARGES.offer(open_hospital(spark, tiny_data), DEFAULT_PERIOD).missing)
+
+    down_to_the_orders = plan[: plan.index("FileScan")]
+    assert plan.count("LeftAnti") == 1 and "LeftAnti" in re.findall(".*Join.*", down_to_the_orders)[-1]
+    assert "_lane" in down_to_the_orders
+
+
 def test_the_size_estimate_of_a_loop_does_not_grow_with_its_passes(spark):
     rows = spark.range(10)
     for _ in range(5):

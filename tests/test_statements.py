@@ -18,15 +18,19 @@ TESTED_ELSEWHERE = {
     "approx_missing_rows",
     "approx_text_lengths",
     "duplicate_patient_clusters",
+    "extract_source_period",
     "family_load_order",
     "generate_guid",
     "impute_lab_flags",
+    "insert_on_two_unique_keys",
     "migrate_all_tables",
     "reconcile_by_checksum",
     "similar_patient_pairs",
+    "snapshot_source",
     "stream_assign_ids",
     "stream_sync_table",
     "suggest_income_groups",
+    "sync_constrained_table",
 }
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 

@@ -7,10 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowferry.catalogue import statement_for
+from rowferry.files import Location
+from rowferry.functions.columns import sums
 from rowferry.hospital.dataset import open_hospital
 from rowferry.jobs import streams
+from rowferry.jobs.migrations import migrate_charges
+from rowferry.operators.joins import within_range_of
 from rowferry.sources.commits import CommitTable
-from tests.support import assert_same_table, bag, code_lists, hospital_folder, run_sql
+from rowferry.streaming import tables
+from rowferry.streaming.replay import run_available
+from tests.support import add_file, assert_same_table, bag, code_lists, hospital_folder, plan_of, run_sql
 
 NOON = datetime(2024, 6, 1, 12)
 INPATIENT_VISIT = {"t_visit_id": "v", "f_visit_type_id": "1", "visit_vn": "167000123", "visit_begin_visit_time": NOON}
@@ -163,3 +169,32 @@ def test_a_log_line_that_comes_again_much_later_is_not_counted(arrive):
     table = arrive(streams.stream_failure_counts, load_error=[line, {**line, "row_key": "k"}])
 
     assert bag(table.select("log_date", "failures")) == bag([(NOON.date(), 2), (date(2030, 1, 1), 1)])
+
+
+def test_streamed_charges_are_whole_and_keep_a_batch_load_from_repeating_them(spark, arrive, tmp_path):
+    arrive(streams.stream_migrate_charges, t_visit=[INPATIENT_VISIT], t_order=[order("a")])
+
+    assert bag(arrive(migrate_charges, t_order=[order("b")]).select("idr")) == bag(["b"])
+    hospital = open_hospital(spark, str(tmp_path / "data"), str(tmp_path / "output"))
+    assert bag(hospital.ledger("opitemrece").select("key1", "amount")) == bag([("a", 10), ("b", 10)])
+
+
+def test_the_history_that_a_batch_reads_stays_level_over_ten_batches(spark, tmp_path, monkeypatch):
+    read = []
+
+    def counted(*arguments):
+        history = within_range_of(*arguments)
+        read.append(history.count())
+        assert "GreaterThanOrEqual(id," in plan_of(history) or not history.inputFiles()
+        return history
+
+    monkeypatch.setattr(tables, "within_range_of", counted)
+    for batch in range(10):
+        add_file(tmp_path / "arrivals", "id bigint", list(range(100 * batch - 5, 100 * batch + 100)))
+    arrivals = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/arrivals")
+    table = tables.CurrentTable("id bigint, count bigint", ["id"], Location(spark, str(tmp_path)))
+
+    run_available(table.accumulating(arrivals, lambda rows: rows.groupBy("id").count(), sums("count"), dated_by="id"))
+
+    assert max(read) <= 10
+    assert bag(table.read().select("count")) == {1: 960, 2: 45}
