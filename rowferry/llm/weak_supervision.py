@@ -17,7 +17,7 @@ AGAINST, ABSTAIN, FOR = 0, 1, 2
 
 # The assumed accuracies count as this many rows, plus this share of the rows that there are. Votes alone cannot
 # tell which of two clusters is the true one, so the assumptions must not fade as the corpus grows.
-_ASSUMED_ROWS, _ASSUMED_SHARE = 10.0, 0.2
+_ASSUMED_ROWS, _ASSUMED_SHARE = 1000.0, 0.15
 # How often a labeler is assumed to vote at all.
 _ASSUMED_COVERAGE = 0.25
 _RIDGE = 0.02
