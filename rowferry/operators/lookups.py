@@ -39,7 +39,8 @@ class Lookup:
     def also_cleaned(self, charset: Charset) -> "Lookup":
         """This lookup, where a code that is not listed as it is may be listed as a load would have stored it."""
         spellings = F.map_from_entries(F.collect_list(F.struct("code", F.struct("value"))))
-        grouped = self.entries.groupBy(restrict_to("code", charset).alias("code")).agg(spellings.alias("value"))
+        coded = self.entries.where(F.isnotnull("code"))
+        grouped = coded.groupBy(restrict_to("code", charset).alias("code")).agg(spellings.alias("value"))
         # A derived code gives the join a shuffle of its own, in which Spark can split a much-used code.
         return Lookup(grouped.withColumn("code", F.concat("code", F.lit(""))), self.prefix, charset)
 

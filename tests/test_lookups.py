@@ -1,6 +1,7 @@
 import pytest
 
 from rowferry import CodeBook, SetupError, TableLookup, Translate
+from rowferry.functions.text import Charset
 from rowferry.operators.lookups import translate
 from tests.support import plan_of
 
@@ -40,6 +41,17 @@ def test_a_list_lookup_matches_whole_items(frame):
     assert dict(found.collect()) == {15: 7, 1: None, 20: 7}
 
 
+def test_a_cleaned_lookup_skips_null_codes_without_the_help_of_the_optimizer(frame, settings):
+    settings({"spark.sql.constraintPropagation.enabled": "false"})
+    usages = frame("key string, number bigint", [("a", 1), (None, 2)])
+    rules = {"number": Translate("x", TableLookup("usages", "key", "number"))}
+    asking = frame("x string", ["a", "a\x01", None])
+
+    found = translate(asking, rules, lambda hop: hop.on(usages).also_cleaned(Charset.UNICODE))
+
+    assert dict(found.collect()) == {"a": 1, "a\x01": 1, None: None}
+
+
 def test_all_lists_share_one_broadcast(frame, codes):
     rows = codes.translate(frame("x string", INPUTS), a=Translate("x", ("first", "second")), b=Translate("x", "second"))
     rows.collect()
