@@ -11,6 +11,7 @@ from rowferry.hospital.code_lists import BATCH_OF_ORDER, LOGIN, NUMBER_OF_USAGE,
 from rowferry.hospital.encounters import BEGAN
 from rowferry.operators.filters import DateRange
 from rowferry.operators.grouping import first_per_key
+from rowferry.operators.joins import fan_out
 from rowferry.operators.lookups import Translate
 from rowferry.operators.salting import attach_salted
 from rowferry.plans.migration import Migration
@@ -121,7 +122,7 @@ def charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
 def with_charged_visit(lines: DataFrame, hospital: Migration) -> DataFrame:
     """The lines that have a visit. All that they take from it is gathered first, so they meet the visits only once."""
     plans = encounters.active_payments(hospital.source).groupBy("t_visit_id").agg(encounters.charge_plan())
-    visits = encounters.visits(hospital.source).join(plans, "t_visit_id", "left")
+    visits = fan_out(encounters.visits(hospital.source), "t_visit_id").join(plans, "t_visit_id", "left")
     derived = aliased(vstdate=date_of(BEGAN), vsttime=time_of(BEGAN), vn=encounters.outpatient_number())
     visits = visits.select("t_visit_id", "f_visit_type_id", "visit_hn", "an", "charge_plan", *derived)
     linked = attach_salted(lines, visits, ["t_visit_id"], "inner", like=hospital.source.read("t_order"))

@@ -45,6 +45,15 @@ def scatter(rows: DataFrame) -> Column:
     return F.hash(F.lit(0), *content_order(rows)[:1])
 
 
+def fan_out(parents: DataFrame, key: str) -> DataFrame:
+    """Shuffle ``parents`` by ``key`` into all shuffle partitions, however few bytes they have.
+
+    When Spark broadcasts their children, the parents' partitions decide how many tasks work on the joined rows,
+    which are many more. A plain join on ``key`` that follows reuses this shuffle.
+    """
+    return parents.repartition(int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """Left join from ``parents`` to their ``children``: one row per child, and one per childless parent.
 

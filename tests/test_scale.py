@@ -10,7 +10,7 @@ from rowferry import CodeBook, SetupError, Translate
 from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
 from rowferry.hospital.recipes import CHARGES, RECIPES
 from rowferry.operators.grouping import first_per_key
-from rowferry.operators.joins import attach, flag_missing, missing_from, with_children
+from rowferry.operators.joins import attach, fan_out, flag_missing, missing_from, with_children
 from rowferry.operators.numbering import number_rows, with_group_value
 from rowferry.operators.salting import attach_salted, hot_values
 from rowferry.session import shared_folder, stage_as_table
@@ -125,6 +125,17 @@ def test_charges_are_compared_with_the_target_once_and_before_any_other_join(spa
     assert "_lane" in down_to_the_orders
 
 
+def test_charges_that_are_broadcast_are_still_mapped_by_many_tasks(spark, sample_data):
+    missing = CHARGES.offer(open_hospital(spark, sample_data), DEFAULT_PERIOD).missing
+    assert largest_partition(missing) < missing.count() / 2
+
+
+def test_fanning_out_adds_no_shuffle_to_a_large_join(skewed):
+    plain = plan_of(skewed.join(per_key(skewed), "key", "left"))
+    fanned = plan_of(fan_out(skewed, "key").join(per_key(skewed), "key", "left"))
+    assert fanned.count("Exchange") == plain.count("Exchange")
+
+
 def test_the_size_estimate_of_a_loop_does_not_grow_with_its_passes(spark):
     rows = spark.range(10)
     for _ in range(5):
