@@ -1,14 +1,21 @@
 """Byte-level byte-pair encoding as a finite-state transducer, and decoding as a stream."""
 
 import base64
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from rowferry.llm.arrays import ranges, starts_of
+
 # Cuts text into the pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Token ids are packed as little-endian unsigned integers of this many bytes.
@@ -29,6 +36,14 @@ _AFTER_LEAD = {lead: tuple(state) for first, last, *state in _UTF8_SEQUENCES for
 _BETWEEN_CHARACTERS = (0, 0, 0)
 _NO_MERGE = 2 ** (8 * ID_BYTES)
 
+# The transducer's symbols are the bytes, and this one for the end of a piece.
+_END = 256
+_PAGE_SIZE = 16
+_PAGES_PER_STATE = _END // _PAGE_SIZE + 1
+# With fewer pieces than this, a step over arrays costs more than a step for each piece.
+_FEWEST_SIDE_BY_SIDE = 24
+_REMEMBERED_MERGES = 100_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -49,6 +64,63 @@ class Vocabulary:
         return cls(tuple(map(by_rank.get, range(max(by_rank) + 1))), pattern)
 
 
+class _Transitions:
+    """The compiled part of a transducer, in flat arrays that many pieces can be looked up in at once.
+
+    A symbol's high bits pick one of its state's pages, and its low bits a move on that page. Pages are made on
+    demand, so a state costs far less than a cell for every byte. Page 0 and move 0 stand for "not compiled yet".
+    """
+
+    def __init__(self) -> None:
+        self.pending: list[bytes] = []
+        self._states: dict[bytes, int] = {}
+        self._pages = array("i")
+        self._moves = array("i", [0] * _PAGE_SIZE)
+        self._targets = array("i", [0])
+        self._output_ends = array("i", [0])
+        self._outputs = array("i")
+
+    def __len__(self) -> int:
+        return len(self._targets) - 1
+
+    def state(self, pending: bytes) -> int:
+        """The number of the state in which these bytes are pending."""
+        if (state := self._states.setdefault(pending, len(self.pending))) == len(self.pending):
+            self.pending.append(pending)
+            self._pages.fromlist([0] * _PAGES_PER_STATE)
+        return state
+
+    def add(self, state: int, symbol: int, output: Sequence[int], pending: bytes) -> int:
+        """Record a move that emits ``output`` and leaves the ``pending`` bytes, and return its number."""
+        slot = state * _PAGES_PER_STATE + symbol // _PAGE_SIZE
+        if not self._pages[slot]:
+            self._pages[slot] = len(self._moves)
+            self._moves.fromlist([0] * _PAGE_SIZE)
+        self._moves[self._pages[slot] + symbol % _PAGE_SIZE] = move = len(self._targets)
+        self._targets.append(self.state(pending))
+        self._outputs.extend(output)
+        self._output_ends.append(len(self._outputs))
+        return move
+
+    def find(self, state: int, symbol: int) -> int:
+        return self._moves[self._pages[state * _PAGES_PER_STATE + symbol // _PAGE_SIZE] + symbol % _PAGE_SIZE]
+
+    def find_all(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        pages = np.asarray(self._pages)[states * _PAGES_PER_STATE + symbols // _PAGE_SIZE]
+        return np.asarray(self._moves)[pages + symbols % _PAGE_SIZE]
+
+    def take(self, move: int) -> tuple[Sequence[int], bytes]:
+        """The ids that a move emits, and the bytes that it leaves pending."""
+        return self._outputs[self._output_ends[move - 1] : self._output_ends[move]], self.pending[self._targets[move]]
+
+    def take_all(self, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids that the moves emit, end to end; how many each emits; and the states that they lead to."""
+        ends = np.asarray(self._output_ends)
+        starts = ends[moves - 1]
+        counts = ends[moves] - starts
+        return np.asarray(self._outputs)[ranges(starts, counts)], counts, np.asarray(self._targets)[moves]
+
+
 class Transducer:
     """Reads a piece byte by byte and emits each token as soon as no later byte can change it.
 
@@ -61,65 +133,119 @@ class Transducer:
     Transitions are compiled when they are first taken. Past ``max_transitions`` the machine is built anew.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_transitions: int = 250_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, max_transitions: int = 750_000) -> None:
         self._ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token}
+        self._tokens = pa.array([token or None for token in vocabulary.tokens], pa.large_binary())
         self._beginnings = {token[:end] for token in self._ranks for end in range(1, len(token) + 1)}
         self._lengths = [len(token or b"") for token in vocabulary.tokens]
         self._max_transitions = max_transitions
-        self._transitions: dict[bytes, tuple[bytes, bytes]] = {}
-        self._merged = lru_cache(max_transitions)(self._merge)
+        self._table = _Transitions()
+        self._merged = lru_cache(_REMEMBERED_MERGES)(self._merge)
 
     def encode(self, piece: bytes) -> bytes:
-        """The packed ids of one piece. A piece that is a token stands for itself, whether or not merges reach it."""
-        if piece in self._ranks:
-            return self._ranks[piece].to_bytes(ID_BYTES, "little")
-        state, emitted = b"", []
-        for position in range(len(piece)):
-            output, state = self.step(state, piece[position : position + 1])
-            emitted.append(output)
-        return b"".join(emitted) + self._merged(state)
-
-    def step(self, state: bytes, byte: bytes) -> tuple[bytes, bytes]:
-        """The packed ids that reading ``byte`` settles, and the next state."""
-        return self._transitions.get(state + byte) or self._compile(state + byte)
-
-    def _compile(self, pending: bytes) -> tuple[bytes, bytes]:
+        """The packed ids of one piece."""
+        return self.encode_all(pa.array([piece], pa.large_binary()))[0].tobytes()
+
+    def encode_all(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, end to end, and how many each piece has.
+
+        The pieces run through the machine side by side, one byte of each at a time, until only a few long ones are
+        left. A piece that is a token stands for itself, whether or not merges reach it.
+        """
+        sizes = pc.binary_length(pieces).to_numpy()
+        ends, starts = np.cumsum(sizes + 1), starts_of(sizes + 1)
+        symbols = np.insert(_bytes_of(pieces).astype(np.int16), np.cumsum(sizes), _END)
+        # No piece has more tokens than bytes, so its ids are written where its symbols lie.
+        ids = np.empty(len(symbols), "<u4")
+        own_ids = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        ids[starts], written = own_ids, starts + (own_ids >= 0)
+
+        running = np.flatnonzero(own_ids < 0)
+        positions, states = starts[running], np.full(len(running), self._table.state(b""))
+        while len(running) >= _FEWEST_SIDE_BY_SIDE:
+            output, counts, states = self._step_all(states, symbols[positions])
+            ids[ranges(written[running], counts)] = output
+            written[running] += counts
+            going_on = symbols[positions] != _END
+            running, positions, states = running[going_on], positions[going_on] + 1, states[going_on]
+        for piece, position, pending in zip(running, positions, [self._table.pending[state] for state in states]):
+            output = self._run(pending, symbols[position : ends[piece]].tolist())
+            ids[written[piece] : written[piece] + len(output)] = output
+            written[piece] += len(output)
+        return ids[ranges(starts, written - starts)], written - starts
+
+    def step(self, pending: bytes, symbol: int) -> tuple[Sequence[int], bytes]:
+        """The ids that reading one more byte settles, and the bytes that are pending then."""
+        if len(self._table) >= self._max_transitions:
+            self._table = _Transitions()
+        state = self._table.state(pending)
+        return self._table.take(self._table.find(state, symbol) or self._compile(state, symbol))
+
+    def _run(self, pending: bytes, symbols: list[int]) -> list[int]:
+        ids = []
+        for symbol in symbols:
+            output, pending = self.step(pending, symbol)
+            ids += output
+        return ids
+
+    def _step_all(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(self._table) >= self._max_transitions:
+            pending, self._table = self._table.pending, _Transitions()
+            states = np.array([self._table.state(pending[state]) for state in states.tolist()])
+        moves = self._table.find_all(states, symbols)
+        if (unknown := np.flatnonzero(moves == 0)).size:
+            for state, symbol in set(zip(states[unknown].tolist(), symbols[unknown].tolist())):
+                self._compile(state, symbol)
+            moves[unknown] = self._table.find_all(states[unknown], symbols[unknown])
+        return self._table.take_all(moves)
+
+    def _compile(self, state: int, symbol: int) -> int:
+        pending = self._table.pending[state]
+        if symbol == _END:
+            return self._table.add(state, symbol, self._merged(pending), b"")
+        pending += symbol.to_bytes()
         alive = [start for start in range(len(pending)) if pending[start:] in self._beginnings]
-        guesses = [self._merged(pending[:start]) for start in alive]
-        agreed = commonprefix(guesses)
-        output = agreed[: len(agreed) - len(agreed) % ID_BYTES]
-        ids = (int.from_bytes(output[start : start + ID_BYTES], "little") for start in range(0, len(output), ID_BYTES))
-        if len(self._transitions) >= self._max_transitions:
-            self._transitions.clear()
-        self._transitions[pending] = output, pending[sum(self._lengths[token] for token in ids) :]
-        return self._transitions[pending]
-
-    def _merge(self, pending: bytes) -> bytes:
-        """The packed ids of a few bytes that nothing follows. The leftmost pair of lowest rank merges first."""
-        parts = [pending[position : position + 1] for position in range(len(pending))]
-        while len(parts) > 1:
-            ranks = [self._ranks.get(left + right, _NO_MERGE) for left, right in zip(parts, parts[1:])]
-            if (lowest := min(ranks)) == _NO_MERGE:
-                break
+        agreed = () if alive[0] == 0 else commonprefix([self._merged(pending[:start]) for start in alive])
+        return self._table.add(state, symbol, agreed, pending[sum(map(self._lengths.__getitem__, agreed)) :])
+
+    def _merge(self, pending: bytes) -> tuple[int, ...]:
+        """The ids of a few bytes that nothing follows. The leftmost pair of lowest rank merges first."""
+        parts, rank_of = [pending[position : position + 1] for position in range(len(pending))], self._ranks.get
+        ranks = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
+        while ranks and (lowest := min(ranks)) != _NO_MERGE:
             place = ranks.index(lowest)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return b"".join([self._ranks[part].to_bytes(ID_BYTES, "little") for part in parts])
+            parts[place] += parts.pop(place + 1)
+            del ranks[place]
+            if place:
+                ranks[place - 1] = rank_of(parts[place - 1] + parts[place], _NO_MERGE)
+            if place < len(ranks):
+                ranks[place] = rank_of(parts[place] + parts[place + 1], _NO_MERGE)
+        return tuple(map(rank_of, parts))
 
 
 class Encoder:
-    """Encodes whole texts, and remembers the transducer's output for the pieces that it has met most recently."""
+    """Encodes whole texts. Nothing is taken for a special token."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered_pieces: int = 150_000) -> None:
-        transducer = Transducer(vocabulary)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._transducer = Transducer(vocabulary)
         self._splitter = regex.compile(vocabulary.pattern)
-        self._encode = lambda piece: transducer.encode(piece.encode())
-        self._recall = lru_cache(remembered_pieces)(self._encode)
 
     def encode(self, text: str) -> bytes:
-        """The packed ids. Nothing is taken for a special token."""
-        recall, encode = self._recall, self._encode
-        pieces = self._splitter.findall(text, concurrent=False)
-        return b"".join([recall(piece) if len(piece) < 40 else encode(piece) for piece in pieces])
+        """The packed ids."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """The packed ids of each text. A piece goes through the transducer once, however often the texts hold it."""
+        pieces, piece_bounds = [], [0]
+        for text in texts:
+            pieces += self._splitter.findall(text, concurrent=False)
+            piece_bounds.append(len(pieces))
+        coded = pa.array(pieces, pa.large_binary()).dictionary_encode()
+        distinct_ids, counts = self._transducer.encode_all(coded.dictionary)
+        codes = coded.indices.to_numpy()
+        ids = distinct_ids[ranges(starts_of(counts)[codes], counts[codes])]
+        id_bounds = np.append(0, np.cumsum(counts[codes]))[piece_bounds]
+        return [ids[start:end].tobytes() for start, end in pairwise(id_bounds.tolist())]
 
 
 class StreamDecoder:
@@ -159,6 +285,12 @@ def unfinished_bytes(data: bytes) -> int:
     return held if needed else 0
 
 
+def _bytes_of(pieces: pa.LargeBinaryArray) -> np.ndarray:
+    """The bytes of all pieces, end to end."""
+    listed = pa.LargeListArray.from_arrays([0, len(pieces)], pieces)
+    return np.frombuffer(pc.binary_join(listed, pa.scalar(b"", pieces.type))[0].as_py(), np.uint8)
+
+
 class _TokenBytes(dict):
     def __missing__(self, token_id: int | None) -> bytes:
         return "\ufffd".encode()

@@ -27,7 +27,7 @@ def encode_texts(
     """Per row: its id and its ``token_ids``."""
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        encoded = map(_encoder(vocabulary).encode, batch["text"].to_pylist())
+        encoded = _encoder(vocabulary).encode_all(batch["text"].to_pylist())
         return {"id": batch["id"], "token_ids": [ids if packed else np.frombuffer(ids, "<i4") for ids in encoded]}
 
     texts = ids_and_texts(docs, id_column, text_column)
@@ -54,7 +54,7 @@ def round_trip(
     """Per row: its id, its packed ``token_ids`` and the text ``decoded`` from them, in one pass."""
 
     def encode_and_decode(batch: pa.RecordBatch) -> Columns:
-        encoded, decoder = list(map(_encoder(vocabulary).encode, batch["text"].to_pylist())), _decoder(vocabulary)
+        encoded, decoder = _encoder(vocabulary).encode_all(batch["text"].to_pylist()), _decoder(vocabulary)
         return {"id": batch["id"], "token_ids": encoded, "decoded": [_decode(decoder, ids) for ids in encoded]}
 
     texts = ids_and_texts(docs, id_column, text_column)

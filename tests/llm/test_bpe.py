@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -63,11 +64,33 @@ def test_the_transducer_is_exact_for_any_ranks_even_when_it_forgets_its_states(t
     assert encoded == packed(library_encoding(vocabulary).encode_ordinary(piece))
 
 
+@examples
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25),
+    st.integers(0, 2**32 - 1),
+    st.sampled_from([5, 10_000]),
+)
+def test_pieces_that_run_side_by_side_are_exact_for_any_ranks(tokens, seed, max_transitions):
+    vocabulary, random = Vocabulary(BYTES + tuple(token.encode() for token in tokens)), np.random.default_rng(seed)
+    pieces = ["".join(random.choice(list("abc"), size)) for size in random.integers(0, 20, 80)]
+    expected = list(map(library_encoding(vocabulary).encode_ordinary, pieces))
+
+    ids, counts = Transducer(vocabulary, max_transitions).encode_all(pa.array(pieces, pa.large_binary()))
+
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["", prose(1, 300), "", " ".join(CHARACTERS), prose(1, 300), ""]], ids=len)
+def test_texts_that_are_encoded_together_keep_their_own_ids(encoders, texts):
+    own, library = encoders
+    assert own.encode_all(texts) == [packed(library.encode_ordinary(text)) for text in texts]
+
+
 @pytest.mark.parametrize("piece", ["a" * 20_000, "ha" * 9000, prose(1, 2000).replace(" ", "")], ids=len)
 def test_lookahead_stays_bounded_in_an_endless_word(vocabulary, encoders, piece):
     transducer, state, longest = Transducer(vocabulary), b"", 0
     for byte in piece.encode():
-        _, state = transducer.step(state, bytes([byte]))
+        _, state = transducer.step(state, byte)
         longest = max(longest, len(state))
 
     assert longest < 64
