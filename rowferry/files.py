@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -32,11 +33,13 @@ class Location:
         system, path = self.resolve()
         return system.getContentSummary(path).getLength()
 
-    def first_child(self, pattern: str) -> str | None:
-        """The name of a file or folder in here that matches the glob ``pattern``, if there is one."""
+    def children(self, pattern: str) -> Iterator[str]:
+        """The names of the files and folders in here that match the glob ``pattern``."""
         system, path = (self / pattern).resolve()
-        matches = system.globStatus(path)
-        return matches[0].getPath().getName() if matches else None
+        return (match.getPath().getName() for match in system.globStatus(path) or ())
+
+    def first_child(self, pattern: str) -> str | None:
+        return next(self.children(pattern), None)
 
     def move_to(self, destination: "Location") -> None:
         system, path = self.resolve()

@@ -7,7 +7,6 @@ and shared POSIX disks.
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.files import Location
@@ -40,15 +39,10 @@ class CommitTable:
         """Add rows. A commit that has a ``name`` happens at most once; its replay returns false."""
         return write_once(rows.write, self.location / f"{COMMIT}={uuid.uuid4() if name is None else name}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the numbered commits ``before`` one. With a schema the table may be empty."""
-        return self.versions(before).drop(COMMIT)
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Like ``read``, with each row's ``commit_id``."""
+    def read(self) -> DataFrame:
+        """All rows. With a schema the table may be empty."""
         spark = self.location.spark
         if self.schema and not self.exists():
-            return no_rows(spark, self.schema).withColumn(COMMIT, F.lit(0))
+            return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema) if self.schema else spark.read.option("mergeSchema", True)
-        rows = reader.parquet(self.location.path)
-        return rows if before is None else rows.where(F.col(COMMIT) < before)
+        return reader.parquet(self.location.path).drop(COMMIT)

@@ -12,6 +12,7 @@ from rowferry.operators.frames import stack, stack_labelled
 from rowferry.operators.joins import attach, missing_from, within_range_of
 from rowferry.session import stage
 from rowferry.sources.commits import CommitTable
+from rowferry.streaming.history import FAN_IN, History
 
 
 class Pairing:
@@ -20,11 +21,18 @@ class Pairing:
     Without a bound on lateness, Spark's own stream-to-stream join would hold both sides in the executors' state
     for ever, with all children of one parent in one partition. This pairs them with batch joins instead, which can
     split a hot key. It keeps the parents, which must be unique, and only those children that came too early. Both are
-    stored in the order of their key, and a batch reads just the range of keys that it brings.
+    stored in the order of their key, and a batch reads just the range of keys that it brings. Every ``fan_in``
+    batches they are compacted, which releases the early children whose parent has come since.
     """
 
     def __init__(
-        self, children: DataFrame, parents: DataFrame, on: Sequence[str], columns: Sequence[Column], folder: Location
+        self,
+        children: DataFrame,
+        parents: DataFrame,
+        on: Sequence[str],
+        columns: Sequence[Column],
+        folder: Location,
+        fan_in: int = FAN_IN,
     ) -> None:
         sides = {"child": children, "parent": parents}
         records = {side: rows.where(all_present(on)).select(F.struct("*").alias(side)) for side, rows in sides.items()}
@@ -32,8 +40,8 @@ class Pairing:
         self.on = on
         self.columns = columns
         self.checkpoint = (folder / "checkpoint").path
-        self.parents = CommitTable(folder / "parents", parents.schema)
-        self.early = CommitTable(folder / "early", children.schema)
+        self.parents = History(folder / "parents", parents.schema, fan_in)
+        self.early = History(folder / "early", children.schema, fan_in)
         self.pairs = CommitTable(folder / "pairs", self._paired(children, parents).schema)
 
     def writer(self) -> DataStreamWriter:
@@ -44,13 +52,20 @@ class Pairing:
 
     def _pair_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch, first = stage(batch), self.on[0]
+        self.parents.compact(batch_id, first)
+        self.early.compact(batch_id, first, keep=lambda held: self._unpaired(held, before=batch_id))
+
         children, parents = (batch.where(F.col("side") == side).select(f"{side}.*") for side in ("child", "parent"))
         self.parents.append(parents.sortWithinPartitions(first), batch_id)
-        known = within_range_of(self.parents.read(), first, children.select(first))
+        known = within_range_of(self.parents.read(before=batch_id + 1), first, children.select(first))
         self.early.append(missing_from(children, known, self.on).sortWithinPartitions(first), batch_id)
 
         waiting = within_range_of(self.early.read(before=batch_id), first, parents.select(first))
         self.pairs.append(stack([self._paired(children, known), self._paired(waiting, parents)]), batch_id)
 
+    def _unpaired(self, children: DataFrame, before: int) -> DataFrame:
+        known = within_range_of(self.parents.read(before), self.on[0], children.select(self.on[0]))
+        return missing_from(children, known, self.on)
+
     def _paired(self, children: DataFrame, parents: DataFrame) -> DataFrame:
         return attach(children, parents, self.on, "inner").select(*self.columns)

@@ -13,21 +13,26 @@ from rowferry.operators.frames import stack
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import within_range_of
 from rowferry.session import stage
-from rowferry.sources.commits import COMMIT, CommitTable
+from rowferry.sources.commits import COMMIT
+from rowferry.streaming.history import FAN_IN, History
 
 
 class CurrentTable:
-    """The current row of each ``key``. A batch writes the rows that it changed, and readers take the newest."""
+    """The current row of each ``key``. A batch writes the rows that it changed, and readers take the newest.
 
-    def __init__(self, schema: StructType, key: Sequence[str], folder: Location) -> None:
+    Every ``fan_in`` batches, a compaction leaves out the versions that newer ones have replaced.
+    """
+
+    def __init__(self, schema: StructType, key: Sequence[str], folder: Location, fan_in: int = FAN_IN) -> None:
         self.key = key
         self.checkpoint = (folder / "checkpoint").path
-        self.changes = CommitTable(folder / "changes", schema)
+        self.changes = History(folder / "changes", schema, fan_in)
 
     def following(self, aggregates: DataFrame) -> DataStreamWriter:
         """Keep up with a streaming aggregation, whose groups Spark holds in its state store."""
 
         def write_batch(changed: DataFrame, batch_id: int) -> None:
+            self.changes.compact(batch_id, self.key[0], keep=self._newest)
             if not self.changes.append(changed, batch_id):
                 # Spark saves a batch's state only if the batch is computed, so a replay cannot be skipped.
                 changed.write.format("noop").mode("append").save()
@@ -46,17 +51,18 @@ class CurrentTable:
         """
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
+            self.changes.compact(batch_id, dated_by, keep=self._newest)
             news, key = stage(summarize(batch)), F.struct(*self.key)
             touched = news.select(key.alias("_touched"))
             versions = within_range_of(self.changes.versions(before=batch_id), dated_by, news.select(dated_by))
             versions = versions.join(touched, key == F.col("_touched"), "left_semi")
-            merged = stack([self._newest(versions), news]).groupBy(*self.key).agg(*merges)
+            merged = stack([self._newest(versions).drop(COMMIT), news]).groupBy(*self.key).agg(*merges)
             self.changes.append(merged.sortWithinPartitions(dated_by), batch_id)
 
         return arrivals.writeStream.foreachBatch(add_batch).option("checkpointLocation", self.checkpoint)
 
     def read(self) -> DataFrame:
-        return self._newest(self.changes.versions())
+        return self._newest(self.changes.versions()).drop(COMMIT)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, [Desc(COMMIT)]).drop(COMMIT)
+        return first_per_key(versions, self.key, [Desc(COMMIT)])
