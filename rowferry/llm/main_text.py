@@ -1,9 +1,12 @@
 """The main text of web pages, found by what the pages of a host have in common.
 
-Pages become streams of tags and words and are shuffled by host. A large host is dealt into shards of bounded size,
-each a random sample of its pages, so no page is left out and no task gets a whole host. In each shard, a suffix
-array over the concatenated streams finds the long substrings that many distinct pages share. The blocks that they
-cover are the host's template and go; the unique runs stay.
+Pages become streams of tags and words and are shuffled by host. A suffix array over the concatenated streams finds
+the long substrings that many distinct pages share. The blocks that they cover are the host's template and go; the
+unique runs stay.
+
+A large host is dealt into shards of bounded size, so that no task gets all of it. There the substrings are sorted
+and counted by a 64-bit hash, which is the same in all shards, and every threshold applies to the sums over the whole
+host. So the size of the shards decides where the work is done, and not the text.
 
 Repetition alone would get three things wrong, which are put right as follows:
 
@@ -19,26 +22,32 @@ read whole. Every input row gives one output row, also if its id is null or it r
 import json
 import zlib
 from dataclasses import dataclass
-from itertools import compress
+from functools import cached_property, partial
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased
-from rowferry.llm.arrays import covered, starts_of, sums_by_stretch
+from rowferry.llm.arrays import covered, ranges, starts_of, sums_by_stretch
 from rowferry.llm.corpus import text_or_empty
+from rowferry.llm.host_counts import TALLY_SCHEMA, add_up, host_sums, tally
 from rowferry.llm.html_blocks import Block, Zone, blocks_of
 from rowferry.llm.suffix_array import SuffixArray
-from rowferry.llm.tasks import Columns, map_groups, map_slices, type_of
+from rowferry.llm.tasks import Columns, map_cogroups, map_groups, map_slices, type_of
 from rowferry.operators.salting import attach_measured
 from rowferry.session import stage_as_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+:(?=//))?/*+(?:[^/?#@]*+@)?([^/?#:]*+)"
 # What a page weighs in its shard beside its HTML, so that empty pages fill a shard too.
 _PAGE_OVERHEAD_BYTES = 200
+# A short hash has this many bits more than it takes to number the host's bytes, so that few agree by chance.
+_SPARE_BITS = 2
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -73,63 +82,150 @@ def extract_main_text(
     host = F.lower(F.regexp_extract(text_or_empty(url_column), _HOST, 1))
     url = F.col(url_column).cast("string")
     rows = pages.select(*aliased(id=id_column, url=url, html=text_or_empty(html_column), host=host))
-    shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES) / shard_bytes)
-    large_hosts = stage_as_table(rows.groupBy("host").agg(shards.alias("shards")).where("shards > 1"))
-    rows = attach_measured(rows, large_hosts, ["host"], "left", spread_by="html")
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("shards", F.lit(1))))
-
-    def tokenize(batch: pa.RecordBatch) -> Columns:
-        streams = [json.dumps(blocks_of(html), ensure_ascii=False).encode() for html in batch["html"].to_pylist()]
-        return {name: batch[name] for name in batch.schema.names} | {"stream": [zlib.compress(s, 1) for s in streams]}
-
-    def extract(shard: pa.Table) -> Columns:
-        streams = [[Block(*block) for block in json.loads(zlib.decompress(s))] for s in shard["stream"].to_pylist()]
-        return {"id": shard["id"], "url": shard["url"], **_main_texts(streams, rule)}
+    size = F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES)
+    shards = F.ceil(size / shard_bytes)
+    hosts = rows.groupBy("host").agg(*aliased(host_bytes=size, shards=shards, lanes=F.least(shards, F.count("*"))))
+    rows = attach_measured(rows, stage_as_table(hosts.where("lanes > 1")), ["host"], "left", spread_by="html")
+    number = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("shards", F.lit(1)))
+    rows = rows.withColumn("shard", F.concat_ws("/", "host", number))
 
     page = f"id {type_of(rows, 'id')}, url string"
-    streams = map_slices(rows, tokenize, f"{page}, host string, shard bigint, stream binary")
-    texts = map_groups(streams, ["host", "shard"], extract, f"{page}, text string, template_words bigint")
+    stream_schema = f"{page}, host string, host_bytes bigint, lanes bigint, shard string, stream binary"
+    text_schema = f"{page}, text string, template_words bigint"
+    whole = map_slices(rows.where(F.isnull("shards")), _tokenize, stream_schema)
+    # All passes over the shards are part of one plan, so they read this one shuffle and a page is parsed once.
+    dealt = map_slices(rows.where(F.isnotnull("shards")), _tokenize, stream_schema).repartition("shard")
+
+    suspects = add_up(map_groups(dealt, ["shard"], partial(_tally_short_hashes, rule=rule), TALLY_SCHEMA), least=2)
+    repeats = add_up(map_cogroups(dealt, suspects, "shard", partial(_tally_pages, rule=rule), TALLY_SCHEMA), least=2)
+    sharing = add_up(map_cogroups(dealt, repeats, "shard", partial(_tally_evidence, rule=rule), TALLY_SCHEMA), least=1)
+    texts = map_cogroups(dealt, sharing, "shard", partial(_texts_of_shard, rule=rule), text_schema)
+    texts = texts.union(map_groups(whole, ["shard"], partial(_texts_of_host, rule=rule), text_schema))
     return texts.toDF(id_column, url_column, "text", "template_words")
 
 
-def _main_texts(pages: list[list[Block]], rule: TemplateRule) -> Columns:
-    sizes = np.array([len(page) for page in pages])
-    blocks = [block for page in pages for block in page]
-    page_of = np.repeat(np.arange(len(pages)), sizes)
-    zone = np.array([block.zone for block in blocks], np.int64)
-    prose = (zone != Zone.FURNITURE) & ~np.array([block.linked for block in blocks], bool)
-    words, is_template = _find_template(blocks, sizes, prose, zone == Zone.ARTICLE, rule)
-
-    best_zone = np.full(len(pages), Zone.FURNITURE)
-    np.minimum.at(best_zone, page_of[prose & ~is_template], zone[prose & ~is_template])
-    best_zone[best_zone == Zone.FURNITURE] = Zone.ARTICLE
-    kept = ~is_template & (zone == best_zone[page_of]) & (prose | (zone == Zone.ARTICLE))
-    texts = [
-        " ".join(block.text for block in compress(page, kept[start : start + len(page)]))
-        for page, start in zip(pages, starts_of(sizes))
-    ]
-    return {"text": texts, "template_words": sums_by_stretch(words * is_template, sizes)}
-
-
-def _find_template(
-    blocks: list[Block], sizes: np.ndarray, prose: np.ndarray, in_article: np.ndarray, rule: TemplateRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per block: its number of words, and whether it belongs to the template. The pages have ``sizes`` blocks."""
-    parts = pa.array([part for block in blocks for part in (block.markup, block.text)], pa.large_string())
-    tokens = pc.split_pattern(parts, " ")
-    lengths = tokens.value_lengths().to_numpy().astype(np.int64)
-    words = lengths[1::2]
-    stream = tokens.flatten().dictionary_encode().indices.to_numpy()
-    suffixes = SuffixArray(stream, sums_by_stretch(lengths, 2 * sizes), rule.min_tokens)
-
-    def blocks_covered(repeats: np.ndarray) -> np.ndarray:
-        return sums_by_stretch(covered(repeats, rule.min_tokens), lengths)[1::2] >= rule.block_share * words
-
-    seen_elsewhere = blocks_covered(suffixes.pages_sharing(np.ones(len(sizes), bool)) > 1)
-    own_words = sums_by_stretch(words * (prose & ~seen_elsewhere), sizes)
-    is_evidence = own_words > rule.own_share * sums_by_stretch(words * prose, sizes)
-
-    sharing, evidence = suffixes.pages_sharing(is_evidence), is_evidence.sum()
-    common = blocks_covered(sharing >= max(2, rule.page_share * evidence))
-    everywhere = blocks_covered(sharing >= max(rule.article_pages, rule.article_page_share * evidence))
-    return words, np.where(in_article, everywhere, common)
+def _tokenize(batch: pa.RecordBatch) -> Columns:
+    streams = [json.dumps(blocks_of(html), ensure_ascii=False).encode() for html in batch["html"].to_pylist()]
+    return {name: batch[name] for name in batch.schema.names} | {"stream": [zlib.compress(s, 4) for s in streams]}
+
+
+def _tally_short_hashes(rows: pa.Table, rule: TemplateRule) -> Columns:
+    """Most substrings are in one shard only. A short hash proves that at a fraction of the cost of a full one."""
+    hashes = _Shard(rows, rule).hashes
+    each = np.ones(len(hashes), bool)
+    return tally(rows, hashes, each, each, bits=rows["host_bytes"][0].as_py().bit_length() + _SPARE_BITS)
+
+
+def _tally_pages(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Columns:
+    """How many pages have each substring that another shard may have too."""
+    shard = _Shard(rows, rule)
+    suspected = host_sums(answers, len(shard.hashes)) > 1
+    return tally(rows, shard.hashes, shard.pages_by_hash(np.ones(len(rows), bool)), suspected)
+
+
+def _tally_evidence(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Columns:
+    """How many pages that count as evidence have each substring that may be on enough pages of the host to go."""
+    shard = _Shard(rows, rule)
+    repeated = (shard.pages_by_hash(np.ones(len(rows), bool)) > 1) | (host_sums(answers, len(shard.hashes)) > 1)
+    is_evidence = shard.is_evidence(shard.by_position(repeated))
+    return tally(rows, shard.hashes, shard.pages_by_hash(is_evidence), repeated | (rule.article_pages < 2))
+
+
+def _texts_of_shard(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Columns:
+    shard = _Shard(rows, rule)
+    sums = host_sums(answers, len(shard.hashes))
+    return shard.main_texts(shard.by_position(sums), sums[0])
+
+
+def _texts_of_host(rows: pa.Table, rule: TemplateRule) -> Columns:
+    """A shard that holds its whole host has nothing to add up."""
+    shard = _Shard(rows, rule)
+    is_evidence = shard.is_evidence(shard.suffixes.pages_sharing(np.ones(len(rows), bool)) > 1)
+    return shard.main_texts(shard.suffixes.pages_sharing(is_evidence), is_evidence.sum())
+
+
+class _Shard:
+    """Pages of one host as one stream of tokens. A position stands for the ``min_tokens`` tokens from there."""
+
+    def __init__(self, rows: pa.Table, rule: TemplateRule) -> None:
+        self._rows, self._rule = rows, rule
+        self._pages = [[Block(*block) for block in json.loads(zlib.decompress(s))] for s in rows["stream"].to_pylist()]
+        self._sizes = np.array([len(page) for page in self._pages])
+        blocks = [block for page in self._pages for block in page]
+        self._zone = np.array([block.zone for block in blocks], np.int64)
+        self._prose = (self._zone != Zone.FURNITURE) & ~np.array([block.linked for block in blocks], bool)
+
+        self._parts = [part.encode() for block in blocks for part in (block.markup, block.text)]
+        self._lengths = np.array([part.count(b" ") + 1 for part in self._parts], np.int64)
+        self._page_lengths = sums_by_stretch(self._lengths, 2 * self._sizes)
+        self._substrings_per_page = np.maximum(self._page_lengths - rule.min_tokens + 1, 0)
+        self._words = self._lengths[1::2]
+
+    @cached_property
+    def suffixes(self) -> SuffixArray:
+        tokens = pc.split_pattern(pa.array(self._parts, pa.large_binary()), " ").flatten().dictionary_encode()
+        return SuffixArray(tokens.indices.to_numpy(), self._page_lengths, self._rule.min_tokens)
+
+    @property
+    def hashes(self) -> np.ndarray:
+        """The substrings' distinct hashes in order. The first is that of the empty one, which every page has."""
+        return self._index[0]
+
+    def pages_by_hash(self, counts: np.ndarray) -> np.ndarray:
+        """Per hash: on how many pages its substring occurs, of those that ``counts`` marks."""
+        hashes, _, places = self._index
+        page = np.repeat(np.arange(len(counts)), self._substrings_per_page)
+        sightings = np.sort((places << 32 | page)[counts[page]])
+        pages = np.bincount(sightings[np.diff(sightings, prepend=0) != 0] >> 32, minlength=len(hashes))
+        pages[0] = counts.sum()
+        return pages
+
+    def by_position(self, by_hash: np.ndarray) -> np.ndarray:
+        """Per position: the value of its hash, or zero if the page ends before the substring does."""
+        _, positions, places = self._index
+        values = np.zeros(self._page_lengths.sum(), by_hash.dtype)
+        values[positions] = by_hash[places]
+        return values
+
+    def is_evidence(self, repeated: np.ndarray) -> np.ndarray:
+        """Per page: whether it has prose of its own, given the positions that are ``repeated`` on other pages."""
+        prose_words = self._words * self._prose
+        own_words = sums_by_stretch(prose_words * ~self._blocks_covered(repeated), self._sizes)
+        return own_words > self._rule.own_share * sums_by_stretch(prose_words, self._sizes)
+
+    def main_texts(self, sharing: np.ndarray, evidence: int) -> Columns:
+        """The result, given the host's number of ``evidence`` pages and how many are ``sharing`` each position."""
+        rule, sizes, zone, prose = self._rule, self._sizes, self._zone, self._prose
+        common = self._blocks_covered(sharing >= max(2, rule.page_share * evidence))
+        everywhere = self._blocks_covered(sharing >= max(rule.article_pages, rule.article_page_share * evidence))
+        is_template = np.where(zone == Zone.ARTICLE, everywhere, common)
+
+        page_of = np.repeat(np.arange(len(sizes)), sizes)
+        best_zone = np.full(len(sizes), Zone.FURNITURE)
+        np.minimum.at(best_zone, page_of[prose & ~is_template], zone[prose & ~is_template])
+        best_zone[best_zone == Zone.FURNITURE] = Zone.ARTICLE
+        kept = ~is_template & (zone == best_zone[page_of]) & (prose | (zone == Zone.ARTICLE))
+        texts = [
+            " ".join(block.text for block in compress(page, kept[start : start + len(page)]))
+            for page, start in zip(self._pages, starts_of(sizes))
+        ]
+        removed = sums_by_stretch(self._words * is_template, sizes)
+        return {"id": self._rows["id"], "url": self._rows["url"], "text": texts, "template_words": removed}
+
+    def _blocks_covered(self, repeats: np.ndarray) -> np.ndarray:
+        words = sums_by_stretch(covered(repeats, self._rule.min_tokens), self._lengths)[1::2]
+        return words >= self._rule.block_share * self._words
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``hashes``, the positions whose substring fits in its page, and their places among the hashes."""
+        split = chain.from_iterable(part.split(b" ") for part in self._parts)
+        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, split), np.uint64, self._lengths.sum())
+        mixed = tokens.copy()
+        for offset in range(1, self._rule.min_tokens):
+            mixed ^= mixed >> 32
+            mixed *= _MIXER
+            mixed[:-offset] += tokens[offset:]
+        positions = ranges(starts_of(self._page_lengths), self._substrings_per_page)
+        hashes, places = np.unique(np.append(np.uint64(0), np.maximum(mixed[positions], 1)), return_inverse=True)
+        return hashes, positions, places[1:]

@@ -56,6 +56,31 @@ def test_a_line_inside_every_article_of_a_host_goes(frame):
     assert bag(extract_main_text(frame(PAGES, rows)).select("text")) == bag([prose(n, 20) for n in range(12)])
 
 
+def test_a_line_inside_every_article_goes_also_if_few_pages_fill_a_shard(frame):
+    plea, script = "Please tell all of your friends about this fine site", f"<script>{'x' * 2**20}</script>"
+    rows = [(n, "http://a.example/", f"{script}<article><p>{prose(n, 20)}<p>{plea}</article>") for n in range(12)]
+
+    assert bag(extract_main_text(frame(PAGES, rows)).select("text")) == bag([prose(n, 20) for n in range(12)])
+
+
+@pytest.mark.parametrize("shard_bytes", [2**22, 5_000, 1])
+def test_thresholds_apply_to_the_whole_host_whatever_the_size_of_its_shards(frame, many_partitions, shard_bytes):
+    # 18 articles and the twins are evidence, and the copies are not. A quarter have the notice, one fewer the quote.
+    notice, quote = prose(5, 30), prose(6, 30)
+    articles = [[prose(100 + n, 25), *[notice][: n < 5], *[quote][: 5 <= n < 9]] for n in range(18)]
+    articles += [[prose(99, 25), quote]] * 6
+    rows = [(n, "http://a.example/", unmarked_page(1, article)) for n, article in enumerate(articles)]
+    rows += [(50, "http://a.example/", None), (None, "http://a.example/", "twin"), (None, "http://a.example/", "twin")]
+    rows += [(60 + n, "http://b.example/", unmarked_page(3, articles[4 + n])) for n in range(2)]
+
+    found = extract_main_text(frame(PAGES, rows), shard_bytes=shard_bytes).drop("url")
+
+    expected = [(n, articles[n][0], 70) if n < 5 else (n, " ".join(articles[n]), 40) for n in range(len(articles))]
+    expected += [(50, "", 0), (None, "twin", 0), (None, "twin", 0)]
+    expected += [(60 + n, " ".join(articles[4 + n]), 40) for n in range(2)]
+    assert bag(found) == bag(expected)
+
+
 def test_odd_rows_each_give_one_row_and_a_lone_page_falls_back_on_its_markup(frame):
     lone = """
         <header>Site</header><div id="cookie-notice">We use cookies</div><main class="has-sidebar"><article><header>
