@@ -1,10 +1,12 @@
 """Near duplicates among embeddings: vectors are linked if their cosine reaches a threshold.
 
 Equal vectors are searched once. Each is a member of the cell of its nearest centroid, and probes the cells whose
-border is near. What travels to a cell is only a short code of the vector's offset from the centroid. Estimates from
-the codes rule a pair out if even their upper confidence bound misses the threshold. Just the vectors of the pairs
-that remain are fetched, and their cosine is computed in double precision, so no pair below the threshold is ever
-linked. Crowded cells are cut into tiles, and a tile passes on one row per vector, never one per pair.
+border is within half the longest link, so two linked vectors always meet in a cell, however the data are spread.
+
+What travels to a cell is only a short code of the vector's offset from the centroid. Estimates from the codes rule
+a pair out if even their upper confidence bound misses the threshold. Just the vectors of the pairs that remain are
+fetched, and their cosine is computed in double precision, so no pair below the threshold is ever linked. Crowded
+cells are cut into tiles, and a tile passes on one row per vector, never one per pair.
 
 A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and neither do
 vectors of different lengths with each other. Every input row is a vector of its own and gives one output row, also
@@ -43,18 +45,15 @@ _ROUNDING = 1e-5
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to look. Wider margins lose fewer links and cost more; with infinite ones the search is exhaustive.
+    """How hard to look. More confidence loses fewer links and costs more; if infinite, the search is exhaustive.
 
     Attributes:
         confidence: How many standard deviations above its estimate a pair must miss the threshold to be ruled out.
-        border_margin: How near a cell's border must be to be probed, in standard deviations of a linked pair's
-            offset along one direction. A pair is lost only if both vectors lie further than this from their border.
         max_sample_values: The bound on the numbers in the sample that the centroids are fitted on.
         tile_side: How many members, and how many probes, one task compares at a time.
     """
 
     confidence: float = 5.0
-    border_margin: float = 2.25
     max_sample_values: int = 2**24
     tile_side: int = 1024
     seed: int = 0
@@ -136,7 +135,7 @@ def _entries(batch: pa.RecordBatch, fitted: dict[int, np.ndarray], reach: float,
         rotated = binary_codes.rotate(_unit(vectors), search.seed)
         centroids = fitted.get(length, np.zeros_like(rotated[:1]))
         # One of two linked vectors is always within half their distance of the border between them.
-        margin = reach * min(0.5, search.border_margin / math.sqrt(length))
+        margin = reach / 2
         for points, nodes in zip(_parts(rotated, centroids), _parts(batch["node"].to_numpy()[rows], centroids)):
             distances = _squared_distances(points, centroids)
             homes = distances.argmin(axis=1)

@@ -56,6 +56,17 @@ def test_nearly_all_pairs_just_above_the_threshold_are_linked_and_none_below(fra
     assert links.sum() >= 0.995 * expected.sum() > 0
 
 
+def test_long_vectors_that_vary_in_few_directions_lose_no_link_at_the_borders_of_cells(frame):
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(800, 6)) @ np.linalg.qr(random.normal(size=(768, 6))).Q.T
+
+    found = near_duplicate_vectors(frame(VECTORS, list(enumerate(vectors.tolist()))))
+
+    links, groups = brute_force(vectors)
+    assert links.sum() > 0
+    assert bag(found) == bag([(n, links[n], groups[n]) for n in range(len(vectors))])
+
+
 def test_estimates_are_unbiased_and_within_their_bounds():
     member = np.eye(1, 100)
     pair = np.concatenate([member, at_cosine(member, np.array([0.6]), np.random.default_rng(0))])
