@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -78,6 +79,13 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession) -> str:
+    """Like ``new_run_folder``, for intermediate results: the ``Scratch`` block around the call removes it."""
+    folder = new_run_folder(spark)
+    Scratch.adopt(folder)
+    return folder
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return that copy.
 
@@ -87,7 +95,9 @@ def stage(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    staged = rows.checkpoint()
+    Scratch.adopt(*_folders_read_by(staged))
+    return staged
 
 
 def stage_as_table(rows: DataFrame) -> DataFrame:
@@ -96,33 +106,79 @@ def stage_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate, which every self-join squares, so that after twenty passes Spark
     would spend its time multiplying numbers with millions of digits. A written table is measured instead.
     """
-    folder = new_run_folder(rows.sparkSession)
+    folder = working_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class Scratch:
-    """Stages tables that are needed only inside one ``with`` block, in a new folder that goes when the block ends."""
+    """A ``with`` block at whose end the tables that were staged inside it are removed, except those that it keeps.
+
+    What an inner block keeps passes to the block around it. Outside any block, staged tables stay.
+    """
+
+    _innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = Location(spark, new_run_folder(spark))
+        self._made: set[str] = set()
+        self._kept: set[str] = set()
 
     def __enter__(self) -> "Scratch":
+        self._token = self._innermost.set(self)
         return self
 
     def __exit__(self, *error: object) -> None:
-        system, path = self._folder.resolve()
-        system.delete(path, True)
+        self._innermost.reset(self._token)
+        kept = {folder for folder in self._made if _folder_name(folder) in self._kept}
+        self.adopt(*kept)
+        for folder in self._made - kept:
+            system, path = Location(self._spark, folder).resolve()
+            system.delete(path, True)
+
+    @classmethod
+    def adopt(cls, *folders: str) -> None:
+        """Tell the innermost block, if there is one, of folders that staging has just made."""
+        if block := cls._innermost.get():
+            block._made.update(folders)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        table = self._folder / uuid.uuid4().hex
-        rows.write.parquet(table.path)
-        return self._spark.read.schema(rows.schema).parquet(table.path)
+        return stage_as_table(rows)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Let ``rows`` outlive the block, by sparing the staged tables that it reads."""
+        self._kept.update(map(_folder_name, _folders_read_by(rows)))
+        return rows
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _folders_read_by(rows: DataFrame) -> list[str]:
+    """The checkpoints and the roots of the file tables at the leaves of a frame's plan and of its subqueries."""
+    plan, folders = rows._jdf.queryExecution().analyzed(), []
+    for part in (plan, *_items(plan.subqueriesAll())):
+        for leaf in _items(part.collectLeaves()):
+            if (kind := leaf.nodeName()) == "LogicalRDD":
+                folders += _items(leaf.rdd().getCheckpointFile().toList())
+            elif kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                folders += [root.toString() for root in _items(leaf.relation().location().rootPaths())]
+    return folders
+
+
+def _items(sequence) -> list:
+    """The items of a Scala sequence."""
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _folder_name(folder: str) -> str:
+    """Spark spells a path in several ways, but a staged table's own name is unique in its session."""
+    return folder.rstrip("/").rpartition("/")[2]
