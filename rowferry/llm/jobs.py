@@ -1,8 +1,9 @@
 """Each operator applied with its production settings to a whole table of a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html) and ``embeddings``
-(vec_id, embedding) as Parquet. The jobs give one narrow row per input row, with digests in place of long outputs.
-Where a result is fixed and SQL can state it, ``sql/<job>.sql`` does.
+The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html), ``embeddings``
+(vec_id, embedding), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text) as Parquet. The
+jobs give narrow rows, with digests in place of long outputs. Where a result is fixed and SQL can state it,
+``sql/<job>.sql`` does.
 """
 
 import os
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from rowferry.errors import SetupError
 from rowferry.functions.columns import aliased
 from rowferry.llm.bpe import ID_BYTES, Vocabulary
+from rowferry.llm.decontamination import Benchmark, Overlap
 from rowferry.llm.embedding_dedup import near_duplicate_vectors
 from rowferry.llm.exact_dedup import ExactDedup
 from rowferry.llm.language_id import LanguageModel, identify_languages, train_language_model
@@ -22,14 +24,17 @@ from rowferry.llm.main_text import extract_main_text
 from rowferry.llm.mixing import Mixture
 from rowferry.llm.pii import find_personal_data
 from rowferry.llm.pii_kinds import KINDS
+from rowferry.llm.prefix_trie import PrefixTrie, build_trie
 from rowferry.llm.secret_scan import BASE_RULES, find_secrets, train_secret_tagger
 from rowferry.llm.simhash import near_duplicates
+from rowferry.llm.spelling import group_variants, words_of
 from rowferry.llm.substring_dedup import remove_repeated_passages
 from rowferry.llm.tokenizing import round_trip
 from rowferry.session import new_run_folder
 from rowferry.sources.stores import ParquetStore
 
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
+SPELLING = {"min_length": 5, "min_count": 3, "min_ratio": 2}
 MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
@@ -93,6 +98,33 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.withColumn("kept", F.equal_null("vec_id", "component_id"))
 
 
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words lie in a run of 10 that a benchmark item has too, and which items those are."""
+    benchmark = Benchmark(ParquetStore(spark, data_dir).read("benchmark"), Overlap(window=10))
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    figures = aliased(
+        n_items=F.size(items).cast("bigint"),
+        items_sha256=F.sha2(F.array_join(items, ","), 256),
+        contaminated=F.col("n_hit") > 0,
+    )
+    return benchmark.find_in(read_documents(spark, data_dir)).select("doc_id", "n_words", "n_hit", *figures)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents with the more frequent spelling, one edit away, that it is a variant of."""
+    return group_variants(words_of(read_documents(spark, data_dir)), **SPELLING)
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and how many words that saves."""
+    return trie_report(build_trie(ParquetStore(spark, data_dir).read("conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """One row per node, which its depth and its least member name."""
+    return trie.with_end_digests().drop("node", "parent")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetStore(spark, data_dir).read("documents")
 

@@ -6,13 +6,15 @@ Every ``work`` function takes Arrow data and returns its output as columns by na
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +24,7 @@ from rowferry.files import Location
 from rowferry.llm.arrays import bounded_slices
 from rowferry.session import new_run_folder
 
+T = TypeVar("T")
 Columns = Mapping[str, object]
 
 SLICE_BYTES = 2**19
@@ -44,6 +47,24 @@ def map_slices(
     return rows.mapInArrow(run, schema)
 
 
+def stream_slices(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like ``map_slices``, for ``work`` that goes through a task's slices in turn. Columns that it omits are null."""
+    fields = _prepare(rows, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(part for batch in batches for part in _slices(batch, slice_bytes)):
+            if count := len(next(iter(columns.values()))):
+                omitted = {field.name: pa.nulls(count, field.type) for field in fields if field.name not in columns}
+                yield pa.RecordBatch.from_pydict({**columns, **omitted}, fields)
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(rows: DataFrame, text: Column, work: Callable[[str | None], tuple], schema: str) -> Column:
     """A struct column of ``work(text)``. The other columns of ``rows`` never leave the JVM."""
     record = pa.struct(_prepare(rows, schema))
@@ -113,6 +134,16 @@ def sum_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], s
     return total
 
 
+@contextmanager
+def lent(spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
+    """Broadcast a value of bounded size for the jobs that run inside the block, and take it back afterwards."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.unpersist()
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 

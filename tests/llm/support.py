@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 TEXTS = "doc_id bigint, text string"
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
     id row key node leads leader content locator digest first size draw epochs target weight copies kind spans block
     host shard label score rejected token_ids vector n_links component_id kept _metadata _lane
+    word words n item probe shingle depth length band parent
 """.split()
 
 

@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from rowferry.llm import jobs
 from rowferry.session import stage_as_table
-from tests.llm.support import DOCUMENTS, prose, with_clashing_columns
+from tests.llm.support import DOCUMENTS, TURNS, prose, with_clashing_columns
 from tests.support import add_file, bag
 
 # The columns that each job begins with.
@@ -22,6 +22,14 @@ RESULTS = {
     ),
     jobs.repeated_passages: "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
     jobs.embedding_groups: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
+    jobs.benchmark_hits: (
+        "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    ),
+    jobs.spelling_variants: "word string, form string, root string, n bigint, n_near bigint, form_n bigint",
+    jobs.shared_openings: (
+        "conv_id bigint, depth bigint, parent_conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, "
+        "saved_tokens bigint, ends_sha256 string"
+    ),
     corpus_pipeline.run: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, token_ids binary",
 }
 
@@ -31,6 +39,8 @@ def test_empty_tables_give_an_empty_result_with_the_stated_columns(spark, tmp_pa
     add_file(tmp_path / "documents.parquet", DOCUMENTS, [])
     add_file(tmp_path / "pages.parquet", "page_id bigint, url string, html string", [])
     add_file(tmp_path / "embeddings.parquet", "vec_id bigint, embedding array<float>", [])
+    add_file(tmp_path / "benchmark.parquet", "item_id bigint, text string", [])
+    add_file(tmp_path / "conversations.parquet", TURNS, [])
 
     result = job(spark, str(tmp_path))
 
