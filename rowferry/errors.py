@@ -1,4 +1,4 @@
-"""The library's own exception."""
+"""The library's own exceptions."""
 
 
 class SetupError(Exception):
@@ -7,3 +7,7 @@ class SetupError(Exception):
 
 class RowsRefused(Exception):
     """A store would not take at least one of the rows that were appended. Some of the others may have got in."""
+
+
+class Overtaken(Exception):
+    """Another writer added to a table after it was read. Nothing was stored, and the rows must be compared again."""

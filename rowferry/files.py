@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,11 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self.resolve()[1].getParent().toString())
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        system, path = self.resolve()
+        return system.makeQualified(path).toString()
+
     def is_folder(self) -> bool:
         system, path = self.resolve()
         return system.getFileStatus(path).isDirectory()
@@ -41,10 +48,41 @@ class Location:
     def first_child(self, pattern: str) -> str | None:
         return next(self.children(pattern), None)
 
-    def move_to(self, destination: "Location") -> None:
+    def count_children(self, pattern: str) -> int:
+        system, path = (self / pattern).resolve()
+        return len(system.globStatus(path) or ())
+
+    def modified_at(self) -> int:
+        system, path = self.resolve()
+        return system.getFileStatus(path).getModificationTime()
+
+    def move_to(self, destination: "Location") -> bool:
+        """Rename unless the destination exists, and tell which. Of several folders that try at once, one succeeds."""
         system, path = self.resolve()
         if destination.exists() or not system.rename(path, destination.resolve()[1]):
+            if destination.exists():
+                return False
             raise OSError(f"cannot move {self.path} to {destination.path}")
+        # If another folder got there in between, Hadoop has moved this one into it.
+        if (swallowed := destination / path.getName()).exists():
+            system.rename(swallowed.resolve()[1], path)
+            return False
+        return True
+
+    @contextmanager
+    def pending_child(self) -> Iterator["Location"]:
+        """A new hidden folder in here, to be filled and then moved into place. If it is not, it is removed again."""
+        pending = self / f"_pending-{uuid.uuid4()}"
+        try:
+            yield pending
+        finally:
+            system, path = pending.resolve()
+            system.delete(path, True)
+
+    def read_text(self) -> str:
+        system, path = self.resolve()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def write_new(self, content: str | bytes) -> None:
         """Create a file, failing if it exists."""

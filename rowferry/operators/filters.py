@@ -1,8 +1,9 @@
 """The ranges that select a run's rows, and the filter for rows with nothing to load."""
 
+from calendar import isleap
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ class DateRange:
         """For a column that holds both Gregorian and Buddhist-era dates."""
         return self.covers(moment) | self._covers_after(moment, years=BUDDHIST_ERA_OFFSET)
 
+    def bounds(self, either_calendar: bool = False) -> list[tuple[date, date]]:
+        """The first and the last day of a bounded range, and then of the days that it may cover in the Buddhist era."""
+        if not either_calendar or self.first.year + BUDDHIST_ERA_OFFSET > MAXYEAR:
+            return [(self.first, self.last)]
+        return [(self.first, self.last), (_in_buddhist_era(self.first, 28), _in_buddhist_era(self.last, 29))]
+
     def _covers_after(self, moment: ColumnOrName, years: int) -> Column:
         if not self.is_bounded:
             return F.lit(True)
@@ -72,6 +79,19 @@ ALL_DATES = DateRange()
 ALL_NUMBERS = NumberRange()
 
 
+def has_content(key: str, needing_text: Sequence[str] = ()) -> Column:
+    """True unless the ``key`` is null or empty, or a column ``needing_text`` has only white space."""
+    return all_of([F.col(key).cast("string") != "", *map(has_text, needing_text)])
+
+
 def drop_blank(rows: DataFrame, key: str, needing_text: Sequence[str] = ()) -> DataFrame:
-    """Drop rows whose ``key`` is null or empty, or with only white space in a column ``needing_text``."""
-    return rows.where(all_of([F.col(key).cast("string") != "", *map(has_text, needing_text)]))
+    return rows.where(has_content(key, needing_text))
+
+
+def _in_buddhist_era(day: date, end_of_february: int) -> date:
+    """Leap years differ between the calendars, so a day at the end of February can stand for the 28th or the 29th."""
+    if (year := day.year + BUDDHIST_ERA_OFFSET) > MAXYEAR:
+        return date.max
+    if day.month == 2 and day.day >= 28:
+        return date(year, 2, end_of_february if isleap(year) else 28)
+    return day.replace(year=year)

@@ -1,48 +1,86 @@
 """Parquet output that appears whole or not at all.
 
 Rows are written to a hidden folder, which is then renamed. That is atomic on HDFS, hierarchical cloud stores
-and shared POSIX disks.
+and shared POSIX disks, so of several writers that want the same name exactly one gets it.
 """
 
-import uuid
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
+from rowferry.errors import Overtaken
 from rowferry.files import Location
 from rowferry.operators.frames import no_rows
+from rowferry.sources.days import partitioned
 
 COMMIT = "commit_id"
 
+_NUMBERED = f"{COMMIT}=v"
+
 
 def write_once(writer: DataFrameWriter, destination: Location) -> bool:
     """Write a Parquet folder unless it already exists, and tell whether it was written."""
     if destination.exists():
         return False
-    pending = destination.parent / f"_pending-{uuid.uuid4()}"
-    writer.parquet(pending.path)
-    pending.move_to(destination)
-    return True
+    with destination.parent.pending_child() as pending:
+        writer.parquet(pending.path)
+        return pending.move_to(destination)
 
 
 class CommitTable:
-    """A Parquet table with one partition ``commit_id=<name>`` per append."""
+    """A Parquet table with one folder ``commit_id=<name>`` per append. Commits without a name are numbered."""
 
     def __init__(self, location: Location, schema: StructType | str | None = None) -> None:
         self.location = location
         self.schema = schema
 
     def exists(self) -> bool:
-        return self.location.first_child(f"{COMMIT}=*") is not None
+        return self.location.count_children(f"{COMMIT}=*") > 0
+
+    def version(self) -> int:
+        """How many numbered commits there are."""
+        return self.location.count_children(f"{_NUMBERED}*")
+
+    def first_folder(self) -> str | None:
+        """The name of a partition folder in the first numbered commit, if that has any."""
+        return self.location.first_child(f"{_NUMBERED}0/*=*")
+
+    def append(
+        self, rows: DataFrame, name: int | str | None = None, after: int | None = None, split_by: Sequence[str] = ()
+    ) -> bool:
+        """Add rows. A commit that has a ``name`` happens at most once; its replay returns false.
 
-    def append(self, rows: DataFrame, name: int | str | None = None) -> bool:
-        """Add rows. A commit that has a ``name`` happens at most once; its replay returns false."""
-        return write_once(rows.write, self.location / f"{COMMIT}={uuid.uuid4() if name is None else name}")
+        A commit that has to come right ``after`` some version raises ``Overtaken`` if another one did.
+        """
+        writer = partitioned(rows, split_by)
+        if name is not None:
+            return write_once(writer, self.location / f"{COMMIT}={name}")
+        if after is None or after == self.version():
+            with self.location.pending_child() as pending:
+                writer.parquet(pending.path)
+                numbers = count(self.version()) if after is None else [after]
+                if any(pending.move_to(self.location / f"{_NUMBERED}{number}") for number in numbers):
+                    return True
+        raise Overtaken(self.location.path)
 
     def read(self) -> DataFrame:
         """All rows. With a schema the table may be empty."""
+        return self._read([self.location] if not self.schema or self.exists() else [])
+
+    def read_since(self, version: int) -> DataFrame:
+        """The rows of the numbered commits that came after that version. No other commit is listed."""
+        return self._read([self.location / f"{_NUMBERED}{number}" for number in range(version, self.version())])
+
+    def read_folders(self, pattern: str) -> DataFrame:
+        """The rows in those folders of each commit that match a glob. The files of no other folder are listed."""
+        inside = f"{COMMIT}=*/{pattern}"
+        return self._read([self.location / inside] if self.location.count_children(inside) else [])
+
+    def _read(self, places: Sequence[Location]) -> DataFrame:
         spark = self.location.spark
-        if self.schema and not self.exists():
+        if not places:
             return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema) if self.schema else spark.read.option("mergeSchema", True)
-        return reader.parquet(self.location.path).drop(COMMIT)
+        return reader.option("recursiveFileLookup", True).parquet(*(place.path for place in places))
