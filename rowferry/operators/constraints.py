@@ -31,8 +31,8 @@ class Constraint(ABC):
     def label(self) -> str:
         return self.name or f"{self.reason}:{self.field}"
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Join in whatever ``broken`` needs to see."""
+    def prepare(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Join in whatever ``broken`` needs to see. Costly rows name cheaper ones that they are ``like``."""
         return rows
 
     def value(self) -> Column:
@@ -98,12 +98,17 @@ class ForeignKey(Constraint):
     reason = "foreign_key"
     parents: DataFrame
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         wanted, keys = f"_wanted:{self.label}", self.parents.schema
-        values = [convert(name, rows.schema[name].dataType, key.dataType) for name, key in zip(self._parts, keys)]
+
+        def asking(table: DataFrame) -> DataFrame:
+            values = [convert(name, table.schema[name].dataType, key.dataType) for name, key in zip(self._parts, keys)]
+            return table.withColumn(wanted, _whole_key(values, keys))
+
         known = self.parents.select(_whole_key(keys.names, keys).alias(wanted)).distinct()
-        asking = rows.withColumn(wanted, _whole_key(values, keys))
-        return attach_salted(asking, known.withColumn(self._found, F.lit(True)), [wanted], "left")
+        alike = like is not None and set(rows.select(*self._parts).dtypes) <= set(like.dtypes)
+        sampled = asking(like) if alike else None
+        return attach_salted(asking(rows), known.withColumn(self._found, F.lit(True)), [wanted], "left", like=sampled)
 
     def broken(self) -> Column:
         return all_present(self._parts) & F.isnull(self._found)
@@ -120,10 +125,10 @@ class ForeignKey(Constraint):
         return f"_found:{self.label}"
 
 
-def tag_violations(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
+def tag_violations(rows: DataFrame, constraints: Sequence[Constraint], like: DataFrame | None = None) -> DataFrame:
     """Add ``violations``: the labels of all broken constraints joined by commas, null for a sound row."""
     labels = F.concat_ws(",", *(F.when(rule.broken(), rule.label) for rule in constraints))
-    return _with_verdict(rows, constraints, VIOLATIONS, null_if_empty(labels))
+    return _with_verdict(rows, constraints, VIOLATIONS, null_if_empty(labels), like)
 
 
 def tag_first_fault(rows: DataFrame, constraints: Sequence[Constraint], into: str) -> DataFrame:
@@ -145,8 +150,10 @@ def _whole_key(parts: Sequence[ColumnOrName], types: StructType) -> Column:
     return F.concat(*(F.concat(F.length(text).cast("string"), F.lit(":"), text) for text in leading), last)
 
 
-def _with_verdict(rows: DataFrame, constraints: Sequence[Constraint], name: str, verdict: Column) -> DataFrame:
+def _with_verdict(
+    rows: DataFrame, constraints: Sequence[Constraint], name: str, verdict: Column, like: DataFrame | None = None
+) -> DataFrame:
     width = len(rows.columns)
     for rule in constraints:
-        rows = rule.prepare(rows)
+        rows = rule.prepare(rows, like)
     return rows.withColumn(name, verdict).drop(*rows.columns[width:])

@@ -71,11 +71,8 @@ def missing_from(
     Without ``nulls_match`` a key with a null part is always missing. A target row that has a value in the
     column ``variant`` stands only for the source rows that have the same.
     """
-    variants = [F.col(variant).alias("_target_variant")] if variant else []
-    keys, condition = _target_keys(source, target, on, nulls_match, *variants)
-    if variant:
-        condition &= F.isnull("_target_variant") | (F.col("_target_variant") == F.col(variant))
-    return source.join(keys, condition, "left_anti")
+    keys, condition = target_keys(source, target, on, nulls_match, variant)
+    return source.join(keys.distinct(), condition, "left_anti")
 
 
 def within_range_of(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
@@ -95,8 +92,8 @@ def flag_missing(
     source: DataFrame, target: DataFrame, on: Keys, flag: str = "missing", nulls_match: bool = True
 ) -> DataFrame:
     """All source rows, with ``flag`` true for those that ``missing_from`` would return."""
-    keys, condition = _target_keys(source, target, on, nulls_match)
-    joined = source.join(keys.withColumn("_found", F.lit(True)), condition, "left")
+    keys, condition = target_keys(source, target, on, nulls_match)
+    joined = source.join(keys.distinct().withColumn("_found", F.lit(True)), condition, "left")
     return joined.withColumn(flag, F.isnull("_found")).drop("_found", *keys.columns)
 
 
@@ -140,10 +137,10 @@ def _compare_natively(left: DataType, right: DataType) -> bool:
     return left == right and not isinstance(left, MapType)
 
 
-def _target_keys(
-    source: DataFrame, target: DataFrame, on: Keys, nulls_match: bool, *further: Column
+def target_keys(
+    source: DataFrame, target: DataFrame, on: Keys, nulls_match: bool, variant: str | None = None
 ) -> tuple[DataFrame, Column]:
-    """The target's distinct keys, and the condition that matches source rows to them."""
+    """The target's keys, and the condition by which ``missing_from`` matches source rows to them."""
     keys, conditions = [], []
     for index, (left, right) in enumerate(_key_pairs(on).items()):
         left_type, right_type = source.schema[left].dataType, target.schema[right].dataType
@@ -154,4 +151,7 @@ def _target_keys(
         name = f"_target_key{index}"
         keys.append(key.alias(name))
         conditions.append(F.equal_null(probe, name) if nulls_match else probe == F.col(name))
-    return target.select(*keys, *further).distinct(), all_of(conditions)
+    if variant:
+        keys.append(F.col(variant).alias("_target_variant"))
+        conditions.append(F.isnull("_target_variant") | (F.col("_target_variant") == F.col(variant)))
+    return target.select(*keys), all_of(conditions)

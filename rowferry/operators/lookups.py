@@ -1,7 +1,7 @@
 """Translating codes through lookup tables. A lookup never adds or drops a row."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,8 @@ SMALL_CODE_BOOK_BYTES = 4 * 2**20
 class Lookup:
     """A frame of ``code`` and ``value`` with one row per code. Each code is stored behind the ``prefix``.
 
-    With a ``charset``, the codes are cleaned, and each value is a map from the code's stored spellings.
+    With a ``charset`` the codes are cleaned. A value then holds the entry of the ``clean`` spelling, if that is
+    listed, and a map to the entries of the ``other`` spellings.
     """
 
     entries: DataFrame
@@ -29,25 +30,29 @@ class Lookup:
     charset: Charset | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, match: str, returns: str, separator: str | None = None) -> "Lookup":
-        """Match as text on a column or, given a ``separator``, on each trimmed item of the list it holds."""
-        code = F.col(match).cast("string")
-        if separator is not None:
-            code = F.explode(list_items(code, separator))
-        return cls(_entries(table.select(*aliased(list_name=F.lit(""), match_value=code, ret_value=returns))))
-
-    def also_cleaned(self, charset: Charset) -> "Lookup":
-        """This lookup, where a code that is not listed as it is may be listed as a load would have stored it."""
-        spellings = F.map_from_entries(F.collect_list(F.struct("code", F.struct("value"))))
-        coded = self.entries.where(F.isnotnull("code"))
-        grouped = coded.groupBy(restrict_to("code", charset).alias("code")).agg(spellings.alias("value"))
-        # A derived code gives the join a shuffle of its own, in which Spark can split a much-used code.
-        return Lookup(grouped.withColumn("code", F.concat("code", F.lit(""))), self.prefix, charset)
+    def of(cls, items: DataFrame, charset: Charset | None = None) -> "Lookup":
+        """The lookup of ``TableLookup.items``. Items that are bucketed by their code need no shuffle."""
+        if charset is None:
+            return cls(items.groupBy("code").agg(F.min("value").alias("value")))
+
+        def entry(spelling: Column) -> Column:
+            values = F.filter("other", lambda item: item["spelling"] == spelling)["value"]
+            return F.struct(spelling, F.struct(F.array_min(values).alias("value")))
+
+        is_clean = F.isnull("spelling")
+        clean = F.when(F.some(is_clean), F.struct(F.min(F.when(is_clean, F.col("value"))).alias("value")))
+        other = F.collect_set(F.when(~is_clean, F.struct("spelling", "value")))
+        grouped = items.groupBy("code").agg(*aliased(clean=clean, other=other))
+        by_spelling = F.map_from_entries(F.transform(F.array_distinct("other.spelling"), entry)).alias("other")
+        return cls(grouped.select("code", F.struct("clean", by_spelling).alias("value")), charset=charset)
 
 
 @dataclass(frozen=True)
 class TableLookup:
-    """Names a lookup into a table of the target, which an earlier load of the same run may have filled."""
+    """Names a lookup into a table of the target, which an earlier load of the same run may have filled.
+
+    It matches as text on a column or, given a ``separator``, on each trimmed item of the list that the column holds.
+    """
 
     table: str
     match: str
@@ -57,8 +62,21 @@ class TableLookup:
     def __str__(self) -> str:
         return f"{self.table}({self.returns})"
 
-    def on(self, table: DataFrame) -> Lookup:
-        return Lookup.of(table, self.match, self.returns, self.separator)
+    def items(self, table: DataFrame, charset: Charset | None = None) -> DataFrame:
+        """Each listed ``code`` with its ``value``, and with its stored ``spelling`` if the ``charset`` changes that."""
+        listed = F.col(self.match).cast("string")
+        if self.separator is not None:
+            listed = F.explode(list_items(listed, self.separator))
+        given = F.concat(F.lit(Lookup.prefix), "listed")
+        rows = table.select(*aliased(listed=listed, value=self.returns)).where(F.isnotnull("listed"))
+        coded = rows.withColumn("code", restrict_to(given, charset) if charset else given)
+        return coded.select("code", F.when(given != F.col("code"), given).alias("spelling"), "value")
+
+    def on(self, table: DataFrame, charset: Charset | None = None) -> Lookup:
+        """With a ``charset``, a code that is not listed as it is may be listed as a load would have stored it."""
+        lookup = Lookup.of(self.items(table, charset), charset)
+        # A derived code gives the join a shuffle of its own, in which Spark can split a much-used code.
+        return replace(lookup, entries=lookup.entries.withColumn("code", F.concat("code", F.lit(""))))
 
 
 # The name of a list in the code book, or a lookup into a target table.
@@ -146,7 +164,7 @@ def _ask(rows: DataFrame, value: Column, lookup: Lookup, name: str, no_code: Col
     joined = rows.join(lookup.entries.toDF(f"{name}_code", name), asked == found, "left")
     if lookup.charset is None:
         return joined, _Answer(code, F.isnotnull(found), F.col(name))
-    entry = F.coalesce(F.try_element_at(name, given), F.try_element_at(name, found))
+    entry = F.coalesce(F.try_element_at(f"{name}.other", given), f"{name}.clean")
     return joined, _Answer(code, F.isnotnull(entry), entry["value"])
 
 

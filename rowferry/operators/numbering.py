@@ -14,7 +14,7 @@ from rowferry.operators.joins import attach
 from rowferry.session import stage
 
 # ``monotonically_increasing_id`` holds the partition above these bits and the row's index below.
-_ROW_BITS = 33
+ROW_BITS = 33
 # Ids that are kept as text can outgrow a bigint.
 _TEXT_ID_TYPE = "decimal(37,0)"
 # Gaps are sought inside blocks of 2**16 numbers, then between the blocks of each 2**40, then between those.
@@ -32,11 +32,11 @@ def number_rows(rows: DataFrame, order: Order, into: str, within: Sequence[str]
     ranged = rows.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
     staged = stage(ranged.withColumn(into, F.monotonically_increasing_id()))
 
-    block = F.shiftright(into, _ROW_BITS).cast("int")
+    block = F.shiftright(into, ROW_BITS).cast("int")
     sizes = dict(staged.groupBy(block).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), block)
-    numbered = staged.withColumn(into, start + F.col(into).bitwiseAND(2**_ROW_BITS - 1))
+    numbered = staged.withColumn(into, start + F.col(into).bitwiseAND(2**ROW_BITS - 1))
     if not within:
         return numbered
     numbered = with_group_value(numbered, within, F.min(into), "_first")

@@ -1,24 +1,62 @@
 """One side of a migration: a set of named tables that can be read and appended to."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.errors import SetupError
 from rowferry.files import Location
-from rowferry.operators.frames import stack
+from rowferry.functions.columns import Order
+from rowferry.functions.text import Charset
+from rowferry.operators.filters import DateRange
+from rowferry.operators.frames import no_rows, stack
+from rowferry.operators.lookups import Lookup, TableLookup
 from rowferry.sources.commits import CommitTable
+from rowferry.sources.days import DAY_OF, day_folders, partitioned
 from rowferry.sources.spec import TableSpec
 
+# What became of an offered row: it is stored, it clashed on a unique key, or the target refused it.
+OUTCOME = "_outcome"
+INSERTED, SKIPPED, FAILED = "inserted", "skipped", "failed"
+
+# Turns rows of a table into the entries of an index, whose first column is the text that they are found by.
+Entries = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Insertion:
+    """Rows that are offered to a table, which takes those that it can.
+
+    Attributes:
+        columns: The columns of ``rows`` that are stored.
+        key, order: Rows that share the key take turns in that order.
+        after: The ``version`` of the table with which the rows were compared. If it has a newer one, nothing is stored
+            and ``Overtaken`` is raised.
+        trial: Store nothing, and only tell which rows the table would turn away even if they came alone.
+    """
+
+    table: str
+    rows: DataFrame
+    columns: Sequence[str]
+    _: KW_ONLY
+    key: Sequence[str] = ()
+    order: Order = ()
+    after: int | None = None
+    trial: bool = False
+
 
 class Store(ABC):
-    """Rows are only ever added. Each table is expected to have one writer at a time."""
+    """Rows are only ever added. A store needs just ``exists`` and ``read``; the rest are ways to do better."""
 
     spark: SparkSession
     # Whether the store supplies its own default for a column that an append leaves out.
     fills_defaults = False
+    # Whether a frame that was read from the store can give other rows each time that it is computed.
+    is_live = False
 
     @abstractmethod
     def exists(self, table: str) -> bool: ...
@@ -26,24 +64,116 @@ class Store(ABC):
     @abstractmethod
     def read(self, table: str) -> DataFrame: ...
 
+    def read_dated(self, table: str, column: str | None, span: DateRange, either_calendar: bool = False) -> DataFrame:
+        """The rows whose ``column`` lies in the range; with ``either_calendar``, also as dates of the Buddhist era."""
+        return dated(self.read(table), column, span, either_calendar)
+
+    def schema(self, table: str) -> StructType:
+        return self.read(table).schema
+
+    def describe(self, table: str) -> TableSpec:
+        """As much as the store itself knows about a table."""
+        return TableSpec(table, schema=self.schema(table))
+
     def append(self, table: str, rows: DataFrame) -> None:
+        """Add all the rows, or raise."""
         raise SetupError(f"{table} is read-only; put an OverlayStore in front of its store")
 
+    def insert(self, offered: Insertion) -> DataFrame | None:
+        """Add the rows that the table takes, however many it turns away.
+
+        A store with rules of its own returns all the rows, each with its ``OUTCOME`` and, if it failed, with the reason
+        as ``violations``. ``None`` means that it took them all.
+        """
+        if not offered.trial:
+            self.append(offered.table, offered.rows.select(*offered.columns))
+        return None
+
+    def version(self, table: str) -> int | None:
+        """A number that every append raises by one, if the store keeps one. Loads into such a table may overlap."""
+        return None
+
+    def added_since(self, table: str, version: int) -> DataFrame:
+        raise SetupError(f"{table} keeps no versions")
+
+    def stamp(self, table: str) -> str:
+        """A text that changes whenever rows are added in a way that ``version`` does not count."""
+        return str(self.read(table).count())
+
+    def indexed(self, table: str, name: str, entries: Entries) -> DataFrame | None:
+        """The ``entries`` of all rows from a stored index, if the store keeps any. The ``name`` says what they are."""
+        return None
+
+    def lookup(self, hop: TableLookup, charset: Charset | None = None) -> Lookup:
+        return hop.on(self.read(hop.table), charset)
+
+
+class StoreLayer(Store):
+    """A store that adds something to another, and is otherwise the same."""
+
+    def __init__(self, base: Store) -> None:
+        self.base = base
+        self.spark, self.fills_defaults, self.is_live = base.spark, base.fills_defaults, base.is_live
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(vars(self).get("base"), name)
+
+    def exists(self, table: str) -> bool:
+        return self.base.exists(table)
+
+    def read(self, table: str) -> DataFrame:
+        return self.base.read(table)
+
+    def read_dated(self, table: str, column: str | None, span: DateRange, either_calendar: bool = False) -> DataFrame:
+        return self.base.read_dated(table, column, span, either_calendar)
+
+    def schema(self, table: str) -> StructType:
+        return self.base.schema(table)
+
     def describe(self, table: str) -> TableSpec:
-        """As much as the store itself knows about a table."""
-        return TableSpec(table, schema=self.read(table).schema)
+        return self.base.describe(table)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        self.base.append(table, rows)
+
+    def insert(self, offered: Insertion) -> DataFrame | None:
+        return self.base.insert(offered)
+
+    def version(self, table: str) -> int | None:
+        return self.base.version(table)
+
+    def added_since(self, table: str, version: int) -> DataFrame:
+        return self.base.added_since(table, version)
+
+    def stamp(self, table: str) -> str:
+        return self.base.stamp(table)
+
+    def indexed(self, table: str, name: str, entries: Entries) -> DataFrame | None:
+        return self.base.indexed(table, name, entries)
+
+    def lookup(self, hop: TableLookup, charset: Charset | None = None) -> Lookup:
+        return self.base.lookup(hop, charset)
 
 
 class ParquetStore(Store):
-    """A folder in which each table is the file or folder ``<table>.parquet``.
+    """A folder in which each table is the file or folder ``<table>.parquet``. Each takes one writer at a time.
 
-    ``specs`` tells what the files cannot, such as keys. A declared schema also saves reading footers.
+    Args:
+        specs: What the files cannot tell, such as keys. A declared schema also saves reading footers.
+        by_day: For tables that are new or still empty, the column by whose day their rows are to be filed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, specs: Mapping[str, TableSpec] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        specs: Mapping[str, TableSpec] | None = None,
+        by_day: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.specs = specs or {}
+        self.by_day = by_day or {}
 
     def location(self, table: str) -> Location:
         return self.folder / f"{table}.parquet"
@@ -52,22 +182,52 @@ class ParquetStore(Store):
         return self.location(table).exists()
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read
-        if schema := self._declared(table).schema:
-            reader = reader.schema(schema)
-        return reader.parquet(self.location(table).path)
+        return self._read(table)
+
+    def read_dated(self, table: str, column: str | None, span: DateRange, either_calendar: bool = False) -> DataFrame:
+        """A table that is filed by the day of ``column`` lists only the folders of the range."""
+        if not span.is_bounded or not self.location(table).count_children(f"{DAY_OF}{column}=*"):
+            return super().read_dated(table, column, span, either_calendar)
+        schema = self.schema(table)
+        folders = day_folders(column, schema[column].dataType, span, either_calendar)
+        if not self.location(table).count_children(folders):
+            return no_rows(self.spark, schema)
+        return dated(self._read(table, folders), column, span, either_calendar)
+
+    def schema(self, table: str) -> StructType:
+        return self._read(table, self.location(table).first_child(f"{DAY_OF}*=*")).schema
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add files to the table's folder, in the partition folders that it already uses."""
         location = self.location(table)
         if location.exists() and not location.is_folder():
             raise SetupError(f"{location.path} is a single file; only a folder can be appended to")
-        rows.write.mode("append").partitionBy(*_partition_columns(location)).parquet(location.path)
+        layout = _partition_columns(location)
+        if not layout and table in self.by_day and not (location.count_children("[^_.]*") and self.read(table).head()):
+            layout = [DAY_OF + self.by_day[table]]
+        partitioned(rows, layout).mode("append").parquet(location.path)
 
     def describe(self, table: str) -> TableSpec:
         declared = self._declared(table)
         return declared if declared.schema else declared.completed_by(super().describe(table))
 
+    def stamp(self, table: str) -> str:
+        """Every append by Spark touches the table's own folder, wherever it puts its files."""
+        location = self.location(table)
+        times = [place.modified_at() for place in (location, location / "_SUCCESS") if place.exists()]
+        return "-".join(map(str, [*times, location.count_children("*")]))
+
+    def _read(self, table: str, folders: str | None = None) -> DataFrame:
+        reader, location = self.spark.read, self.location(table)
+        if schema := self._declared(table).schema:
+            reader = reader.schema(schema)
+        if folders:
+            reader, location = reader.option("basePath", location.path), location / folders
+        rows = reader.parquet(location.path)
+        for derived in {DAY_OF + name for name in rows.columns}.intersection(rows.columns):
+            rows = rows.drop(derived) if self.location(table).count_children(f"{derived}=*") else rows
+        return rows
+
     def _declared(self, table: str) -> TableSpec:
         return self.specs.get(table, TableSpec(table))
 
@@ -110,6 +270,10 @@ class FrameStore(Store):
             raise SetupError(f"no table {table}")
         return self.behind.read(table)
 
+    def read_dated(self, table: str, column: str | None, span: DateRange, either_calendar: bool = False) -> DataFrame:
+        holder = super() if table in self.frames or self.behind is None else self.behind
+        return holder.read_dated(table, column, span, either_calendar)
+
     def describe(self, table: str) -> TableSpec:
         return self.behind.describe(table) if self._is_behind(table) else super().describe(table)
 
@@ -118,15 +282,18 @@ class FrameStore(Store):
 
 
 class OverlayStore(Store):
-    """The tables of ``base`` plus the rows appended to them, which are kept in ``folder``.
+    """The tables of ``base`` plus the rows appended to them, which are kept in ``folder`` as numbered commits.
 
-    ``base`` is never written to or copied, so this also rehearses a load against a live target.
+    ``base`` is never written to or copied, so this also rehearses a load against a live target. Any number of loads
+    may write to one table at once. ``by_day`` names, for tables that have no commit yet, the column by whose day the
+    rows of all their commits are to be filed.
     """
 
-    def __init__(self, base: Store, folder: str) -> None:
+    def __init__(self, base: Store, folder: str, by_day: Mapping[str, str] | None = None) -> None:
         self.spark = base.spark
         self.base = base
         self.folder = Location(base.spark, folder)
+        self.by_day = by_day or {}
         # Working out the columns of a table's additions opens every file, so they are remembered.
         self._schemas: dict[str, StructType] = {}
 
@@ -144,14 +311,70 @@ class OverlayStore(Store):
         self._schemas[table] = added.schema
         return stack([stored, added])
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self.additions(table).append(rows)
+    def read_dated(self, table: str, column: str | None, span: DateRange, either_calendar: bool = False) -> DataFrame:
+        if not span.is_bounded or column not in self.base.schema(table).names:
+            return super().read_dated(table, column, span, either_calendar)
+        stored = self.base.read_dated(table, column, span, either_calendar)
+        if (schema := self._added_schema(table)) is None:
+            return stored
+        additions = self.additions(table, schema)
+        if self._day_column(table) == column:
+            added = additions.read_folders(day_folders(column, schema[column].dataType, span, either_calendar))
+        else:
+            added = additions.read()
+        return dated(stack([stored, added]), column, span, either_calendar)
+
+    def schema(self, table: str) -> StructType:
+        schemas = [schema for schema in (self.base.schema(table), self._added_schema(table)) if schema]
+        return stack(no_rows(self.spark, schema) for schema in schemas).schema if schemas[1:] else schemas[0]
+
+    def append(self, table: str, rows: DataFrame, after: int | None = None) -> None:
+        column = self._day_column(table) if self.additions(table).exists() else self.by_day.get(table)
+        if column and rows.isEmpty():
+            return
+        self.additions(table).append(rows, after=after, split_by=[DAY_OF + column] if column else [])
         if table in self._schemas and not set(rows.columns) <= set(self._schemas[table].names):
             del self._schemas[table]
 
+    def insert(self, offered: Insertion) -> None:
+        if not offered.trial:
+            self.append(offered.table, offered.rows.select(*offered.columns), offered.after)
+
     def describe(self, table: str) -> TableSpec:
         return self.base.describe(table)
 
+    def version(self, table: str) -> int:
+        return self.additions(table).version()
+
+    def added_since(self, table: str, version: int) -> DataFrame:
+        added = [self.additions(table).read_since(version)] if version < self.version(table) else []
+        return stack([no_rows(self.spark, self.base.schema(table)), *added])
+
+    def stamp(self, table: str) -> str:
+        return f"{self.base.stamp(table)}-{self.base.version(table) or 0}"
+
+    def _added_schema(self, table: str) -> StructType | None:
+        """The columns of the additions. Of those that are filed by day, one day's files are opened to tell."""
+        if table not in self._schemas and (additions := self.additions(table)).exists():
+            if day := additions.first_folder():
+                return additions.read_folders(day).schema
+            self._schemas[table] = additions.read().schema
+        return self._schemas.get(table)
+
+    def _day_column(self, table: str) -> str | None:
+        """The first commit sets the layout of all."""
+        day = self.additions(table).first_folder()
+        return day and day.partition("=")[0].removeprefix(DAY_OF)
+
+
+def dated(rows: DataFrame, column: str | None, span: DateRange, either_calendar: bool) -> DataFrame:
+    return rows.where(span.covers_either_calendar(column) if either_calendar else span.covers(column))
+
+
+def inserted_of(judged: DataFrame) -> DataFrame:
+    """Of the rows that ``Store.insert`` returns, those that got in."""
+    return judged.where(F.col(OUTCOME) == INSERTED)
+
 
 def _partition_columns(table: Location) -> list[str]:
     """The columns that a table's folders are named for, outermost first."""

@@ -47,7 +47,7 @@ def test_a_cleaned_lookup_skips_null_codes_without_the_help_of_the_optimizer(fra
     rules = {"number": Translate("x", TableLookup("usages", "key", "number"))}
     asking = frame("x string", ["a", "a\x01", None])
 
-    found = translate(asking, rules, lambda hop: hop.on(usages).also_cleaned(Charset.UNICODE))
+    found = translate(asking, rules, lambda hop: hop.on(usages, Charset.UNICODE))
 
     assert dict(found.collect()) == {"a": 1, "a\x01": 1, None: None}
 
