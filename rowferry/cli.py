@@ -68,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     command("diagnose", _diagnose, tables)
     command("explain", _explain, file, ranges, output).add_argument("table", help="the one table to explain")
     command("history", _history, file, output)
-    command("snapshot", _snapshot, file).add_argument("data_dir", help="the folder to write")
+    snapshot = command("snapshot", _snapshot, file)
+    snapshot.add_argument("data_dir", help="the folder to write")
+    snapshot.add_argument("--by-day", action="store_true", help="file the large tables by day, for loads of few days")
     command("extract", _extract, file, ranges).add_argument("folder", help="the folder to write")
     command("jobs", _list_jobs)
     job = command("job", _run_job, ranges, output)
@@ -118,7 +120,7 @@ def _history(args: argparse.Namespace) -> None:
 
 def _snapshot(args: argparse.Namespace) -> None:
     """Write a hospital's two databases as a data folder."""
-    write_snapshot(_hospital_databases(args, "a snapshot"), args.data_dir)
+    write_snapshot(_hospital_databases(args, "a snapshot"), args.data_dir, args.by_day)
 
 
 def _extract(args: argparse.Namespace) -> None:

@@ -15,6 +15,8 @@ from rowferry.operators.constraints import Check
 from rowferry.plans.journal import Journal
 from rowferry.plans.migration import Migration, Plan
 from rowferry.plans.sync import TableSync
+from rowferry.sources.connections import PythonDriver
+from rowferry.sources.indexes import IndexedStore
 from rowferry.sources.jdbc import JdbcStore
 from rowferry.sources.spec import TableSpec
 from rowferry.sources.stores import CatalogStore, OverlayStore, ParquetStore, Store
@@ -22,7 +24,7 @@ from rowferry.sources.stores import CatalogStore, OverlayStore, ParquetStore, St
 CHARSETS = {"unicode": Charset.UNICODE, "windows-874": Charset.WINDOWS_874, "verbatim": None}
 
 _REQUIRED_SETTINGS = {"journal": str, "source": dict, "target": dict}
-_SETTINGS = {**_REQUIRED_SETTINGS, "hospital": bool, "charset": str, "rehearse_in": str, "tables": dict}
+_SETTINGS = {**_REQUIRED_SETTINGS, "hospital": bool, "charset": str, "rehearse_in": str, "indexes": str, "tables": dict}
 _DATABASE_SETTINGS = {
     "url": str,
     "user": str,
@@ -30,10 +32,13 @@ _DATABASE_SETTINGS = {
     "schema": str,
     "connections": int,
     "options": dict,
+    "python_driver": str,
+    "python_arguments": dict,
 }
 _TABLE_SETTINGS = {
     "key": list,
     "date_column": str,
+    "by_day": bool,
     "unique": list,
     "caseless": list,
     "required": list,
@@ -62,9 +67,15 @@ class MigrationFile:
         return Journal(spark, self.settings["journal"])
 
     def open(self, spark: SparkSession) -> Migration:
-        source, target = (_store(spark, self.settings[side], side) for side in ("source", "target"))
+        filed = [table for table, listed in self.settings.get("tables", {}).items() if listed.get("by_day")]
+        by_day = {plan.target.name: plan.target.date_column for plan in self.plans(filed)} if filed else {}
+        if undated := [table for table, column in by_day.items() if column is None]:
+            raise SetupError(f"tables that need a date_column to be filed by day: {', '.join(undated)}")
+        source, target = (_store(spark, self.settings[side], side, by_day) for side in ("source", "target"))
         if folder := self.settings.get("rehearse_in"):
-            target = OverlayStore(target, folder)
+            target = OverlayStore(target, folder, by_day)
+        elif folder := self.settings.get("indexes"):
+            target = IndexedStore(target, folder)
         return (between_databases if self.is_hospital else Migration)(source, target, self.journal(spark))
 
     def plans(self, tables: Sequence[str] = ()) -> list[Plan]:
@@ -86,13 +97,14 @@ class MigrationFile:
         _allow_only(declared, _TABLE_SETTINGS, f"tables.{table}")
         if declared["charset"] not in CHARSETS:
             raise SetupError(f"the charset must be one of {', '.join(CHARSETS)}")
+        declared.pop("by_day", None)
         checks = [Check(column, condition) for column, condition in declared.pop("checks", {}).items()]
         return {**declared, "charset": CHARSETS[declared["charset"]], "constraints": checks}
 
 
-def _store(spark: SparkSession, settings: Mapping, side: str) -> Store:
+def _store(spark: SparkSession, settings: Mapping, side: str, by_day: Mapping[str, str]) -> Store:
     if settings.keys() == {"folder"}:
-        return ParquetStore(spark, settings["folder"])
+        return ParquetStore(spark, settings["folder"], by_day=by_day)
     if settings.keys() == {"catalog_database"}:
         return CatalogStore(spark, settings["catalog_database"])
     if "url" not in settings:
@@ -106,6 +118,9 @@ def _store(spark: SparkSession, settings: Mapping, side: str) -> Store:
             raise SetupError(f"the environment variable {variable} is not set")
         properties["password"] = os.environ[variable]
     reach = {name: settings[name] for name in ("schema", "connections") if name in settings}
+    if module := settings.get("python_driver"):
+        login = {name: properties[name] for name in ("user", "password") if name in properties}
+        reach["python_driver"] = PythonDriver(module, login | settings.get("python_arguments", {}))
     return JdbcStore(spark, settings["url"], properties, **reach)
 
 

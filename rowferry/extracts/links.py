@@ -103,8 +103,11 @@ def bill_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital.codes.translate(recorded, **hops)
 
 
-def order_batch_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line with the number of the loaded batch that lists it, or null."""
-    hospital = open_hospital(spark, data_dir)
+def order_batch_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every order line with the number of the loaded batch that lists it, or null.
+
+    The batches' lists are taken apart once, into an inverted index that later runs with the same ``output_dir`` reuse.
+    """
+    hospital = open_hospital(spark, data_dir, output_dir, indexed=True)
     lines = hospital.source.read("t_order").select("t_order_id")
     return translate(lines, {"order_no": Translate("t_order_id", BATCH_OF_ORDER)}, hospital.lookup)

@@ -24,7 +24,7 @@ DIAGNOSES_OF_PERIOD = """
 
 def order_lines(spark: SparkSession, data_dir: str, period: DateRange = ALL_DATES) -> DataFrame:
     """The main columns of the order lines; only those are read from the files."""
-    lines = hospital_tables(spark, data_dir).read("t_order").where(period.covers("order_date_time"))
+    lines = hospital_tables(spark, data_dir).read_dated("t_order", "order_date_time", period)
     return lines.select("t_order_id", "t_visit_id", "b_item_id", "order_date_time", "order_qty", "order_price")
 
 

@@ -38,7 +38,7 @@ def against_copy(hospital: Hospital) -> Migration:
     """The migration into the working copy if one has been made, and else into the data folder's own table."""
     working = _working_store(hospital)
     target = working if working.exists(APPOINTMENT_COPY.name) else hospital.source
-    return Migration(hospital.source, target, hospital.journal, hospital.codes)
+    return Migration(hospital.source, hospital.indexed(target, "copy"), hospital.journal, hospital.codes)
 
 
 def into_working_copy(hospital: Hospital) -> Migration:

@@ -36,11 +36,11 @@ def is_receipt() -> Column:
 def receipts(source: Store, recorded: DateRange = ALL_DATES) -> DataFrame:
     """Receipts, without the refunds: a negative amount is not migrated."""
     paid = is_receipt() & (F.col("billing_amount") >= 0)
-    return source.read("t_billing").where(paid & recorded.covers("record_date_time"))
+    return source.read_dated("t_billing", "record_date_time", recorded).where(paid)
 
 
 def invoices(source: Store, recorded: DateRange = ALL_DATES) -> DataFrame:
-    return source.read("t_billing").where((F.col("billing_kind") == "invoice") & recorded.covers("record_date_time"))
+    return source.read_dated("t_billing", "record_date_time", recorded).where(F.col("billing_kind") == "invoice")
 
 
 def with_position(bills: DataFrame, within: Sequence[str] = ()) -> DataFrame:

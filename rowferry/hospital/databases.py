@@ -4,17 +4,19 @@ The source database is normalised, and each side keeps its codes in many small t
 to the recipes in the shape of a data folder, and can write that shape out as one.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from rowferry.functions.columns import aliased
 from rowferry.hospital.code_lists import SOURCE_LISTS, TARGET_LISTS
 from rowferry.hospital.ledger import LEDGER_COLUMNS, ledger_rows
-from rowferry.hospital.schema import CODE_MAP, LEDGER, SOURCE_TABLES
+from rowferry.hospital.schema import CODE_MAP, FILED_BY, LEDGER, SOURCE_TABLES
+from rowferry.operators.filters import DateRange
 from rowferry.operators.frames import no_rows, stack, stack_labelled
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach
@@ -24,6 +26,7 @@ from rowferry.plans.journal import Journal
 from rowferry.plans.migration import Migration
 from rowferry.session import side_by_side
 from rowferry.sources.commits import write_once
+from rowferry.sources.days import DAY_OF, partitioned
 from rowferry.sources.spec import TableSpec
 from rowferry.sources.stores import ParquetStore, Store
 
@@ -70,6 +73,7 @@ class NestedSource(Store):
     def __init__(self, database: Store) -> None:
         self.spark = database.spark
         self.database = database
+        self.is_live = database.is_live
         self.specs = {spec.name: spec for spec in SOURCE_TABLES}
 
     def exists(self, table: str) -> bool:
@@ -89,6 +93,13 @@ class NestedSource(Store):
             rows = rows.withColumn("t_person_id", F.col("_unique_id"))
         return rows.select(*_typed(types))
 
+    def read_dated(self, table: str, column: str | None, span: DateRange, either_calendar: bool = False) -> DataFrame:
+        holder = super() if table in self.specs else self.database
+        return holder.read_dated(table, column, span, either_calendar)
+
+    def schema(self, table: str) -> StructType:
+        return super().schema(table) if table in self.specs else self.database.schema(table)
+
     def _lists(self, name: str, entry_type: DataType) -> DataFrame:
         child = CHILD_TABLES[name]
         rows = flat_table(self.database, child.name).where(F.isnotnull(child.link))
@@ -135,7 +146,7 @@ def between_databases(source: Store, target: Store, journal: Journal) -> Migrati
     return Migration(NestedSource(source), target, journal, CodeBook(codes, declared=lists))
 
 
-def write_snapshot(migration: Migration, data_dir: str) -> None:
+def write_snapshot(migration: Migration, data_dir: str, by_day: bool = False) -> None:
     """Write the source tables, the code lists and the ledger as a data folder, for the jobs to audit.
 
     Tables that the folder already has are kept, so an interrupted snapshot can be finished.
@@ -144,9 +155,15 @@ def write_snapshot(migration: Migration, data_dir: str) -> None:
     ledger = [no_rows(migration.spark, LEDGER.schema), *(ledger_rows(t, migration.target.read(t)) for t in loaded)]
     tables = {spec.name: migration.source.read(spec.name) for spec in SOURCE_TABLES}
     tables |= {CODE_MAP.name: migration.codes.table, LEDGER.name: stack(ledger)}
-    folder = ParquetStore(migration.spark, data_dir)
-    writes = [partial(write_once, rows.write, folder.location(table)) for table, rows in tables.items()]
-    side_by_side(migration.spark, writes, at_once=2)
+    write_tables(tables, ParquetStore(migration.spark, data_dir), by_day, at_once=2)
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: ParquetStore, by_day: bool, at_once: int = 8) -> None:
+    """Write each table that the folder lacks. If the large ones are filed ``by_day``, a load lists only its days."""
+    layouts = {table: [DAY_OF + column] for table, column in FILED_BY.items() if by_day}
+    writers = {table: partitioned(rows, layouts.get(table, [])) for table, rows in tables.items()}
+    writes = [partial(write_once, writer, folder.location(table)) for table, writer in writers.items()]
+    side_by_side(folder.spark, writes, at_once)
 
 
 def _persons(persons: DataFrame, patients: DataFrame) -> DataFrame:

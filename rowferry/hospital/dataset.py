@@ -1,6 +1,6 @@
 """Opening a hospital data folder as a migration."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from rowferry.operators.lookups import CodeBook
 from rowferry.plans.journal import Journal
 from rowferry.plans.migration import Migration
 from rowferry.session import new_run_folder
-from rowferry.sources.stores import OverlayStore, ParquetStore
+from rowferry.sources.indexes import IndexedStore
+from rowferry.sources.stores import OverlayStore, ParquetStore, Store
 
 # What the ready-made jobs cover unless they are given another range.
 DEFAULT_PERIOD = DateRange.year(2024)
@@ -29,8 +30,12 @@ DEFAULT_PATIENT_NUMBERS = NumberRange(1, 999_999_999)
 class Hospital(Migration):
     """A migration whose source, code lists and ledger of loaded rows lie in one data folder."""
 
-    target: OverlayStore
     output: Location
+    keeps_indexes: bool = False
+
+    def indexed(self, store: Store, name: str) -> Store:
+        """The ``store``, with its indexes kept under that name in the output folder if this migration keeps any."""
+        return IndexedStore(store, (self.output / "indexes" / name).path) if self.keeps_indexes else store
 
     def ledger(self, *tables: str) -> DataFrame:
         """The ledger of those target tables, or of all, including what was appended under ``output``."""
@@ -49,18 +54,22 @@ def hospital_tables(spark: SparkSession, data_dir: str) -> ParquetStore:
     return ParquetStore(spark, data_dir, TABLES)
 
 
-def open_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Hospital:
+def open_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None, indexed: bool = False) -> Hospital:
     """Open ``data_dir``, which is only ever read.
 
     Appended rows go to ``<output_dir>/target`` and the journal to ``<output_dir>/journal``. Pass the same
     ``output_dir`` again to carry on from an earlier run; by default it is a new folder inside the shared one.
+    Indexes on the target repay their building from the second load on. So they are kept if there is an ``output_dir``
+    to come back to, or if ``indexed`` asks for them.
     """
     output = Location(spark, output_dir or new_run_folder(spark))
     tables, lists = hospital_tables(spark, data_dir), [*SOURCE_LISTS, *TARGET_LISTS]
-    return Hospital(
+    hospital = Hospital(
         source=tables,
         target=OverlayStore(LedgerStore(tables), (output / "target").path),
         journal=Journal(spark, (output / "journal").path),
         codes=CodeBook(tables.read(CODE_MAP.name), lists, stored_bytes=tables.location(CODE_MAP.name).size()),
         output=output,
+        keeps_indexes=indexed or output_dir is not None,
     )
+    return replace(hospital, target=hospital.indexed(hospital.target, "target"))

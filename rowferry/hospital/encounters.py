@@ -89,7 +89,7 @@ def undotted(code: ColumnOrName) -> Column:
 
 def visits(source: Store, begun: DateRange = ALL_DATES) -> DataFrame:
     """Visits of any status, with the target's ``vn`` and ``an``."""
-    rows = source.read("t_visit").where(begun.covers(BEGAN))
+    rows = source.read_dated("t_visit", BEGAN, begun)
     return rows.withColumns({"vn": visit_number(), "an": admission_number()})
 
 

@@ -55,6 +55,9 @@ class LedgerStore(Store):
         """The ledger holds only some of a table's columns, so it cannot say which ones the table lacks."""
         return TableSpec(table)
 
+    def stamp(self, table: str) -> str:
+        return self.tables.stamp(LEDGER.name)
+
 
 def ledger_rows(table: str, rows: DataFrame) -> DataFrame:
     """Rows of a target table as rows of the ledger."""

@@ -71,13 +71,13 @@ def flagged(flags: tuple[str, ...]) -> Column:
     return F.when(F.col("result_lab_normal_flag").isin(*flags), "Y")
 
 
-def live_orders(source: Store, dated: DateRange = ALL_DATES) -> DataFrame:
-    return source.read("t_order").where(is_live_order() & dated.covers("order_date_time"))
+def live_orders(source: Store, dated: DateRange = ALL_DATES, either_calendar: bool = False) -> DataFrame:
+    return source.read_dated("t_order", "order_date_time", dated, either_calendar).where(is_live_order())
 
 
-def chargeable_orders(source: Store, *visit_columns: ColumnOrName) -> DataFrame:
+def chargeable_orders(source: Store, *visit_columns: ColumnOrName, dated: DateRange = ALL_DATES) -> DataFrame:
     """Live orders that have a visit, with those columns of it."""
-    return of_visits(live_orders(source), visits(source).select("t_visit_id", *visit_columns))
+    return of_visits(live_orders(source, dated), visits(source).select("t_visit_id", *visit_columns))
 
 
 def results_of(orders: DataFrame, source: Store) -> DataFrame:

@@ -46,7 +46,7 @@ def with_origin_visit(appointments: DataFrame, source: Store) -> DataFrame:
 
 
 def _recorded_appointments(hospital: Migration, period: DateRange) -> DataFrame:
-    return hospital.source.read("t_patient_appointment").where(period.covers("record_date_time"))
+    return hospital.source.read_dated("t_patient_appointment", "record_date_time", period)
 
 
 def _with_visit(appointments: DataFrame, hospital: Migration) -> DataFrame:

@@ -57,7 +57,7 @@ ORDER_BATCHES = Recipe(
 
 def drug_entries(hospital: Migration, period: DateRange) -> DataFrame:
     """One row per active drug entry of a chargeable order, with its ``usage_key``."""
-    lines = orders.chargeable_orders(hospital.source).where(period.covers("order_date_time"))
+    lines = orders.chargeable_orders(hospital.source, dated=period)
     listed = F.posexplode(orders.active_drugs()).alias("entry_index", "drug")
     entries = lines.where(F.size("drugs") > 0).select("t_order_id", listed)
     return entries.select("t_order_id", "entry_index", "drug.*", orders.usage_key(F.col("drug")).alias("usage_key"))
@@ -115,17 +115,17 @@ DRUG_USAGES = Recipe(
 
 
 def charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
-    lines = orders.live_orders(hospital.source).where(period.covers_either_calendar("order_date_time"))
+    lines = orders.live_orders(hospital.source, period, either_calendar=True)
     return lines.withColumns({"usage_key": orders.first_usage_key(), "ordered_at": to_gregorian("order_date_time")})
 
 
-def with_charged_visit(lines: DataFrame, hospital: Migration) -> DataFrame:
+def with_charged_visit(lines: DataFrame, hospital: Migration, like: DataFrame) -> DataFrame:
     """The lines that have a visit. All that they take from it is gathered first, so they meet the visits only once."""
     plans = encounters.active_payments(hospital.source).groupBy("t_visit_id").agg(encounters.charge_plan())
     visits = fan_out(encounters.visits(hospital.source), "t_visit_id").join(plans, "t_visit_id", "left")
     derived = aliased(vstdate=date_of(BEGAN), vsttime=time_of(BEGAN), vn=encounters.outpatient_number())
     visits = visits.select("t_visit_id", "f_visit_type_id", "visit_hn", "an", "charge_plan", *derived)
-    linked = attach_salted(lines, visits, ["t_visit_id"], "inner", like=hospital.source.read("t_order"))
+    linked = attach_salted(lines, visits, ["t_visit_id"], "inner", like=like)
     # Only inpatient lines belong to a batch.
     return linked.withColumn("batched_order_id", F.when(encounters.is_inpatient(), F.col("t_order_id")))
 
@@ -134,6 +134,7 @@ CHARGES = Recipe(
     TableSpec("opitemrece", key=["idr"], date_column="rxdate"),
     source=charge_lines,
     link=with_charged_visit,
+    link_fields=["t_order_id", "t_visit_id"],
     key_is_unique=True,
     columns={
         "idr": "t_order_id",

@@ -159,5 +159,12 @@ ACCOUNTS = TableSpec("t_patient_account", key=["account_id"], schema=_ACCOUNT_CO
 ACCOUNT_COPY = TableSpec("target_patient_account", key=["account_id"], schema=_ACCOUNT_COLUMNS)
 
 SOURCE_TABLES = (PERSONS, VISITS, PAYMENTS, DIAGNOSES, APPOINTMENTS, ORDERS, LAB_RESULTS, BILLS)
+# The column by whose day a snapshot files each of the large tables.
+FILED_BY = {
+    VISITS.name: "visit_begin_visit_time",
+    APPOINTMENTS.name: "record_date_time",
+    ORDERS.name: "order_date_time",
+    BILLS.name: "record_date_time",
+}
 _OTHER_TABLES = (CODE_MAP, LEDGER, APPOINTMENT_COPY, LOAD_ERRORS, ACCOUNTS, ACCOUNT_COPY)
 TABLES = {spec.name: spec for spec in (*SOURCE_TABLES, *_OTHER_TABLES)}

@@ -7,14 +7,15 @@ from rowferry.functions.columns import aliased
 from rowferry.hospital.dataset import Hospital, open_hospital
 from rowferry.hospital.schema import ACCOUNT_COPY, ACCOUNTS, TABLES
 from rowferry.operators.constraints import VIOLATIONS, Check, ForeignKey, Required, tag_violations
+from rowferry.operators.frames import no_rows, stack
 from rowferry.operators.joins import flag_missing, missing_from
 from rowferry.operators.numbering import high_water_marks
 from rowferry.operators.uniqueness import UniqueKey, with_holders_in_turn
 from rowferry.plans.journal import Report, Status
-from rowferry.plans.refusals import append_around_refusals
-from rowferry.session import stage_as_table
+from rowferry.session import Scratch, stage_as_table
 from rowferry.sources.commits import write_once
-from rowferry.sources.stores import ParquetStore
+from rowferry.sources.enforcing import EnforcingStore, TableRules
+from rowferry.sources.stores import FAILED, INSERTED, OUTCOME, SKIPPED, Insertion, ParquetStore, Store
 
 ID = "account_id"
 ONE_ACCOUNT_EACH = {"clash_patient": UniqueKey(["t_patient_id"]), "clash_phone": UniqueKey(["phone_number"])}
@@ -41,28 +42,25 @@ def insert_on_two_unique_keys(
     return judged.select(ID, "outcome", "clashes_with")
 
 
-def sync_constrained_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sync_constrained_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: Store | None = None
+) -> DataFrame:
     """Sync the accounts under their own ids, and name the first rule that stops each of those that do not get in.
 
     The rules are tried as a database tries them: required columns, checks, unique keys, then foreign keys. A taken
-    login only skips a row. Any other fault quarantines it, as does a refusal by the target itself.
+    login only skips a row. Any other fault quarantines it, as does a refusal by the ``target`` itself, which is by
+    default the ``account_store``. A row that does not get in holds no login.
     """
     hospital = open_hospital(spark, data_dir, output_dir)
-    target, table, accounts = _working_copy(hospital), ACCOUNT_COPY.name, hospital.source.read(ACCOUNTS.name)
-    judged = stage_as_table(_with_broken_rule(hospital, accounts, target.read(table)))
-
-    sound = judged.where(F.isnull("broken_rule")).drop("broken_rule")
-    if (refused := append_around_refusals(target, table, sound, [ID])) is not None:
-        judged = judged.join(refused.select(ID, VIOLATIONS), ID, "left")
-        judged = judged.withColumn("broken_rule", F.coalesce("broken_rule", VIOLATIONS)).drop(VIOLATIONS)
-    outcome = F.when(F.isnull("broken_rule"), "inserted").when(F.col("broken_rule") == LOGIN_UNIQUE, "skipped")
-    judged = judged.withColumn("outcome", outcome.otherwise("failed"))
-
-    counts = {"inserted": 0, "skipped": 0, "failed": 0} | dict(judged.groupBy("outcome").count().collect())
-    if counts["failed"]:
-        failed = judged.where("outcome = 'failed'").drop("outcome").withColumnRenamed("broken_rule", VIOLATIONS)
+    target, table, accounts = target or account_store(hospital), ACCOUNT_COPY.name, hospital.source.read(ACCOUNTS.name)
+    with Scratch(spark) as scratch:
+        judged = scratch.keep(_insert_in_turn(target, _with_violations(hospital, accounts, target.read(table))))
+
+    counts = dict.fromkeys([INSERTED, SKIPPED, FAILED], 0) | dict(judged.groupBy("outcome").count().collect())
+    if counts[FAILED]:
+        failed = judged.where(F.col("outcome") == FAILED).drop("outcome").withColumnRenamed("broken_rule", VIOLATIONS)
         hospital.journal.set_aside(table, failed, accounts.columns)
-    status, stored = Status.PARTIAL if counts["failed"] else Status.OK, target.read(table)
+    status, stored = Status.PARTIAL if counts[FAILED] else Status.OK, target.read(table)
     next_ids = {ID: high_water_marks(stored, [ID])[ID] + 1}
     hospital.journal.record(Report(table, status, missing_rows=sum(counts.values()), next_ids=next_ids, **counts))
 
@@ -70,21 +68,59 @@ def sync_constrained_table(spark: SparkSession, data_dir: str, output_dir: str |
     return judged.select(ID, "outcome", "broken_rule").join(logins, ID, "left")
 
 
-def _with_broken_rule(hospital: Hospital, accounts: DataFrame, stored: DataFrame) -> DataFrame:
+def account_store(hospital: Hospital) -> EnforcingStore:
+    """The working copy of the accounts, as a table that generates its own ids and counts on behind copied ones."""
+    rules = {ACCOUNT_COPY.name: TableRules(identity=ID)}
+    return EnforcingStore(_working_copy(hospital), rules, (hospital.output / "sequences").path)
+
+
+def _with_violations(hospital: Hospital, accounts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The missing accounts, staged, with the rules that each breaks by itself."""
     visits = hospital.source.read("t_visit").select("t_visit_id", "t_patient_id")
     rules = [
         Required("login_name", name="login_required"),
         Check("valid_to", "valid_to >= valid_from", name="period_check"),
         ForeignKey("t_visit_id, t_patient_id", visits, name=VISIT_OF_PATIENT),
     ]
-    offered = stage_as_table(tag_violations(missing_from(accounts, stored, ID), rules))
+    return stage_as_table(tag_violations(missing_from(accounts, stored, ID), rules, like=accounts))
+
+
+def _insert_in_turn(target: Store, offered: DataFrame) -> DataFrame:
+    """Insert the rows whose turn gives them their login. Returns all rows with their ``outcome`` and ``broken_rule``.
+
+    If the target turns some away, the logins are dealt again without them and without the rows that it would turn
+    away next. Those that got in keep their logins.
+    """
+    table, columns = ACCOUNT_COPY.name, offered.drop(VIOLATIONS).columns
+    stored = stage_as_table(target.read(table).select(ID, "login_name"))
+    # What the target has said so far about each row that it has seen.
+    heard = no_rows(offered.sparkSession, f"{ID} bigint, {OUTCOME} string, reason string")
+
+    def offer(rows: DataFrame, trial: bool = False) -> DataFrame:
+        rows = rows.where(F.isnull(OUTCOME)).select(*columns)
+        judged = target.insert(Insertion(table, rows, columns, key=[ID], order=[ID], trial=trial))
+        if judged is None:
+            return rows.select(ID, F.lit(INSERTED).alias(OUTCOME))
+        return judged.select(ID, OUTCOME, F.col(VIOLATIONS).alias("reason"))
+
+    while True:
+        judged = stage_as_table(_with_outcome(offered.join(heard, ID, "left"), stored))
+        answers, is_out = offer(judged.where(F.col("outcome") == INSERTED)), F.col(OUTCOME) != INSERTED
+        if answers.where(is_out).isEmpty():
+            return judged.select(*columns, "outcome", "broken_rule")
+        next_in_line = offer(judged.where(F.isnull(VIOLATIONS) & (F.col("outcome") == SKIPPED)), trial=True)
+        heard = stage_as_table(stack([heard, answers, next_in_line.where(is_out)]))
+
+
+def _with_outcome(offered: DataFrame, stored: DataFrame) -> DataFrame:
     login = UniqueKey(["login_name"], caseless=["login_name"])
-    rows = with_holders_in_turn(offered, stored, ID, {"holder": login}, sound=F.isnull(VIOLATIONS))
+    answer = F.coalesce(OUTCOME, F.lit(INSERTED))
+    rows = with_holders_in_turn(offered, stored, ID, {"holder": login}, F.isnull(VIOLATIONS) & (answer == INSERTED))
 
     first = F.substring_index(VIOLATIONS, ",", 1)
-    taken = F.when(F.isnotnull("holder"), LOGIN_UNIQUE)
-    broken_rule = F.coalesce(F.nullif(first, F.lit(VISIT_OF_PATIENT)), taken, first)
-    return rows.select(*accounts.columns, broken_rule.alias("broken_rule"))
+    declared = F.coalesce(F.nullif(first, F.lit(VISIT_OF_PATIENT)), F.when(F.isnotnull("holder"), LOGIN_UNIQUE), first)
+    outcome = F.when(declared == LOGIN_UNIQUE, SKIPPED).when(F.isnotnull(declared), FAILED).otherwise(answer)
+    return rows.withColumns({"outcome": outcome, "broken_rule": F.coalesce(declared, "reason")})
 
 
 def _working_copy(hospital: Hospital) -> ParquetStore:

@@ -137,8 +137,8 @@ def _batched_lines(hospital: Migration, period: DateRange) -> DataFrame:
     return charge_lines(hospital, period).where(period.covers("order_date_time"))
 
 
-def _of_inpatients(lines: DataFrame, hospital: Migration) -> DataFrame:
-    return with_charged_visit(lines, hospital).where(is_inpatient())
+def _of_inpatients(lines: DataFrame, hospital: Migration, like: DataFrame) -> DataFrame:
+    return with_charged_visit(lines, hospital, like).where(is_inpatient())
 
 
 def _drug_lines(hospital: Migration, period: DateRange) -> DataFrame:

@@ -1,31 +1,33 @@
 """Jobs that work from the normalised tables of the two databases."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 
 from rowferry.functions.columns import aliased
 from rowferry.hospital.code_lists import SOURCE_LISTS, TARGET_LISTS
-from rowferry.hospital.databases import CHILD_TABLES, NestedSource
+from rowferry.hospital.databases import CHILD_TABLES, NestedSource, write_tables
 from rowferry.hospital.dataset import SAMPLE_QUARTER, hospital_tables
 from rowferry.hospital.normalised import code_lists, unstacked
 from rowferry.hospital.periods import write_period
 from rowferry.hospital.schema import CODE_MAP, LEDGER, SOURCE_TABLES
 from rowferry.operators.filters import DateRange
 from rowferry.operators.frames import for_every_label, stack, stack_labelled
-from rowferry.session import new_run_folder, side_by_side
-from rowferry.sources.commits import write_once
+from rowferry.session import new_run_folder
 
 
 def snapshot_source(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    output_dir: str | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Rebuild the nested source tables and the code lists as the data folder ``<output_dir>/snapshot``.
 
     The target's code tables and ledger are read from ``target_dir`` if they lie apart from the source. Returns
-    every list as it was written: one row per parent or code, with its entries as lines of text.
+    every list as it was written: one row per parent or code, with its entries as lines of text. With ``by_day``
+    the large tables are filed by day.
     """
     source, target = hospital_tables(spark, data_dir), hospital_tables(spark, target_dir or data_dir)
     database = unstacked(source)
@@ -34,8 +36,7 @@ def snapshot_source(
     others = {CODE_MAP.name: stack(sides)} | {name: target.read(name) for name in [LEDGER.name] if target.exists(name)}
 
     snapshot = hospital_tables(spark, f"{output_dir or new_run_folder(spark)}/snapshot")
-    writes = [partial(write_once, rows.write, snapshot.location(name)) for name, rows in (tables | others).items()]
-    side_by_side(spark, writes)
+    write_tables(tables | others, snapshot, by_day)
 
     nested = [name for name, rows in tables.items() if CHILD_TABLES.keys() & rows.columns]
     listings = {name: _listed_children(snapshot.read(name)) for name in nested}

@@ -76,7 +76,7 @@ def stream_migrate_charges(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Turn arriving order lines into charges with their visit and codes, unless the target already has them."""
-    hospital = open_hospital(spark, data_dir, output_dir)
+    hospital = open_hospital(spark, data_dir, output_dir, indexed=True)
     folder = hospital.output / "charges"
     schema = "idr string, rxdate date, vn string, an string, sum_price decimal(24,4), income string, staff string"
     recipe = CHARGES.uncleaned("vn", "an", "income", "staff")

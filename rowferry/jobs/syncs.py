@@ -29,6 +29,7 @@ from rowferry.plans.recipe import Recipe
 from rowferry.plans.sync import TableSync
 from rowferry.session import stage
 from rowferry.sources.commits import CommitTable
+from rowferry.sources.keys import KeyForm, StoredKeys
 from rowferry.sources.stores import FrameStore, OverlayStore
 
 GUID_COLUMNS = {"row_key": GuidStyle.COMPACT, "dashed_guid": GuidStyle.DASHED, "hos_guid": GuidStyle.BRACED}
@@ -59,9 +60,13 @@ def missing_rows(
     key: Sequence[str] = ("t_patient_id", "patient_appointment_date", "patient_appointment_status"),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """List the appointments that the copy lacks by a key of one's choice, whose types may differ by side."""
+    """List the appointments that the copy lacks by a key of one's choice, whose types may differ by side.
+
+    With an ``output_dir`` the copy's keys are kept there in buckets, and no later comparison shuffles them.
+    """
     sides = against_copy(open_hospital(spark, data_dir, output_dir))
-    missing = missing_from(sides.source.read(APPOINTMENTS.name), sides.target.read(COPY_RULES.name), key)
+    appointments = sides.source.read(APPOINTMENTS.name).select(*dict.fromkeys([APPOINTMENT_ID, *key]))
+    missing = StoredKeys(sides.target, COPY_RULES.name, KeyForm(key)).missing(appointments, key, like=appointments)
     return missing.select(APPOINTMENT_ID, display_key(missing.schema, key).alias("key_text"))
 
 

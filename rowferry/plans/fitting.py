@@ -81,12 +81,16 @@ class Fit:
     def convert(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self.conversions(rows.schema))
 
-    def complete(self, rows: DataFrame, ids: Mapping[str, Column], leave_unfilled: bool = False) -> DataFrame:
-        """Add the running ``ids`` and the defaults; with ``leave_unfilled``, only the declared ones."""
+    def require_values(self, leave_unfilled: bool = False) -> list[str]:
+        """The unfilled columns that ``complete`` adds. Fails if a required one has no default."""
         filled = [name for name in self.unfilled if name in self.spec.defaults or not leave_unfilled]
         if lacking := [name for name in filled if name in self.spec.required and name not in self.spec.defaults]:
             raise SetupError(f"required columns of {self.spec.name} with no value or default: {', '.join(lacking)}")
-        defaults = {name: F.lit(self.spec.defaults.get(name)) for name in filled}
+        return filled
+
+    def complete(self, rows: DataFrame, ids: Mapping[str, Column], leave_unfilled: bool = False) -> DataFrame:
+        """Add the running ``ids`` and the defaults; with ``leave_unfilled``, only the declared ones."""
+        defaults = {name: F.lit(self.spec.defaults.get(name)) for name in self.require_values(leave_unfilled)}
         added = {**ids, **defaults}
         if self.types:
             added = {name: value.cast(self.types[name]) for name, value in added.items()}

@@ -16,6 +16,7 @@ from rowferry.operators.frames import literal_rows
 from rowferry.operators.joins import missing_from
 from rowferry.session import stage
 from rowferry.sources.commits import CommitTable
+from rowferry.sources.sequences import IdRanges
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +45,12 @@ class Report:
         target_rows: Target rows in the range before the load; ``None`` if the table is not dated.
         missing_rows: Rows whose key was nowhere in the target, under any date.
         loadable: Missing rows that nothing stands in the way of. A finished load inserts them all.
-        skipped: Rows that collided on a unique key.
-        failed: Rows that broke a constraint and were set aside.
+        skipped: Rows that collided on a unique key, or that another load stored first.
+        failed: Rows that broke a constraint or that the target refused, which were set aside.
         unmatched_codes: Per lookup, the distinct inputs that it could not translate.
         cut_values: Per column, the values that were cut to fit.
         next_ids: Per running id, its next free value.
+        target_version: The table's version afterwards, if it has versions and no other load came between.
     """
 
     table_name: str
@@ -63,6 +65,7 @@ class Report:
     unmatched_codes: Mapping[str, int] = field(default_factory=dict)
     cut_values: Mapping[str, int] = field(default_factory=dict)
     next_ids: Mapping[str, int] = field(default_factory=dict)
+    target_version: int | None = None
     warnings: Sequence[str] = ()
     error: str | None = None
     seconds: float | None = None
@@ -74,7 +77,7 @@ def reports_frame(spark: SparkSession, reports: Sequence[Report]) -> DataFrame:
 
 
 class Journal:
-    """A folder of reports, quarantined rows and saved findings, kept apart from the target itself."""
+    """A folder of reports, quarantined rows, reserved ids and saved findings, kept apart from the target."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = Location(spark, folder)
@@ -97,6 +100,10 @@ class Journal:
         spark, reports = self.folder.spark, self.folder / "reports"
         return spark.read.json(reports.path, REPORT_SCHEMA) if reports.exists() else reports_frame(spark, [])
 
+    def id_ranges(self, table: str) -> IdRanges:
+        """The running ids that loads have reserved for ``table``."""
+        return IdRanges(self.folder / "ids" / table)
+
     def quarantine(self, table: str) -> CommitTable:
         """The rows that ``table`` refused, whole and with their ``violations``."""
         return CommitTable(self.folder / "quarantine" / table)

@@ -1,7 +1,7 @@
 """Loading one table: check the missing rows, number them, append them and report."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -12,19 +12,23 @@ from pyspark.sql.types import IntegralType
 from rowferry.functions.columns import order_names
 from rowferry.operators.constraints import VIOLATIONS, tag_violations
 from rowferry.operators.filters import ALL_DATES, Span
-from rowferry.operators.frames import stack
-from rowferry.operators.joins import missing_from
-from rowferry.operators.numbering import count_on, high_water_marks, number_rows
-from rowferry.operators.uniqueness import UniqueKey, first_come, without_stored
+from rowferry.operators.numbering import high_water_marks, number_rows
+from rowferry.operators.observing import RowCounter, stage_counting
+from rowferry.operators.uniqueness import UniqueKey, first_come
 from rowferry.plans.compare import dry_run_report
+from rowferry.plans.delivery import POSITION, Delivery
 from rowferry.plans.fitting import ALTERED
 from rowferry.plans.journal import Report, Status
-from rowferry.plans.migration import Migration, Offer, Plan
-from rowferry.plans.refusals import REFUSED, append_around_refusals
-from rowferry.plans.tally import Tally, note_columns, tally
-from rowferry.session import side_by_side, stage, stage_as_table
+from rowferry.plans.migration import IS_MISSING, Migration, Plan
+from rowferry.plans.tally import Tally, note_columns
+from rowferry.session import Scratch, side_by_side, stage_as_table
+from rowferry.sources.keys import free_of
+from rowferry.sources.stores import FAILED, OUTCOME
 
-_POSITION = "_position"
+# The rows that a target itself refuses are quarantined under "<table>.refused".
+REFUSED = "refused"
+
+_ROW = "_row"
 
 
 @dataclass(frozen=True)
@@ -56,11 +60,14 @@ class LoadResult:
     Attributes:
         appended: The rows that were added, followed by any source fields that decided their order.
         rejected: The rows that broke a declared constraint, with their ``violations``.
+        turned_away: The rows that the target itself did not take, if there are any. Each has the ``_outcome``
+            'skipped' or 'failed', and in the second case the target's reason as ``violations``.
     """
 
     report: Report
     appended: DataFrame | None = None
     rejected: DataFrame | None = None
+    turned_away: DataFrame | None = None
 
 
 def load(
@@ -76,139 +83,173 @@ def load(
     """Append the rows of ``span`` that the target lacks. Stored rows never change, so a rerun is safe.
 
     A row that breaks a constraint goes to the journal's quarantine without stopping the others, and takes
-    no running id. So does a row that the target itself refuses, though that one has used up its id. A row that
-    the quarantine holds is not added again; if loads name what they are an ``attempt_of``, that name decides.
-    ``after`` is the report of the plan's load just before, and saves measuring the target again.
+    no running id. So does any number of rows that the target itself refuses, though those have used up their ids.
+    A row that does not get in keeps no other out. A row that the quarantine holds is not added again; if loads name
+    what they are an ``attempt_of``, that name decides. ``after`` is the report of the plan's load just before, and
+    saves measuring the target again. Of all that the load stages, only what its result reads is kept.
     """
-    started = time.monotonic()
     if dry_run:
-        result = LoadResult(dry_run_report(plan.offer_keys(migration, span)))
-    else:
-        result = _deliver(migration, plan.offer(migration, span), pacing, attempt_of, after)
-    report = replace(result.report, seconds=round(time.monotonic() - started, 3))
-    migration.journal.record(report)
-    return replace(result, report=report)
+        started = time.monotonic()
+        return _recorded(migration, LoadResult(dry_run_report(plan.offer_keys(migration, span))), started)
+    with Scratch(migration.spark) as scratch:
+        result = PreparedLoad(migration, plan, span, attempt_of=attempt_of, after=after).finish(pacing)
+        for rows in (result.appended, result.rejected, result.turned_away):
+            if rows is not None:
+                scratch.keep(rows)
+        return result
 
 
-@dataclass(frozen=True)
-class _Screened:
-    """The staged missing rows, sorted into those that get in and those that are refused."""
+class PreparedLoad:
+    """The first half of ``load``: the missing rows are found, checked and staged, and the target is still untouched.
 
-    tally: Tally
-    accepted: DataFrame
-    loadable: int
-    rejected: DataFrame
+    The source is computed once. The report's counts are taken from the rows as they pass.
+    """
 
+    def __init__(
+        self,
+        migration: Migration,
+        plan: Plan,
+        span: Span = ALL_DATES,
+        *,
+        attempt_of: str | None = None,
+        after: Report | None = None,
+    ) -> None:
+        self._migration, self._attempt_of, self._started = migration, attempt_of, time.monotonic()
+        version, self._counter = migration.target.version(plan.target.name), RowCounter()
+        self._offer = offer = plan.offer(migration, span, self._counter)
+        self._values = self._with_order([name for name in offer.fit.columns if name not in offer.serials])
+        # The first key column, if it is an integer: whatever feeds it in the target must move past the copies.
+        self._copied_ids = [name for name in offer.spec.key[:1] if isinstance(offer.fit.types.get(name), IntegralType)]
+
+        after = after if after and after.target_version == version else None
+        measures = [self._screen, lambda: self._last_ids(after), lambda: self._rows_in_target(after)]
+        self._tally, self._marks, self._target_rows = side_by_side(migration.spark, measures)
+        serial_marks = {name: self._marks[name] for name in offer.serials}
+        self._delivery = Delivery(migration, offer, version, serial_marks, attempt_of)
+
+    def finish(self, pacing: Pacing = ALL_AT_ONCE) -> LoadResult:
+        """Append the rows, quarantine those that fail, and record the report."""
+        offer, tally, delivery = self._offer, self._tally, self._delivery
+        notes = [ALTERED] if tally.altered_keys else []
+        sound = offer.fit.convert(tally.staged.where(F.isnull(VIOLATIONS)).select(*self._values, *notes, _ROW))
+        rejected = tally.staged.where(F.isnotnull(VIOLATIONS)).select(*self._values, VIOLATIONS)
+
+        steps = [tally.unmatched_codes, lambda: self._counter.result(lambda: offer.source.count())]
+        unmatched, source_rows, unsent = side_by_side(
+            self._migration.spark, [*steps, lambda: self._deliver(sound, rejected, pacing)]
+        )
+        appended = delivery.landed(sound, order_names(offer.order))
+        report = self._report(appended, unsent, source_rows=source_rows, unmatched_codes=unmatched)
+        return _recorded(self._migration, LoadResult(report, appended, rejected, delivery.turned_away()), self._started)
+
+    def _screen(self) -> Tally:
+        offer = self._offer
+        checked = tag_violations(offer.missing, offer.fit.constraints(offer.missing.schema), offer.missing_like)
+        flags = [IS_MISSING] if IS_MISSING in checked.columns else []
+        row = F.monotonically_increasing_id().alias(_ROW)
+        checked = checked.select(*self._values, VIOLATIONS, *note_columns(checked), *flags, row)
+        self._counter.start()
+        return Tally.of(checked, F.col(IS_MISSING) if flags else F.lit(True))
+
+    def _deliver(self, waiting: DataFrame, rejected: DataFrame, pacing: Pacing) -> int:
+        """Returns how many loadable rows are left unsent because the load was stopped."""
+        offer, delivery, journal = self._offer, self._delivery, self._migration.journal
+        telling = [name for name in offer.fit.columns if name not in (*offer.serials, *offer.random_columns)]
+        offer.fit.require_values(self._migration.target.fills_defaults)
+
+        def quarantine() -> None:
+            if self._tally.failed:
+                journal.set_aside(offer.spec.name, rejected, telling, self._attempt_of)
+
+        def admit_first() -> tuple[DataFrame, int]:
+            free = free_of(self._migration.target, offer.spec.name, waiting, offer.stored_unique_keys)
+            return self._admit(free, numbered=pacing.commits > 1)
+
+        (admitted, count), _ = side_by_side(self._migration.spark, [admit_first, quarantine])
+        sent = 0
+        for start, sent in pacing.stretches(count):
+            part = admitted if sent - start == count else admitted.where(F.col(POSITION).between(start + 1, sent))
+            delivery.send(part, start, sent)
+        if delivery.inserted < sent == count < self._tally.rows - self._tally.failed:
+            self._offer_again(waiting, admitted)
+        if delivery.failed:
+            refused = delivery.turned_away().where(F.col(OUTCOME) == FAILED).drop(OUTCOME)
+            journal.set_aside(f"{offer.spec.name}.{REFUSED}", refused, telling)
+        return count - sent
+
+    def _admit(self, free: DataFrame, numbered: bool = False) -> tuple[DataFrame, int]:
+        """The rows that no earlier one keeps out, in a form that an append cannot change; and how many they are."""
+        offer, count = self._offer, self._tally.rows - self._tally.failed
+        if self._tally.altered_keys:
+            # Cleaning may have made keys equal. One that it left alone has the first claim.
+            ranked = free.withColumn(ALTERED, F.coalesce(ALTERED, F.lit("")))
+            free = first_come(ranked, [UniqueKey(offer.spec.key)], [ALTERED])
+        if offer.unique_keys or self._tally.altered_keys:
+            every_row = F.lit(True)
+            free, counts = stage_counting(first_come(free, offer.unique_keys, offer.order), {"n": every_row}, every_row)
+            count = counts["n"]
+        return number_rows(free, offer.order, POSITION) if count and (numbered or offer.serials) else free, count
+
+    def _offer_again(self, waiting: DataFrame, admitted: DataFrame) -> None:
+        """Give their turn to the rows that were kept out only by one that did not get in itself.
+
+        They are tried out first, so that a long line of bad rows with one key takes no more rounds than a short one.
+        """
+        offer, delivery = self._offer, self._delivery
+        keys = [offer.own_key, *offer.stored_unique_keys]
+        while True:
+            passed_over = waiting.join(admitted.select(_ROW), _ROW, "left_anti").select(*waiting.columns)
+            waiting = stage_as_table(free_of(self._migration.target, offer.spec.name, passed_over, keys))
+            if waiting.isEmpty():
+                return
+            waiting, before = delivery.try_out(waiting), delivery.inserted
+            admitted, count = self._admit(waiting)
+            delivery.send(admitted, 0, count)
+            if delivery.inserted == before + count:
+                return
 
-def _deliver(
-    migration: Migration, offer: Offer, pacing: Pacing, attempt_of: str | None, after: Report | None
-) -> LoadResult:
-    table, copied_ids = offer.spec.name, _copied_ids(offer)
-    screened, marks, source_rows, target_rows = side_by_side(
-        migration.spark,
-        [
-            lambda: _screen(offer, numbered=bool(offer.serials) or pacing.commits > 1),
-            lambda: _last_ids(offer, [*offer.serials, *copied_ids], after),
-            offer.source.count,
-            lambda: _target_rows(offer, after),
-        ],
-    )
-    ids = {name: count_on(_POSITION, marks[name], width) for name, width in offer.serials.items()}
-    accepted = offer.fit.complete(screened.accepted, ids, leave_unfilled=migration.target.fills_defaults)
-    written = offer.fit.written(accepted)
-    telling = [name for name in offer.fit.columns if name not in (*offer.serials, *offer.random_columns)]
-
-    if screened.tally.failed:
-        migration.journal.set_aside(table, screened.rejected, telling, attempt_of)
-    offered, refusals = 0, []
-    for start, offered in pacing.stretches(screened.loadable):
-        rows = _stretch(accepted, start, offered, screened.loadable).select(*written)
-        if (refused := append_around_refusals(migration.target, table, rows, offer.spec.key)) is not None:
-            migration.journal.set_aside(f"{table}.{REFUSED}", refused, telling)
-            refusals.append(refused)
-
-    appended = _stretch(accepted, 0, offered, screened.loadable).select(*_with_order(written, offer))
-    if refusals:
-        appended = missing_from(appended, stack(refusals), offer.spec.key)
-    next_ids = {name: marks[name] + offered + 1 for name in offer.serials}
-    next_ids |= {name: max(marks[name], mark) + 1 for name, mark in high_water_marks(appended, copied_ids).items()}
-    figures = {"source_rows": source_rows, "target_rows": target_rows, "next_ids": next_ids}
-    report = _report(offer, screened, offered, sum(rows.count() for rows in refusals), **figures)
-    return LoadResult(report, appended, screened.rejected)
-
-
-def _last_ids(offer: Offer, columns: list[str], after: Report | None) -> dict[str, int]:
-    if after:
-        return {name: after.next_ids[name] - 1 for name in columns}
-    return high_water_marks(offer.stored, columns)
-
-
-def _target_rows(offer: Offer, after: Report | None) -> int | None:
-    if (in_span := offer.stored_in_span()) is None:
-        return None
-    return after.target_rows + after.inserted if after else in_span.count()
-
-
-def _screen(offer: Offer, numbered: bool) -> _Screened:
-    checked = tag_violations(offer.missing, offer.fit.constraints(offer.missing.schema))
-    values = _with_order([name for name in offer.fit.columns if name not in offer.serials], offer)
-    notes = note_columns(checked)
-    checked = stage_as_table(checked.select(*values, VIOLATIONS, *notes))
-    sound = checked.where(F.isnull(VIOLATIONS))
-
-    def admit(rows: DataFrame) -> DataFrame:
-        return _admit(offer.fit.convert(rows.select(*values)), offer, numbered)
-
-    counts, accepted = side_by_side(checked.sparkSession, [lambda: tally(checked), lambda: admit(sound)])
-    if counts.altered_keys:
-        # Cleaning may have made keys equal. One that it left alone has the first claim.
-        ranked = sound.withColumn(ALTERED, F.coalesce(ALTERED, F.lit("")))
-        accepted = admit(first_come(ranked, [UniqueKey(offer.spec.key)], [ALTERED]))
-    loadable = accepted.count() if offer.unique_keys or counts.altered_keys else counts.rows - counts.failed
-    return _Screened(counts, accepted, loadable, checked.where(F.isnotnull(VIOLATIONS)).drop(*notes))
-
-
-def _admit(sound: DataFrame, offer: Offer, numbered: bool) -> DataFrame:
-    """The sound rows that no other row keeps out, in a form that appending to the target cannot change."""
-    admitted = first_come(without_stored(sound, offer.stored, offer.stored_unique_keys), offer.unique_keys, offer.order)
-    if numbered:
-        return number_rows(admitted, offer.order, _POSITION)
-    return stage(admitted) if offer.unique_keys else admitted
-
-
-def _report(offer: Offer, screened: _Screened, offered: int, refused: int, **figures: object) -> Report:
-    counts = screened.tally
-    finished = Status.PARTIAL if counts.failed or refused else Status.OK
-    cuts = [
-        f"{count} values of {name} are cut to {offer.spec.lengths[name]} characters"
-        for name, count in counts.cut_values.items()
-    ]
-    return Report(
-        offer.spec.name,
-        status=finished if offered == screened.loadable else Status.CANCELLED,
-        missing_rows=counts.rows,
-        loadable=screened.loadable - refused,
-        inserted=offered - refused,
-        skipped=counts.rows - counts.failed - screened.loadable,
-        failed=counts.failed + refused,
-        unmatched_codes=counts.unmatched_codes,
-        cut_values=counts.cut_values,
-        warnings=[*offer.warnings, *cuts],
-        **figures,
-    )
-
-
-def _stretch(rows: DataFrame, start: int, end: int, total: int) -> DataFrame:
-    """The rows after the first ``start`` up to ``end``. Taking all or none of them needs no positions."""
-    if end - start == total:
-        return rows
-    return rows.where(F.col(_POSITION).between(start + 1, end)) if end > start else rows.limit(0)
-
-
-def _with_order(columns: list[str], offer: Offer) -> list[str]:
-    return list(dict.fromkeys([*columns, *order_names(offer.order)]))
-
-
-def _copied_ids(offer: Offer) -> list[str]:
-    """The first key column if it is an integer: whatever feeds it in the target must move past the copies."""
-    return [name for name in offer.spec.key[:1] if isinstance(offer.fit.types.get(name), IntegralType)]
+    def _last_ids(self, after: Report | None) -> dict[str, int]:
+        offer = self._offer
+        if after:
+            return {name: after.next_ids[name] - 1 for name in (*offer.serials, *self._copied_ids)}
+        copied = high_water_marks(offer.stored_keys(), self._copied_ids) if self._copied_ids else {}
+        return copied | (high_water_marks(offer.stored, list(offer.serials)) if offer.serials else {})
+
+    def _rows_in_target(self, after: Report | None) -> int | None:
+        if after:
+            return None if after.target_rows is None else after.target_rows + after.inserted
+        return None if (in_span := self._offer.stored_in_span()) is None else in_span.count()
+
+    def _report(self, appended: DataFrame, unsent: int, **figures: object) -> Report:
+        offer, tally, delivery = self._offer, self._tally, self._delivery
+        copied = high_water_marks(appended, self._copied_ids)
+        last_ids = delivery.marks | {name: max(self._marks[name], mark) for name, mark in copied.items()}
+        failed, loadable = tally.failed + delivery.failed, delivery.inserted + unsent
+        cuts = [
+            f"{count} values of {name} are cut to {offer.spec.lengths[name]} characters"
+            for name, count in tally.cut_values.items()
+        ]
+        return Report(
+            offer.spec.name,
+            status=Status.CANCELLED if unsent else Status.PARTIAL if failed else Status.OK,
+            target_rows=self._target_rows,
+            missing_rows=tally.rows,
+            loadable=loadable,
+            inserted=delivery.inserted,
+            skipped=tally.rows - failed - loadable,
+            failed=failed,
+            cut_values=tally.cut_values,
+            next_ids={name: last + 1 for name, last in last_ids.items()},
+            target_version=None if delivery.was_overtaken else delivery.version,
+            warnings=[*offer.warnings, *cuts],
+            **figures,
+        )
+
+    def _with_order(self, columns: Sequence[str]) -> list[str]:
+        return list(dict.fromkeys([*columns, *order_names(self._offer.order)]))
+
+
+def _recorded(migration: Migration, result: LoadResult, started: float) -> LoadResult:
+    report = replace(result.report, seconds=round(time.monotonic() - started, 3))
+    migration.journal.record(report)
+    return replace(result, report=report)

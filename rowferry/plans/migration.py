@@ -1,8 +1,9 @@
 """What every plan works with, and what it hands to a load."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,17 @@ from rowferry.functions.columns import Order
 from rowferry.functions.text import Charset
 from rowferry.operators.filters import DateRange, NumberRange, Span
 from rowferry.operators.lookups import CodeBook, Hop, Lookup, TableLookup
+from rowferry.operators.observing import RowCounter
 from rowferry.operators.uniqueness import UniqueKey
 from rowferry.plans.fitting import Fit
 from rowferry.plans.journal import Journal
+from rowferry.session import stage_as_table
+from rowferry.sources.keys import KeyForm, StoredKeys
 from rowferry.sources.spec import TableSpec
 from rowferry.sources.stores import FrameStore, Store
 
+IS_MISSING = "_is_missing"
+
 
 @dataclass(frozen=True)
 class Migration:
@@ -38,10 +44,11 @@ class Migration:
 
     def lookup(self, hop: Hop, charset: Charset | None = None) -> Lookup:
         """With a ``charset``, a lookup into the target also finds the keys that were cleaned on their way there."""
-        if not isinstance(hop, TableLookup):
-            return self.codes.lookup(hop)
-        exact = hop.on(self.target.read(hop.table))
-        return exact.also_cleaned(charset) if charset else exact
+        return self.target.lookup(hop, charset) if isinstance(hop, TableLookup) else self.codes.lookup(hop)
+
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """Source rows that stay as they are. From a live source they are fetched once, with their filters."""
+        return stage_as_table(rows) if self.source.is_live else rows
 
     def with_source_table(self, table: str, rows: DataFrame) -> Self:
         """This migration with ``rows``, such as a stream or one batch of it, standing in for a source table."""
@@ -59,55 +66,78 @@ class Offer:
 
     Attributes:
         fit: How the rows' columns meet the target's.
-        source: The source rows in the range.
-        stored: All rows of the target.
-        missing: The rows whose key the target lacks, cleaned but not yet checked, converted or numbered.
+        read_source: Gives the source rows in the range.
+        key_form: How the rows of the ``target`` show their key.
+        missing: The rows whose key the target lacks, cleaned but not yet checked, converted or numbered. An offer
+            that is counted may hold a few others too, which are then false in a column ``IS_MISSING``.
         order: The order in which they take running ids and contested unique keys.
         serials: The running ids to assign, each with its padded width or ``None`` for a number.
         key_may_repeat: Whether ``missing`` can still hold a key twice.
+        nulls_match: Whether a null key part equals a stored null.
         random_columns: Those that get a new value in every run.
+        missing_like: Rows that are cheap to read and whose columns are spread like those of the missing ones.
     """
 
     fit: Fit
     span: Span
-    source: DataFrame
-    stored: DataFrame
+    read_source: Callable[[], DataFrame]
+    target: Store
+    key_form: KeyForm
     missing: DataFrame
     order: Order
     serials: Mapping[str, int | None] = field(default_factory=dict)
     key_may_repeat: bool = False
+    nulls_match: bool = True
     random_columns: Sequence[str] = ()
     warnings: Sequence[str] = ()
+    missing_like: DataFrame | None = None
 
     @property
     def spec(self) -> TableSpec:
         return self.fit.spec
 
+    @cached_property
+    def source(self) -> DataFrame:
+        return self.read_source()
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """All rows of the target. Its files are not even listed until this is asked for."""
+        return self.target.read(self.spec.name)
+
+    def stored_keys(self) -> DataFrame:
+        """The target's key columns, from its index if it has one."""
+        return StoredKeys(self.target, self.spec.name, self.key_form).rows
+
+    @property
+    def own_key(self) -> UniqueKey:
+        """The key by which a row counts as present."""
+        return UniqueKey(self.spec.key, nulls_match=self.nulls_match)
+
     @property
     def unique_keys(self) -> list[UniqueKey]:
         """The keys on which missing rows can collide with each other."""
         own = [UniqueKey(self.spec.key, nulls_match=True)] if self.key_may_repeat else []
-        return own + self._further_keys(self.missing)
+        return own + self.keys_within(self.missing.columns)
 
     @property
     def stored_unique_keys(self) -> list[UniqueKey]:
         """The keys on which missing rows can collide with the target."""
-        return self._further_keys(self.stored)
+        return self.keys_within(self.target.schema(self.spec.name).names) if self.spec.unique else []
+
+    def keys_within(self, columns: Collection[str]) -> list[UniqueKey]:
+        """The further unique keys among those columns. A new running id or an unfilled part never collides."""
+        filled = (set(self.fit.columns) - set(self.serials)) & set(columns)
+        return [UniqueKey(key, caseless=self.spec.caseless) for key in self.spec.unique if filled >= set(key)]
 
     def stored_in_span(self) -> DataFrame | None:
         """The target's rows in the range; ``None`` if the range cannot be applied to them."""
+        table, date_column = self.spec.name, self.spec.date_column
         if not isinstance(self.span, DateRange):
             return None
-        if not self.span.is_bounded:
-            return self.stored
-        if self.spec.date_column not in self.stored.columns:
+        if self.span.is_bounded and (date_column is None or date_column not in self.target.schema(table).names):
             return None
-        return self.stored.where(self.span.covers(self.spec.date_column))
-
-    def _further_keys(self, rows: DataFrame) -> list[UniqueKey]:
-        """A key cannot collide if one of its parts is a new running id or is not filled at all."""
-        filled = (set(self.fit.columns) - set(self.serials)) & set(rows.columns)
-        return [UniqueKey(key, caseless=self.spec.caseless) for key in self.spec.unique if filled >= set(key)]
+        return self.target.read_dated(table, date_column, self.span)
 
 
 class Plan(ABC):
@@ -117,8 +147,11 @@ class Plan(ABC):
     ranged_by: type[Span] = DateRange
 
     @abstractmethod
-    def offer(self, migration: Migration, span: Span) -> Offer:
-        """Check that the plan can run, and work out the rows that the target lacks."""
+    def offer(self, migration: Migration, span: Span, counter: RowCounter | None = None) -> Offer:
+        """Check that the plan can run, and work out the rows that the target lacks.
+
+        A load passes a ``counter``, which is to see the source rows while the missing ones are computed.
+        """
 
     def span_from(self, dates: DateRange, numbers: NumberRange) -> Span:
         """Whichever of a run's two ranges this plan takes."""

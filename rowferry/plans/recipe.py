@@ -10,19 +10,21 @@ from pyspark.sql.types import StringType
 
 from rowferry.errors import SetupError
 from rowferry.functions.columns import Order
-from rowferry.operators.filters import DateRange, Span, drop_blank
+from rowferry.operators.filters import DateRange, Span, has_content
 from rowferry.operators.grouping import content_order, first_per_key
-from rowferry.operators.joins import missing_from, within_range_of
 from rowferry.operators.lookups import Hop, TableLookup, Translate
+from rowferry.operators.observing import RowCounter, opens_partition
 from rowferry.plans.fitting import ALTERED, Fit
-from rowferry.plans.migration import Migration, Offer, Plan
+from rowferry.plans.migration import IS_MISSING, Migration, Offer, Plan
 from rowferry.plans.rules import Guid, Rule, Serial, apply_rules
+from rowferry.sources.keys import KeyForm, StoredKeys
 from rowferry.sources.spec import TableSpec
 
 SourceQuery = Callable[[Migration, Span], DataFrame]
 
 # Mapped values wait under this prefix, so that a target column never hides a source field of its name.
 _MAPPED = "_mapped:"
+_USABLE = "_usable"
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,9 @@ class Recipe(Plan):
 
     Attributes:
         rank: Adds the fields that depend on all rows of the range, such as a place in a queue.
-        link: Joins the parents that a row needs in order to count at all. It comes after the key is compared, so
-            a run with little to do joins little.
+        link: Joins the parents that a row needs in order to count at all. It comes after the key is compared, and
+            is also handed the source rows, which are cheaper to sample for hot keys.
+        link_fields: The fields that ``link`` needs. Rows that are only counted leave all others behind.
         enrich: Adds the fields that only the missing rows need. It must keep each row exactly once.
         needing_text: Fields for which a blank value drops the row.
         key_is_unique: A promise that no two source rows share a key, which saves sorting them. Keys that only
@@ -52,7 +55,8 @@ class Recipe(Plan):
     columns: Mapping[str, Rule]
     _: KW_ONLY
     rank: Callable[[DataFrame], DataFrame] | None = None
-    link: Callable[[DataFrame, Migration], DataFrame] | None = None
+    link: Callable[[DataFrame, Migration, DataFrame], DataFrame] | None = None
+    link_fields: Sequence[str] = ()
     enrich: Callable[[DataFrame, Migration], DataFrame] | None = None
     needing_text: Sequence[str] = ()
     key_is_unique: bool = False
@@ -80,24 +84,32 @@ class Recipe(Plan):
     def depends_on(self) -> set[str]:
         return {hop.table for hop in self._hops() if isinstance(hop, TableLookup)} - {self.target.name}
 
-    def offer(self, migration: Migration, span: Span) -> Offer:
+    def offer(self, migration: Migration, span: Span, counter: RowCounter | None = None) -> Offer:
         fit = self._check(migration)
         key = fit.spec.key
         serials = {name: rule.width for name in fit.columns if isinstance(rule := self.columns[name], Serial)}
-        source, stored = self.source(migration, span), migration.target.read(fit.spec.name)
+        source = migration.pinned(self.source(migration, span)) if counter else self.source(migration, span)
 
-        rows = self.rank(source) if self.rank else source
-        rows = self._missing(self._map(rows, key, fit, migration), stored, fit, migration.in_batches)
-        if self.link:
-            source, rows = self.link(source, migration), self.link(rows, migration)
+        def linked(rows: DataFrame) -> DataFrame:
+            return self.link(rows, migration, source) if self.link else rows
+
+        rows, key_form = self._missing(self.rank(source) if self.rank else source, linked, fit, migration, counter)
         if self.enrich:
-            rows = self.enrich(rows, migration)
+            rows = self.enrich(rows.where(IS_MISSING) if IS_MISSING in rows.columns else rows, migration)
         others = [name for name in fit.columns if name not in (*key, *serials)]
         rows = fit.clean(self._map(rows, others, fit, migration), others, _MAPPED).drop(*fit.columns)
-        rows = rows.toDF(*(name.removeprefix(_MAPPED) for name in rows.columns))
-        guids = [name for name, rule in self.columns.items() if isinstance(rule, Guid)]
-        order = [*self.number_by, *key]
-        return Offer(fit, span, source, stored, rows, order, serials, random_columns=guids, warnings=fit.warnings())
+        return Offer(
+            fit,
+            span,
+            partial(linked, source),
+            migration.target,
+            key_form,
+            missing=rows.toDF(*(name.removeprefix(_MAPPED) for name in rows.columns)),
+            order=[*self.number_by, *key],
+            serials=serials,
+            random_columns=[name for name, rule in self.columns.items() if isinstance(rule, Guid)],
+            warnings=fit.warnings(),
+        )
 
     def offer_keys(self, migration: Migration, span: Span) -> Offer:
         warnings = self._check(migration).warnings()
@@ -130,33 +142,76 @@ class Recipe(Plan):
         rules = {_MAPPED + name: self.columns[name] for name in names}
         return apply_rules(rows, rules, partial(migration.lookup, charset=fit.spec.charset))
 
-    def _missing(self, rows: DataFrame, stored: DataFrame, fit: Fit, in_batches: bool) -> DataFrame:
-        """One row for each usable key that the target lacks. The key comes in mapped, and goes out cleaned."""
-        key = {f"_key:{name}": name for name in fit.spec.key}
-        rules = {probe: self.columns[name] for probe, name in key.items()}
+    def _missing(
+        self,
+        source: DataFrame,
+        linked: Callable[[DataFrame], DataFrame],
+        fit: Fit,
+        migration: Migration,
+        counter: RowCounter | None,
+    ) -> tuple[DataFrame, KeyForm]:
+        """One linked row for each usable key that the target lacks, with that key mapped and cleaned."""
+        probes = {f"_key:{name}": name for name in fit.spec.key}
+        rows, form, stored = self._with_key(source, probes, fit, migration)
+        rules = {probe: self.columns[name] for probe, name in probes.items()}
         inputs = {probe: rule.field for probe, rule in rules.items() if isinstance(rule, Translate)}
-        first, first_name = next(iter(key.items()))
-        rows = drop_blank(rows, inputs.get(first, _MAPPED + first_name), self.needing_text)
-        given, stored = rows.select(_MAPPED + first_name), stored.where(F.isnotnull(first_name))
+        if counter and self.link and self.key_is_unique:
+            return self._linked_once(rows, linked, stored, list(probes), counter), form
 
-        texts = [name for name in key.values() if isinstance(rows.schema[_MAPPED + name].dataType, StringType)]
-        if alterable := [name for name in texts if fit.may_alter(name)]:
-            rows = _with_stored_key(rows, alterable, fit, _MAPPED)
-        if in_batches:
-            stored = within_range_of(stored, first_name, given.union(rows.select(_MAPPED + first_name)))
-        if alterable:
-            stored = _with_stored_key(stored, alterable, fit)
-
-        probes = {probe: fit.stored_key(name, rows.schema[_MAPPED + name]) for probe, name in key.items()}
-        rows = rows.withColumns(probes)
-        if self.key_is_unique:
-            # A large target needs this shuffle anyway. With a small one, it evens out what a hot join key left.
-            rows = rows.repartition(*key)
-        else:
+        rows = (counter.watch(rows) if counter and not self.link else rows).where(_USABLE).drop(_USABLE)
+        if not self.key_is_unique:
             # Different codes that both translate to null are still different things.
             untranslated = [F.when(F.isnull(probe), F.col(field)) for probe, field in inputs.items()]
-            rows = first_per_key(rows, [*key, *untranslated, *self.apart_by], self.prefer or content_order(rows))
-        return missing_from(rows, stored, key, len(key) > 1, variant=ALTERED if alterable else None).drop(*key)
+            rows = first_per_key(rows, [*probes, *untranslated, *self.apart_by], self.prefer or content_order(rows))
+        elif not stored.is_indexed:
+            # A large target needs this shuffle anyway. With a small one, it evens out what a hot join key left.
+            rows = rows.repartition(*probes)
+        if counter and not (self.link or self.enrich or self.apart_by or inputs):
+            flagged = stored.flag_missing(rows, list(probes), IS_MISSING, len(probes) > 1)
+            return _missing_and_first(flagged).drop(*probes), form
+        return linked(stored.missing(rows, list(probes), len(probes) > 1).drop(*probes)), form
+
+    def _with_key(
+        self, source: DataFrame, probes: Mapping[str, str], fit: Fit, migration: Migration
+    ) -> tuple[DataFrame, KeyForm, StoredKeys]:
+        """The rows with their cleaned key, its ``probes``, and whether it is usable; and the target's keys."""
+        key, first_rule = fit.spec.key, self.columns[fit.spec.key[0]]
+        rows = self._map(source, key, fit, migration)
+        first_field = first_rule.field if isinstance(first_rule, Translate) else _MAPPED + key[0]
+        rows = given = rows.withColumn(_USABLE, has_content(first_field, self.needing_text))
+
+        form = KeyForm(key)
+        texts = [name for name in key if isinstance(rows.schema[_MAPPED + name].dataType, StringType)]
+        if alterable := [name for name in texts if fit.may_alter(name)]:
+            rows = _with_stored_key(rows, alterable, fit, _MAPPED)
+            cleaning = [(name, name in fit.spec.verbatim, fit.spec.lengths.get(name)) for name in alterable]
+            derive = partial(_with_stored_key, names=alterable, fit=fit)
+            form = KeyForm(key, derive, f"{fit.spec.charset} {cleaning}", ALTERED)
+        form = replace(form, needs_first=True)
+
+        near = given.select(_MAPPED + key[0]).union(rows.select(_MAPPED + key[0])) if migration.in_batches else None
+        as_stored = {probe: fit.stored_key(name, rows.schema[_MAPPED + name]) for probe, name in probes.items()}
+        return rows.withColumns(as_stored), form, StoredKeys(migration.target, fit.spec.name, form, near)
+
+    def _linked_once(
+        self,
+        rows: DataFrame,
+        linked: Callable[[DataFrame], DataFrame],
+        stored: StoredKeys,
+        probes: Sequence[str],
+        counter: RowCounter,
+    ) -> DataFrame:
+        """The missing rows, from a link that also counts the others. Those take only the ``link_fields`` into it."""
+        rows = stored.flag_missing(rows, probes, IS_MISSING, len(probes) > 1)
+        rows = rows.withColumn(IS_MISSING, F.col(IS_MISSING) & F.col(_USABLE)).drop(_USABLE, *probes)
+        spare = set(rows.columns) - {IS_MISSING, *self.link_fields} if self.link_fields else ()
+        rows = rows.withColumns({name: F.when(F.col(IS_MISSING), F.col(name)) for name in sorted(spare)})
+        return _missing_and_first(counter.watch(linked(rows)))
+
+
+def _missing_and_first(flagged: DataFrame) -> DataFrame:
+    """The first row of each partition stays, since Spark would drop the count along with a stage that is empty."""
+    return flagged.withColumn("_first", opens_partition()).where(F.col(IS_MISSING) | F.col("_first")).drop("_first")
 
 
 def _with_stored_key(rows: DataFrame, names: Sequence[str], fit: Fit, prefix: str = "") -> DataFrame:

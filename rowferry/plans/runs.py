@@ -15,7 +15,7 @@ from rowferry.operators.frames import stack
 from rowferry.plans.journal import Report, Status, reports_frame
 from rowferry.plans.load import load
 from rowferry.plans.migration import Migration, Plan
-from rowferry.session import side_by_side
+from rowferry.session import Scratch, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,8 @@ def load_tables(
             return not_loaded(table, Status.ERROR, f"held back by the error in {', '.join(broken)}")
         plan = by_table[table]
         try:
-            return load(migration, plan, plan.span_from(dates, numbers), dry_run=dry_run).report
+            with Scratch(migration.spark):
+                return load(migration, plan, plan.span_from(dates, numbers), dry_run=dry_run).report
         except Exception as error:
             log.debug("%s failed", table, exc_info=True)
             return not_loaded(table, Status.ERROR, str(error) or repr(error))

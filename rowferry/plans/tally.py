@@ -1,45 +1,59 @@
-"""The counts that a load reports about its missing rows, taken in one pass."""
+"""The counts that a load reports about its missing rows, taken while those are staged."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.constraints import VIOLATIONS
 from rowferry.operators.lookups import UNMATCHED
+from rowferry.operators.observing import stage_counting
 from rowferry.plans.fitting import ALTERED, CUT
 
-_ROW = "_row"
+_ROWS = "_rows"
 
 
 @dataclass(frozen=True)
 class Tally:
-    rows: int
-    failed: int
-    altered_keys: int
-    unmatched_codes: dict[str, int]
-    cut_values: dict[str, int]
+    """``staged`` rows, and per column that notes a fault or a loss, how many of them have such a note."""
 
+    staged: DataFrame
+    noted: dict[str, int]
 
-def note_columns(checked: DataFrame) -> list[str]:
-    """The text columns that say what a row lost on its way, and are null if it lost nothing. None is stored."""
-    return [name for name in checked.columns if name.startswith((UNMATCHED, CUT, ALTERED))]
+    @classmethod
+    def of(cls, checked: DataFrame, kept: Column) -> "Tally":
+        """Stage those of the ``checked`` rows that are ``kept``."""
+        counted = {name: F.isnotnull(name) for name in (VIOLATIONS, *note_columns(checked))}
+        return cls(*stage_counting(checked, {_ROWS: F.lit(True), **counted}, kept))
+
+    @property
+    def rows(self) -> int:
+        return self.noted[_ROWS]
+
+    @property
+    def failed(self) -> int:
+        return self.noted[VIOLATIONS]
 
+    @property
+    def altered_keys(self) -> int:
+        return self.noted.get(ALTERED, 0)
 
-def tally(checked: DataFrame) -> Tally:
-    totals = (
-        checked.withColumn(_ROW, F.lit(""))
-        .unpivot([], [_ROW, VIOLATIONS, *note_columns(checked)], "note", "value")
-        .where("value IS NOT NULL")
-        .groupBy(F.substring_index("note", ":", 2))
-        .agg(F.count("*"), F.count_distinct("value"))
-        .collect()
-    )
-    rows = {note: count for note, count, _ in totals}
-    values = {note: count for note, _, count in totals}
-    totals = [rows.get(note, 0) for note in (_ROW, VIOLATIONS, ALTERED)]
-    return Tally(*totals, _under(UNMATCHED, values), _under(CUT, rows))
+    @property
+    def cut_values(self) -> dict[str, int]:
+        return {note.removeprefix(CUT): self.noted[note] for note in self._notes(CUT)}
 
+    def unmatched_codes(self) -> dict[str, int]:
+        """Per lookup, its distinct unmatched inputs. That takes a job, over just the staged columns that have any."""
+        if not (notes := self._notes(UNMATCHED)):
+            return {}
+        codes = self.staged.unpivot([], notes, "note", "code").where(F.isnotnull("code"))
+        counts = codes.groupBy(F.substring_index("note", ":", 2)).agg(F.count_distinct("code")).collect()
+        return {note.removeprefix(UNMATCHED): count for note, count in sorted(counts)}
 
-def _under(prefix: str, counts: dict[str, int]) -> dict[str, int]:
-    return {note.removeprefix(prefix): count for note, count in sorted(counts.items()) if note.startswith(prefix)}
+    def _notes(self, prefix: str) -> list[str]:
+        return sorted(note for note, count in self.noted.items() if count and note.startswith(prefix))
+
+
+def note_columns(checked: DataFrame) -> list[str]:
+    """The text columns that say what a row lost on its way, and are null if it lost nothing. None is stored."""
+    return [name for name in checked.columns if name.startswith((UNMATCHED, CUT, ALTERED))]

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rowferry.files import Location
 from rowferry.plans.load import load
 from rowferry.plans.migration import Migration, Plan
+from rowferry.session import Scratch
 
 
 def continuous_load(
@@ -17,7 +18,7 @@ def continuous_load(
 
     The target's keys are the only state. A key that comes again, however late or in a replayed batch, is
     already there, so it adds no row and uses up no running id. A batch reads only the keys within its own range,
-    and only the first batch after a start measures the target.
+    and only the first batch after a start measures the target. A batch leaves nothing staged behind.
     """
     previous = None
 
@@ -25,6 +26,7 @@ def continuous_load(
         nonlocal previous
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         sides = replace(migration.with_source_table(table, batch), in_batches=True)
-        previous = load(sides, plan, attempt_of=f"{query_id}-{batch_id}", after=previous).report
+        with Scratch(migration.spark):
+            previous = load(sides, plan, attempt_of=f"{query_id}-{batch_id}", after=previous).report
 
     return arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint.path)

@@ -2,18 +2,21 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowferry import Report
 from rowferry.hospital.schema import TABLES
+from rowferry.session import shared_folder
 
 
 def arrow_table(schema: str, rows: Sequence) -> pa.Table:
@@ -83,3 +86,25 @@ def plan_of(rows: DataFrame) -> str:
 
 def counts(report: Report) -> dict[str, int | None]:
     return {name: getattr(report, name) for name in ("source_rows", "missing_rows", "inserted", "skipped", "failed")}
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many Spark jobs have been started inside the block."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def started() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+    context.addJobTag(tag)
+    try:
+        yield started
+    finally:
+        context.removeJobTag(tag)
+
+
+def staged_tables(spark: SparkSession) -> set[str]:
+    """The names of the tables and checkpoints in the session's shared folder."""
+    folders = [Path(urlparse(folder).path) for folder in (shared_folder(spark), spark.sparkContext.getCheckpointDir())]
+    return {path.name for folder in folders for pattern in ("run-*/", "rdd-*/") for path in folder.glob(pattern)}
