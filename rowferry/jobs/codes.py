@@ -7,13 +7,16 @@ from rowferry.functions.columns import aliased, one_row_each
 from rowferry.functions.numbers import exact_sum
 from rowferry.functions.text import null_if_empty
 from rowferry.hospital import orders
+from rowferry.hospital.code_lists import TARGET_LISTS
 from rowferry.hospital.dataset import open_hospital
+from rowferry.hospital.normalised import code_lists
 from rowferry.hospital.recipes import CHARGES
 from rowferry.operators.frames import for_every_label, stack
 from rowferry.operators.grouping import join_sorted
 from rowferry.operators.joins import missing_from
 from rowferry.operators.lookups import CodeBook
 from rowferry.operators.profiling import commonest, weighted_count
+from rowferry.session import stage_as_table
 
 CODED_CHARGE_COLUMNS = ("icode", "income", "dep_code", "doctor", "staff")
 # The column of an order line that each list translates.
@@ -36,6 +39,25 @@ def translate_charge_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return translated.select("t_order_id", *rules, null_if_empty(F.concat_ws(",", *lost)).alias("lost_columns"))
 
 
+def stale_translations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the codes of loaded charges that the target's present code tables would translate differently.
+
+    The code map has the lists with which the charges were loaded. No rerun repairs these, since loads only insert.
+    """
+    hospital = open_hospital(spark, data_dir, output_dir)
+    rules = {name: CHARGES.columns[name] for name in CODED_CHARGE_COLUMNS}
+    present = stage_as_table(code_lists(hospital.source, "target", TARGET_LISTS))
+    loaded = hospital.target.read(CHARGES.target.name).select("idr").where(F.col("idr") != "").distinct()
+    lines = hospital.source.read("t_order").withColumnRenamed("t_order_id", "idr").join(loaded, "idr", "left_semi")
+    for age, book in {"old": hospital.codes, "new": CodeBook(present)}.items():
+        lines = book.translate(lines, **{f"{age}_{name}": rule for name, rule in rules.items()})
+
+    both = {name: {"old_value": f"old_{name}", "new_value": f"new_{name}"} for name in rules}
+    changes = lines.select("idr", one_row_each("column_name", both)).where("old_value IS DISTINCT FROM new_value")
+    kind = F.when(F.isnull("old_value"), "gained").when(F.isnull("new_value"), "lost").otherwise("changed")
+    return changes.withColumn("change_kind", kind)
+
+
 def unmatched_lookup_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, per lookup, the unloaded order lines and the codes that it would fail to translate.
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from rowferry.catalogue import all_jobs
+from rowferry.jobs.codes import stale_translations
 from tests.support import bag, code_lists, hospital_folder
 
 FIRST, NOON, LATER = datetime(2024, 1, 1), datetime(2024, 6, 1, 12), datetime(2024, 6, 1, 13)
@@ -248,3 +249,24 @@ def small_hospital(spark, tmp_path_factory) -> str:
 def test_a_report_gives_the_rows_worked_out_by_hand(spark, small_hospital, name):
     chosen, *rows = EXPECTED[name]
     assert bag(all_jobs()[name](spark, small_hospital).where(chosen)) == bag(rows)
+
+
+def test_stale_translations_name_each_code_of_a_loaded_charge_that_would_change(spark, tmp_path):
+    lines = [("kept", "a", "s"), ("listed", "b", None), ("unloaded", "b", "s")]
+    present = [("s_drugitems", "a", "A", None), ("s_drugitems", "b", None, "9"), ("doctor", "s", "D2", None)]
+    data_dir = hospital_folder(
+        tmp_path,
+        t_order=[dict(zip(["t_order_id", "b_item_id", "order_staff_order"], line)) for line in lines],
+        target_row=[{"target_table": "opitemrece", "key1": key} for key in ("kept", "kept", "listed")],
+        code_map=code_lists(icode={"a": "A"}, doctor={"s": "D1"}, officer={"D1": "one", "D2": "two"}),
+        normalised_row=[dict(zip(["origin_table", "ref_id", "value1", "value2"], row)) for row in present],
+    )
+
+    assert bag(stale_translations(spark, data_dir)) == bag(
+        [
+            ("kept", "doctor", "D1", "D2", "changed"),
+            ("kept", "staff", "one", None, "lost"),
+            ("listed", "icode", "b", None, "lost"),
+            ("listed", "income", None, "9", "gained"),
+        ]
+    )

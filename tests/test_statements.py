@@ -17,6 +17,7 @@ TESTED_ELSEWHERE = {
     "approx_key_overlap",
     "approx_missing_rows",
     "approx_text_lengths",
+    "concurrent_loads",
     "duplicate_patient_clusters",
     "extract_source_period",
     "family_load_order",
