@@ -11,7 +11,7 @@ from rowferry.llm import jobs
 from rowferry.llm.exact_dedup import drop_exact_duplicates
 from rowferry.llm.language_id import drop_rejected
 from rowferry.llm.simhash import drop_near_duplicates
-from rowferry.session import stage_as_table
+from rowferry.session import Scratch, stage_as_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stage_as_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again.
+
+    A stage's input and working tables are removed as soon as its result is written, so only the last result remains.
+    """
+
+    def through(stages: list) -> DataFrame:
+        if not stages:
+            return jobs.read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        with Scratch(spark) as scratch:
+            return scratch.keep(stage_as_table(stage(spark, through(earlier), sf_dir)))
+
+    return through(STAGES)

@@ -8,6 +8,7 @@ never merge two different texts. Only the texts of hits are ever shuffled.
 Texts are equal if they are identical after lower-casing A-Z. Null equals empty, and any length is compared whole.
 Every row is a document of its own, also if its id is null or it repeats another row. Files must not change once
 they have been read.
+An empty table gives an empty result, and further columns, whatever their names, do no harm.
 """
 
 import re
@@ -26,12 +27,13 @@ from rowferry.functions.columns import aliased
 from rowferry.llm.corpus import text_or_empty
 from rowferry.operators.frames import stack
 from rowferry.operators.salting import attach_measured, attach_salted
-from rowferry.session import DISK_BACKED_STATE, Scratch, new_run_folder, overridden, stage_as_table
+from rowferry.session import DISK_BACKED_STATE, Scratch, overridden, stage_as_table, working_folder
 from rowferry.sources.commits import CommitTable
 
 _STATE_SETTINGS = {
     **DISK_BACKED_STATE,
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
     # Otherwise every partition of the state reserves megabytes of local disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
@@ -73,7 +75,9 @@ class ExactDedup:
         state = state.agg(*aliased(first=first, seen=F.count("*")))
 
         writer = stack([arrivals, state.where("seen > 1")]).writeStream.outputMode("update").foreachBatch(self._record)
-        with overridden(self.spark, _STATE_SETTINGS):
+        # A stream that stops by itself closes its stores at once, instead of leaving them to the jobs that follow.
+        closing = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"} if trigger.get("availableNow") else {}
+        with overridden(self.spark, _STATE_SETTINGS | closing):
             return writer.option("checkpointLocation", f"{self.state_dir}/stream").trigger(**trigger).start()
 
     def catch_up(self) -> "ExactDedup":
@@ -123,15 +127,15 @@ class ExactDedup:
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         """Commit, once, what each row of a batch duplicates. A batch holds its rows and the state entries they hit."""
-        with Scratch(self.spark) as scratch:
-            batch = scratch.stage(batch)
+        with Scratch(self.spark):
+            batch = stage_as_table(batch)
             entries = batch.where(F.isnotnull("first")).select("digest", F.col("first.locator").alias("first"))
             arrivals = batch.where(F.isnull("first")).select("id", "locator", "sha256", "digest")
             rows = attach_measured(arrivals, entries, ["digest"], "left", "locator")
-            rows = scratch.stage(rows.select("id", "locator", "sha256", F.coalesce("first", "locator").alias("first")))
+            rows = stage_as_table(rows.select("id", "locator", "sha256", F.coalesce("first", "locator").alias("first")))
 
             hits = rows.where("first != locator").select("locator", "first")
-            texts = scratch.stage(self._fetch(hits.select(F.explode(F.array("locator", "first")).alias("locator"))))
+            texts = stage_as_table(self._fetch(hits.select(F.explode(F.array("locator", "first")).alias("locator"))))
             originals = texts.toDF("first", "original")
             compared = attach_salted(hits, originals, ["first"], "left", "locator").join(texts, "locator")
             collisions = compared.where("text IS DISTINCT FROM original")
@@ -152,7 +156,7 @@ class ExactDedup:
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Of each text the one row with the largest id, whole. Rows that are not a Parquet table yet are made one."""
-    spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession)
+    spark, folder = docs.sparkSession, working_folder(docs.sparkSession)
     if (table := _table_behind(docs)) is None:
         docs.write.parquet(table := f"{folder}/documents")
     return ExactDedup(spark, table, folder, id_column=id_column, text_column=text_column).catch_up().survivors()

@@ -3,34 +3,33 @@
 Every ``work`` function takes Arrow data and returns its output as columns by name.
 """
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from pathlib import Path
+from functools import partial
 from typing import TypeVar
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowferry.files import Location
 from rowferry.llm.arrays import bounded_slices
-from rowferry.session import new_run_folder
+from rowferry.shipping import supply_package
 
 T = TypeVar("T")
 Columns = Mapping[str, object]
 
 SLICE_BYTES = 2**19
 
-_PACKAGE = Path(__file__).parent.parent
-_supplied: WeakSet[SparkContext] = WeakSet()
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# In a Python worker: by what makes it, each tool with its argument; and the makers that the running task has asked for.
+_tools: dict[Callable, tuple[object, object]] = {}
+_used_tools: set[Callable] = set()
 
 
 def map_slices(
@@ -44,7 +43,7 @@ def map_slices(
             for part in _slices(batch, slice_bytes):
                 yield pa.RecordBatch.from_pydict(work(part), fields)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(partial(_run_and_tidy, run), schema)
 
 
 def stream_slices(
@@ -62,7 +61,7 @@ def stream_slices(
                 omitted = {field.name: pa.nulls(count, field.type) for field in fields if field.name not in columns}
                 yield pa.RecordBatch.from_pydict({**columns, **omitted}, fields)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(partial(_run_and_tidy, run), schema)
 
 
 def map_texts(rows: DataFrame, text: Column, work: Callable[[str | None], tuple], schema: str) -> Column:
@@ -115,7 +114,7 @@ def map_small_groups(rows: DataFrame, by: str, work: Callable[[pa.Table], Column
         if unfinished:
             yield pa.RecordBatch.from_pydict(work(pa.Table.from_batches(unfinished)), fields)
 
-    return rows.repartition(by).sortWithinPartitions(by).mapInArrow(run, schema)
+    return rows.repartition(by).sortWithinPartitions(by).mapInArrow(partial(_run_and_tidy, run), schema)
 
 
 def sum_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
@@ -128,7 +127,8 @@ def sum_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], s
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"cell": cells, "count": counts[cells]}, fields)
 
-    sums = rows.mapInArrow(run, schema).groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    counted = rows.mapInArrow(partial(_run_and_tidy, run), schema)
+    sums = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     total = np.zeros(size, np.int64)
     total[sums["cell"].to_numpy()] = sums["count"].to_numpy()
     return total
@@ -144,6 +144,15 @@ def lent(spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
         shared.unpersist()
 
 
+def worker_tool(make: Callable[..., T], argument: object) -> T:
+    """``make(argument)``, which a Python worker keeps from task to task until it runs one that does without it."""
+    made_for, tool = _tools.get(make, (None, None))
+    if made_for is not argument:
+        _tools[make] = argument, tool if made_for == argument else make(argument)
+    _used_tools.add(make)
+    return _tools[make][1]
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
@@ -163,19 +172,22 @@ def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    _supply_package(rows.sparkSession)
+    """Ship the code, and bound the session's Arrow batches unless its owner has set that bound.
+
+    Each running task holds a batch twice outside the JVM's heap and again in Python. At Spark's default of 64 MB that
+    is several hundred megabytes for an executor of two cores, although ``work`` only ever wants a slice.
+    """
+    spark = rows.sparkSession
+    supply_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _supply_package(spark: SparkSession) -> None:
-    """Hand the library's code to the executors once, so that it need not be installed on them."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    location = Location(spark, f"{new_run_folder(spark)}.zip")
-    location.write_new(content.getvalue())
-    spark.sparkContext.addPyFile(location.path)
-    _supplied.add(spark.sparkContext)
+def _run_and_tidy(run: Callable[[Iterator], Iterator], batches: Iterator) -> Iterator:
+    """After a task, its worker holds only the tools that the task has used, and no memory that Arrow has freed."""
+    _used_tools.clear()
+    yield from run(batches)
+    for unused in _tools.keys() - _used_tools:
+        del _tools[unused]
+    pa.default_memory_pool().release_unused()

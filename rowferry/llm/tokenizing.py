@@ -3,12 +3,12 @@
 Ids are an ``array<int>``, or *packed*: one binary value of little-endian unsigned 32-bit integers, which is what
 training jobs read. A null text is an empty one and has no ids, and null ids decode to an empty text. Texts of any
 length are encoded whole. Every input row gives one output row, also if its id is null or it repeats another row.
+An empty table gives an empty result, and further columns, whatever their names, do no harm.
 
-Each Python worker keeps its transducer from task to task, within a fixed bound on its size.
+Each Python worker keeps its transducer from task to task, within a fixed bound on its size, and lets go of it
+when it turns to other work.
 """
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from rowferry.functions.columns import aliased
 from rowferry.llm.bpe import Encoder, StreamDecoder, Vocabulary
 from rowferry.llm.corpus import ids_and_texts
-from rowferry.llm.tasks import Columns, map_slices, type_of
+from rowferry.llm.tasks import Columns, map_slices, type_of, worker_tool
 
 _IDS_AT_ONCE = 4096
 
@@ -27,7 +27,7 @@ def encode_texts(
     """Per row: its id and its ``token_ids``."""
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        encoded = _encoder(vocabulary).encode_all(batch["text"].to_pylist())
+        encoded = worker_tool(Encoder, vocabulary).encode_all(batch["text"].to_pylist())
         return {"id": batch["id"], "token_ids": [ids if packed else np.frombuffer(ids, "<i4") for ids in encoded]}
 
     texts = ids_and_texts(docs, id_column, text_column)
@@ -41,7 +41,7 @@ def decode_ids(
     """Per row: its id and the ``decoded`` text. The ids may be packed or not."""
 
     def decode(batch: pa.RecordBatch) -> Columns:
-        decoder = _decoder(vocabulary)
+        decoder = worker_tool(StreamDecoder, vocabulary)
         return {"id": batch["id"], "decoded": [_decode(decoder, ids or []) for ids in batch["ids"].to_pylist()]}
 
     encoded = rows.select(*aliased(id=id_column, ids=ids_column))
@@ -54,7 +54,8 @@ def round_trip(
     """Per row: its id, its packed ``token_ids`` and the text ``decoded`` from them, in one pass."""
 
     def encode_and_decode(batch: pa.RecordBatch) -> Columns:
-        encoded, decoder = _encoder(vocabulary).encode_all(batch["text"].to_pylist()), _decoder(vocabulary)
+        encoded = worker_tool(Encoder, vocabulary).encode_all(batch["text"].to_pylist())
+        decoder = worker_tool(StreamDecoder, vocabulary)
         return {"id": batch["id"], "token_ids": encoded, "decoded": [_decode(decoder, ids) for ids in encoded]}
 
     texts = ids_and_texts(docs, id_column, text_column)
@@ -63,17 +64,6 @@ def round_trip(
 
 
 def _decode(decoder: StreamDecoder, ids: bytes | list[int]) -> str:
-    if isinstance(ids, bytes):
-        ids = np.frombuffer(ids, "<u4").tolist()
-    parts = [decoder.feed(ids[start : start + _IDS_AT_ONCE]) for start in range(0, len(ids), _IDS_AT_ONCE)]
-    return "".join(parts) + decoder.finish()
-
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> Encoder:
-    return Encoder(vocabulary)
-
-
-@lru_cache(maxsize=1)
-def _decoder(vocabulary: Vocabulary) -> StreamDecoder:
-    return StreamDecoder(vocabulary)
+    ids = np.frombuffer(ids, "<u4") if isinstance(ids, bytes) else np.array(ids, object)
+    parts = [decoder.feed(ids[start : start + _IDS_AT_ONCE].tolist()) for start in range(0, len(ids), _IDS_AT_ONCE)]
+    return "".join([*parts, decoder.finish()])
