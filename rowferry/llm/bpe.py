@@ -4,7 +4,7 @@ import base64
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
@@ -12,9 +12,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from rowferry.llm.arrays import ranges, starts_of
+from rowferry.llm.pieces import PIECES_AT_ONCE, Splitter
 
 # Cuts text into the pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -140,7 +140,7 @@ class Transducer:
         self._lengths = [len(token or b"") for token in vocabulary.tokens]
         self._max_transitions = max_transitions
         self._table = _Transitions()
-        self._merged = lru_cache(_REMEMBERED_MERGES)(self._merge)
+        self._merged = lru_cache(_REMEMBERED_MERGES)(partial(_merge, self._ranks))
 
     def encode(self, piece: bytes) -> bytes:
         """The packed ids of one piece."""
@@ -169,7 +169,7 @@ class Transducer:
             going_on = symbols[positions] != _END
             running, positions, states = running[going_on], positions[going_on] + 1, states[going_on]
         for piece, position, pending in zip(running, positions, [self._table.pending[state] for state in states]):
-            output = self._run(pending, symbols[position : ends[piece]].tolist())
+            output = self._run(pending, memoryview(symbols[position : ends[piece]]))
             ids[written[piece] : written[piece] + len(output)] = output
             written[piece] += len(output)
         return ids[ranges(starts, written - starts)], written - starts
@@ -181,8 +181,8 @@ class Transducer:
         state = self._table.state(pending)
         return self._table.take(self._table.find(state, symbol) or self._compile(state, symbol))
 
-    def _run(self, pending: bytes, symbols: list[int]) -> list[int]:
-        ids = []
+    def _run(self, pending: bytes, symbols: Sequence[int]) -> array:
+        ids = array("i")
         for symbol in symbols:
             output, pending = self.step(pending, symbol)
             ids += output
@@ -208,44 +208,58 @@ class Transducer:
         agreed = () if alive[0] == 0 else commonprefix([self._merged(pending[:start]) for start in alive])
         return self._table.add(state, symbol, agreed, pending[sum(map(self._lengths.__getitem__, agreed)) :])
 
-    def _merge(self, pending: bytes) -> tuple[int, ...]:
-        """The ids of a few bytes that nothing follows. The leftmost pair of lowest rank merges first."""
-        parts, rank_of = [pending[position : position + 1] for position in range(len(pending))], self._ranks.get
-        ranks = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            place = ranks.index(lowest)
-            parts[place] += parts.pop(place + 1)
-            del ranks[place]
-            if place:
-                ranks[place - 1] = rank_of(parts[place - 1] + parts[place], _NO_MERGE)
-            if place < len(ranks):
-                ranks[place] = rank_of(parts[place] + parts[place + 1], _NO_MERGE)
-        return tuple(map(rank_of, parts))
+
+def _merge(token_ranks: dict[bytes, int], pending: bytes) -> tuple[int, ...]:
+    """The ids of a few bytes that nothing follows. The leftmost pair of lowest rank merges first."""
+    parts, rank_of = [pending[position : position + 1] for position in range(len(pending))], token_ranks.get
+    ranks = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
+    while ranks and (lowest := min(ranks)) != _NO_MERGE:
+        place = ranks.index(lowest)
+        parts[place] += parts.pop(place + 1)
+        del ranks[place]
+        if place:
+            ranks[place - 1] = rank_of(parts[place - 1] + parts[place], _NO_MERGE)
+        if place < len(ranks):
+            ranks[place] = rank_of(parts[place] + parts[place + 1], _NO_MERGE)
+    return tuple(map(rank_of, parts))
 
 
 class Encoder:
-    """Encodes whole texts. Nothing is taken for a special token."""
+    """Encodes whole texts, a bounded number of pieces at a time. Nothing is taken for a special token."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._transducer = Transducer(vocabulary)
-        self._splitter = regex.compile(vocabulary.pattern)
+        self._splitter = Splitter(vocabulary.pattern)
 
     def encode(self, text: str) -> bytes:
         """The packed ids."""
         return self.encode_all([text])[0]
 
     def encode_all(self, texts: Sequence[str]) -> list[bytes]:
-        """The packed ids of each text. A piece goes through the transducer once, however often the texts hold it."""
+        """The packed ids of each text."""
+        encoded, waiting, count = [[] for _ in texts], [], 0
+        for text, output in zip(texts, encoded):
+            for pieces in self._splitter.pieces(text):
+                waiting.append((pieces, output))
+                if (count := count + len(pieces)) >= PIECES_AT_ONCE:
+                    self._encode_into(waiting)
+                    waiting, count = [], 0
+        self._encode_into(waiting)
+        return [b"".join(output) for output in encoded]
+
+    def _encode_into(self, runs: Sequence[tuple[list[str], list[bytes]]]) -> None:
+        """Add the ids of each run of pieces to its output. Each distinct piece goes through the transducer once."""
         pieces, piece_bounds = [], [0]
-        for text in texts:
-            pieces += self._splitter.findall(text, concurrent=False)
+        for run, _ in runs:
+            pieces += run
             piece_bounds.append(len(pieces))
         coded = pa.array(pieces, pa.large_binary()).dictionary_encode()
         distinct_ids, counts = self._transducer.encode_all(coded.dictionary)
         codes = coded.indices.to_numpy()
         ids = distinct_ids[ranges(starts_of(counts)[codes], counts[codes])]
         id_bounds = np.append(0, np.cumsum(counts[codes]))[piece_bounds]
-        return [ids[start:end].tobytes() for start, end in pairwise(id_bounds.tolist())]
+        for (_, output), (start, end) in zip(runs, pairwise(id_bounds.tolist())):
+            output.append(ids[start:end].tobytes())
 
 
 class StreamDecoder:

@@ -1,6 +1,8 @@
 import codecs
 import hashlib
 import os
+import sys
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +14,8 @@ from hypothesis import strategies as st
 
 from rowferry.llm import jobs
 from rowferry.llm.bpe import Encoder, StreamDecoder, Transducer, Vocabulary
-from rowferry.llm.tokenizing import decode_ids, encode_texts
+from rowferry.llm.pieces import Splitter
+from rowferry.llm.tokenizing import decode_ids, encode_texts, round_trip
 from tests.llm.support import TEXTS, prose, rows_of, with_clashing_columns
 from tests.support import bag
 
@@ -115,6 +118,44 @@ def test_odd_rows_survive_the_round_trip(frame, vocabulary, is_packed):
     assert bag(decode_ids(encoded, vocabulary)) == bag([(doc_id, text or "") for doc_id, text in rows])
 
 
+def test_odd_rows_are_encoded_and_decoded_in_one_pass(frame, vocabulary, encoders):
+    rows = [(1, None), (2, ""), (3, "twin"), (3, "twin"), (None, " \x00\r\n"), (4, "\U0001f600世 " * 50_000)]
+
+    both = round_trip(with_clashing_columns(frame(TEXTS, rows)).coalesce(1), vocabulary)
+
+    filled = [(doc_id, text or "") for doc_id, text in rows]
+    assert bag(both) == bag([(doc_id, packed(encoders[1].encode_ordinary(text)), text) for doc_id, text in filled])
+
+
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\p{M}", r"\s"])
+def test_every_code_point_is_in_the_class_that_the_library_has_it_in(pattern):
+    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    library = library_encoding(Vocabulary(BYTES, pattern))
+
+    matched = "".join(piece for pieces in Splitter(pattern).pieces(everything) for piece in pieces)
+
+    assert set(matched) ^ set(library.decode(library.encode_ordinary(everything))) == set()
+
+
+def test_letters_that_are_newer_than_the_library_are_cut_as_it_cuts_them(encoders):
+    own, library = encoders
+    text = "".join(f" the{letter}'s {letter}1 .{letter}." for letter in "\u088f\u0c5c\ua7ce\U00011de0\U000323b0")
+    assert own.encode(text) == packed(library.encode_ordinary(text))
+
+
+def test_a_long_text_takes_little_memory_beyond_its_ids(encoders, monkeypatch):
+    for module in ("bpe", "pieces"):
+        monkeypatch.setattr(f"rowferry.llm.{module}.PIECES_AT_ONCE", 1000)
+    (own, library), text = encoders, "one more  line,\n" * 40_000
+
+    tracemalloc.start()
+    ids = own.encode(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    assert ids == packed(library.encode_ordinary(text)) and peak < 2.5 * len(ids)
+
+
 def test_null_and_unknown_ids_decode_to_nothing_and_to_a_replacement(frame):
     rows = frame("doc_id bigint, token_ids array<int>", [(1, None), (2, [97, 999, None, -1])])
     assert bag(decode_ids(rows, Vocabulary(BYTES))) == bag([(1, ""), (2, "a" + "\ufffd" * 3)])
