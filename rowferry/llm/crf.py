@@ -32,6 +32,13 @@ class ChainCrf:
             tags[start:end] = viterbi(emissions[start:end], self.transitions)
         return tags
 
+    def settled(self, emissions: np.ndarray) -> int:
+        """How many leading tokens can be decoded whatever follows: up to the last that is outside between any tags."""
+        moves = self.transitions
+        through = moves[:, :, None] + moves[None]
+        best_gain = (through[:, BEGIN:] - through[:, [OUTSIDE]]).max(axis=(0, 2))
+        return int(np.flatnonzero((emissions + best_gain).max(axis=1) < 0).max(initial=-1)) + 1
+
     def _open_stretches(self, emissions: np.ndarray) -> Iterator[tuple[int, int]]:
         """A run of tagged tokens is on the best path only if it gains something over leaving them all outside.
 

@@ -5,13 +5,15 @@ Together with made-up examples of the forms that no pattern describes, that samp
 tags every token of every text as the beginning of a secret, inside one or outside, from its shape, its neighbours
 and what kind of file it is in. A tagged span that adds something to the base spans is reported as ``tagged``.
 
-A null or empty text has no spans. Texts of any length are read whole. Every input row gives one output row, also
-if its id is null or it repeats another row. With an empty corpus the field learns from the made-up examples alone.
+A null or empty text has no spans. Texts of any length are read whole, a long one in parts. Every input row gives one
+output row, also if its id is null or it repeats another row. An empty table gives an empty result, and a field that has
+learned from the made-up examples alone. Further columns, whatever their names, are ignored.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from rowferry.functions.columns import aliased
 from rowferry.llm.corpus import lottery, text_or_empty
 from rowferry.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf, tagged_runs, train_crf
 from rowferry.llm.secret_examples import Example, made_up_examples
-from rowferry.llm.secret_tokens import Tokens
+from rowferry.llm.secret_tokens import Tokens, parts_of
 from rowferry.llm.tasks import Columns, map_slices, type_of
 
 # By kind: the pattern, whose last group is the secret itself, and how long that must be. A span is the whole match.
@@ -38,6 +40,7 @@ _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in BASE_
 # Every base match of a kind holds one of these, which are far cheaper to look for.
 _HINTS = {"assign": (":", "="), "access": ("AKIA",), "hex": ("",)}
 _NEVER = -1e4
+_CHARS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -49,10 +52,10 @@ class SecretTagger:
 
     def tag(self, texts: Sequence[str], paths: Sequence[str | None]) -> list[list[tuple[int, int]]]:
         """For each text, the start and end of each tagged span."""
+        if len(texts) == 1:
+            return [self.tag_in_parts(texts[0], paths[0])]
         tokens = Tokens(texts, paths)
-        emissions = self.field.emissions(tokens.features(self.known_endings))
-        emissions[tokens.is_break] = _NEVER
-        firsts, lasts = tagged_runs(self.field.decode(emissions))
+        firsts, lasts = tagged_runs(self.field.decode(self._emissions(tokens)))
         files = np.searchsorted(tokens.file_starts, tokens.starts[firsts], "right") - 1
         starts, ends = tokens.starts[firsts] - tokens.file_starts[files], tokens.ends[lasts] - tokens.file_starts[files]
         spans = [[] for _ in texts]
@@ -60,6 +63,28 @@ class SecretTagger:
             spans[file].append((start, end))
         return spans
 
+    def tag_in_parts(self, text: str, path: str | None, size: int = _CHARS_AT_ONCE) -> list[tuple[int, int]]:
+        """The same spans for one text of any length, which is worked on about ``size`` characters at a time."""
+        counts = None
+        if len(text) > size:
+            counts = sum(tokens.marks()[:, own].sum(axis=1) for tokens, own, _ in parts_of(text, path, size))[:, None]
+        spans, emissions, bounds = [], np.zeros((0, 2), np.float32), np.zeros((0, 2), np.int64)
+        for part in chain(parts_of(text, path, size, counts), [None]):
+            if part:
+                tokens, own, shift = part
+                emissions = np.concatenate([emissions, self._emissions(tokens)[own]])
+                bounds = np.concatenate([bounds, np.column_stack([tokens.starts[own], tokens.ends[own]]) + shift])
+            settled = self.field.settled(emissions) if part else len(emissions)
+            firsts, lasts = tagged_runs(self.field.decode(emissions[:settled]))
+            spans += zip(bounds[firsts, 0].tolist(), bounds[lasts, 1].tolist())
+            emissions, bounds = emissions[settled:], bounds[settled:]
+        return spans
+
+    def _emissions(self, tokens: Tokens) -> np.ndarray:
+        emissions = self.field.emissions(tokens.features(self.known_endings))
+        emissions[tokens.is_break] = _NEVER
+        return emissions
+
 
 def train_secret_tagger(
     docs: DataFrame,
@@ -123,7 +148,7 @@ def find_secrets(
         return {"id": batch["id"], "spans": list(map(_all_spans, texts, tagger.tag(texts, batch["path"].to_pylist())))}
 
     schema = f"id {type_of(files, 'id')}, spans array<struct<kind: string, start: bigint, end: bigint, base: boolean>>"
-    return map_slices(files, scan, schema, slice_bytes=2**18).toDF(id_column, "spans")
+    return map_slices(files, scan, schema, slice_bytes=_CHARS_AT_ONCE).toDF(id_column, "spans")
 
 
 def base_matches(text: str) -> Iterator[tuple[str, re.Match]]:

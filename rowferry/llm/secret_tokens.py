@@ -1,8 +1,9 @@
 """Tokens and their features for tagging secrets, worked out for many files at once."""
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, cached_property
 from pathlib import PurePosixPath
 
 import numpy as np
@@ -22,6 +23,8 @@ WORD_OFFSETS, SHAPE_OFFSETS = (-4, -3, -2, -1, 0, 1), (-1, 0, 1)
 
 # Files are joined by enough NULs that no token sees another file.
 _BREAK = "\0" * -min(WORD_OFFSETS)
+# A character that is in no value, and the token after it.
+_BETWEEN_VALUES = re.compile(r"[^\w+./-]\s*+(?:[^\W_]++|\S)?")
 _OTHER_LETTER, _OTHER_SYMBOL, _SPACE = 128, 129, ord(" ")
 _LOWER, _UPPER, _DIGIT, _NOT_HEX, _FOREIGN = 1, 2, 4, 8, 16
 # A word is known by its last few characters, so that "dbPassword" is a "password".
@@ -59,9 +62,15 @@ class Tokens:
         starts, ends: Where each token lies in the joined files.
         file_starts: Where each file begins there.
         is_break: Marks the tokens that no span may include.
+
+    Args:
+        file_counts: For a text that is only a part of its file: the sums of the ``marks`` over the whole file.
     """
 
-    def __init__(self, texts: Sequence[str], paths: Sequence[str | None]) -> None:
+    def __init__(
+        self, texts: Sequence[str], paths: Sequence[str | None], file_counts: np.ndarray | None = None
+    ) -> None:
+        self._file_counts = file_counts
         joined = _BREAK.join([_BREAK * 2, *texts, _BREAK])
         self.file_starts = starts_of(np.array([len(text) + len(_BREAK) for text in texts])) + 3 * len(_BREAK)
         self._file_types = np.array([_file_type(path) for path in paths])
@@ -80,6 +89,10 @@ class Tokens:
         last_eight = np.ndarray(len(lowered) - 7, "<u8", lowered, strides=(1,))[self.ends - 8]
         return last_eight >> (64 - 8 * np.minimum(self.ends - self.starts, _ENDING_CHARS)).astype(np.uint64)
 
+    def marks(self) -> np.ndarray:
+        """The three rows that describe a file by their sums: whether a token is real, is syntax, and looks random."""
+        return np.stack([~self.is_break, _IS_SYNTAX[self._chars[self.starts]], self._switches > 3])
+
     def features(self, known_endings: np.ndarray) -> Iterator[np.ndarray]:
         """For each template, each token's index into a table of ``feature_count(known_endings)`` weights."""
         offset = 0
@@ -90,6 +103,12 @@ class Tokens:
     def feature_count(self, known_endings: np.ndarray) -> int:
         return int(sum(size for _, size in self._templates(known_endings)))
 
+    @cached_property
+    def _switches(self) -> np.ndarray:
+        """Random strings switch between lower case, upper case and digits far more often than words do."""
+        case = self._flags & (_LOWER | _UPPER | _DIGIT)
+        return np.add.reduceat(self._continues & (case[1:] != case[:-1]), self.starts, dtype=np.int32)
+
     def _templates(self, known_endings: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         """Each template's values, and how many different ones it has."""
         words = pc.index_in(pa.array(self.endings()), pa.array(known_endings)).fill_null(len(known_endings))
@@ -103,9 +122,7 @@ class Tokens:
         for offset in SHAPE_OFFSETS:
             yield np.roll(shape, -offset), _LENGTHS * 2 * _FOREIGN
 
-        # Random strings switch between lower case, upper case and digits far more often than words do.
-        case = self._flags & (_LOWER | _UPPER | _DIGIT)
-        switches = np.add.reduceat(self._continues & (case[1:] != case[:-1]), self.starts, dtype=np.int32)
+        switches = self._switches
         yield _SWITCH_CLASS.take(switches, mode="clip") * _LENGTHS + length, _SWITCHES * _LENGTHS
 
         # A value is a run of tokens that nothing but joining symbols part, such as base 64 or "prefix_random".
@@ -121,13 +138,33 @@ class Tokens:
 
         file_firsts = np.searchsorted(self.starts, self.file_starts - len(_BREAK))
         file_tokens = np.diff(file_firsts, append=len(self.starts))
-        own_tokens = np.maximum(np.add.reduceat(~self.is_break, file_firsts, dtype=np.int64), 1)
-        for counted in (_IS_SYNTAX[first_char], switches > 3):
-            density = np.digitize(np.add.reduceat(counted, file_firsts, dtype=np.int64) / own_tokens, _DENSITY_EDGES)
+        if (counts := self._file_counts) is None:
+            counts = np.add.reduceat(self.marks(), file_firsts, axis=1, dtype=np.int64)
+        for counted in counts[1:]:
+            density = np.digitize(counted / np.maximum(counts[0], 1), _DENSITY_EDGES)
             classes = len(_DENSITY_EDGES) + 1
             yield np.repeat(self._file_types * classes + density, file_tokens), (len(FILE_TYPES) + 1) * classes
 
 
+def parts_of(
+    text: str, path: str | None, size: int, file_counts: np.ndarray | None = None
+) -> Iterator[tuple[Tokens, slice, int]]:
+    """A long file in parts of about ``size``: their tokens, the part's own among those, and what to add to offsets.
+
+    A part ends between two values and comes with the neighbours of its own tokens, which therefore have the same
+    features as in the whole file.
+    """
+    start = context = 0
+    while start < len(text):
+        cut = _BETWEEN_VALUES.search(text, start + size)
+        end, reach = cut.span() if cut else (len(text), len(text))
+        tokens = Tokens([text[context:reach]], [path], file_counts)
+        shift = context - int(tokens.file_starts[0])
+        first, last = np.searchsorted(tokens.starts, [start - shift, end - shift])
+        yield tokens, slice(first, last), shift
+        start, context = end, max(int(tokens.starts[max(last + min(WORD_OFFSETS), 0)]) + shift, context)
+
+
 def _file_type(path: str | None) -> int:
     ending = PurePosixPath(path).name.rpartition(".")[2].lower() if path else None
     return next((index for index, endings in enumerate(FILE_TYPES, 1) if ending in endings), 0)

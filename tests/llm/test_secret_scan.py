@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from itertools import pairwise, product
 from random import Random
 from string import ascii_letters, digits
@@ -51,6 +52,30 @@ def test_base_spans_match_the_plain_patterns_on_jumbled_text():
         assert sorted(found, key=lambda span: span[1]) == plain_spans(text)
 
 
+@pytest.mark.parametrize("size", [1, 37, 5000])
+def test_a_text_that_is_tagged_in_parts_has_the_same_spans(tagger, size):
+    random = Random(size)
+    values = ["".join(random.choices(ascii_letters + digits + "+/_", k=30)) for _ in range(12)]
+    parts = [*values, "Bearer ", "DB_PWD=", '"key": "', "\0", "é", " \n", ";", *(prose(n, 3) + " " for n in range(9))]
+    text = "".join(random.choices(parts, k=250))
+
+    whole, _ = tagger.tag([text, ""], ["a.env", None])
+
+    assert tagger.tag_in_parts(text, "a.env", size) == whole and len(whole) > 5
+
+
+def test_a_long_text_takes_less_memory_than_it_has_characters(tagger):
+    text = f"{prose(1, 2000)} " * 100
+    tagger.tag(["warm"], [None])
+
+    tracemalloc.start()
+    tagger.tag_in_parts(text, None, size=10_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    assert peak < len(text)
+
+
 def test_unseen_secrets_that_no_pattern_finds_are_tagged(tagger):
     frames = ["use ghp_@ to push", "Authorization: Bearer @", "DB_PWD=@", "redis://app:@@cache.example/0"]
     frames += ["signing_key: @"]
