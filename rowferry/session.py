@@ -1,5 +1,6 @@
 """The Spark session, its shared working folder, and running independent actions side by side."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -130,7 +131,7 @@ class Scratch:
 
     def __exit__(self, *error: object) -> None:
         self._innermost.reset(self._token)
-        kept = {folder for folder in self._made if _folder_name(folder) in self._kept}
+        kept = {folder for folder in self._made if folder.rpartition("/")[2] in self._kept}
         self.adopt(*kept)
         for folder in self._made - kept:
             system, path = Location(self._spark, folder).resolve()
@@ -142,12 +143,10 @@ class Scratch:
         if block := cls._innermost.get():
             block._made.update(folders)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        return stage_as_table(rows)
-
     def keep(self, rows: DataFrame) -> DataFrame:
         """Let ``rows`` outlive the block, by sparing the staged tables that it reads."""
-        self._kept.update(map(_folder_name, _folders_read_by(rows)))
+        # Spark spells a path in several ways, but a staged table's own name is unique in its session.
+        self._kept.update(name for folder in _folders_read_by(rows) for name in re.findall(r"[\w-]+", folder))
         return rows
 
 
@@ -171,14 +170,11 @@ def _folders_read_by(rows: DataFrame) -> list[str]:
                 folders += _items(leaf.rdd().getCheckpointFile().toList())
             elif kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
                 folders += [root.toString() for root in _items(leaf.relation().location().rootPaths())]
+            elif kind == "DataSourceV2Relation":
+                folders.append(leaf.table().name())
     return folders
 
 
 def _items(sequence) -> list:
     """The items of a Scala sequence."""
     return [sequence.apply(index) for index in range(sequence.size())]
-
-
-def _folder_name(folder: str) -> str:
-    """Spark spells a path in several ways, but a staged table's own name is unique in its session."""
-    return folder.rstrip("/").rpartition("/")[2]
