@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from rowferry.llm.tasks import Columns, map_groups
 
 TALLY_SCHEMA = "host string, lane bigint, shard string, tally binary"
+NO_TALLY = dict.fromkeys(["host", "lane", "shard", "tally"], ())
 HASH_BITS = 64
 
 

@@ -1,4 +1,10 @@
-"""Cutting a page into blocks of text, each with the tags before it. Broken markup never fails."""
+"""Cutting a page into blocks of text, each with the tags before it. Broken markup never fails.
+
+Elements such as ``nav`` and ``article`` say what they are. Classes and ids only hint at it: "related-posts" plainly
+names furniture, while "related-work" may as well be a part of the story. A vague hint counts only outside articles,
+and no hint counts inside code or on a heading's id. A form or a hinted element that looks like it wraps a story is
+noted, so that it can be let off once it is known where the page's own text lies.
+"""
 
 import re
 from collections import Counter
@@ -16,20 +22,30 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NOT_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 FURNITURE_ELEMENTS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label legend menu nav object select svg template video".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words by which classes, ids and roles commonly name what surrounds an article, and the article itself.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+# Words that say only what shape an element has or where it is, and so leave a hint as plain as it was.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form icons inline inner "
+    "item items left link links list main media page post posts right section site slot stories thread tools top unit "
+    "wrap wrapper".split()
+)
 CONTENT_NAMES = frozenset(
     "article article-body article-content articlebody entry-content main-content post-body post-content "
     "story-body".split()
 )
-# Classes such as "has-sidebar" and "tag-social" describe the page, not the element that carries them.
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Classes such as "has-sidebar" and "comments-open" describe the page, not the element that carries them.
+DESCRIBING_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
+# A block of this many words is a paragraph, whatever element it is in.
+_PARAGRAPH_WORDS = 20
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -52,17 +68,45 @@ class Zone(IntEnum):
     FURNITURE = 4
 
 
+class Hint(IntEnum):
+    """How plainly an element's names call it furniture."""
+
+    NONE = 0
+    VAGUE = 1
+    PLAIN = 2
+    COMMENTS = 3
+
+
 class Block(NamedTuple):
-    """``markup`` and ``text`` are tokens joined by single spaces. ``linked`` tells that most of the text is links."""
+    """``markup`` and ``text`` are tokens joined by single spaces. ``linked`` tells that most of the text is links.
+
+    ``unhinted_zone`` is the zone that the block would be in if forms and hints meant nothing.
+    """
 
     markup: str
     text: str
     zone: int
+    unhinted_zone: int
     linked: bool
 
 
+class _Element(NamedTuple):
+    """An open element, and how many blocks, paragraphs and articles the page had when it began."""
+
+    name: str
+    zone: Zone
+    unhinted_zone: Zone
+    hint: Hint = Hint.NONE
+    began: tuple[int, int, int] = (0, 0, 0)
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's non-blank blocks in order, with references decoded, and without scripts, styles and comments."""
+    return parse(html)[0]
+
+
+def parse(html: str) -> tuple[list[Block], list[tuple[int, int, bool]]]:
+    """The blocks; and of each form or hinted element its start and end among them, and whether it may wrap a story."""
     page, position = _Page(), 0
     while match := _MARKUP.search(html, position):
         page.add_text(html[position : match.start()])
@@ -78,17 +122,18 @@ def blocks_of(html: str) -> list[Block]:
         elif not attributes.endswith("/"):
             position = _ENDS[name].search(html, position).end()
     page.add_text(html[position:])
-    page.end_block()
-    return page.blocks
+    return page.finish()
 
 
 class _Page:
     """The open elements, and the block that is being read."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._stack, self._open = [("", Zone.UNMARKED)], Counter()
+        self._blocks: list[Block] = []
+        self._wrappers: list[tuple[int, int, Hint, bool]] = []
+        self._stack, self._open = [_Element("", Zone.UNMARKED, Zone.UNMARKED)], Counter()
         self._markup, self._texts, self._link_chars = [], [], 0
+        self._paragraphs, self._articles, self._has_article = 0, 0, False
 
     def add_text(self, text: str) -> None:
         if text:
@@ -98,60 +143,105 @@ class _Page:
     def open(self, name: str, attributes: str) -> None:
         if name not in INLINE and name not in VOID and name != "button" and self._open["p"]:
             self.close("p")
-        if self._stack[-1][0] == name and name in CLOSED_BY_SIBLING or name == "a" and self._open["a"]:
+        if self._stack[-1].name == name and name in CLOSED_BY_SIBLING or name == "a" and self._open["a"]:
             self.close(name)
-        outer, names = self._stack[-1][1], _names_in(attributes)
-        zone = _zone_of(name, names, outer)
-        if name not in INLINE or zone != outer and name not in VOID:
-            self.end_block()
+        outer, names = self._stack[-1], _names_in(attributes) if attributes else ()
+        in_code = bool(names and (self._open["code"] or self._open["pre"]))
+        zone, unhinted_zone, hint = _judge(name, () if in_code else names, outer.zone, outer.unhinted_zone)
+        if name not in INLINE or (hint or zone != outer.zone) and name not in VOID:
+            self._end_block()
         if not self._texts:
             self._markup.append(".".join([f"<{name}", *names[:1]]))
         if name not in VOID and (name == "a" or not attributes.endswith("/")):
-            self._stack.append((name, zone))
+            began = len(self._blocks), self._paragraphs, self._articles
+            self._stack.append(_Element(name, zone, unhinted_zone, hint, began))
             self._open[name] += 1
+            self._articles += name == "article"
+            self._has_article |= zone == Zone.ARTICLE
 
     def close(self, name: str) -> None:
         depth = len(self._stack)
         if self._open[name]:
-            depth = next(place for place in reversed(range(depth)) if self._stack[place][0] == name)
-        if name not in INLINE or self._stack[depth - 1][1] != self._stack[-1][1]:
-            self.end_block()
+            depth = next(place for place in reversed(range(depth)) if self._stack[place].name == name)
+        inner = self._stack[-1]
+        if name not in INLINE or depth < len(self._stack) and (inner.hint or inner.zone != self._stack[depth - 1].zone):
+            self._end_block()
             self._markup.append(f"</{name}")
-        while len(self._stack) > depth:
-            self._open[self._stack.pop()[0]] -= 1
+        self._unwind(depth)
+
+    def finish(self) -> tuple[list[Block], list[tuple[int, int, bool]]]:
+        self._end_block()
+        self._unwind(1)
+        # Beside an undoubted article, a plain hint is believed however much text it covers.
+        doubted = Hint.VAGUE if self._has_article else Hint.PLAIN
+        return self._blocks, [(*span, is_story and hint <= doubted) for *span, hint, is_story in self._wrappers]
 
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._texts).removeprefix("\ufeff").split()):
+    def _unwind(self, depth: int) -> None:
+        while len(self._stack) > depth:
+            name, _, _, hint, (start, paragraphs, articles) = self._stack.pop()
+            self._open[name] -= 1
+            if hint and start < len(self._blocks):
+                enough = 1 if hint == Hint.VAGUE else 2
+                is_story = self._articles > articles or self._paragraphs - paragraphs >= enough
+                self._wrappers.append((start, len(self._blocks), hint, is_story))
+
+    def _end_block(self) -> None:
+        if words := "".join(self._texts).removeprefix("\ufeff").split():
+            text, (name, zone, unhinted_zone, _, _) = " ".join(words), self._stack[-1]
             linked = 2 * self._link_chars > len(text)
-            self.blocks.append(Block(" ".join(self._markup) or "<", text, self._stack[-1][1], linked))
+            self._blocks.append(Block(" ".join(self._markup) or "<", text, zone, unhinted_zone, linked))
+            self._paragraphs += not linked and (self._open["p"] > 0 or name == "h1" or len(words) >= _PARAGRAPH_WORDS)
             self._markup = []
         self._texts, self._link_chars = [], 0
 
 
 def _names_in(attributes: str) -> tuple[str, ...]:
-    """What an element's attributes call it. One that they hide is called "hidden"."""
+    """What an element's attributes call it, with "#" before an id. One that they hide is called "hidden"."""
     names = []
     for key, value in _ATTRIBUTE.findall(attributes.lower()):
         if key in ("class", "id", "role", "itemprop"):
-            names += value.strip("\"'").split()
+            names += ["#" + name if key == "id" else name for name in value.strip("\"'").split()]
         elif key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):
             names.append("hidden")
     return tuple(names)
 
 
 @lru_cache(maxsize=4096)
-def _zone_of(element: str, names: tuple[str, ...], outer: Zone) -> Zone:
+def _judge(element: str, names: tuple[str, ...], outer: Zone, unhinted_outer: Zone) -> tuple[Zone, Zone, Hint]:
+    """An element's zone, the zone that it would have without hints, and its own hint."""
     if element in ("html", "body"):
-        return outer
+        return outer, unhinted_outer, Hint.NONE
     if element == "main":
-        return min(outer, Zone.MAIN)
-    parts = [words for name in names if (words := re.split("[-_]+", name))[0] not in DESCRIBING_WORDS]
-    ends = {word for words in parts for word in (words[0], words[-1])}
-    if "hidden" in names or ends & FURNITURE_WORDS or element in FURNITURE_ELEMENTS - {"header"}:
-        return Zone.FURNITURE
-    if element == "header" or "header" in ends:
-        # The header of an article holds its headline.
-        return outer if outer == Zone.ARTICLE else Zone.FURNITURE
-    if element == "article" or CONTENT_NAMES.intersection(names):
-        return Zone.ARTICLE if outer <= Zone.UNMARKED else Zone.ARTICLE_IN_FURNITURE
-    return Zone.MAIN if "main" in names and outer == Zone.UNMARKED else outer
+        return min(outer, Zone.MAIN), min(unhinted_outer, Zone.MAIN), Hint.NONE
+    plain_names = {name.removeprefix("#") for name in names}
+    is_article = element == "article" or bool(CONTENT_NAMES & plain_names)
+
+    def zone_inside(around: Zone) -> Zone:
+        if "hidden" in names or element in FURNITURE_ELEMENTS:
+            return Zone.FURNITURE
+        if is_article:
+            return Zone.ARTICLE if around <= Zone.UNMARKED else Zone.ARTICLE_IN_FURNITURE
+        if element == "header":
+            # The header of an article holds its headline.
+            return around if around == Zone.ARTICLE else Zone.FURNITURE
+        return Zone.MAIN if "main" in plain_names and around == Zone.UNMARKED else around
+
+    unhinted = zone_inside(unhinted_outer)
+    hints = [_hint_in(name, element, in_article=unhinted == Zone.ARTICLE) for name in names]
+    if element == "form":
+        hints.append(Hint.PLAIN if unhinted == Zone.ARTICLE else Hint.VAGUE)
+    hint = max(hints, default=Hint.NONE)
+    return zone_inside(Zone.FURNITURE if hint else outer), unhinted, hint
+
+
+def _hint_in(name: str, element: str, in_article: bool) -> Hint:
+    words, is_id = re.findall("[^-_#0-9]+", name), name.startswith("#")
+    telling = FURNITURE_WORDS - COMMENT_WORDS if element in INLINE else FURNITURE_WORDS
+    telling |= set() if in_article else {"header"}
+    ends = telling.intersection(words[:1] + words[-1:])
+    if not ends or DESCRIBING_WORDS.intersection(words) or is_id and element in HEADINGS:
+        return Hint.NONE
+    is_plain = (telling | LAYOUT_WORDS).issuperset(words)
+    if ends & COMMENT_WORDS and (is_plain or not is_id and element != "article"):
+        return Hint.COMMENTS
+    return Hint.PLAIN if is_plain else Hint.NONE if in_article or is_id else Hint.VAGUE

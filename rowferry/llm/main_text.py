@@ -4,26 +4,27 @@ Pages become streams of tags and words and are shuffled by host. A suffix array
 the long substrings that many distinct pages share. The blocks that they cover are the host's template and go; the
 unique runs stay.
 
-A large host is dealt into shards of bounded size, so that no task gets all of it. There the substrings are sorted
-and counted by a 64-bit hash, which is the same in all shards, and every threshold applies to the sums over the whole
-host. So the size of the shards decides where the work is done, and not the text.
+A large host is dealt into shards of bounded size, so that no task gets all of it. Every shard builds its suffix array,
+and the intervals of all shards are merged by a 64-bit hash of their substring. Every threshold applies to the sums over
+the whole host, so the size of the shards decides where the work is done, and not the text.
 
 Repetition alone would get three things wrong, which are put right as follows:
 
 - A page that is published twice repeats its article. Only pages with some text of their own count as evidence.
 - Articles quote the same passages. Inside what a page marks as its article, a repeat must be on nearly every page.
 - Adverts and readers' comments differ from page to page, and a host may have only one page. Of the unique runs,
-  those go that the page's markup places outside the article.
+  those go that the page's markup places outside the article. But repetition decides first: a form, or an element that
+  is merely named like furniture, stays if it wraps a story and most of the text that repetition has left.
 
 A null or empty page gives an empty text. Pages without a usable address count as one host. Pages of any length are
-read whole. Every input row gives one output row, also if its id is null or it repeats another row.
+read whole. Every input row gives one output row, also if its id is null or it repeats another row. An empty table
+gives an empty result, and further columns, whatever their names, are ignored.
 """
 
 import json
 import zlib
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased
-from rowferry.llm.arrays import covered, ranges, starts_of, sums_by_stretch
+from rowferry.llm.arrays import covered, starts_of, sums_by_stretch
 from rowferry.llm.corpus import text_or_empty
-from rowferry.llm.host_counts import TALLY_SCHEMA, add_up, host_sums, tally
-from rowferry.llm.html_blocks import Block, Zone, blocks_of
+from rowferry.llm.host_counts import NO_TALLY, TALLY_SCHEMA, add_up, host_sums, tally
+from rowferry.llm.html_blocks import Zone, parse
 from rowferry.llm.suffix_array import SuffixArray
 from rowferry.llm.tasks import Columns, map_cogroups, map_groups, map_slices, type_of
 from rowferry.operators.salting import attach_measured
@@ -60,6 +61,7 @@ class TemplateRule:
         article_page_share, article_pages: The same for text inside a marked article.
         block_share: The share of a block's words that must be covered for it to go.
         own_share: The share of its prose that a page must have to itself to count as evidence.
+        wrapper_share: The share of a page's own prose above which a doubtful element around it is let off.
     """
 
     min_tokens: int = 8
@@ -68,6 +70,7 @@ class TemplateRule:
     article_pages: int = 8
     block_share: float = 0.6
     own_share: float = 0.1
+    wrapper_share: float = 0.5
 
 
 def extract_main_text(
@@ -92,25 +95,32 @@ def extract_main_text(
     page = f"id {type_of(rows, 'id')}, url string"
     stream_schema = f"{page}, host string, host_bytes bigint, lanes bigint, shard string, stream binary"
     text_schema = f"{page}, text string, template_words bigint"
-    whole = map_slices(rows.where(F.isnull("shards")), _tokenize, stream_schema)
     # All passes over the shards are part of one plan, so they read this one shuffle and a page is parsed once.
-    dealt = map_slices(rows.where(F.isnotnull("shards")), _tokenize, stream_schema).repartition("shard")
+    dealt = map_slices(rows, _tokenize, stream_schema).repartition("shard")
 
     suspects = add_up(map_groups(dealt, ["shard"], partial(_tally_short_hashes, rule=rule), TALLY_SCHEMA), least=2)
     repeats = add_up(map_cogroups(dealt, suspects, "shard", partial(_tally_pages, rule=rule), TALLY_SCHEMA), least=2)
     sharing = add_up(map_cogroups(dealt, repeats, "shard", partial(_tally_evidence, rule=rule), TALLY_SCHEMA), least=1)
-    texts = map_cogroups(dealt, sharing, "shard", partial(_texts_of_shard, rule=rule), text_schema)
-    texts = texts.union(map_groups(whole, ["shard"], partial(_texts_of_host, rule=rule), text_schema))
+    texts = map_cogroups(dealt, sharing, "shard", partial(_main_texts, rule=rule), text_schema)
     return texts.toDF(id_column, url_column, "text", "template_words")
 
 
 def _tokenize(batch: pa.RecordBatch) -> Columns:
-    streams = [json.dumps(blocks_of(html), ensure_ascii=False).encode() for html in batch["html"].to_pylist()]
-    return {name: batch[name] for name in batch.schema.names} | {"stream": [zlib.compress(s, 4) for s in streams]}
+    return dict(zip(batch.schema.names, batch.columns), stream=list(map(_stream, batch["html"].to_pylist())))
+
+
+def _stream(html: str) -> bytes:
+    """A page as lines: three digits on each of its blocks, its wrappers, and then each block's markup and its text."""
+    blocks, wrappers = parse(html)
+    facts = "".join(f"{block.zone:d}{block.unhinted_zone:d}{block.linked:d}" for block in blocks)
+    parts = [part for block in blocks for part in (block.markup, block.text)]
+    return zlib.compress("\n".join([facts, json.dumps(wrappers), *parts]).encode())
 
 
 def _tally_short_hashes(rows: pa.Table, rule: TemplateRule) -> Columns:
     """Most substrings are in one shard only. A short hash proves that at a fraction of the cost of a full one."""
+    if _is_whole_host(rows):
+        return NO_TALLY
     hashes = _Shard(rows, rule).hashes
     each = np.ones(len(hashes), bool)
     return tally(rows, hashes, each, each, bits=rows["host_bytes"][0].as_py().bit_length() + _SPARE_BITS)
@@ -118,6 +128,8 @@ def _tally_short_hashes(rows: pa.Table, rule: TemplateRule) -> Columns:
 
 def _tally_pages(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Columns:
     """How many pages have each substring that another shard may have too."""
+    if _is_whole_host(rows):
+        return NO_TALLY
     shard = _Shard(rows, rule)
     suspected = host_sums(answers, len(shard.hashes)) > 1
     return tally(rows, shard.hashes, shard.pages_by_hash(np.ones(len(rows), bool)), suspected)
@@ -125,23 +137,22 @@ def _tally_pages(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Colum
 
 def _tally_evidence(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Columns:
     """How many pages that count as evidence have each substring that may be on enough pages of the host to go."""
+    if _is_whole_host(rows):
+        return NO_TALLY
     shard = _Shard(rows, rule)
-    repeated = (shard.pages_by_hash(np.ones(len(rows), bool)) > 1) | (host_sums(answers, len(shard.hashes)) > 1)
-    is_evidence = shard.is_evidence(shard.by_position(repeated))
-    return tally(rows, shard.hashes, shard.pages_by_hash(is_evidence), repeated | (rule.article_pages < 2))
+    repeated, evidence = shard.evidence_by_hash(answers)
+    return tally(rows, shard.hashes, evidence, repeated | (rule.article_pages < 2))
 
 
-def _texts_of_shard(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Columns:
+def _main_texts(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Columns:
     shard = _Shard(rows, rule)
-    sums = host_sums(answers, len(shard.hashes))
+    sums = shard.evidence_by_hash(answers)[1] if _is_whole_host(rows) else host_sums(answers, len(shard.hashes))
     return shard.main_texts(shard.by_position(sums), sums[0])
 
 
-def _texts_of_host(rows: pa.Table, rule: TemplateRule) -> Columns:
-    """A shard that holds its whole host has nothing to add up."""
-    shard = _Shard(rows, rule)
-    is_evidence = shard.is_evidence(shard.suffixes.pages_sharing(np.ones(len(rows), bool)) > 1)
-    return shard.main_texts(shard.suffixes.pages_sharing(is_evidence), is_evidence.sum())
+def _is_whole_host(rows: pa.Table) -> bool:
+    """A shard without siblings has nothing to tell or to ask: its own counts are the host's."""
+    return not rows["lanes"][0].is_valid
 
 
 class _Shard:
@@ -149,83 +160,91 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, rule: TemplateRule) -> None:
         self._rows, self._rule = rows, rule
-        self._pages = [[Block(*block) for block in json.loads(zlib.decompress(s))] for s in rows["stream"].to_pylist()]
-        self._sizes = np.array([len(page) for page in self._pages])
-        blocks = [block for page in self._pages for block in page]
-        self._zone = np.array([block.zone for block in blocks], np.int64)
-        self._prose = (self._zone != Zone.FURNITURE) & ~np.array([block.linked for block in blocks], bool)
-
-        self._parts = [part.encode() for block in blocks for part in (block.markup, block.text)]
-        self._lengths = np.array([part.count(b" ") + 1 for part in self._parts], np.int64)
-        self._page_lengths = sums_by_stretch(self._lengths, 2 * self._sizes)
-        self._substrings_per_page = np.maximum(self._page_lengths - rule.min_tokens + 1, 0)
+        pages = [zlib.decompress(stream).split(b"\n") for stream in rows["stream"].to_pylist()]
+        facts = np.frombuffer(b"".join(page[0] for page in pages), np.uint8).reshape(-1, 3).T - ord("0")
+        self._zone, self._unhinted_zone, self._is_unlinked = facts[0], facts[1], facts[2] == 0
+        self._sizes = np.array([len(page) // 2 - 1 for page in pages])
+        self._wrapper_lists = [page[1] for page in pages]
+
+        self._parts = pa.array([part for page in pages for part in page[2:]], pa.large_binary())
+        split = pc.split_pattern(self._parts, " ")
+        self._tokens, self._lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
         self._words = self._lengths[1::2]
-
-    @cached_property
-    def suffixes(self) -> SuffixArray:
-        tokens = pc.split_pattern(pa.array(self._parts, pa.large_binary()), " ").flatten().dictionary_encode()
-        return SuffixArray(tokens.indices.to_numpy(), self._page_lengths, self._rule.min_tokens)
+        page_lengths = sums_by_stretch(self._lengths, 2 * self._sizes)
+        self._suffixes = SuffixArray(self._tokens.indices.to_numpy(), page_lengths, rule.min_tokens)
 
     @property
     def hashes(self) -> np.ndarray:
-        """The substrings' distinct hashes in order. The first is that of the empty one, which every page has."""
-        return self._index[0]
+        """The hashes of the suffix array's intervals, in order. First comes that of the empty substring."""
+        return self._by_hash[0]
 
     def pages_by_hash(self, counts: np.ndarray) -> np.ndarray:
         """Per hash: on how many pages its substring occurs, of those that ``counts`` marks."""
-        hashes, _, places = self._index
-        page = np.repeat(np.arange(len(counts)), self._substrings_per_page)
-        sightings = np.sort((places << 32 | page)[counts[page]])
-        pages = np.bincount(sightings[np.diff(sightings, prepend=0) != 0] >> 32, minlength=len(hashes))
-        pages[0] = counts.sum()
-        return pages
+        return np.append(counts.sum(), self._suffixes.pages_by_interval(counts)[self._by_hash[1]])
 
     def by_position(self, by_hash: np.ndarray) -> np.ndarray:
-        """Per position: the value of its hash, or zero if the page ends before the substring does."""
-        _, positions, places = self._index
-        values = np.zeros(self._page_lengths.sum(), by_hash.dtype)
-        values[positions] = by_hash[places]
-        return values
-
-    def is_evidence(self, repeated: np.ndarray) -> np.ndarray:
-        """Per page: whether it has prose of its own, given the positions that are ``repeated`` on other pages."""
-        prose_words = self._words * self._prose
-        own_words = sums_by_stretch(prose_words * ~self._blocks_covered(repeated), self._sizes)
-        return own_words > self._rule.own_share * sums_by_stretch(prose_words, self._sizes)
+        by_interval = np.empty_like(by_hash[1:])
+        by_interval[self._by_hash[1]] = by_hash[1:]
+        return self._suffixes.by_position(by_interval)
+
+    def evidence_by_hash(self, pages_in_host: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Per hash: whether several pages of the host have it, and how many pages here with prose of their own do."""
+        repeated = self.pages_by_hash(np.ones(len(self._sizes), bool)) > 1
+        repeated |= host_sums(pages_in_host, len(repeated)) > 1
+        prose_words = self._words * (self._is_unlinked & (self._zones(self._words) != Zone.FURNITURE))
+        own_words = sums_by_stretch(prose_words * ~self._blocks_covered(self.by_position(repeated)), self._sizes)
+        is_evidence = own_words > self._rule.own_share * sums_by_stretch(prose_words, self._sizes)
+        return repeated, self.pages_by_hash(is_evidence)
 
     def main_texts(self, sharing: np.ndarray, evidence: int) -> Columns:
         """The result, given the host's number of ``evidence`` pages and how many are ``sharing`` each position."""
-        rule, sizes, zone, prose = self._rule, self._sizes, self._zone, self._prose
+        rule, sizes = self._rule, self._sizes
         common = self._blocks_covered(sharing >= max(2, rule.page_share * evidence))
         everywhere = self._blocks_covered(sharing >= max(rule.article_pages, rule.article_page_share * evidence))
+        zone = self._zones(self._words * ~np.where(self._unhinted_zone == Zone.ARTICLE, everywhere, common))
         is_template = np.where(zone == Zone.ARTICLE, everywhere, common)
+        prose = self._is_unlinked & (zone != Zone.FURNITURE)
 
         page_of = np.repeat(np.arange(len(sizes)), sizes)
         best_zone = np.full(len(sizes), Zone.FURNITURE)
         np.minimum.at(best_zone, page_of[prose & ~is_template], zone[prose & ~is_template])
         best_zone[best_zone == Zone.FURNITURE] = Zone.ARTICLE
         kept = ~is_template & (zone == best_zone[page_of]) & (prose | (zone == Zone.ARTICLE))
-        texts = [
-            " ".join(block.text for block in compress(page, kept[start : start + len(page)]))
-            for page, start in zip(self._pages, starts_of(sizes))
-        ]
+
+        bounds = np.append(0, np.cumsum(sums_by_stretch(kept, sizes)))
+        by_page = pa.LargeListArray.from_arrays(bounds, self._parts.take(2 * np.flatnonzero(kept) + 1))
+        texts = pc.binary_join(by_page, pa.scalar(b" ", pa.large_binary())).cast(pa.string())
         removed = sums_by_stretch(self._words * is_template, sizes)
         return {"id": self._rows["id"], "url": self._rows["url"], "text": texts, "template_words": removed}
 
+    def _zones(self, words: np.ndarray) -> np.ndarray:
+        """Each block's zone, once the wrappers of a story that hold most of a page's counted ``words`` are let off."""
+        lists, page_starts = list(map(json.loads, self._wrapper_lists)), starts_of(self._sizes)
+        page = np.repeat(np.arange(len(lists)), list(map(len, lists)))
+        start, end, is_story = np.array([wrapper for own in lists for wrapper in own], np.int64).reshape(-1, 3).T
+        start, end = start + page_starts[page], end + page_starts[page]
+
+        prose = words * (self._is_unlinked & (self._unhinted_zone != Zone.FURNITURE))
+        before = np.append(0, np.cumsum(prose))
+        holds_most = before[end] - before[start] > self._rule.wrapper_share * sums_by_stretch(prose, self._sizes)[page]
+        stands = ~(holds_most & (is_story == 1))
+        opened, closed = (np.bincount(edge[stands], minlength=len(before))[:-1] for edge in (start, end))
+        return np.where(np.cumsum(opened - closed) > 0, self._zone, self._unhinted_zone)
+
     def _blocks_covered(self, repeats: np.ndarray) -> np.ndarray:
         words = sums_by_stretch(covered(repeats, self._rule.min_tokens), self._lengths)[1::2]
         return words >= self._rule.block_share * self._words
 
     @cached_property
-    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ``hashes``, the positions whose substring fits in its page, and their places among the hashes."""
-        split = chain.from_iterable(part.split(b" ") for part in self._parts)
-        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, split), np.uint64, self._lengths.sum())
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``hashes``, and the interval that each but the first stands for."""
+        spellings = self._tokens.dictionary.to_numpy(zero_copy_only=False)
+        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self._tokens.indices.to_numpy()]
         mixed = tokens.copy()
         for offset in range(1, self._rule.min_tokens):
             mixed ^= mixed >> 32
             mixed *= _MIXER
             mixed[:-offset] += tokens[offset:]
-        positions = ranges(starts_of(self._page_lengths), self._substrings_per_page)
-        hashes, places = np.unique(np.append(np.uint64(0), np.maximum(mixed[positions], 1)), return_inverse=True)
-        return hashes, positions, places[1:]
+        hashes = np.maximum(mixed[self._suffixes.examples], 1)
+        intervals = np.argsort(hashes)
+        return np.append(np.uint64(0), hashes[intervals]), intervals

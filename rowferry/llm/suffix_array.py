@@ -7,35 +7,60 @@ class SuffixArray:
     """All suffixes in the order of their first ``depth`` tokens, built by prefix doubling.
 
     A repeated substring of ``depth`` or more tokens is the union of its repeated stretches of exactly ``depth``,
-    so sorting any deeper would find nothing further.
+    so sorting any deeper would find nothing further. As in Larsson and Sadakane's algorithm, the first round packs
+    several tokens into one key, and later rounds sort only the suffixes that are still tied.
+
+    Neighbours that agree in all ``depth`` tokens form an *interval*, which stands for that substring.
 
     Attributes:
         order: The suffixes' positions in sorted order.
-        interval: For each of them, the number of the run of neighbours that share their first ``depth`` tokens.
+        examples: For each interval that lies within a page somewhere, a position at which it does.
     """
 
     def __init__(self, tokens: np.ndarray, page_lengths: np.ndarray, depth: int) -> None:
-        self._page = np.repeat(np.arange(len(page_lengths)), page_lengths)
-        self._fits_in_page = np.arange(len(tokens)) + depth <= np.cumsum(page_lengths)[self._page]
-        rank, sorted_by = tokens.astype(np.int64) + 1, 1
-        while True:
-            step = min(sorted_by, depth - sorted_by)
-            keys = rank << 32
-            keys[: max(len(rank) - step, 0)] |= rank[step:]
-            self.order = np.argsort(keys)
-            self.interval = np.cumsum(np.diff(keys[self.order], prepend=0) != 0)
-            sorted_by += step
-            if sorted_by >= depth:
-                return
-            rank[self.order] = self.interval
-
-    def pages_sharing(self, counts: np.ndarray) -> np.ndarray:
-        """Per position: on how many pages the ``depth`` tokens from there occur, of those that ``counts`` marks."""
-        fitting = self._fits_in_page[self.order]
-        order, interval = self.order[fitting], self.interval[fitting]
-        counted = counts[self._page[order]]
-        sightings = np.sort(interval[counted] << 32 | self._page[order[counted]])
-        distinct = sightings[np.diff(sightings, prepend=0) != 0]
-        pages = np.zeros(len(self.order), np.int64)
-        pages[order] = np.bincount(distinct >> 32, minlength=len(self.order) + 1)[interval]
+        self.order, intervals = _sorted_suffixes(tokens, depth)
+        page = np.repeat(np.arange(len(page_lengths)), page_lengths)[self.order]
+        fits_in_page = self.order + depth <= np.cumsum(page_lengths)[page]
+        self._positions, self._pages = self.order[fits_in_page], page[fits_in_page]
+        opens = np.diff(intervals[fits_in_page], prepend=0) != 0
+        self._intervals, self._is_shared = np.cumsum(opens) - 1, _is_tied(opens)
+        self.examples = self._positions[opens]
+
+    def pages_by_interval(self, counts: np.ndarray) -> np.ndarray:
+        """On how many pages each interval's substring occurs, of those that ``counts`` marks."""
+        counted = counts[self._pages]
+        shared = np.flatnonzero(counted & self._is_shared)
+        sightings = np.sort(self._intervals[shared] << 32 | self._pages[shared])
+        pages = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] >> 32, minlength=len(self.examples))
+        pages[self._intervals[counted & ~self._is_shared]] = 1
         return pages
+
+    def by_position(self, by_interval: np.ndarray) -> np.ndarray:
+        """Per position: the value of its interval, or zero if the page ends before the substring does."""
+        values = np.zeros(len(self.order), by_interval.dtype)
+        values[self._positions] = by_interval[self._intervals]
+        return values
+
+
+def _sorted_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in sorted order, and for each of them the number of its interval, from 1."""
+    count, token_bits = len(tokens), (int(tokens.max(initial=0)) + 1).bit_length()
+    rank, keys = np.zeros(count + depth, np.int64), np.zeros(count, np.int64)
+    rank[:count], sorted_by = tokens + 1, min(depth, 63 // token_bits)
+    for offset in range(sorted_by):
+        keys = keys << token_bits | rank[offset : offset + count]
+    order = np.argsort(keys)
+    opens = np.diff(keys[order], prepend=0) != 0
+    while sorted_by < depth:
+        step, tied = min(sorted_by, depth - sorted_by), np.flatnonzero(_is_tied(opens))
+        rank[order], positions = np.cumsum(opens), order[tied]
+        keys = rank[positions] << 32 | rank[positions + step]
+        by_key = np.argsort(keys)
+        order[tied], opens[tied] = positions[by_key], np.diff(keys[by_key], prepend=0) != 0
+        sorted_by += step
+    return order, np.cumsum(opens)
+
+
+def _is_tied(opens: np.ndarray) -> np.ndarray:
+    """Which suffixes are not alone in their interval, given those that open one."""
+    return ~(opens & np.roll(opens, -1))

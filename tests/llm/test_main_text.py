@@ -1,5 +1,7 @@
 import html
 import re
+from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -81,6 +83,69 @@ def test_thresholds_apply_to_the_whole_host_whatever_the_size_of_its_shards(fram
     assert bag(found) == bag(expected)
 
 
+def test_names_that_only_sound_like_furniture_cost_no_story(frame):
+    story, remarks = prose(1, 30), f"<p>{prose(2, 60)}</p><p>{prose(3, 60)}</p>"
+    pages = {
+        f'<article class="post comments-open"><p>{story}</p></article>': story,
+        f'<div>Acme Inc</div><div class="content-with-sidebar"><article><p>{story}</p></article></div>': story,
+        f'<div>Acme Inc</div><div class="sidebar-wrapper"><article>{story}</article><p class=ad>Buy</p></div>': story,
+        f'<div>Acme Inc</div><article class="sponsored"><p>{story}</p></article>': story,
+        '<article><h2 id="related-work">Work</h2><section id="social-history">Past</section></article>': "Work Past",
+        '<article><pre><code>x = 1 <span class="token comment"># why</span></code></pre></article>': "x = 1 # why",
+        f"<body><form><nav>Home</nav><div><p>{story}</p></div><label>Mail</label></form></body>": story,
+        f'<div>Acme Inc</div><div class="sidebar-layout"><h1>Title</h1><p>{story}</p></div>': f"Acme Inc Title {story}",
+        f'<article><p>{story}</p><div class="related-posts">{remarks}</div></article>': story,
+        f'<p>{story}</p><div class="reader-comments"><article>{remarks}</article></div>': story,
+        f'<article></article><div class="ad">{remarks}</div><form><label>Mail</label></form>': "",
+    }
+    rows = [(n, f"http://host{n}.example/", page) for n, page in enumerate(pages)]
+
+    found = by_id(extract_main_text(frame(PAGES, rows)))
+
+    assert [found[n]["text"] for n in range(len(pages))] == list(pages.values())
+
+
+def without_template(pages: list[str]) -> list[str]:
+    """The default rule for unmarked pages, by counting the pages of every run of eight tokens."""
+
+    def runs(page: str) -> list[tuple]:
+        tokens = [token for block in blocks_of(page) for token in f"{block.markup} {block.text}".split()]
+        return [tuple(tokens[start : start + 8]) for start in range(len(tokens) - 7)]
+
+    def pages_with(counted: list[str]) -> Counter:
+        return Counter(run for page in counted for run in set(runs(page)))
+
+    def uncovered(page: str, counts: Counter, least: float) -> list[str]:
+        hit = {start + step for start, run in enumerate(runs(page)) if counts[run] >= least for step in range(8)}
+        kept, end = [], 0
+        for block in blocks_of(page):
+            words, start = block.text.split(), end + len(block.markup.split())
+            end = start + len(words)
+            kept += words if len(hit.intersection(range(start, end))) < 0.6 * len(words) else []
+        return kept
+
+    anywhere = pages_with(pages)
+    evidence = [page for page in pages if len(uncovered(page, anywhere, 2)) > 0.1 * len(uncovered(page, Counter(), 1))]
+    in_evidence = pages_with(evidence)
+    return [" ".join(uncovered(page, in_evidence, max(2, len(evidence) / 4))) for page in pages]
+
+
+@pytest.mark.parametrize("shard_bytes", [2**22, 4000])
+def test_template_removal_matches_brute_force(frame, shard_bytes):
+    random, stock = Random(0), {prose(n, 2 + 2 * n): share for n, share in enumerate([0.9, 0.2, 0.8, 0.25, 0.3] * 2)}
+    pages = []
+    for n in range(60):
+        parts = [f"{text} {prose(n + 500, random.randrange(9))}" for text in stock if random.random() < stock[text]]
+        parts.insert(random.randrange(len(parts) + 1), prose(n + 100, random.randrange(30)))
+        pages += ["".join(f"<div><p>{part}</p></div>" for part in parts)] * (3 if n % 20 == 0 else 1)
+
+    rows = frame(PAGES, [(n, "http://a.example/", page) for n, page in enumerate(pages)])
+    found = by_id(extract_main_text(rows, shard_bytes=shard_bytes))
+
+    assert [found[n]["text"] for n in range(len(pages))] == without_template(pages)
+    assert any(row["template_words"] for row in found.values())
+
+
 def test_odd_rows_each_give_one_row_and_a_lone_page_falls_back_on_its_markup(frame):
     lone = """
         <header>Site</header><div id="cookie-notice">We use cookies</div><main class="has-sidebar"><article><header>
@@ -125,7 +190,7 @@ def test_the_suffix_array_counts_the_pages_that_share_each_substring(depth):
 
     prefixes = [stream[start : start + depth] for start in suffixes.order]
     assert prefixes == sorted(prefixes)
-    assert suffixes.pages_sharing(counts).tolist() == [
+    assert suffixes.by_position(suffixes.pages_by_interval(counts)).tolist() == [
         sum(start + depth <= len(page) and page[start : start + depth] in other for other in np.array(pages)[counts])
         for page in pages
         for start in range(len(page))
