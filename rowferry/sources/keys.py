@@ -71,7 +71,8 @@ class StoredKeys:
     def flag_missing(self, rows: DataFrame, probes: Sequence[str], flag: str, nulls_match: bool = True) -> DataFrame:
         """All rows, with ``flag`` true for the missing ones. No key should be on many of them."""
         asking, keys, condition = self._match(rows, probes, nulls_match)
-        return asking.withColumn(flag, ~keys.where(condition.outer()).exists()).drop(_PROBE)
+        # Without the alias, a name that is meant for the rows would be found among the table's unselected columns.
+        return asking.withColumn(flag, ~keys.alias("stored").where(condition.outer()).exists()).drop(_PROBE)
 
     def _match(self, rows: DataFrame, probes: Sequence[str], nulls_match: bool) -> tuple[DataFrame, DataFrame, Column]:
         if self._is_bucketed_for(rows, probes):

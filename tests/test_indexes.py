@@ -98,9 +98,11 @@ def test_an_index_is_built_anew_after_a_foreign_write_or_many_extensions(migrati
     assert editions(tmp_path) == ["edition-1", "edition-2", "edition-3"]
 
 
-def test_a_recipe_finds_keys_as_they_are_and_as_cleaning_left_them(migration_of, indexed):
+@pytest.mark.parametrize("has_index", [False, True])
+def test_a_recipe_finds_keys_as_they_are_and_as_cleaning_left_them(migration_of, indexed, has_index):
     given, stored = ["a\x01", "b\x01", "c\x02", "d", "long1", ""], ["a", "b\x01", "c\x01", "long", None]
-    sides = indexed(migration_of({"t": ("id string", given)}, {"t": ("id string", stored)}))
+    sides = migration_of({"t": ("id string", given)}, {"t": ("id string", stored)})
+    sides = indexed(sides) if has_index else sides
     spec = TableSpec("t", key=["id"], lengths={"id": 4})
     recipe = Recipe(spec, lambda migration, span: migration.source.read("t"), {"id": "id"}, key_is_unique=True)
 
