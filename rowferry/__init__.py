@@ -23,7 +23,7 @@ from rowferry.sources.enforcing import EnforcingStore, TableRules
 from rowferry.sources.indexes import IndexedStore
 from rowferry.sources.jdbc import JdbcStore
 from rowferry.sources.spec import TableSpec
-from rowferry.sources.stores import CatalogStore, FrameStore, Insertion, OverlayStore, ParquetStore, Store
+from rowferry.sources.stores import CatalogStore, FiledStore, FrameStore, Insertion, OverlayStore, ParquetStore, Store
 
 __all__ = [
     "CatalogStore",
@@ -35,6 +35,7 @@ __all__ = [
     "Derive",
     "Desc",
     "EnforcingStore",
+    "FiledStore",
     "ForeignKey",
     "FrameStore",
     "Guid",

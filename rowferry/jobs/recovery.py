@@ -1,6 +1,7 @@
 """Jobs that finish what earlier loads left undone."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +10,19 @@ from rowferry.functions.columns import Desc, aliased
 from rowferry.functions.dates import month_of
 from rowferry.hospital import bills, recipes
 from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
-from rowferry.hospital.schema import LEDGER
+from rowferry.hospital.schema import FILED_BY, LEDGER, ORDERS
 from rowferry.hospital.source_keys import all_ids, dated_keys, flag_unlisted
 from rowferry.operators.filters import DateRange
-from rowferry.operators.frames import stack_labelled
+from rowferry.operators.frames import literal_rows, stack_labelled
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach
 from rowferry.operators.numbering import with_group_value
 from rowferry.plans.load import LoadResult, Pacing, load
-from rowferry.session import stage
-from rowferry.sources.stores import FrameStore, OverlayStore
+from rowferry.session import Scratch, stage
+from rowferry.sources.stores import FiledStore, FrameStore, OverlayStore
 
 DEBT_COLUMNS = ("hos_guid", "debt_id", "debt_date", "amount", "status")
+SAMPLE_NIGHTS = DateRange(date(2024, 9, 30), date(2024, 10, 1))
 LATE_ROW_TABLES = ("opitemrece", "rcpt_debt", "ipt")
 
 
@@ -51,6 +53,25 @@ def backfill_by_month(
     return _with_run_month(result.appended).select("hos_guid", "run_month", "finance_number", "rcpno", "bill_amount")
 
 
+def backfill_by_night(
+    spark: SparkSession, data_dir: str, period: DateRange = SAMPLE_NIGHTS, output_dir: str | None = None
+) -> DataFrame:
+    """Load a period's charges with one run per day, as in a short nightly window, and return each night's counts.
+
+    A night's cost follows its day and not the history. All order lines are filed by day once, so a night opens one
+    folder per calendar. The loaded charges and the batches' lists of orders are looked up in indexes.
+    """
+    hospital = open_hospital(spark, data_dir, output_dir, indexed=True)
+    filed = FiledStore(hospital.source, (hospital.output / "filed").path, {ORDERS.name: FILED_BY[ORDERS.name]})
+    nights = []
+    for night in map(date.fromordinal, range(period.first.toordinal(), period.last.toordinal() + 1)):
+        with Scratch(spark):
+            result = load(replace(hospital, source=filed), recipes.CHARGES.uncleaned(), DateRange(night, night))
+        nights.append({"night": night, **asdict(result.report)})
+    counts = "source_rows bigint, target_rows bigint, missing_rows bigint, inserted bigint"
+    return literal_rows(spark, nights, f"night date, {counts}")
+
+
 def catch_up_late_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the charges, invoices and admissions that are missing from days that have been loaded.
 

@@ -74,6 +74,7 @@ class Offer:
         serials: The running ids to assign, each with its padded width or ``None`` for a number.
         key_may_repeat: Whether ``missing`` can still hold a key twice.
         nulls_match: Whether a null key part equals a stored null.
+        either_calendar: Whether the target's dates may be in the Buddhist era too.
         random_columns: Those that get a new value in every run.
         missing_like: Rows that are cheap to read and whose columns are spread like those of the missing ones.
     """
@@ -88,6 +89,7 @@ class Offer:
     serials: Mapping[str, int | None] = field(default_factory=dict)
     key_may_repeat: bool = False
     nulls_match: bool = True
+    either_calendar: bool = False
     random_columns: Sequence[str] = ()
     warnings: Sequence[str] = ()
     missing_like: DataFrame | None = None
@@ -137,7 +139,7 @@ class Offer:
             return None
         if self.span.is_bounded and (date_column is None or date_column not in self.target.schema(table).names):
             return None
-        return self.target.read_dated(table, date_column, self.span)
+        return self.target.read_dated(table, date_column, self.span, self.either_calendar)
 
 
 class Plan(ABC):

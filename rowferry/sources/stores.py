@@ -15,7 +15,7 @@ from rowferry.functions.text import Charset
 from rowferry.operators.filters import DateRange
 from rowferry.operators.frames import no_rows, stack
 from rowferry.operators.lookups import Lookup, TableLookup
-from rowferry.sources.commits import CommitTable
+from rowferry.sources.commits import CommitTable, write_once
 from rowferry.sources.days import DAY_OF, day_folders, partitioned
 from rowferry.sources.spec import TableSpec
 
@@ -232,6 +232,27 @@ class ParquetStore(Store):
         return self.specs.get(table, TableSpec(table))
 
 
+class FiledStore(StoreLayer):
+    """Answers ranges from copies in ``folder`` of those tables that ``by_day`` names, filed by the day of that column.
+
+    A copy is made when it is first needed, and again if the table has changed. So this pays for a source that stands
+    still while it is loaded a few days at a time.
+    """
+
+    def __init__(self, base: Store, folder: str, by_day: Mapping[str, str]) -> None:
+        super().__init__(base)
+        self._copies, self._filed_by = Location(base.spark, folder), by_day
+
+    def read_dated(self, table: str, column: str | None, span: DateRange, either_calendar: bool = False) -> DataFrame:
+        if not span.is_bounded or self._filed_by.get(table) != column:
+            return super().read_dated(table, column, span, either_calendar)
+        edition = self._copies / f"{self.stamp(table)}-{self.version(table) or 0}"
+        copies = ParquetStore(self.spark, edition.path, {table: TableSpec(table, schema=self.schema(table))})
+        if not copies.exists(table):
+            write_once(partitioned(self.read(table), [DAY_OF + column]), copies.location(table))
+        return copies.read_dated(table, column, span, either_calendar)
+
+
 class CatalogStore(Store):
     """The tables of one database in the session's catalog, in whatever format they have."""
 

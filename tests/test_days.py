@@ -11,13 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import DateType
 
-from rowferry import DateRange, IndexedStore, Journal, Migration, OverlayStore, ParquetStore, TableSpec, TableSync, load
+from rowferry import DateRange, IndexedStore, Journal, Migration, TableSpec, TableSync, load
 from rowferry.config import MigrationFile
 from rowferry.hospital.databases import write_tables
 from rowferry.hospital.dataset import hospital_tables, open_hospital
 from rowferry.hospital.recipes import CHARGES
 from rowferry.hospital.schema import TABLES
 from rowferry.sources.days import day_folders
+from rowferry.sources.stores import FiledStore, OverlayStore, ParquetStore
 from tests.support import add_file, bag, counts, run_sql
 
 NOTES = "id int, written timestamp_ntz"
@@ -96,6 +97,19 @@ def test_a_sync_of_one_day_lists_no_more_files_when_both_tables_have_grown(spark
     assert bag(target.read_dated("note", "written", one_day(3)).select("id")) == bag([0, 3])
 
 
+def test_a_sync_takes_both_calendars_from_a_filed_copy_that_follows_its_table(migration_of, tmp_path):
+    shifted = [(40, datetime(2567, 3, 2)), (41, datetime(2567, 3, 2)), (42, datetime(2567, 3, 3))]
+    sides = migration_of({"note": (NOTES, MARCH[:3] + shifted)}, {"note": (NOTES, shifted[:1])})
+    sides = replace(sides, source=FiledStore(sides.source, str(tmp_path / "filed"), {"note": "written"}))
+
+    result = load(sides, replace(SYNC, either_calendar=True), one_day(2))
+    migration_of({"note": (NOTES, [(50, MARCH[1][1])])}, {})
+    again = sides.source.read_dated("note", "written", one_day(2), either_calendar=True)
+
+    assert (bag(result.appended.select("id")), result.report.target_rows) == (bag([2, 41]), 1)
+    assert (bag(again.select("id")), days_read(again)) == (bag([2, 40, 41, 50]), {"2024-03-02", "2567-03-02"})
+
+
 def test_commits_that_are_filed_by_day_are_read_by_day(migration_of, tmp_path):
     sides = migration_of({"note": (NOTES, MARCH)}, {"note": (NOTES, MARCH[2:3])})
     for span, by_day in [(DateRange(date(2024, 3, 1), date(2024, 3, 4)), {"note": "written"}), (one_day(5), None)]:
