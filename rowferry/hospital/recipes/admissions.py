@@ -23,7 +23,7 @@ GRAM_DECIMALS = 3
 
 
 def _admitted(hospital: Migration, period: DateRange) -> DataFrame:
-    return encounters.admissions(hospital.source, period).withColumns(
+    return encounters.admissions(hospital.source, period).drop("queues", "exams").withColumns(
         {
             "case_mix": first_entry("drgs"),
             "vitals": first_entry("vital_signs"),

@@ -115,7 +115,7 @@ DRUG_USAGES = Recipe(
 
 
 def charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
-    lines = orders.live_orders(hospital.source, period, either_calendar=True)
+    lines = orders.live_orders(hospital.source, period, either_calendar=True).drop("lab_numbers")
     return lines.withColumns({"usage_key": orders.first_usage_key(), "ordered_at": to_gregorian("order_date_time")})
 
 

@@ -42,7 +42,7 @@ def _encounters(source: Store) -> DataFrame:
 
 def lab_orders(hospital: Migration, period: DateRange) -> DataFrame:
     ordered = orders.in_item_group(orders.live_orders(hospital.source, period), hospital.codes, orders.LAB_GROUP)
-    return of_visits(ordered, _encounters(hospital.source))
+    return of_visits(ordered.drop("drugs"), _encounters(hospital.source))
 
 
 def _with_report(headers: DataFrame, hospital: Migration) -> DataFrame:
@@ -96,7 +96,8 @@ LAB_HEADERS = Recipe(
 
 def _ordered_results(hospital: Migration, period: DateRange) -> DataFrame:
     """Results, active or not, with their order and the ``panel`` that the ordered item stands for."""
-    results = orders.results_of(orders.live_orders(hospital.source, period), hospital.source)
+    ordered = orders.live_orders(hospital.source, period).drop("drugs", "lab_numbers")
+    results = orders.results_of(ordered, hospital.source)
     table = hospital.source.read("t_result_lab")
     results = attach_salted(results, _encounters(hospital.source), ["t_visit_id"], "inner", "record_date_time", table)
     return hospital.codes.translate(results, panel=Translate("ordered_item", "lab_set"))

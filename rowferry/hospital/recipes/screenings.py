@@ -40,7 +40,7 @@ def _blood_pressure(part: int) -> Column:
 
 
 def _screened_visits(hospital: Migration, period: DateRange) -> DataFrame:
-    screened = visits(hospital.source, period).where(F.size("vital_signs") > 0)
+    screened = visits(hospital.source, period).drop("services", "queues", "drgs").where(F.size("vital_signs") > 0)
     return screened.withColumns({"vitals": first_entry("vital_signs"), "complaint": first_entry("symptoms")})
 
 
@@ -105,7 +105,8 @@ COMPLAINTS = Recipe(
 
 def _visits_with_history(hospital: Migration, period: DateRange) -> DataFrame:
     queue = highest_entry(entries_with("queues", "visit_queue_map_active", ACTIVE), "t_visit_queue_map_id")
-    noted = visits(hospital.source, period).where(F.size("symptoms") > 0)
+    noted = visits(hospital.source, period).select("t_visit_id", "vn", "queues", "symptoms")
+    noted = noted.where(F.size("symptoms") > 0)
     return noted.withColumns({"history": first_entry("symptoms"), "queue": queue["b_visit_queue_setup_id"]})
 
 
