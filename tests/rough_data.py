@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rowferry.hospital.normalised import STACKED
 from rowferry.hospital.schema import TABLES
 
 # The columns besides each table's key that the data always fills.
@@ -35,6 +36,9 @@ def write_rough_copy(source: Path, target: Path, seed: int) -> None:
         if not spec.key:
             rough = pa.concat_tables([rough, rough.take(chance.choices(range(len(rough)), k=len(rough) // 5))])
         pq.write_table(rough, target / f"{name}.parquet")
+    codes = _code_tables(source)
+    spoilt = {name: _damaged(codes[name].to_pylist(), pa.string(), chance) for name in codes.column_names[1:]}
+    pq.write_table(pa.table({"origin_table": codes["origin_table"], **spoilt}), target / f"{STACKED}.parquet")
 
 
 def write_empty_copy(source: Path, target: Path) -> None:
@@ -42,6 +46,11 @@ def write_empty_copy(source: Path, target: Path) -> None:
     for name in TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         pq.write_table(table if name == "code_map" else table.slice(0, 0), target / f"{name}.parquet")
+    pq.write_table(_code_tables(source), target / f"{STACKED}.parquet")
+
+
+def _code_tables(source: Path) -> pa.Table:
+    return pq.read_table(source / f"{STACKED}.parquet", columns=["origin_table", "ref_id", "value1", "value2"])
 
 
 def _damaged(values: list, kind: pa.DataType, chance: random.Random) -> list:

@@ -11,7 +11,7 @@ import pytest
 
 from rowferry.catalogue import all_jobs
 from rowferry.jobs.codes import stale_translations
-from tests.support import bag, code_lists, hospital_folder
+from tests.support import add_file, bag, code_lists, hospital_folder
 
 FIRST, NOON, LATER = datetime(2024, 1, 1), datetime(2024, 6, 1, 12), datetime(2024, 6, 1, 13)
 LAST, BEYOND, BUDDHIST = datetime(2024, 12, 31, 23, 59, 59, 999_999), datetime(2025, 1, 1), datetime(2567, 6, 1, 12)
@@ -259,8 +259,9 @@ def test_stale_translations_name_each_code_of_a_loaded_charge_that_would_change(
         t_order=[dict(zip(["t_order_id", "b_item_id", "order_staff_order"], line)) for line in lines],
         target_row=[{"target_table": "opitemrece", "key1": key} for key in ("kept", "kept", "listed")],
         code_map=code_lists(icode={"a": "A"}, doctor={"s": "D1"}, officer={"D1": "one", "D2": "two"}),
-        normalised_row=[dict(zip(["origin_table", "ref_id", "value1", "value2"], row)) for row in present],
     )
+    columns = "origin_table string, ref_id string, value1 string, value2 string"
+    add_file(tmp_path / "normalised_row.parquet", columns, present)
 
     assert bag(stale_translations(spark, data_dir)) == bag(
         [
