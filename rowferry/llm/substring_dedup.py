@@ -3,19 +3,22 @@
 A word goes if it lies in a window of consecutive words that also starts anywhere else, in the same document or
 another. Windows are judged on the input, so all occurrences go.
 
-Documents are shuffled once, into blocks of bounded size in which each word has a position, and read three times:
+Documents are shuffled once, into blocks of bounded size in which each word has a position, and read three times.
+Every block and every shard of the sketch has a task of its own, so a task is no larger in a larger corpus.
 
 1. Each block sketches the hashes of its windows. The merged count-min sketch overestimates, so the *suspects* that
    it names include every repeated window.
 2. The suspects are grouped by their actual words. To spare the shuffle one copy of the text for each word of a
    window, they travel as runs of overlapping windows that share their *anchor*: the short phrase with the least
    hash inside them. Equal windows have equal anchors, so each group is complete within one task. Phrases that are
-   common in a sample are the last to become anchors, which keeps the tasks even.
+   common in a sample are the last to become anchors, and a window that has no other takes a phrase of half its own
+   length. So many different windows never crowd one anchor.
 3. The suspects that proved unique are cleared, and the words under the others are removed. Nothing is ever joined
    to the occurrences of a repeated window, so it does not matter how many there are.
 
 A null or blank text has no words, and one shorter than a window keeps them all. Texts of any length are read whole.
 Every input row is a document of its own and gives one output row, also if its id is null or it repeats another row.
+An empty table gives an empty result, and further columns, whatever their names, do no harm.
 """
 
 import math
@@ -61,34 +64,41 @@ def remove_repeated_passages(
     texts = ids_and_texts(docs, id_column, text_column)
     (size,) = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()
     count = max(math.ceil((size or 0) / block_bytes), 1)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count)))
+
+    def one_task_each(rows: DataFrame, number: str) -> DataFrame:
+        return rows.repartitionById(count, number)
+
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int"))
+    first_block, blocks = blocks.where("block = 0"), one_task_each(blocks, "block")
 
     # The sketch has as many shards as there are blocks, so each shard counts about one block's worth of windows.
-    schema = "shard bigint, block bigint, once binary, positions binary, often binary, repeated binary"
+    schema = "shard int, block int, once binary, positions binary, often binary, repeated binary"
     slices = map_groups(blocks, ["block"], partial(_sketch, window=window, shards=count), schema)
-    suspects = map_groups(slices, ["shard"], _merge, "block bigint, suspected binary").repartition("block")
+    suspects = map_groups(one_task_each(slices, "shard"), ["shard"], _merge, "block int, suspected binary")
+    suspects = one_task_each(suspects, "block")
 
-    sample = map_groups(blocks.where("block = 0"), ["block"], partial(_common_phrases, window=window), "phrase bigint")
+    sample = map_groups(first_block, ["block"], partial(_common_phrases, window=window), "phrase bigint")
     common = np.sort(sample.toArrow()["phrase"].to_numpy())
     schema = "anchor bigint, run string, times bigint, address bigint"
     runs = map_cogroups(blocks, suspects, "block", partial(_suspect_runs, window=window, common=common), schema)
 
-    verdicts = stack([suspects, _unique_windows(runs, window)])
+    verdicts = one_task_each(stack([suspects, _unique_windows(runs.repartition(count, "anchor"), window)]), "block")
     schema = f"id {type_of(texts, 'id')}, n_words bigint, n_removed bigint, text string"
     cleaned = map_cogroups(blocks, verdicts, "block", partial(_remove, window=window), schema)
     return cleaned.withColumnRenamed("id", id_column)
 
 
 def _unique_windows(runs: DataFrame, window: int) -> DataFrame:
-    """The ``block`` and the position ``cleared`` of each suspect whose words occur only once. It takes one shuffle."""
+    """The ``block`` and the position ``cleared`` of each suspect whose words occur only once, in runs by anchor."""
     tally = aliased(times=F.sum("times"), address=F.min("address"))
-    distinct_runs = runs.repartition("anchor").groupBy("anchor", "run").agg(*tally)
+    distinct_runs = runs.groupBy("anchor", "run").agg(*tally)
     distinct_runs = distinct_runs.withColumn("words", F.split("run", " "))
     windows = distinct_runs.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
     words = F.array_join(F.slice("words", F.col("skip") + 1, window), " ")
     windows = windows.select("anchor", "times", *aliased(words=words, address=F.col("address") + F.col("skip")))
     unique = windows.groupBy("anchor", "words").agg(*tally).where("times = 1")
-    return unique.select(*aliased(block=F.shiftright("address", 32), cleared=F.col("address").bitwiseAND(2**32 - 1)))
+    block, position = F.shiftright("address", 32).cast("int"), F.col("address").bitwiseAND(2**32 - 1)
+    return unique.select(*aliased(block=block, cleared=position))
 
 
 class _Block:
@@ -154,10 +164,14 @@ def _suspect_runs(rows: pa.Table, suspects: pa.Table, window: int, common: np.nd
     words = list(chain.from_iterable(compress(text.split(), mask.tolist()) for text, mask in masks if mask.any()))
     positions, offsets = np.flatnonzero(is_suspect), np.flatnonzero(is_suspect[involved])
 
-    phrase_words = min(window, _ANCHOR_WORDS)
-    phrases = _sliding(_combine, _word_hashes(words), phrase_words)
+    phrase_words, word_hashes = min(window, _ANCHOR_WORDS), _word_hashes(words)
+    phrases = _sliding(_combine, word_hashes, phrase_words)
     priorities = (phrases >> 2).view(np.int64) | np.isin(phrases.view(np.int64), common).astype(np.int64) << 62
     anchors = _sliding(np.minimum, priorities, window - phrase_words + 1)[offsets]
+    if (crowded := np.flatnonzero(anchors >> 62)).size:
+        half = max(window // 2, phrase_words)
+        halves = (_sliding(_combine, word_hashes, half) >> 1).view(np.int64)
+        anchors[crowded] = _sliding(np.minimum, halves, window - half + 1)[offsets[crowded]]
 
     breaks = np.flatnonzero((np.diff(positions, prepend=-2) != 1) | (np.diff(anchors, prepend=-1) != 0))
     place_in_run = ranges(np.zeros_like(breaks), np.diff(breaks, append=len(positions)))

@@ -2,11 +2,12 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rowferry.catalogue import statement_for
-from rowferry.llm import jobs
-from rowferry.llm.count_min import estimate_repeats, sketch_partition
+from rowferry.llm import jobs, substring_dedup
+from rowferry.llm.count_min import estimate_repeats, pack, sketch_partition
 from rowferry.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import TEXTS, prose, with_clashing_columns
 from tests.support import assert_same_table, bag, plan_of, run_sql
@@ -51,6 +52,15 @@ def test_odd_rows_match_brute_force_with_one_shuffle_of_the_texts(frame):
     assert plan_of(cleaned).count("ReusedExchange") == 3
 
 
+def test_windows_of_nothing_but_common_phrases_do_not_crowd_one_anchor():
+    block = pa.table({"id": [1], "block": [0], "text": [" ".join(Random(0).choices("01", k=20_000))]})
+    common = np.sort(substring_dedup._common_phrases(block, 35)["phrase"])
+
+    runs = substring_dedup._suspect_runs(block, pa.table({"suspected": [pack(np.arange(19_966))]}), 35, common)
+
+    assert len(common) == 32 and max(Counter(runs["anchor"]).values()) < len(runs["anchor"]) / 100
+
+
 def test_the_sketch_misses_no_repeat_and_suspects_few_others():
     hashes = np.random.default_rng(0).integers(2**64, size=(300, 1000), dtype=np.uint64)
     hashes[:, 0], hashes[1, 1:100], hashes[2, 500:600] = 7, hashes[0, 1:100], hashes[2, 400:500]
