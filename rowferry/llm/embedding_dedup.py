@@ -1,22 +1,25 @@
 """Near duplicates among embeddings: vectors are linked if their cosine reaches a threshold.
 
-Equal vectors are searched once. Each is a member of the cell of its nearest centroid, and probes the cells whose
-border is within half the longest link, so two linked vectors always meet in a cell, however the data are spread.
+Equal vectors are searched once. Each goes into one bucket of each of several tables of sign bits, so that two linked
+vectors all but certainly meet, while most other pairs never do.
 
-What travels to a cell is only a short code of the vector's offset from the centroid. Estimates from the codes rule
+What travels to a bucket is only a short code of the vector's offset from the mean. Estimates from the codes rule
 a pair out if even their upper confidence bound misses the threshold. Just the vectors of the pairs that remain are
-fetched, and their cosine is computed in double precision, so no pair below the threshold is ever linked. Crowded
-cells are cut into tiles, and a tile passes on one row per vector, never one per pair.
+fetched, and their cosine is computed in double precision, so no pair below the threshold is ever linked. A pair counts
+in the first table in which it meets. Crowded buckets are cut into tiles, and a tile passes on one row per vector,
+never one per pair.
 
 A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and neither do
 vectors of different lengths with each other. Every input row is a vector of its own and gives one output row, also
-if its id is null or it repeats another row; a null id is never preferred to a known one.
+if its id is null or it repeats another row; a null id is never preferred to a known one. An empty table gives an empty
+result, and further columns, whatever their names, are ignored.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,37 +28,37 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased, zero_if_null
 from rowferry.llm import binary_codes
-from rowferry.llm.arrays import starts_of
 from rowferry.llm.components import Forest, least_reachable
 from rowferry.llm.corpus import lottery
-from rowferry.llm.tasks import Columns, map_groups, map_slices
-from rowferry.llm.tiles import TILE, TILE_SCHEMA, into_tiles
+from rowferry.llm.sign_tables import SignTables
+from rowferry.llm.tasks import Columns, map_groups, map_small_groups, stream_slices
+from rowferry.llm.tiles import into_triangles
 from rowferry.operators.joins import attach
 from rowferry.operators.salting import attach_measured
 from rowferry.session import stage_as_table
 
-_ENTRY_SCHEMA = """
-    bucket bigint, node bigint, is_probe boolean, cells array<bigint>, radius float, code binary, low float, scale float
-"""
-_SAMPLED_PER_CELL, _LEAST_PER_CELL, _LLOYD_STEPS = 32, 8, 4
-_DISTANCES_AT_ONCE = 2**21
+# A vector's keys; the length of its offset; that offset's sign bits with their factor; and its levels with their scale.
+_CODE_SCHEMA = "keys binary, radius float, bits binary, factor float, levels binary, low float, step float"
+_SAMPLED_PAIRS = 2**16
 # More than single precision can be off by in a squared distance between unit vectors.
 _ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to look. More confidence loses fewer links and costs more; if infinite, the search is exhaustive.
+    """How hard to look. With ``miss=0`` and an infinite ``confidence`` the search is exhaustive.
 
     Attributes:
+        miss: The chance that two vectors right at the threshold meet in no table. Closer ones are missed less.
         confidence: How many standard deviations above its estimate a pair must miss the threshold to be ruled out.
-        max_sample_values: The bound on the numbers in the sample that the centroids are fitted on.
+        max_sample_values: The bound on the numbers in the sample that gives the mean and the cheapest tables.
         tile_side: How many members, and how many probes, one task compares at a time.
     """
 
+    miss: float = 1e-4
     confidence: float = 5.0
-    max_sample_values: int = 2**24
-    tile_side: int = 1024
+    max_sample_values: int = 2**20
+    tile_side: int = 512
     seed: int = 0
 
 
@@ -90,123 +93,121 @@ def near_duplicate_vectors(
 
 def _search(nodes: DataFrame, threshold: float, search: Search) -> DataFrame:
     """Per tile and linked ``node``: how many rows it ``links`` with there, and the lowest node that it reaches."""
+    tiles, tables = candidate_tiles(nodes, threshold, search)
     reach = math.sqrt(2 - 2 * threshold + _ROUNDING)
-    centroids = nodes.sparkSession.sparkContext.broadcast(_fit_centroids(nodes, reach, search))
+    screen = partial(_screen, key_type=tables.key_type, reach=reach, confidence=search.confidence)
+    undecided = map_small_groups(tiles, "tile", screen, "tile bigint, node bigint, is_member boolean, partners binary")
+    fetched = attach(undecided, nodes.select("node", "vector", "copies"), "node", "inner")
+    recompute = partial(_recompute, threshold=threshold)
+    return map_groups(fetched, ["tile"], recompute, "node bigint, links bigint, root bigint")
 
-    def encode(batch: pa.RecordBatch) -> Columns:
-        parts = pa.concat_tables(_entries(batch, centroids.value, reach, search))
-        return {name: parts[name].combine_chunks() for name in parts.column_names}
 
-    entries = stage_as_table(map_slices(nodes.select("node", "vector"), encode, _ENTRY_SCHEMA))
-    screen = partial(_screen, reach=reach, confidence=search.confidence)
-    tiles = into_tiles(entries, search.tile_side)
-    undecided = map_groups(tiles, TILE, screen, f"{TILE_SCHEMA}, node bigint, partners binary")
-    fetched = attach(undecided, nodes.select("node", "vector", "copies"), "node", "inner")
-    return map_groups(fetched, TILE, partial(_recompute, threshold=threshold), "node bigint, links bigint, root bigint")
+def candidate_tiles(nodes: DataFrame, threshold: float, search: Search) -> tuple[DataFrame, SignTables]:
+    """The codes of each ``node`` with a ``vector``, once for each ``tile`` in which it is compared; and the tables."""
+    means, tables = _fit(nodes, threshold, search)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for length, rows, vectors in _by_length(batch["vector"]):
+                named = {"node": batch["node"].take(rows), "length": np.full(len(rows), length)}
+                yield named | _codes_of(_unit(vectors), means.get(length, 0), tables)
 
+    codes = stream_slices(nodes.select("node", "vector"), encode, f"node bigint, length int, {_CODE_SCHEMA}")
+    entries = stage_as_table(codes).withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables.count - 1))))
+    key = F.substring("keys", F.col("table") * tables.key_type.itemsize + 1, tables.key_type.itemsize)
+    entries = entries.withColumn("bucket", F.xxhash64("length", "table", key))
+    return into_triangles(entries, search.tile_side).drop("length", "bucket"), tables
 
-def _fit_centroids(nodes: DataFrame, reach: float, search: Search) -> dict[int, np.ndarray]:
-    """By vector length: rotated centroids from k-means on a sample, as many as the root of the number of vectors."""
+
+def _fit(nodes: DataFrame, threshold: float, search: Search) -> tuple[dict[int, np.ndarray], SignTables]:
+    """From a bounded sample: the mean direction of the vectors of each length, and the cheapest tables."""
     count, values = nodes.agg(F.count("*"), zero_if_null(F.sum(F.size("vector")))).first()
-    rate = min(1.0, _SAMPLED_PER_CELL / math.sqrt(count + 1), search.max_sample_values / (values + 1))
-    drawn = nodes.select("vector", lottery(search.seed, "digest").alias("draw")).where(F.col("draw") < rate)
-    sample = drawn.toArrow().sort_by("draw")
-
-    fitted = {}
-    for length, _, vectors in _by_length(sample["vector"].combine_chunks()):
-        points = binary_codes.rotate(_unit(vectors), search.seed).astype(np.float32)
-        centroids = points[: max(1, min(math.isqrt(int(len(points) / rate)), len(points) // _LEAST_PER_CELL))]
-        for _ in range(_LLOYD_STEPS):
-            distances = (_squared_distances(part, centroids) for part in _parts(points, centroids))
-            homes = np.concatenate([part.argmin(axis=1) for part in distances])
-            sums, sizes = np.zeros_like(centroids), np.bincount(homes, minlength=len(centroids))
-            np.add.at(sums, homes, points)
-            centroids = sums[sizes > 0] / sizes[sizes > 0, None].astype(np.float32)
-        # Centroids inside one clump of near copies would all be probed by all of it, so only the first stays.
-        spacings = (_squared_distances(part, centroids) for part in _parts(centroids, centroids))
-        nearest = [(part <= reach**2).argmax(axis=1) for part in spacings]
-        fitted[length] = centroids[np.concatenate(nearest) == np.arange(len(centroids))]
-    return fitted
-
-
-def _entries(batch: pa.RecordBatch, fitted: dict[int, np.ndarray], reach: float, search: Search) -> Iterator[pa.Table]:
-    """A member entry lists all ``cells`` that its vector probes, and a probe entry the one of which it is a member."""
-    for length, rows, vectors in _by_length(batch["vector"]):
-        rotated = binary_codes.rotate(_unit(vectors), search.seed)
-        centroids = fitted.get(length, np.zeros_like(rotated[:1]))
-        # One of two linked vectors is always within half their distance of the border between them.
-        margin = reach / 2
-        for points, nodes in zip(_parts(rotated, centroids), _parts(batch["node"].to_numpy()[rows], centroids)):
-            distances = _squared_distances(points, centroids)
-            homes = distances.argmin(axis=1)
-            spacing = np.sqrt(_squared_distances(centroids[homes], centroids) + _ROUNDING)
-            owner, cell = np.nonzero(distances - distances.min(axis=1, keepdims=True) <= 2 * margin * spacing)
-
-            offsets = points[owner] - centroids[cell]
-            radius = np.linalg.norm(offsets, axis=1)
-            directions = offsets / np.maximum(radius, 1e-30)[:, None]
-            bucket, at_home = length << 32 | cell, cell == homes[owner]
-            entries = pa.table({"bucket": bucket, "node": nodes[owner], "radius": radius})
-
-            bits, factor = binary_codes.sign_codes(directions[at_home])
-            cells = _lists(bucket, np.bincount(owner))
-            yield _with_code(entries.filter(at_home), False, cells, bits, np.zeros(len(bits)), factor)
-            cells = _lists(bucket[at_home][owner], np.ones_like(owner))
-            yield _with_code(entries, True, cells, *binary_codes.level_codes(directions, search.seed))
-
-
-def _screen(tile: pa.Table, reach: float, confidence: float) -> Columns:
-    """The tile's vectors that have a pair which the codes cannot rule out.
+    drawn = nodes.select("vector", lottery(search.seed, "vector").alias("draw"))
+    sample = drawn.where(F.col("draw") < search.max_sample_values / (values + 1)).toArrow().sort_by("draw")
+
+    # Vectors of different lengths never meet, just as opposite ones.
+    means, cosines, random = {}, np.full(_SAMPLED_PAIRS if len(sample) > 1 else 0, -1.0), np.random.default_rng(0)
+    left = random.integers(max(len(sample), 1), size=len(cosines))
+    right = (left + random.integers(1, max(len(sample), 2), size=len(cosines))) % max(len(sample), 1)
+    for length, rows, vectors in _by_length(sample["vector"].combine_chunks()):
+        directions, pairs = _unit(vectors), np.flatnonzero(np.isin(left, rows) & np.isin(right, rows))
+        means[length] = directions.mean(axis=0)
+        for part in np.array_split(pairs, len(pairs) * length // search.max_sample_values + 1):
+            first, second = (directions[np.searchsorted(rows, side[part])] for side in (left, right))
+            cosines[part] = np.einsum("ij,ij->i", first, second)
+    return means, SignTables.cheapest(threshold, search.miss, count, cosines, search.seed)
+
+
+def _codes_of(vectors: np.ndarray, mean: np.ndarray, tables: SignTables) -> Columns:
+    offsets = binary_codes.rotate(vectors - mean, tables.seed)
+    radius = np.linalg.norm(offsets, axis=1)
+    directions = offsets / np.maximum(radius, 1e-30)[:, None]
+    signs, levels = binary_codes.sign_codes(directions), binary_codes.level_codes(directions, tables.seed)
+    fields = {"keys": tables.keys(vectors), "radius": radius, **signs._asdict(), **levels._asdict()}
+    return {name: [row.tobytes() for row in field] if field.ndim > 1 else field for name, field in fields.items()}
+
+
+def _screen(entries: pa.Table, key_type: np.dtype, reach: float, confidence: float) -> Columns:
+    """For whole tiles: the vectors that have a pair which the codes cannot rule out.
 
     A probe's ``partners`` has one bit for each of the members that are passed on, in the order of their nodes.
     """
-    is_probe = tile["is_probe"].to_numpy()
-    probes, members = tile.filter(is_probe), tile.filter(~is_probe).sort_by("node")
-    undecided = np.zeros((len(probes), len(members)), bool)
-    if undecided.size:
-        levels = binary_codes.LevelCodes(_codes(probes), probes["low"].to_numpy(), probes["scale"].to_numpy())
-        signs = binary_codes.SignCodes(_codes(members), members["scale"].to_numpy())
-        near, far = probes["radius"].to_numpy()[:, None], members["radius"].to_numpy()
-        # By the law of cosines, the vectors are linked if their directions from the centroid have this inner product.
-        needed = (near**2 + (far**2 - reach**2)) / np.maximum(2 * near * far, 1e-12)
-        estimate = binary_codes.estimate_products(levels, signs)
-        shortfall = (needed - estimate) / binary_codes.error_scales(levels, signs, needed)
-        undecided = (needed <= 1) & (shortfall <= confidence) & _is_turn_of(tile["bucket"][0].as_py(), probes, members)
-
-    asking, asked = undecided.any(axis=1), undecided.any(axis=0)
-    nodes = np.concatenate([members["node"].to_numpy()[asked], probes["node"].to_numpy()[asking]])
-    partners = [None] * asked.sum() + [bits.tobytes() for bits in np.packbits(undecided[asking][:, asked], axis=1)]
-    return {name: pa.repeat(tile[name][0], len(nodes)) for name in TILE} | {"node": nodes, "partners": partners}
-
-
-def _is_turn_of(cell: int, probes: pa.Table, members: pa.Table) -> np.ndarray:
-    """By probe and member: whether the pair counts here. One that meets in both its cells counts in the lower."""
-    homes, home_of = np.unique(probes["cells"].combine_chunks().flatten().to_numpy(), return_inverse=True)
-    probed = members["cells"].combine_chunks()
-    cells, member_of = probed.flatten().to_numpy(), np.repeat(np.arange(len(members)), probed.value_lengths())
-    place = np.minimum(np.searchsorted(homes, cells), len(homes) - 1)
-    met_before = (homes[place] == cells) & (cells < cell)
-    turn = np.ones((len(homes), len(members)), bool)
-    turn[place[met_before], member_of[met_before]] = False
-    in_order = probes["node"].to_numpy()[:, None] < members["node"].to_numpy()
-    return np.where((homes == cell)[home_of, None], in_order, turn[home_of])
+    entries = entries.sort_by([("tile", "ascending"), ("node", "ascending")])
+    columns = {name: entries[name].to_numpy() for name in entries.column_names if name != "is_probe"}
+    columns["is_probe"] = entries["is_probe"].fill_null(True).to_numpy()
+    columns["is_member"] = ~entries["is_probe"].fill_null(False).to_numpy()
+    starts, rows = np.unique(columns["tile"], return_index=True)[1], []
+    for start, end in pairwise([*starts, len(entries)]):
+        tile = {name: column[start:end] for name, column in columns.items()}
+        probes, members = _undecided(tile, key_type, reach, confidence)
+        is_asking, is_asked = (np.bincount(side, minlength=end - start) > 0 for side in (probes, members))
+        partners = np.zeros((end - start, is_asked.sum()), bool)
+        partners[probes, (np.cumsum(is_asked) - 1)[members]] = True
+        for row in np.flatnonzero(is_asking | is_asked).tolist():
+            packed = np.packbits(partners[row]).tobytes() if is_asking[row] else None
+            rows.append((tile["tile"][0], tile["node"][row], is_asked[row], packed))
+    return {name: [row[place] for row in rows] for place, name in enumerate(["tile", "node", "is_member", "partners"])}
+
+
+def _undecided(
+    tile: dict[str, np.ndarray], key_type: np.dtype, reach: float, confidence: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the probe and of the member, for each pair that may be linked and has met in no earlier table."""
+    probes, members = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_member"])
+    if len(tile["node"]) < 2 or not len(probes) or not len(members):
+        return probes[:0], members[:0]
+    levels = binary_codes.LevelCodes(_matrix(tile["levels"][probes]), tile["low"][probes], tile["step"][probes])
+    signs = binary_codes.SignCodes(_matrix(tile["bits"][members]), tile["factor"][members])
+    near, far = tile["radius"][probes, None], tile["radius"][members]
+    # By the law of cosines, the vectors are linked if their directions from the mean have this inner product.
+    needed = (near**2 + (far**2 - reach**2)) / np.maximum(2 * near * far, 1e-12)
+    upper_bound = binary_codes.estimate_products(levels, signs)
+    upper_bound += confidence * binary_codes.error_scales(levels, signs, needed)
+    left, right = np.nonzero((needed <= 1) & (needed <= upper_bound))
+    probes, members = probes[left], members[right]
+
+    keys, once = _matrix(tile["keys"]).view(key_type), (probes < members) | ~tile["is_member"][probes]
+    probes, members = probes[once], members[once]
+    for earlier in keys.T[: tile["table"][0] if len(probes) else 0]:
+        apart = earlier[probes] != earlier[members]
+        probes, members = probes[apart], members[apart]
+    return probes, members
 
 
 def _recompute(tile: pa.Table, threshold: float) -> Columns:
     """Exact cosines for the undecided pairs, boiled down to a count and a root for each linked vector."""
     tile = tile.sort_by("node")
     ((_, _, vectors),) = _by_length(tile["vector"].combine_chunks())
-    is_probe, copies = tile["partners"].is_valid().to_numpy(), tile["copies"].to_numpy()
-    norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[is_probe] @ vectors[~is_probe].T / np.outer(norms[is_probe], norms[~is_probe])
-    undecided = np.unpackbits(_codes(tile.filter(is_probe), "partners"), axis=1, count=cosines.shape[1]).astype(bool)
-    probe, member = np.nonzero(undecided & (cosines >= threshold))
-    probe, member = np.flatnonzero(is_probe)[probe], np.flatnonzero(~is_probe)[member]
-
-    nodes, slot = np.unique(tile["node"].to_numpy(), return_inverse=True)
-    links = np.bincount(slot[probe], copies[member], len(nodes)) + np.bincount(slot[member], copies[probe], len(nodes))
+    nodes, copies, norms = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.linalg.norm(vectors, axis=1)
+    probes, members = (np.flatnonzero(role.to_numpy()) for role in (tile["partners"].is_valid(), tile["is_member"]))
+    cosines = vectors[probes] @ vectors[members].T / np.outer(norms[probes], norms[members])
+    undecided = np.unpackbits(_matrix(tile["partners"].drop_null().to_pylist()), axis=1, count=len(members))
+    left, right = np.nonzero(undecided.astype(bool) & (cosines >= threshold))
+    probes, members = probes[left], members[right]
+
+    links = np.bincount(probes, copies[members], len(nodes)) + np.bincount(members, copies[probes], len(nodes))
     forest = Forest(len(nodes))
-    forest.link(slot[probe], slot[member])
+    forest.link(probes, members)
     linked = links > 0
     return {"node": nodes[linked], "links": links[linked].astype(np.int64), "root": nodes[forest.roots][linked]}
 
@@ -224,26 +225,5 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids**2).sum(axis=1), 0)
-
-
-def _parts(rows: np.ndarray, centroids: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(rows, min(len(rows), math.ceil(len(rows) * len(centroids) / _DISTANCES_AT_ONCE)))
-
-
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(starts_of(lengths), len(values)), values)
-
-
-def _with_code(
-    entries: pa.Table, is_probe: bool, cells: pa.ListArray, codes: np.ndarray, low: np.ndarray, scale: np.ndarray
-) -> pa.Table:
-    """``scale`` is a member's correction factor and a probe's step."""
-    code = pa.array(codes.view(f"V{codes.shape[1]}").ravel().tolist(), pa.binary())
-    added = {"is_probe": np.full(len(entries), is_probe), "cells": cells, "code": code, "low": low, "scale": scale}
-    return pa.table({name: entries[name] for name in entries.column_names} | added)
-
-
-def _codes(entries: pa.Table, column: str = "code") -> np.ndarray:
-    return np.frombuffer(b"".join(entries[column].to_pylist()), np.uint8).reshape(len(entries), -1)
+def _matrix(rows: Sequence[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)

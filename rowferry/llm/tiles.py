@@ -7,7 +7,6 @@ from rowferry.operators.salting import attach_measured
 from rowferry.session import stage_as_table
 
 TILE = ["bucket", "member_lane", "probe_lane"]
-TILE_SCHEMA = "bucket bigint, member_lane int, probe_lane int"
 
 
 def into_tiles(entries: DataFrame, side: int) -> DataFrame:
@@ -27,6 +26,20 @@ def into_tiles(entries: DataFrame, side: int) -> DataFrame:
     return tiled
 
 
+def into_triangles(entries: DataFrame, side: int) -> DataFrame:
+    """Like ``into_tiles``, for entries that are all compared with each other. Adds the ``tile`` and ``is_probe``.
+
+    Each pair of lanes has one tile, in which the higher lane probes. In a lane's own tile ``is_probe`` is null.
+    """
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / side).cast("int").alias("lanes"))
+    laned = attach_measured(entries, stage_as_table(sizes.where("lanes > 1")), ["bucket"], "left", spread_by="node")
+    count = F.coalesce("lanes", F.lit(1))
+    own, other = F.pmod(F.hash("node"), count), F.col("other_lane")
+    paired = laned.withColumn("other_lane", F.explode(F.sequence(F.lit(0), count - 1)))
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    return paired.withColumns({"tile": tile, "is_probe": F.when(own != other, own > other)}).drop("lanes", "other_lane")
+
+
 def _lanes(count: Column, is_dealt: Column) -> Column:
     own_lane, all_lanes = F.array(F.pmod(F.hash("node"), count)), F.sequence(F.lit(0), count - 1)
     return F.explode(F.when(is_dealt, own_lane).otherwise(all_lanes))

@@ -1,10 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rowferry.llm import binary_codes, jobs
-from rowferry.llm.embedding_dedup import Search, near_duplicate_vectors
+from rowferry.llm.embedding_dedup import Search, candidate_tiles, near_duplicate_vectors
+from rowferry.llm.sign_tables import SignTables
 from tests.llm.support import by_id, least_in_component, rows_of, with_clashing_columns
 from tests.support import add_file, bag
 
@@ -56,7 +59,7 @@ def test_nearly_all_pairs_just_above_the_threshold_are_linked_and_none_below(fra
     assert links.sum() >= 0.995 * expected.sum() > 0
 
 
-def test_long_vectors_that_vary_in_few_directions_lose_no_link_at_the_borders_of_cells(frame):
+def test_long_vectors_that_vary_in_few_directions_lose_no_link(frame):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(800, 6)) @ np.linalg.qr(random.normal(size=(768, 6))).Q.T
 
@@ -67,6 +70,39 @@ def test_long_vectors_that_vary_in_few_directions_lose_no_link_at_the_borders_of
     assert bag(found) == bag([(n, links[n], groups[n]) for n in range(len(vectors))])
 
 
+def test_a_small_share_of_the_pairs_of_long_vectors_is_screened(spark, tmp_path):
+    count, length = 20_000, 768
+    values = np.random.default_rng(2).standard_normal(count * length, np.float32)
+    vectors = pa.ListArray.from_arrays(np.arange(count + 1) * length, values)
+    pq.write_table(pa.table({"node": np.arange(count), "vector": vectors}), tmp_path / "nodes.parquet", 2500)
+
+    tiles, _ = candidate_tiles(spark.read.parquet(str(tmp_path)), 0.95, Search())
+
+    screened = sum(size * (size - 1) for size in bag(tiles.select("tile")).values())
+    assert screened < 0.2 * count * (count - 1)
+
+
+@pytest.mark.parametrize("typical_cosine", [0, 0.5])
+def test_the_work_per_vector_grows_far_more_slowly_than_their_number(typical_cosine):
+    def pairs_per_vector(count: int) -> float:
+        tables = SignTables.cheapest(0.95, 1e-4, count, np.array([typical_cosine]), seed=0)
+        return tables.count * count * (1 - math.acos(typical_cosine) / math.pi) ** tables.bits
+
+    assert pairs_per_vector(10**8) < 1000**0.35 * pairs_per_vector(10**5)
+    assert SignTables.cheapest(0.95, 0, 10**8, np.zeros(1), seed=0) == SignTables(bits=0, count=1, seed=0)
+
+
+@pytest.mark.parametrize(("length", "rank"), [(64, 64), (768, 768), (768, 6)])
+def test_pairs_at_the_threshold_meet_in_the_tables_of_a_large_corpus(length, rank):
+    random = np.random.default_rng(3)
+    basis, first = np.linalg.qr(random.normal(size=(length, rank))).Q.T, unit(random.normal(size=(2000, rank)))
+    tables = SignTables.cheapest(0.95, Search().miss, 10**8, np.zeros(1), seed=0)
+
+    keys = [tables.keys(side @ basis) for side in (first, at_cosine(first, np.full(2000, 0.95), random))]
+
+    assert tables.bits > 16 and (keys[0] == keys[1]).any(axis=1).mean() > 0.998
+
+
 def test_estimates_are_unbiased_and_within_their_bounds():
     member = np.eye(1, 100)
     pair = np.concatenate([member, at_cosine(member, np.array([0.6]), np.random.default_rng(0))])
