@@ -17,6 +17,7 @@ from rowferry.operators.observing import RowCounter, opens_partition
 from rowferry.plans.fitting import ALTERED, Fit
 from rowferry.plans.migration import IS_MISSING, Migration, Offer, Plan
 from rowferry.plans.rules import Guid, Rule, Serial, apply_rules
+from rowferry.session import shuffle_partitions
 from rowferry.sources.keys import KeyForm, StoredKeys
 from rowferry.sources.spec import TableSpec
 
@@ -202,6 +203,9 @@ class Recipe(Plan):
         counter: RowCounter,
     ) -> DataFrame:
         """The missing rows, from a link that also counts the others. Those take only the ``link_fields`` into it."""
+        if not stored.is_indexed:
+            # A large target needs this shuffle anyway. With a small one, it shares out the rows of a single file.
+            rows = rows.repartition(shuffle_partitions(rows.sparkSession), *probes)
         rows = stored.flag_missing(rows, probes, IS_MISSING, len(probes) > 1)
         rows = rows.withColumn(IS_MISSING, F.col(IS_MISSING) & F.col(_USABLE)).drop(_USABLE, *probes)
         spare = set(rows.columns) - {IS_MISSING, *self.link_fields} if self.link_fields else ()

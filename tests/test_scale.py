@@ -12,6 +12,7 @@ from rowferry.hospital.recipes import CHARGES, RECIPES
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import attach, fan_out, flag_missing, missing_from, with_children
 from rowferry.operators.numbering import number_rows, with_group_value
+from rowferry.operators.observing import RowCounter
 from rowferry.operators.salting import attach_salted, hot_values
 from rowferry.session import shared_folder, stage_as_table
 from tests.support import bag, plan_of
@@ -125,8 +126,10 @@ def test_charges_are_compared_with_the_target_once_and_before_any_other_join(spa
     assert "_lane" in down_to_the_orders
 
 
-def test_charges_that_are_broadcast_are_still_mapped_by_many_tasks(spark, sample_data):
-    missing = CHARGES.offer(open_hospital(spark, sample_data), DEFAULT_PERIOD).missing
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_charges_that_are_broadcast_are_still_mapped_by_many_tasks(spark, sample_data, is_counted):
+    counter = RowCounter() if is_counted else None
+    missing = CHARGES.offer(open_hospital(spark, sample_data), DEFAULT_PERIOD, counter).missing
     assert largest_partition(missing) < missing.count() / 2
 
 
