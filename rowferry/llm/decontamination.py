@@ -67,7 +67,7 @@ class Benchmark:
     text_column: str = "text"
 
     def find_in(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Per row: its id, ``n_words``, the ``n_hit`` words inside an occurrence, their ``spans``, and the ``item_ids``.
+        """Per row: its id, ``n_words``, the ``n_hit`` words in an occurrence, their ``spans``, and the ``item_ids``.
 
         Spans are the longest runs of hit words, from ``start`` to before ``end``, counted from 0. Both lists ascend.
         """

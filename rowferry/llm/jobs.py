@@ -99,7 +99,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of every document's words lie in a run of 10 that a benchmark item has too, and which items those are."""
+    """How many of every document's words lie in a run of 10 that a benchmark item has too, and of which items."""
     benchmark = Benchmark(ParquetStore(spark, data_dir).read("benchmark"), Overlap(window=10))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     figures = aliased(

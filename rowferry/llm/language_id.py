@@ -10,7 +10,8 @@ have. A text is rejected if its score is low, or if it is far less familiar than
 
 A null text, or one without a letter, is ``und`` with the score 0 and is rejected. With no labelled text to learn
 from, every text is ``und`` with the score 0, and only those without a letter are rejected. Ties go to the first
-language in alphabetical order. Every input row gives one output row, whatever its id.
+language in alphabetical order. Texts of any length are read whole. Every input row gives one output row.
+An empty table gives an empty result, and further columns, whatever their names, do no harm.
 """
 
 import sys

@@ -8,7 +8,8 @@ target by half a document at most.
 
 A null source is a source like any other. A null or blank text has no words and is never taken. A source without
 words or weight gets nothing. Rows that agree in id and text are taken equally often. Reruns agree, however the
-rows are partitioned.
+rows are partitioned. Texts of any length are counted and taken whole, never in part.
+An empty table gives an empty result, and further columns, whatever their names, do no harm.
 """
 
 from collections.abc import Mapping, Sequence

@@ -18,7 +18,7 @@ NEWER_CODE_POINTS = """
     323B0-33479 3D000-3FC3F
 """
 # A code point that will never be a character, and so is in the same classes as one that is not assigned yet.
-_UNASSIGNED = "￿"
+_UNASSIGNED = chr(0xFFFF)
 
 
 def _class_of(code_points: list[str]) -> str:

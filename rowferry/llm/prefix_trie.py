@@ -89,7 +89,7 @@ def build_trie(
 
 
 def number_turns(turns: DataFrame, id_column: str, turn_column: str, ties: Sequence[str]) -> DataFrame:
-    """Add each turn's ``depth`` from 1 and its conversation's ``length``. Null numbers come first, then ``ties`` decide."""
+    """Add each turn's ``depth`` from 1 and its conversation's ``length``. Null comes first, then ``ties`` decide."""
     segment = F.shiftright(F.col(turn_column).cast("bigint"), _SEGMENT_BITS)
     rows = turns.withColumn("_segment", F.struct(*aliased(id=id_column, number=segment)))
     conversation = Window.partitionBy("_segment.id")
@@ -159,8 +159,8 @@ def _nodes(paths: DataFrame, crowd: int) -> DataFrame:
     saved = (F.count("*") - 1) * F.max("words")
     nodes = stage_as_table(sharded.groupBy("node", "parent", "shard").agg(*members, saved.alias("saved_tokens")))
 
-    parents = nodes.where("n_leaves = 0").select(*aliased(parent="node", parent_conv_id="conv_id", parent_shard="shard"))
-    return attach_salted(nodes, parents, ["parent"], "left", spread_by="node")
+    as_parent = aliased(parent="node", parent_conv_id="conv_id", parent_shard="shard")
+    return attach_salted(nodes, nodes.where("n_leaves = 0").select(*as_parent), ["parent"], "left", spread_by="node")
 
 
 def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -110,7 +110,7 @@ def _place(shorter: Column, by_end: bool, is_probe: bool) -> Column:
 
 
 def _roots(formed: DataFrame) -> DataFrame:
-    """The ``root`` of each ``word`` that has a form. Every pass doubles the number of forms that a word has followed."""
+    """The ``root`` of each ``word`` that has a form. Every pass doubles the number of forms followed."""
     links = formed.where(F.isnotnull("form")).select("word", F.col("form").alias("root"))
     while True:
         onward = attach_salted(links, links.toDF("root", "further"), ["root"], "left", spread_by="word")

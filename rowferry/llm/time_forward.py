@@ -51,8 +51,8 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str], queue_entries: int =
     arrivals = [handed_up.withColumnRenamed("parent", "entry"), all_below.select("entry", *values)]
     arriving = stage_as_table(stack(arrivals).groupBy(F.col("entry").alias("node")).agg(*sums("branches", *values)))
 
-    skeleton = within.select("node", "parent", "shard", "parent_shard")
-    skeleton = attach_measured(skeleton, just_below.select(F.col("node").alias("shard")), ["shard"], "left_semi", "node")
+    skeleton, upper = within.select("node", "parent", "shard", "parent_shard"), just_below.select("node").toDF("shard")
+    skeleton = attach_measured(skeleton, upper, ["shard"], "left_semi", spread_by="node")
     topped_up = _sweep(skeleton.join(arriving, "node", "left").fillna(0, list(values)), values, queue_entries)
     gains = topped_up.select("node", F.struct(F.col("branches").alias("n_children"), *values).alias("_gain"))
     totals = {name: F.col(name) + zero_if_null(F.col("_gain")[name]) for name in ("n_children", *values)}
@@ -61,8 +61,7 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str], queue_entries: int =
 
 def _sweep(nodes: DataFrame, values: Sequence[str], queue_entries: int) -> DataFrame:
     """Like ``subtree_totals``, but counting only what lies in the node's own shard."""
-    system, path = Location(nodes.sparkSession, working_folder(nodes.sparkSession)).resolve()
-    spill_folder = system.makeQualified(path).toString()
+    spill_folder = Location(nodes.sparkSession, working_folder(nodes.sparkSession)).qualified()
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         queue = SpillingQueue(spill_folder, queue_entries)
@@ -98,7 +97,7 @@ class SpillingQueue:
     def __init__(self, folder: str, capacity: int) -> None:
         self._folder, self._capacity = folder, capacity
         self._heap: list[tuple] = []
-        # For each run on disk: its next entry, a number that breaks ties, how often it was merged, and its other entries.
+        # Per run on disk: its next entry, a number that breaks ties, how often it was merged, and its other entries.
         self._runs: list[tuple[tuple, int, int, Iterator[tuple]]] = []
         self.spills = 0
 

@@ -27,7 +27,8 @@ def is_contained(probe: list[str], stretch: list[str], overlap: Overlap) -> bool
     width = min(overlap.shingle_words, len(probe))
     places = range(len(probe) - width + 1)
     shingles = [stretch[place : place + width] for place in places]
-    held = [probe[own : own + width] in shingles[max(own - overlap.slack, 0) : own + overlap.slack + 1] for own in places]
+    nearby = [shingles[max(place - overlap.slack, 0) : place + overlap.slack + 1] for place in places]
+    held = [probe[place : place + width] in nearby[place] for place in places]
     return sum(held) >= math.ceil(Fraction(str(overlap.containment)) * len(places))
 
 

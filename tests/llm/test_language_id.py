@@ -1,3 +1,4 @@
+import unicodedata
 import zlib
 
 import numpy as np
@@ -17,6 +18,34 @@ def model():
     return fit([(name, prose(n, 60, letters)) for name, letters in ALPHABETS.items() for n in range(300)], Training())
 
 
+def plain_buckets(text: str, bits: int) -> list[int]:
+    """The buckets of all runs of up to four characters in the words, with a zero before and after each word."""
+    spaced = "".join(char.lower()[0] if unicodedata.category(char)[0] in "LM" else " " for char in text)
+    buckets = []
+    for word in spaced.split(" "):
+        codes = [0, *map(ord, word), 0]
+        for run in (codes[start : start + size] for size in range(1, 5) for start in range(len(codes) - size + 1)):
+            value = (run[0] + 1) * 0x9E3779B1 % 2**32
+            for code in run[1:]:
+                value = (value ^ value >> 15 ^ code) * 0x9E3779B1 % 2**32
+            buckets += [value >> 32 - bits] if any(run) else []
+    return buckets
+
+
+@pytest.mark.parametrize("text", ["a", "İt's 12 ÉTE\u0301s,  世界\U0001f600x", prose(1, 13_000, "aeinrs")], ids=len)
+def test_hashing_and_scoring_match_plain_loops(model, text):
+    bits = Training().bucket_bits
+    buckets = plain_buckets(text, bits)
+    mean = sum(model.embeddings[bucket].astype(float) * times for bucket, times in bag(buckets).items()) / len(buckets)
+    logits = mean[:-1] @ model.output * model.sharpness * min(len(buckets), model.longest) ** model.length_power
+
+    language, score, _ = model.predict(text, min_score=0.5)
+
+    assert bag(np.concatenate([*subwords(text, bits)]).tolist()) == bag(buckets)
+    assert language == model.languages[logits.argmax()]
+    assert score == pytest.approx(1 / np.exp(logits - logits.max()).sum(), rel=1e-4)
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, sample_data):
     found = by_id(jobs.document_languages(spark, sample_data))
     docs = rows_of(sample_data, "documents")

@@ -1,10 +1,20 @@
+import hashlib
+import os
+from collections import Counter
+from itertools import cycle
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from rowferry.llm import jobs
+from rowferry.llm.bpe import Vocabulary
 from rowferry.session import stage_as_table
-from tests.llm.support import DOCUMENTS, TURNS, prose, with_clashing_columns
-from tests.support import add_file, bag
+from tests.llm.support import DOCUMENTS, TURNS, prose, rows_of, with_clashing_columns
+from tests.llm.test_bpe import library_encoding, packed
+from tests.llm.test_simhash import plain_components, plain_fingerprint
+from tests.support import add_file, bag, staged_tables
 
 # The columns that each job begins with.
 RESULTS = {
@@ -64,3 +74,40 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame):
     assert (given - known, known - distinct, distinct - apart) == (bag([1, 2]), bag([3, 6]), bag([5]))
     assert mixed[6] == mixed[None] == 3 and set(mixed) <= set(apart)
     assert encoded == mixed
+
+
+def plain_targets(sizes: Counter) -> dict:
+    """Shares of 5, 2 and 1 in turn, where a source that would pass three epochs stops and leaves the rest to others."""
+    weights, capped = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1]))), {}
+    while True:
+        level = (sizes.total() - sum(capped.values())) / sum(weights[source] for source in weights.keys() - capped)
+        targets = {source: weight * level for source, weight in weights.items()} | capped
+        if not (over := {source: 3 * size for source, size in sizes.items() if targets[source] > 3 * size}):
+            return targets
+        capped |= over
+
+
+def test_a_run_matches_brute_force_and_leaves_only_its_result(spark, sample_data):
+    model = jobs.language_model(jobs.read_documents(spark, sample_data))
+    docs = sorted(rows_of(sample_data, "documents"), key=lambda doc: doc["doc_id"])
+    known = [doc for doc in docs if not model.predict(doc["text"], min_score=0.5)[2]]
+    distinct = sorted({doc["text"].encode().lower(): doc for doc in known}.values(), key=lambda doc: doc["doc_id"])
+    groups = plain_components(np.array([plain_fingerprint(doc["text"]) for doc in distinct], np.uint64), 3)
+    apart = {distinct[least]["doc_id"]: distinct[least] for least in groups}
+    library = library_encoding(Vocabulary.from_rank_file(Path(os.environ["TOKENIZER_DIR"]) / jobs.RANK_FILE))
+    before = staged_tables(spark)
+
+    rows = corpus_pipeline.run(spark, sample_data).collect()
+
+    assert len(staged_tables(spark) - before) == 1 and len(apart) < len(distinct) < len(known)
+    for doc_id, *encoded in rows:
+        text = apart[doc_id]["text"]
+        ids = packed(library.encode_ordinary(text))
+        assert encoded == [len(ids) // 4, *(hashlib.sha256(part).hexdigest() for part in (ids, text.encode())), ids]
+    copies = Counter(row.doc_id for row in rows)
+    sizes = {doc_id: len(doc["text"].encode().split()) for doc_id, doc in apart.items()}
+    source_sizes = sum((Counter({doc["source"]: sizes[doc_id]}) for doc_id, doc in apart.items()), Counter())
+    for source, target in plain_targets(source_sizes).items():
+        own, epochs = [doc_id for doc_id in apart if apart[doc_id]["source"] == source], target // source_sizes[source]
+        assert {copies[doc_id] for doc_id in own} <= {epochs, epochs + 1}
+        assert abs(sum(copies[doc_id] * sizes[doc_id] for doc_id in own) - target) <= max(map(sizes.get, own)) / 2
