@@ -87,9 +87,12 @@ def plain_targets(sizes: Counter) -> dict:
         capped |= over
 
 
-def test_a_run_matches_brute_force_and_leaves_only_its_result(spark, sample_data):
-    model = jobs.language_model(jobs.read_documents(spark, sample_data))
-    docs = sorted(rows_of(sample_data, "documents"), key=lambda doc: doc["doc_id"])
+def test_a_run_matches_brute_force_and_leaves_only_its_result(spark, tiny_data, tmp_path):
+    given = [(doc["doc_id"], doc["text"], doc["lang"], doc["source"]) for doc in rows_of(tiny_data, "documents")]
+    respaced = [(10**6 + doc_id, text.replace(" ", "  "), *labels) for doc_id, text, *labels in given[:20]]
+    add_file(tmp_path / "documents.parquet", DOCUMENTS, [*given, *respaced, (-1, "12 34", None, None)])
+    model = jobs.language_model(jobs.read_documents(spark, str(tmp_path)))
+    docs = sorted(rows_of(str(tmp_path), "documents"), key=lambda doc: doc["doc_id"])
     known = [doc for doc in docs if not model.predict(doc["text"], min_score=0.5)[2]]
     distinct = sorted({doc["text"].encode().lower(): doc for doc in known}.values(), key=lambda doc: doc["doc_id"])
     groups = plain_components(np.array([plain_fingerprint(doc["text"]) for doc in distinct], np.uint64), 3)
@@ -97,9 +100,9 @@ def test_a_run_matches_brute_force_and_leaves_only_its_result(spark, sample_data
     library = library_encoding(Vocabulary.from_rank_file(Path(os.environ["TOKENIZER_DIR"]) / jobs.RANK_FILE))
     before = staged_tables(spark)
 
-    rows = corpus_pipeline.run(spark, sample_data).collect()
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
 
-    assert len(staged_tables(spark) - before) == 1 and len(apart) < len(distinct) < len(known)
+    assert len(staged_tables(spark) - before) == 1 and len(apart) < len(distinct) < len(known) < len(docs)
     for doc_id, *encoded in rows:
         text = apart[doc_id]["text"]
         ids = packed(library.encode_ordinary(text))
