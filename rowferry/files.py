@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -52,6 +53,20 @@ class Location:
         system, path = (self / pattern).resolve()
         return len(system.globStatus(path) or ())
 
+    def count_numbered(self, prefix: str, first: int = 0) -> int:
+        """How many children are named ``prefix`` and a number. The numbers must count on from ``first`` without a gap.
+
+        The folder is not listed. The last number is found by doubling and halving, so a long log costs a few probes.
+        """
+
+        def is_unused(place: int) -> bool:
+            return not (self / f"{prefix}{first + place}").exists()
+
+        bound = 1
+        while not is_unused(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_unused)
+
     def modified_at(self) -> int:
         system, path = self.resolve()
         return system.getFileStatus(path).getModificationTime()

@@ -4,7 +4,7 @@ Rows are written to a hidden folder, which is then renamed. That is atomic on HD
 and shared POSIX disks, so of several writers that want the same name exactly one gets it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -17,7 +17,12 @@ from rowferry.sources.days import partitioned
 
 COMMIT = "commit_id"
 
-_NUMBERED = f"{COMMIT}=v"
+# So many commits are merged into one run, so many of those runs into a longer one, and so on.
+FAN_IN = 8
+# Parts that have this size between them are cheap enough to list, and are not rewritten.
+LARGEST_RUN_BYTES = 2**32
+
+_NUMBERED, _MERGED = f"{COMMIT}=v", "_merged"
 
 
 def write_once(writer: DataFrameWriter, destination: Location) -> bool:
@@ -29,6 +34,14 @@ def write_once(writer: DataFrameWriter, destination: Location) -> bool:
         return pending.move_to(destination)
 
 
+def run_lengths(boundary: int, longest: int, fan_in: int) -> Iterator[int]:
+    """The lengths, ascending up to ``longest``, of the merged runs that can begin or end at a commit's number."""
+    length = fan_in
+    while length <= longest and boundary % length == 0:
+        yield length
+        length *= fan_in
+
+
 class CommitTable:
     """A Parquet table with one folder ``commit_id=<name>`` per append. Commits without a name are numbered."""
 
@@ -41,11 +54,7 @@ class CommitTable:
 
     def version(self) -> int:
         """How many numbered commits there are."""
-        return self.location.count_children(f"{_NUMBERED}*")
-
-    def first_folder(self) -> str | None:
-        """The name of a partition folder in the first numbered commit, if that has any."""
-        return self.location.first_child(f"{_NUMBERED}0/*=*")
+        return self.location.count_numbered(_NUMBERED)
 
     def append(
         self, rows: DataFrame, name: int | str | None = None, after: int | None = None, split_by: Sequence[str] = ()
@@ -61,7 +70,7 @@ class CommitTable:
             with self.location.pending_child() as pending:
                 writer.parquet(pending.path)
                 numbers = count(self.version()) if after is None else [after]
-                if any(pending.move_to(self.location / f"{_NUMBERED}{number}") for number in numbers):
+                if any(pending.move_to(self._numbered(number)) for number in numbers):
                     return True
         raise Overtaken(self.location.path)
 
@@ -69,14 +78,8 @@ class CommitTable:
         """All rows. With a schema the table may be empty."""
         return self._read([self.location] if not self.schema or self.exists() else [])
 
-    def read_since(self, version: int) -> DataFrame:
-        """The rows of the numbered commits that came after that version. No other commit is listed."""
-        return self._read([self.location / f"{_NUMBERED}{number}" for number in range(version, self.version())])
-
-    def read_folders(self, pattern: str) -> DataFrame:
-        """The rows in those folders of each commit that match a glob. The files of no other folder are listed."""
-        inside = f"{COMMIT}=*/{pattern}"
-        return self._read([self.location / inside] if self.location.count_children(inside) else [])
+    def _numbered(self, number: int) -> Location:
+        return self.location / f"{_NUMBERED}{number}"
 
     def _read(self, places: Sequence[Location]) -> DataFrame:
         spark = self.location.spark
@@ -84,3 +87,59 @@ class CommitTable:
             return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema) if self.schema else spark.read.option("mergeSchema", True)
         return reader.option("recursiveFileLookup", True).parquet(*(place.path for place in places))
+
+
+class VersionedTable(CommitTable):
+    """A table whose commits are all numbered, and in which merged runs stand in for the older small ones.
+
+    So the folders that a read lists grow with the logarithm of the number of commits, and beyond that only with the
+    table's size. A run is a copy that appears whole or not at all. The commits stay, so a reader that began before
+    a merge can finish after it, and a plain Parquet reader sees each row once, since the runs are hidden from it.
+    """
+
+    def exists(self) -> bool:
+        return self._numbered(0).exists()
+
+    def first_folder(self) -> str | None:
+        """The name of a partition folder in the first commit, if that has any."""
+        return self._numbered(0).first_child("*=*")
+
+    def read(self) -> DataFrame:
+        return self.read_since(0) if self.exists() else super().read()
+
+    def read_since(self, version: int) -> DataFrame:
+        """The rows of the commits that came after that version. No other commit is listed."""
+        return self._read(self._parts(version, self.version()))
+
+    def read_folders(self, pattern: str) -> DataFrame:
+        """The rows in those partition folders that match a glob. The files of no other folder are listed."""
+        return self._read([part / pattern for part in self._parts(0, self.version()) if part.count_children(pattern)])
+
+    def compact(self, split_by: Sequence[str] = ()) -> None:
+        """Merge the longest run of small parts that ends with the latest commit, if one does.
+
+        Call it before an append, with the same ``split_by``. If it fails, no row has then been stored unreported, and
+        the next append tries again. Of several writers that merge the same run, one succeeds.
+        """
+        end = self.version()
+        for length in sorted(run_lengths(end, end, FAN_IN), reverse=True):
+            parts = self._parts(end - length, end)
+            if len(parts) == 1:
+                return
+            if sum(part.size() for part in parts) < LARGEST_RUN_BYTES:
+                # Without a schema, so that the run has every column that any of its commits has.
+                rows = CommitTable(self.location)._read(parts)
+                writer = partitioned(rows, split_by) if split_by else rows.hint("rebalance").write
+                write_once(writer, self.location / _MERGED / f"{end - length}-{end - 1}")
+                return
+
+    def _parts(self, first: int, end: int) -> list[Location]:
+        """The fewest runs and commits that hold the commits from ``first`` to before ``end``."""
+        merged = set((self.location / _MERGED).children("[0-9]*")) if end - first >= FAN_IN else set()
+        parts = []
+        while first < end:
+            runs = {length: f"{first}-{first + length - 1}" for length in run_lengths(first, end - first, FAN_IN)}
+            length = max((length for length, name in runs.items() if name in merged), default=1)
+            parts.append(self.location / _MERGED / runs[length] if length > 1 else self._numbered(first))
+            first += length
+        return parts

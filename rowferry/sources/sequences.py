@@ -39,7 +39,7 @@ class IdRanges:
                     return before
 
     def _length(self) -> int:
-        return self.folder.count_children(f"{_RANGE}*")
+        return self.folder.count_numbered(_RANGE, first=1)
 
     def _entry(self, number: int) -> dict:
         if number == 0:

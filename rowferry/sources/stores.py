@@ -15,7 +15,7 @@ from rowferry.functions.text import Charset
 from rowferry.operators.filters import DateRange
 from rowferry.operators.frames import no_rows, stack
 from rowferry.operators.lookups import Lookup, TableLookup
-from rowferry.sources.commits import CommitTable, write_once
+from rowferry.sources.commits import VersionedTable, write_once
 from rowferry.sources.days import DAY_OF, day_folders, partitioned
 from rowferry.sources.spec import TableSpec
 
@@ -307,7 +307,8 @@ class OverlayStore(Store):
 
     ``base`` is never written to or copied, so this also rehearses a load against a live target. Any number of loads
     may write to one table at once. ``by_day`` names, for tables that have no commit yet, the column by whose day the
-    rows of all their commits are to be filed.
+    rows of all their commits are to be filed. Small commits are merged as they age, so a table that is loaded every
+    night, or every minute, is still read from a few folders.
     """
 
     def __init__(self, base: Store, folder: str, by_day: Mapping[str, str] | None = None) -> None:
@@ -318,8 +319,8 @@ class OverlayStore(Store):
         # Working out the columns of a table's additions opens every file, so they are remembered.
         self._schemas: dict[str, StructType] = {}
 
-    def additions(self, table: str, schema: StructType | str | None = None) -> CommitTable:
-        return CommitTable(self.folder / table, schema)
+    def additions(self, table: str, schema: StructType | str | None = None) -> VersionedTable:
+        return VersionedTable(self.folder / table, schema)
 
     def exists(self, table: str) -> bool:
         return self.base.exists(table)
@@ -353,7 +354,9 @@ class OverlayStore(Store):
         column = self._day_column(table) if self.additions(table).exists() else self.by_day.get(table)
         if column and rows.isEmpty():
             return
-        self.additions(table).append(rows, after=after, split_by=[DAY_OF + column] if column else [])
+        layout = [DAY_OF + column] if column else []
+        self.additions(table).compact(layout)
+        self.additions(table).append(rows, after=after, split_by=layout)
         if table in self._schemas and not set(rows.columns) <= set(self._schemas[table].names):
             del self._schemas[table]
 

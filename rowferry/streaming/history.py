@@ -1,16 +1,13 @@
 """What a stream's batches have stored so far, compacted as it ages."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rowferry.files import Location
 from rowferry.operators.frames import no_rows, stack
-from rowferry.sources.commits import COMMIT, CommitTable, write_once
-
-# So many commits are merged into one run, so many of those runs into a longer one, and so on.
-FAN_IN = 8
+from rowferry.sources.commits import COMMIT, FAN_IN, CommitTable, run_lengths, write_once
 
 
 class History:
@@ -39,7 +36,7 @@ class History:
         ``keep`` picks the rows that are still needed. They are stored in ranges of ``sort_by``, so that a read of
         one range skips the other files. Spark never replays the batches before the current one.
         """
-        if batch_id and (length := max(self._lengths(batch_id, batch_id), default=0)):
+        if batch_id and (length := max(run_lengths(batch_id, batch_id, self.fan_in), default=0)):
             rows = keep(self._between(batch_id - length, batch_id))
             ranged = rows.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
             write_once(ranged.write, self._run(batch_id - length, length))
@@ -58,7 +55,8 @@ class History:
     def _between(self, first: int, end: int) -> DataFrame:
         spark, runs, commits = self.location.spark, [], []
         while first < end:
-            merged = [length for length in self._lengths(first, end - first) if self._run(first, length).exists()]
+            lengths = run_lengths(first, end - first, self.fan_in)
+            merged = [length for length in lengths if self._run(first, length).exists()]
             if merged:
                 runs.append(self._run(first, max(merged)).path)
             elif (commit := self.location / f"{COMMIT}={first}").exists():
@@ -69,12 +67,5 @@ class History:
             parts.append(spark.read.schema(self._schema).option("basePath", self.location.path).parquet(*commits))
         return stack(parts) if parts else no_rows(spark, self._schema)
 
-    def _lengths(self, boundary: int, longest: int) -> Iterator[int]:
-        """The lengths, up to ``longest``, of the runs that can begin or end at this batch."""
-        length = self.fan_in
-        while length <= longest and boundary % length == 0:
-            yield length
-            length *= self.fan_in
-
     def _run(self, first: int, length: int) -> Location:
         return self._runs / f"{first}-{first + length - 1}"
