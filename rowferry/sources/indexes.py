@@ -1,9 +1,10 @@
 """Stored indexes, with which a load neither shuffles the keys of its target nor takes the target's lists apart.
 
 An index is a bucketed Parquet table in the session's catalog, so a join with it moves only the other side. It is
-built when it is first asked for, and from then on extended by just the rows that are added. It records the state of
-the table that it reflects. If the table has changed in any other way, such as by a writer that knows nothing of the
-index or by a load that died before extending it, the index is built anew.
+built when it is first asked for, and from then on extended by just the rows that are added. Now and then each bucket's
+files are merged, which neither reads the table nor shuffles. An index records the state of the table that it reflects.
+Only if the table has changed in another way, such as by a writer that knows nothing of the index or by a load that
+died before extending it, is the index built anew.
 """
 
 import hashlib
@@ -22,7 +23,7 @@ from rowferry.operators.lookups import Lookup, TableLookup
 from rowferry.session import shuffle_partitions
 from rowferry.sources.stores import Entries, Insertion, Store, StoreLayer, inserted_of
 
-# Each extension adds a file to every bucket, so after this many the index is built anew.
+# Each extension adds a file to every bucket, so after this many the files are merged.
 MAX_EXTENSIONS = 64
 
 _LAYOUT, _LOOKUP, _EDITION, _STATE = "_layout.json", "lookup.json", "edition-", "_state+"
@@ -101,45 +102,47 @@ class IndexedStore(StoreLayer):
 class BucketedIndex:
     """Entries that are bucketed and sorted by their first column. The same entry may be there more than once.
 
-    Each build is a new edition in ``folder``, and only the last is read. The files of an extension are moved in before
-    the state that they bring is noted, so an index never claims more than it holds.
+    Each build and each merge is a new edition in ``folder``. The files of an extension are moved in before the state
+    that they bring is noted, so an edition never claims more than it holds. An instance keeps to the edition that was
+    the last when it was opened, or that it has made since: a later one, from a slower process, may hold less.
     """
 
     def __init__(self, folder: Location, database: str) -> None:
         self.folder = folder
         self._spark, self._database = folder.spark, database
+        self._edition = self._last_edition()
 
     def state(self) -> tuple[str | None, int]:
         """The stamp and the version of the table that the index reflects."""
-        notes = [name.split("+")[1:4] for name in self._edition().children(f"{_STATE}*")]
+        notes = [name.split("+")[1:4] for name in self._edition.children(f"{_STATE}*")]
         _, stamp, version = max(notes, key=lambda note: int(note[0]), default=(0, None, 0))
         return stamp, int(version)
 
     def build(self, entries: DataFrame, state: tuple[str, int], buckets: int) -> None:
-        layout = {"name": f"rowferry_index_{uuid.uuid4().hex}", "columns": entries.dtypes, "buckets": buckets}
-        with self.folder.pending_child() as pending:
-            self._write(entries, buckets, pending)
-            (pending / _LAYOUT).write_new(json.dumps(layout))
-            _note(pending, state)
-            while not pending.move_to(self._edition(ahead=1)):
-                continue
+        self._publish(_in_buckets(entries, buckets), state, buckets)
 
     def extend(self, entries: DataFrame, state: tuple[str, int]) -> bool:
-        """Add entries, unless their types differ or a new build is due. Tells whether they were added."""
-        edition = self._edition()
+        """Add entries, unless their types differ. Tells whether they were added."""
+        edition = self._edition
         layout = json.loads((edition / _LAYOUT).read_text())
-        is_due = edition.count_children(f"{_STATE}*") > MAX_EXTENSIONS
-        if is_due or list(map(tuple, layout["columns"])) != entries.dtypes:
+        if list(map(tuple, layout["columns"])) != entries.dtypes:
             return False
         with self.folder.pending_child() as pending:
-            self._write(entries, layout["buckets"], pending)
+            self._write(_in_buckets(entries, layout["buckets"]), layout["buckets"], pending)
             for file in list(pending.children("part-*")):
                 (pending / file).move_to(edition / file)
         _note(edition, state)
+        if edition.count_children(f"{_STATE}*") > MAX_EXTENSIONS:
+            self._publish(self.distinct_entries(), state, layout["buckets"])
         return True
 
+    def distinct_entries(self) -> DataFrame:
+        """Each entry once, in one partition per bucket. Unlike ``distinct``, grouping takes keys that hold maps."""
+        entries = self.read()
+        return entries.groupBy(*entries.columns).agg(F.count("*").alias("_copies")).drop("_copies")
+
     def read(self) -> DataFrame:
-        edition = self._edition()
+        edition = self._edition
         layout = json.loads((edition / _LAYOUT).read_text())
         name, code = f"{self._database}.{layout['name']}", layout["columns"][0][0]
         columns = ", ".join(f"`{column}` {kind}" for column, kind in layout["columns"])
@@ -149,15 +152,29 @@ class BucketedIndex:
         self._spark.catalog.refreshTable(name)
         return self._spark.table(name)
 
+    def _publish(self, entries: DataFrame, state: tuple[str, int], buckets: int) -> None:
+        """Make a new edition of entries that come in one partition per bucket."""
+        layout = {"name": f"rowferry_index_{uuid.uuid4().hex}", "columns": entries.dtypes, "buckets": buckets}
+        with self.folder.pending_child() as pending:
+            self._write(entries, buckets, pending)
+            (pending / _LAYOUT).write_new(json.dumps(layout))
+            _note(pending, state)
+            while not pending.move_to(edition := self._last_edition(ahead=1)):
+                continue
+        self._edition = edition
+
     def _write(self, entries: DataFrame, buckets: int, folder: Location) -> None:
         """Spark buckets only what it writes as a table, so the folder is one while it is written."""
         name, code = f"{self._database}.rowferry_pending_{uuid.uuid4().hex}", entries.columns[0]
-        writer = entries.repartition(buckets, code).write.bucketBy(buckets, code).sortBy(code)
-        writer.saveAsTable(name, "parquet", path=folder.qualified())
+        entries.write.bucketBy(buckets, code).sortBy(code).saveAsTable(name, "parquet", path=folder.qualified())
         self._spark.sql(f"DROP TABLE {name}")
 
-    def _edition(self, ahead: int = 0) -> Location:
-        return self.folder / f"{_EDITION}{self.folder.count_children(f'{_EDITION}*') + ahead}"
+    def _last_edition(self, ahead: int = 0) -> Location:
+        return self.folder / f"{_EDITION}{self.folder.count_numbered(_EDITION, first=1) + ahead}"
+
+
+def _in_buckets(entries: DataFrame, buckets: int) -> DataFrame:
+    return entries.repartition(buckets, entries.columns[0])
 
 
 def _note(edition: Location, state: tuple[str, int]) -> None:

@@ -19,6 +19,7 @@ from rowferry import (
     load,
 )
 from rowferry.catalogue import statement_for
+from rowferry.files import Location
 from rowferry.jobs.syncs import missing_rows, sync_table
 from rowferry.operators.joins import missing_from
 from rowferry.operators.lookups import translate
@@ -86,7 +87,7 @@ def test_appends_extend_the_key_index_and_the_inverted_index(frame, migration_of
     assert editions(tmp_path) == ["edition-1"] * 2
 
 
-def test_an_index_is_built_anew_after_a_foreign_write_or_many_extensions(migration_of, indexed, tmp_path, monkeypatch):
+def test_a_foreign_write_or_many_extensions_give_a_new_edition(migration_of, indexed, tmp_path, monkeypatch):
     sides = migration_of({"t": (BATCHES, [(1, "")])}, {"t": (BATCHES, [])})
     load(indexed(sides), SYNC)
     migration_of({"t": (BATCHES, [(2, ""), (3, "")])}, {"t": (BATCHES, [(2, "typed in")])})
@@ -98,6 +99,47 @@ def test_an_index_is_built_anew_after_a_foreign_write_or_many_extensions(migrati
     assert editions(tmp_path) == ["edition-1", "edition-2", "edition-3"]
 
 
+def test_merging_an_index_leaves_one_file_a_bucket_and_never_reads_the_table(frame, migration_of, tmp_path, monkeypatch):
+    commits = OverlayStore(migration_of({}, {"t": (BATCHES, [(9, "a,b")])}).target, str(tmp_path / "commits"))
+    target = IndexedStore(commits, str(tmp_path / "indexes"), buckets=2)
+    target.lookup(BATCH_OF_MEMBER)
+    monkeypatch.setattr(indexes, "MAX_EXTENSIONS", 3)
+    monkeypatch.setattr(commits, "read", lambda table: pytest.fail("the table was read again"))
+
+    for number in range(3):
+        target.append("t", frame(BATCHES, [(number + 1, f"b,c,d,e,f,{number}")]))
+        entries = target.lookup(BATCH_OF_MEMBER).entries
+
+    expected = {"a": 9, **dict.fromkeys("bcdef0", 1), "1": 2, "2": 3}
+    assert bag(entries) == bag([(f":{member}", batch) for member, batch in expected.items()])
+    assert (len(entries.inputFiles()), editions(tmp_path)) == (2, ["edition-1", "edition-2"])
+
+
+def test_the_files_of_a_bucket_are_merged_without_a_shuffle(spark, frame, tmp_path):
+    index = indexes.BucketedIndex(Location(spark, str(tmp_path)), "default")
+    entries = frame("code string", ["a", "b", "a"]).withColumn("part", F.create_map("code", F.lit(1)))
+    index.build(entries, ("stamp", 0), buckets=4)
+    index.extend(entries, ("stamp", 1))
+
+    merged = index.distinct_entries()
+
+    assert merged.toArrow().num_rows == 2 and "Exchange" not in plan_of(merged)
+
+
+def test_an_edition_from_a_slower_process_takes_no_entries_away(spark, frame, tmp_path):
+    def opened() -> indexes.BucketedIndex:
+        return indexes.BucketedIndex(Location(spark, str(tmp_path)), "default")
+
+    opened().build(frame("code string", ["1", "2"]), ("stamp", 2), buckets=2)
+    quick = opened()
+    opened().build(frame("code string", ["1"]), ("stamp", 1), buckets=2)
+
+    quick.extend(frame("code string", ["3"]), ("stamp", 3))
+
+    assert (quick.state(), bag(quick.read())) == (("stamp", 3), bag(["1", "2", "3"]))
+    assert (opened().state(), bag(opened().read())) == (("stamp", 1), bag(["1"]))
+
+
 @pytest.mark.parametrize("has_index", [False, True])
 def test_a_recipe_finds_keys_as_they_are_and_as_cleaning_left_them(migration_of, indexed, has_index):
     given, stored = ["a\x01", "b\x01", "c\x02", "d", "long1", ""], ["a", "b\x01", "c\x01", "long", None]
