@@ -10,6 +10,7 @@ from rowferry.hospital.encounters import BEGAN, first_service_point, visits
 from rowferry.operators.filters import DateRange
 from rowferry.operators.joins import attach, attach_latest_before_day
 from rowferry.operators.lookups import Translate
+from rowferry.operators.salting import attach_salted
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Derive, Serial
@@ -52,9 +53,9 @@ def _recorded_appointments(hospital: Migration, period: DateRange) -> DataFrame:
 def _with_visit(appointments: DataFrame, hospital: Migration) -> DataFrame:
     first_point = first_service_point().alias("first_point")
     details = visits(hospital.source).select("t_visit_id", "visit_hn", "vn", BEGAN, first_point)
-    # The as-of join reads its input more than once, so the missing rows are found first.
-    tied = with_origin_visit(stage_as_table(appointments), hospital.source)
-    return attach(tied, details, "t_visit_id")
+    # Repairing the links can itself make a visit hot, so the hot ones are looked for afterwards.
+    tied = stage_as_table(with_origin_visit(appointments, hospital.source))
+    return attach_salted(tied, details, ["t_visit_id"], "left", spread_by="t_patient_appointment_id")
 
 
 APPOINTMENTS = Recipe(
@@ -62,6 +63,7 @@ APPOINTMENTS = Recipe(
     source=_recorded_appointments,
     key_is_unique=True,
     enrich=_with_visit,
+    enrich_rereads=True,
     columns={
         "hos_guid": "t_patient_appointment_id",
         "oapp_id": Serial(),

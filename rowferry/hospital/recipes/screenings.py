@@ -12,6 +12,7 @@ from rowferry.hospital.encounters import ACTIVE, BEGAN, NEWEST_DIAGNOSIS, primar
 from rowferry.operators.filters import DateRange
 from rowferry.operators.joins import attach
 from rowferry.operators.lookups import Translate
+from rowferry.operators.salting import attach_salted
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Derive, Guid, Serial
@@ -77,6 +78,12 @@ def _with_doctor(rows: DataFrame, hospital: Migration) -> DataFrame:
     return attach(rows, primary_diagnosis_per_visit(hospital.source, NEWEST_DIAGNOSIS), "t_visit_id")
 
 
+def _complaints_with_doctor(rows: DataFrame, hospital: Migration) -> DataFrame:
+    """A catch-all visit can have a large share of the complaints."""
+    diagnosed = primary_diagnosis_per_visit(hospital.source, NEWEST_DIAGNOSIS)
+    return attach_salted(rows, diagnosed, ["t_visit_id"], "left", spread_by="entry_no")
+
+
 def complaints(hospital: Migration, period: DateRange) -> DataFrame:
     """One row per entry in a visit's list of symptoms."""
     entries = F.posexplode("symptoms").alias("entry_index", "complaint")
@@ -89,7 +96,8 @@ COMPLAINTS = Recipe(
     source=complaints,
     needing_text=["visit_primary_symptom_main_symptom"],
     prefer=["t_visit_id", "entry_no"],
-    enrich=_with_doctor,
+    enrich=_complaints_with_doctor,
+    enrich_rereads=True,
     columns={
         "hos_guid": "t_visit_primary_symptom_id",
         "opdscreen_cc_list_id": Serial(),

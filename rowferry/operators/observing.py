@@ -39,6 +39,7 @@ class RowCounter:
 
     def __init__(self) -> None:
         self._observation: Observation | None = None
+        self._has_started = False
 
     def watch(self, rows: DataFrame) -> DataFrame:
         self._observation = Observation()
@@ -47,9 +48,10 @@ class RowCounter:
         return marked.observe(self._observation, *figures).drop("_opened")
 
     def start(self) -> None:
-        """Call this just before the action. An earlier one may have looked at only some of the rows."""
-        if self._observation and _has_arrived(self._observation):
+        """Call this just before each action that takes all the rows. Any before the first may have seen only some."""
+        if not self._has_started and self._observation and _has_arrived(self._observation):
             self._observation = None
+        self._has_started = True
 
     def result(self, recount: Callable[[], int]) -> int:
         seen = _reported(self._observation) if self._observation else None

@@ -17,7 +17,7 @@ from rowferry.operators.observing import RowCounter, opens_partition
 from rowferry.plans.fitting import ALTERED, Fit
 from rowferry.plans.migration import IS_MISSING, Migration, Offer, Plan
 from rowferry.plans.rules import Guid, Rule, Serial, apply_rules
-from rowferry.session import shuffle_partitions
+from rowferry.session import shuffle_partitions, stage_as_table
 from rowferry.sources.keys import KeyForm, StoredKeys
 from rowferry.sources.spec import TableSpec
 
@@ -42,6 +42,8 @@ class Recipe(Plan):
             is also handed the source rows, which are cheaper to sample for hot keys.
         link_fields: The fields that ``link`` needs. Rows that are only counted leave all others behind.
         enrich: Adds the fields that only the missing rows need. It must keep each row exactly once.
+        enrich_rereads: Whether ``enrich`` reads its rows more than once, as sampling them for hot keys does. They
+            are then staged for it, so the source is still computed and counted in one pass.
         needing_text: Fields for which a blank value drops the row.
         key_is_unique: A promise that no two source rows share a key, which saves sorting them. Keys that only
             cleaning makes equal are then counted as skipped.
@@ -59,6 +61,7 @@ class Recipe(Plan):
     link: Callable[[DataFrame, Migration, DataFrame], DataFrame] | None = None
     link_fields: Sequence[str] = ()
     enrich: Callable[[DataFrame, Migration], DataFrame] | None = None
+    enrich_rereads: bool = False
     needing_text: Sequence[str] = ()
     key_is_unique: bool = False
     prefer: Order = ()
@@ -96,7 +99,7 @@ class Recipe(Plan):
 
         rows, key_form = self._missing(self.rank(source) if self.rank else source, linked, fit, migration, counter)
         if self.enrich:
-            rows = self.enrich(rows.where(IS_MISSING) if IS_MISSING in rows.columns else rows, migration)
+            rows = self._enriched(rows.where(IS_MISSING) if IS_MISSING in rows.columns else rows, migration, counter)
         others = [name for name in fit.columns if name not in (*key, *serials)]
         rows = fit.clean(self._map(rows, others, fit, migration), others, _MAPPED).drop(*fit.columns)
         return Offer(
@@ -139,6 +142,13 @@ class Recipe(Plan):
             migration.codes.require(lists)
         return fit
 
+    def _enriched(self, missing: DataFrame, migration: Migration, counter: RowCounter | None) -> DataFrame:
+        if self.enrich_rereads:
+            if counter:
+                counter.start()
+            missing = stage_as_table(missing)
+        return self.enrich(missing, migration)
+
     def _map(self, rows: DataFrame, names: Sequence[str], fit: Fit, migration: Migration) -> DataFrame:
         rules = {_MAPPED + name: self.columns[name] for name in names}
         return apply_rules(rows, rules, partial(migration.lookup, charset=fit.spec.charset))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowferry import Recipe, Scratch, Serial, TableSpec, TableSync, load, load_tables
 from rowferry.files import Location
 from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
-from rowferry.hospital.recipes import CHARGES
+from rowferry.hospital.recipes import CHARGES, RECIPES
 from rowferry.operators.observing import RowCounter
 from rowferry.session import side_by_side, stage, stage_as_table
 from rowferry.streaming.loads import continuous_load
@@ -45,6 +45,16 @@ def test_charges_are_linked_once_and_counted_exactly_even_when_none_is_missing(s
     assert (len(links), recounts) == (2, [])
 
 
+@pytest.mark.parametrize("table", ["oapp", "opdscreen_cc_list"])
+def test_rows_that_are_staged_for_their_enrichment_are_counted_on_the_way(spark, tiny_data, recounts, table):
+    hospital = open_hospital(spark, tiny_data)
+
+    report = load(hospital, RECIPES[table], DEFAULT_PERIOD).report
+
+    assert report.source_rows == RECIPES[table].source(hospital, DEFAULT_PERIOD).count() > report.inserted > 0
+    assert recounts == []
+
+
 @pytest.mark.parametrize("plan", [NUMBERED, TableSync(TableSpec("t", key=["id"]))], ids=["recipe", "sync"])
 def test_blank_repeated_and_present_rows_all_count_as_source_rows(migration_of, recounts, plan):
     stored = ("id string, number bigint", [("a", 1)])
