@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rowferry.files import Location
 from rowferry.plans.load import load
 from rowferry.plans.migration import Migration, Plan
-from rowferry.session import Scratch
+from rowferry.streaming.batches import for_each_batch
 
 
 def continuous_load(
@@ -26,7 +26,6 @@ def continuous_load(
         nonlocal previous
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         sides = replace(migration.with_source_table(table, batch), in_batches=True)
-        with Scratch(migration.spark):
-            previous = load(sides, plan, attempt_of=f"{query_id}-{batch_id}", after=previous).report
+        previous = load(sides, plan, attempt_of=f"{query_id}-{batch_id}", after=previous).report
 
-    return arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint.path)
+    return for_each_batch(arrivals, load_batch, checkpoint.path)

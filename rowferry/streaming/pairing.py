@@ -11,8 +11,9 @@ from rowferry.functions.columns import all_present
 from rowferry.operators.frames import stack, stack_labelled
 from rowferry.operators.joins import attach, missing_from, within_range_of
 from rowferry.session import stage
-from rowferry.sources.commits import CommitTable
-from rowferry.streaming.history import FAN_IN, History
+from rowferry.sources.commits import FAN_IN, CommitTable
+from rowferry.streaming.batches import for_each_batch
+from rowferry.streaming.history import History
 
 
 class Pairing:
@@ -45,7 +46,7 @@ class Pairing:
         self.pairs = CommitTable(folder / "pairs", self._paired(children, parents).schema)
 
     def writer(self) -> DataStreamWriter:
-        return self.arrivals.writeStream.foreachBatch(self._pair_batch).option("checkpointLocation", self.checkpoint)
+        return for_each_batch(self.arrivals, self._pair_batch, self.checkpoint)
 
     def read(self) -> DataFrame:
         return self.pairs.read()

@@ -13,8 +13,9 @@ from rowferry.operators.frames import stack
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import within_range_of
 from rowferry.session import stage
-from rowferry.sources.commits import COMMIT
-from rowferry.streaming.history import FAN_IN, History
+from rowferry.sources.commits import COMMIT, FAN_IN
+from rowferry.streaming.batches import for_each_batch
+from rowferry.streaming.history import History
 
 
 class CurrentTable:
@@ -59,7 +60,7 @@ class CurrentTable:
             merged = stack([self._newest(versions).drop(COMMIT), news]).groupBy(*self.key).agg(*merges)
             self.changes.append(merged.sortWithinPartitions(dated_by), batch_id)
 
-        return arrivals.writeStream.foreachBatch(add_batch).option("checkpointLocation", self.checkpoint)
+        return for_each_batch(arrivals, add_batch, self.checkpoint)
 
     def read(self) -> DataFrame:
         return self._newest(self.changes.versions()).drop(COMMIT)

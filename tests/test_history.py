@@ -8,7 +8,7 @@ from rowferry.streaming.history import History
 from rowferry.streaming.pairing import Pairing
 from rowferry.streaming.replay import run_available
 from rowferry.streaming.tables import CurrentTable
-from tests.support import add_file, bag
+from tests.support import add_file, bag, staged_tables
 
 
 def folders_of(rows) -> set[str]:
@@ -53,6 +53,20 @@ def test_a_compacted_table_holds_only_the_newest_version_of_a_key(spark, tmp_pat
     assert bag(table.changes.read().select("count")) == {2: 2, 3: 2}
 
 
+def test_running_totals_leave_nothing_staged(spark, tmp_path):
+    before = staged_tables(spark)
+    for _ in range(2):
+        add_file(tmp_path / "arrivals", "id bigint", [1, 1, 2])
+    arrivals = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/arrivals")
+    table = CurrentTable("id bigint, count bigint", ["id"], Location(spark, str(tmp_path)))
+
+    merges = [F.sum("count").alias("count")]
+    run_available(table.accumulating(arrivals, lambda batch: batch.groupBy("id").count(), merges, dated_by="id"))
+
+    assert bag(table.read()) == bag([(1, 4), (2, 2)])
+    assert staged_tables(spark) <= before
+
+
 def test_children_are_released_once_paired_and_the_others_keep_waiting(spark, tmp_path):
     def arrive(children: list[str], parents: list[str]) -> Pairing:
         sides = {"children": children, "parents": parents}
@@ -63,9 +77,11 @@ def test_children_are_released_once_paired_and_the_others_keep_waiting(spark, tm
         run_available(pairing.writer())
         return pairing
 
+    before = staged_tables(spark)
     arrive(["a", "a", "b", "never"], ["x"])
     arrive(["x"], ["a"])
     pairing = arrive(["a"], ["b"])
 
     assert bag(pairing.read()) == bag(["a", "a", "a", "b", "x"])
     assert bag(pairing.early.read()) == bag(["b", "never"])
+    assert staged_tables(spark) <= before
