@@ -23,11 +23,13 @@ from rowferry.llm.corpus import WORD, text_or_empty
 from rowferry.llm.tasks import Columns, stream_slices, type_of
 from rowferry.llm.time_forward import QUEUE_ENTRIES, subtree_totals
 from rowferry.operators.frames import stack
+from rowferry.operators.numbering import number_rows
+from rowferry.operators.observing import stage_counting
 from rowferry.operators.salting import attach_measured, attach_salted
 from rowferry.session import Scratch, shuffle_partitions, stage_as_table
 
-# Turns are ranked among those whose numbers agree above this many bits, so no task has to take a whole conversation.
-_SEGMENT_BITS = 10
+# The turns of a longer conversation are ranked by several tasks.
+_TURNS_PER_WINDOW = 2**14
 _SHARDS_PER_PARTITION = 4
 _HALVES = ("high", "low")
 
@@ -89,15 +91,27 @@ def build_trie(
 
 
 def number_turns(turns: DataFrame, id_column: str, turn_column: str, ties: Sequence[str]) -> DataFrame:
-    """Add each turn's ``depth`` from 1 and its conversation's ``length``. Null comes first, then ``ties`` decide."""
-    segment = F.shiftright(F.col(turn_column).cast("bigint"), _SEGMENT_BITS)
-    rows = turns.withColumn("_segment", F.struct(*aliased(id=id_column, number=segment)))
-    conversation = Window.partitionBy("_segment.id")
-    before = F.sum("count").over(conversation.orderBy("_segment.number")) - F.col("count")
-    sizes = aliased(_before=before, length=F.sum("count").over(conversation))
-    sized = rows.join(rows.groupBy("_segment").count().select("_segment", *sizes).hint("merge"), "_segment")
-    place = F.row_number().over(Window.partitionBy("_segment").orderBy(turn_column, *ties))
-    return sized.withColumn("depth", F.col("_before") + place).drop("_segment", "_before")
+    """Add each turn's ``depth`` from 1 and its conversation's ``length``. Null comes first, then ``ties`` decide.
+
+    A very long conversation is sorted in ranges, which spread over the tasks even if all its turns have one number or
+    are one repeated row. The ``ties`` must not be null, and ``turns`` is read more than once.
+    """
+    key, order = F.struct(id_column).alias("_conversation"), ["_numbered", turn_column, *ties]
+    lengths = turns.groupBy(id_column).agg(F.count("*").alias("length")).select(key, "length")
+    long, found = stage_counting(lengths, {"long": F.lit(True)}, kept=F.col("length") > _TURNS_PER_WINDOW)
+
+    rows, ranged = turns.withColumn("_numbered", F.isnotnull(turn_column)), []
+    if found["long"]:
+        keyed = rows.select("*", key, F.hash(*order).alias("_spread"))
+        rows = attach_measured(keyed, long, ["_conversation"], "left", "_spread").drop("_conversation", "_spread")
+        apart = stage_as_table(rows.where(F.isnotnull("length")).withColumn("_row", F.monotonically_increasing_id()))
+        ranged = [number_rows(apart, [*order, "_row"], "depth", within=[id_column]).drop("_row")]
+        rows = rows.where(F.isnull("length"))
+
+    in_turn = Window.partitionBy(id_column).orderBy(turn_column, *ties)
+    whole = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"depth": F.row_number().over(in_turn).cast("bigint"), "length": F.count("*").over(whole)}
+    return stack([rows.withColumns(places), *ranged]).drop("_numbered")
 
 
 def _steps(turns: DataFrame, all_ids: DataFrame | None, columns: Sequence[str]) -> DataFrame:
@@ -106,7 +120,7 @@ def _steps(turns: DataFrame, all_ids: DataFrame | None, columns: Sequence[str])
     role, text = text_or_empty(role_column), text_or_empty(text_column)
     digest = F.unhex(F.left(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), F.lit(32)))
     said = aliased(id=id_column, turn=turn_column, role=role, digest=digest, words=F.regexp_count(text, F.lit(WORD)))
-    numbered = number_turns(turns.select(*said), "id", "turn", ["role", "digest"])
+    numbered = number_turns(stage_as_table(turns.select(*said)), "id", "turn", ["role", "digest"])
     halves = {name: F.xxhash64("depth", F.substring("digest", start, 8)) for name, start in zip(_HALVES, (1, 9))}
     spoken = stage_as_table(numbered.select("id", "depth", "length", "words", *aliased(**halves)))
 

@@ -110,7 +110,9 @@ def test_no_shard_holds_a_common_opening_or_a_long_conversation_whole(frame):
     assert nodes.groupBy("shard").count().agg(F.max("count")).first()[0] == 50
 
 
-def test_turns_are_numbered_across_far_apart_numbers(frame):
+@pytest.mark.parametrize("turns_per_window", [2, 100])
+def test_turns_are_numbered_across_far_apart_numbers(frame, monkeypatch, turns_per_window):
+    monkeypatch.setattr(prefix_trie, "_TURNS_PER_WINDOW", turns_per_window)
     rows = [(1, 2**20, "", "d"), (1, -1, "", "b"), (1, None, "", "a"), (1, 2**20, "", "c"), (2, 7, "", "a")]
 
     numbered = number_turns(frame(TURNS, rows), "conv_id", "turn", ["text"])
@@ -118,6 +120,17 @@ def test_turns_are_numbered_across_far_apart_numbers(frame):
     assert bag(numbered.select("text", "depth", "length")) == bag([*zip("abcd", range(1, 5), [4] * 4), ("a", 1, 1)])
 
 
+def test_one_repeated_row_without_id_or_number_is_ranked_by_many_tasks(spark, many_partitions):
+    columns = ["if(id % 3 = 0, NULL, id) AS conv_id", "int(NULL) AS turn", "'again' AS text"]
+    turns = spark.range(60_000, numPartitions=8).selectExpr(*columns)
+
+    numbered = number_turns(turns, "conv_id", "turn", ["text"]).withColumn("task", F.spark_partition_id()).toArrow()
+
+    repeated = numbered.filter(numbered["conv_id"].is_null())
+    assert bag(repeated.select(["depth", "length"])) == bag([(depth, 20_000) for depth in range(1, 20_001)])
+    assert numbered.num_rows == 60_000 and max(bag(numbered.select(["task"])).values()) < 7000
+
+
 @pytest.mark.parametrize("capacity", [2, 1500, 10_000])
 def test_the_queue_delivers_every_message_on_time_and_leaves_no_file(tmp_path, capacity):
     random, queue, sent = Random(0), SpillingQueue(f"file:{tmp_path}", capacity), defaultdict(list)
