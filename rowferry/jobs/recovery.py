@@ -59,14 +59,15 @@ def backfill_by_night(
     """Load a period's charges with one run per day, as in a short nightly window, and return each night's counts.
 
     A night's cost follows its day and not the history. All order lines are filed by day once, so a night opens one
-    folder per calendar. The loaded charges and the batches' lists of orders are looked up in indexes.
+    folder per calendar. The loaded charges and the batches' lists of orders are looked up in indexes, of which a
+    night reads only the range of its own order ids.
     """
     hospital = open_hospital(spark, data_dir, output_dir, indexed=True)
     filed = FiledStore(hospital.source, (hospital.output / "filed").path, {ORDERS.name: FILED_BY[ORDERS.name]})
-    nights = []
+    nightly, nights = replace(hospital, source=filed, in_batches=True), []
     for night in map(date.fromordinal, range(period.first.toordinal(), period.last.toordinal() + 1)):
         with Scratch(spark):
-            result = load(replace(hospital, source=filed), recipes.CHARGES.uncleaned(), DateRange(night, night))
+            result = load(nightly, recipes.CHARGES.uncleaned(), DateRange(night, night))
         nights.append({"night": night, **asdict(result.report)})
     counts = "source_rows bigint, target_rows bigint, missing_rows bigint, inserted bigint"
     return literal_rows(spark, nights, f"night date, {counts}")

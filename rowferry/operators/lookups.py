@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowferry.errors import SetupError
 from rowferry.functions.columns import aliased
 from rowferry.functions.text import Charset, default_if_blank, list_items, null_if_empty, restrict_to
-from rowferry.operators.joins import scatter
+from rowferry.operators.joins import scatter, within_range_of
 
 # ``translate`` leaves each unmatched input in a column named "_unmatched:<lookup>:<field>".
 UNMATCHED = "_unmatched:"
@@ -46,6 +46,16 @@ class Lookup:
         by_spelling = F.map_from_entries(F.transform(F.array_distinct("other.spelling"), entry)).alias("other")
         return cls(grouped.select("code", F.struct("clean", by_spelling).alias("value")), charset=charset)
 
+    def code_of(self, value: Column) -> Column:
+        """The code under which a value would be listed; null for a null or empty one."""
+        given = F.concat(F.lit(self.prefix), null_if_empty(value.cast("string")))
+        return restrict_to(given, self.charset) if self.charset else given
+
+    def near(self, rows: DataFrame, value: Column) -> "Lookup":
+        """Just the range of codes that the rows ask for. An index, which is sorted by code, skips all others."""
+        asked = rows.select(self.code_of(value).alias("code"))
+        return replace(self, entries=within_range_of(self.entries, "code", asked))
+
 
 @dataclass(frozen=True)
 class TableLookup:
@@ -118,14 +128,20 @@ class _Answer:
 
 
 def translate(
-    rows: DataFrame, rules: Mapping[str, Translate], find: Callable[[Hop], Lookup], track: bool = False
+    rows: DataFrame,
+    rules: Mapping[str, Translate],
+    find: Callable[[Hop], Lookup],
+    track: bool = False,
+    narrow: bool = False,
 ) -> DataFrame:
     """Add one column per rule. Rules that start with the same field and hops share those joins.
 
     With ``track``, unmatched input is kept in further columns. In a chain a null result counts as
     unmatched and only the failing hop is charged; a rule with a fallback loses nothing and is not tracked.
+    With ``narrow``, a first hop into a target table takes only the codes in the range of the rows, which are read once
+    more to find it.
     """
-    width, no_code = len(rows.columns), scatter(rows).cast("string")
+    given, no_code = rows, scatter(rows).cast("string")
     answers: dict[tuple, _Answer] = {}
     added: dict[str, Column] = {}
     for name, rule in rules.items():
@@ -133,7 +149,9 @@ def translate(
         for depth, hop in enumerate(rule.hops, 1):
             path = (rule.field, *rule.hops[:depth])
             if path not in answers:
-                rows, answers[path] = _ask(rows, value, find(hop), f"_answer{len(answers)}", no_code)
+                is_narrowed = narrow and depth == 1 and isinstance(hop, TableLookup)
+                lookup = find(hop).near(given, value) if is_narrowed else find(hop)
+                rows, answers[path] = _ask(rows, value, lookup, f"_answer{len(answers)}", no_code)
             answer = answers[path]
             value = answer.value
             if track and not rule.has_fallback:
@@ -143,7 +161,7 @@ def translate(
                 else:
                     added.setdefault(column, F.when(~answer.listed, answer.code))
         added[name] = _result(rule, answer)
-    return rows.withColumns(added).drop(*rows.columns[width:])
+    return rows.withColumns(added).drop(*rows.columns[len(given.columns) :])
 
 
 def _entries(lists: DataFrame) -> DataFrame:
@@ -159,12 +177,11 @@ def _entries(lists: DataFrame) -> DataFrame:
 def _ask(rows: DataFrame, value: Column, lookup: Lookup, name: str, no_code: Column) -> tuple[DataFrame, _Answer]:
     """Rows without a code ask for ``no_code``, which has no colon and so matches nothing."""
     code, found = null_if_empty(value.cast("string")), F.col(f"{name}_code")
-    given = F.concat(F.lit(lookup.prefix), code)
-    asked = F.coalesce(restrict_to(given, lookup.charset) if lookup.charset else given, no_code)
+    asked = F.coalesce(lookup.code_of(value), no_code)
     joined = rows.join(lookup.entries.toDF(f"{name}_code", name), asked == found, "left")
     if lookup.charset is None:
         return joined, _Answer(code, F.isnotnull(found), F.col(name))
-    entry = F.coalesce(F.try_element_at(f"{name}.other", given), f"{name}.clean")
+    entry = F.coalesce(F.try_element_at(f"{name}.other", F.concat(F.lit(lookup.prefix), code)), f"{name}.clean")
     return joined, _Answer(code, F.isnotnull(entry), entry["value"])
 
 

@@ -52,13 +52,18 @@ def with_group_value(rows: DataFrame, by: Sequence[str], aggregate: Column, into
     return attach(rows, rows.groupBy("_group").agg(aggregate.alias(into)), "_group").drop("_group")
 
 
+def largest_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the largest id in each column, or null. Text ids count by value, and only if they are all digits."""
+    is_text = {name: isinstance(rows.schema[name].dataType, StringType) for name in columns}
+    numbers = [parse_digits(name, _TEXT_ID_TYPE) if is_text[name] else name for name in columns]
+    return rows.agg(*map(F.max, numbers)).toDF(*columns)
+
+
 def high_water_marks(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """The largest id in each column, or 0. Text ids count by value, and only if they are all digits."""
+    """The ``largest_ids`` by column, with 0 where there is none."""
     if not columns:
         return {}
-    is_text = {name: isinstance(rows.schema[name].dataType, StringType) for name in columns}
-    numbers = [parse_digits(name, _TEXT_ID_TYPE) if is_text[name] else name for name in columns]
-    (marks,) = rows.agg(*map(F.max, numbers)).collect()
+    (marks,) = largest_ids(rows, columns).collect()
     return {name: int(mark or 0) for name, mark in zip(columns, marks)}
 
 

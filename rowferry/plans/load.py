@@ -213,7 +213,7 @@ class PreparedLoad:
         if after:
             return {name: after.next_ids[name] - 1 for name in (*offer.serials, *self._copied_ids)}
         copied = high_water_marks(offer.stored_keys(), self._copied_ids) if self._copied_ids else {}
-        return copied | (high_water_marks(offer.stored, list(offer.serials)) if offer.serials else {})
+        return copied | offer.last_serials()
 
     def _rows_in_target(self, after: Report | None) -> int | None:
         if after:

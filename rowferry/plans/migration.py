@@ -13,6 +13,7 @@ from rowferry.functions.columns import Order
 from rowferry.functions.text import Charset
 from rowferry.operators.filters import DateRange, NumberRange, Span
 from rowferry.operators.lookups import CodeBook, Hop, Lookup, TableLookup
+from rowferry.operators.numbering import high_water_marks, largest_ids
 from rowferry.operators.observing import RowCounter
 from rowferry.operators.uniqueness import UniqueKey
 from rowferry.plans.fitting import Fit
@@ -29,7 +30,8 @@ IS_MISSING = "_is_missing"
 class Migration:
     """A source, a target, the journal of the loads between them, and the code lists that recipes use.
 
-    With ``in_batches`` the source is one batch of a stream, and plans read only the target's keys in its range.
+    With ``in_batches`` each load is a small part of the whole, such as one batch of a stream or one night. Plans then
+    read only the target's keys, and the codes of its lookup tables, that lie in the range of that part.
     """
 
     source: Store
@@ -111,6 +113,22 @@ class Offer:
         """The target's key columns, from its index if it has one."""
         return StoredKeys(self.target, self.spec.name, self.key_form).rows
 
+    def last_serials(self) -> dict[str, int]:
+        """The largest stored value of each running id.
+
+        A store with indexes keeps them as one entry per append, so only new rows are measured. A live one is always
+        asked itself, since an index would miss an id that was changed in place.
+        """
+        names = list(self.serials)
+        if not names:
+            return {}
+
+        def entries(rows: DataFrame) -> DataFrame:
+            return largest_ids(rows, names).selectExpr("'' AS _code", "*")
+
+        index = None if self.target.is_live else self.target.indexed(self.spec.name, f"largest {names}", entries)
+        return high_water_marks(self.stored if index is None else index, names)
+
     @property
     def own_key(self) -> UniqueKey:
         """The key by which a row counts as present."""

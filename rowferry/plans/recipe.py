@@ -99,9 +99,12 @@ class Recipe(Plan):
 
         rows, key_form = self._missing(self.rank(source) if self.rank else source, linked, fit, migration, counter)
         if self.enrich:
-            rows = self._enriched(rows.where(IS_MISSING) if IS_MISSING in rows.columns else rows, migration, counter)
+            rows = rows.where(IS_MISSING) if IS_MISSING in rows.columns else rows
+            rows = self.enrich(_staged(rows, counter) if self.enrich_rereads else rows, migration)
+        if narrow := migration.in_batches and bool(self.depends_on()):
+            rows = _staged(rows, counter)
         others = [name for name in fit.columns if name not in (*key, *serials)]
-        rows = fit.clean(self._map(rows, others, fit, migration), others, _MAPPED).drop(*fit.columns)
+        rows = fit.clean(self._map(rows, others, fit, migration, narrow), others, _MAPPED).drop(*fit.columns)
         return Offer(
             fit,
             span,
@@ -142,16 +145,11 @@ class Recipe(Plan):
             migration.codes.require(lists)
         return fit
 
-    def _enriched(self, missing: DataFrame, migration: Migration, counter: RowCounter | None) -> DataFrame:
-        if self.enrich_rereads:
-            if counter:
-                counter.start()
-            missing = stage_as_table(missing)
-        return self.enrich(missing, migration)
-
-    def _map(self, rows: DataFrame, names: Sequence[str], fit: Fit, migration: Migration) -> DataFrame:
+    def _map(
+        self, rows: DataFrame, names: Sequence[str], fit: Fit, migration: Migration, narrow: bool = False
+    ) -> DataFrame:
         rules = {_MAPPED + name: self.columns[name] for name in names}
-        return apply_rules(rows, rules, partial(migration.lookup, charset=fit.spec.charset))
+        return apply_rules(rows, rules, partial(migration.lookup, charset=fit.spec.charset), narrow)
 
     def _missing(
         self,
@@ -223,6 +221,13 @@ class Recipe(Plan):
         return _missing_and_first(counter.watch(linked(rows)))
 
 
+def _staged(missing: DataFrame, counter: RowCounter | None) -> DataFrame:
+    """Stage rows that are read more than once, and have the source counted in that pass."""
+    if counter:
+        counter.start()
+    return stage_as_table(missing)
+
+
 def _missing_and_first(flagged: DataFrame) -> DataFrame:
     """The first row of each partition stays, since Spark would drop the count along with a stage that is empty."""
     return flagged.withColumn("_first", opens_partition()).where(F.col(IS_MISSING) | F.col("_first")).drop("_first")

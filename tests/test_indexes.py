@@ -12,6 +12,7 @@ from rowferry import (
     IndexedStore,
     OverlayStore,
     Recipe,
+    Serial,
     TableLookup,
     TableSpec,
     TableSync,
@@ -99,7 +100,7 @@ def test_a_foreign_write_or_many_extensions_give_a_new_edition(migration_of, ind
     assert editions(tmp_path) == ["edition-1", "edition-2", "edition-3"]
 
 
-def test_merging_an_index_leaves_one_file_a_bucket_and_never_reads_the_table(frame, migration_of, tmp_path, monkeypatch):
+def test_a_merge_leaves_one_file_a_bucket_and_never_reads_the_table(frame, migration_of, tmp_path, monkeypatch):
     commits = OverlayStore(migration_of({}, {"t": (BATCHES, [(9, "a,b")])}).target, str(tmp_path / "commits"))
     target = IndexedStore(commits, str(tmp_path / "indexes"), buckets=2)
     target.lookup(BATCH_OF_MEMBER)
@@ -140,6 +141,38 @@ def test_an_edition_from_a_slower_process_takes_no_entries_away(spark, frame, tm
     assert (opened().state(), bag(opened().read())) == (("stamp", 1), bag(["1"]))
 
 
+@pytest.mark.parametrize("has_index", [False, True])
+def test_a_narrowed_lookup_finds_the_same_in_just_the_range_of_its_rows(frame, migration_of, indexed, has_index):
+    sides = migration_of({}, {"t": (BATCHES, [(1, "a,b"), (2, "c\x01,d"), (3, "e,f")])})
+    lookup = (indexed(sides) if has_index else sides).lookup(BATCH_OF_MEMBER, Charset.UNICODE)
+    asking = frame("member string", ["\x02d", "c\x01", "cc", "", None])
+
+    found = translate(asking, {"batch": Translate("member", BATCH_OF_MEMBER)}, lambda hop: lookup, narrow=True)
+
+    assert bag(found) == bag([("\x02d", 2), ("c\x01", 2), ("cc", None), ("", None), (None, None)])
+    assert bag(lookup.near(asking, F.col("member")).entries.select("code")) == bag([":c", ":d"])
+    assert lookup.near(asking.where("member = ''"), F.col("member")).entries.isEmpty()
+    assert ("GreaterThanOrEqual(code,:c)" in plan_of(found)) == has_index
+
+
+@pytest.mark.parametrize("has_versions", [False, True])
+def test_running_ids_count_on_from_an_index_that_follows_the_table(migration_of, indexed, tmp_path, has_versions):
+    numbered = "id string, number string"
+    sides = migration_of({"t": ("id string", ["a"])}, {"t": (numbered, [("x", "007"), ("y", "junk")])})
+    if has_versions:
+        sides = replace(sides, target=OverlayStore(sides.target, str(tmp_path / "commits")))
+    columns = {"id": "id", "number": Serial(width=3)}
+    recipe = Recipe(TableSpec("t", key=["id"]), lambda migration, span: migration.source.read("t"), columns)
+
+    first = bag(load(indexed(sides), recipe).appended)
+    offer = recipe.offer(indexed(sides), recipe.ranged_by())
+    assert (first, offer.last_serials()) == (bag([("a", "008")]), {"number": 8})
+    assert "stored" not in vars(offer) and editions(tmp_path) == ["edition-1"] * 2
+
+    migration_of({"t": ("id string", ["b"])}, {"t": (numbered, [("typed in", "40")])})
+    assert bag(load(indexed(sides), recipe).appended) == bag([("b", "041")])
+
+
 @pytest.mark.parametrize("has_index", [False, True])
 def test_a_recipe_finds_keys_as_they_are_and_as_cleaning_left_them(migration_of, indexed, has_index):
     given, stored = ["a\x01", "b\x01", "c\x02", "d", "long1", ""], ["a", "b\x01", "c\x01", "long", None]
