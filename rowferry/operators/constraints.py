@@ -76,6 +76,16 @@ class MaxLength(Constraint):
         return F.length(self.field) > self.length
 
 
+@dataclass(frozen=True)
+class WithoutNul(Constraint):
+    """The text does not hold the character U+0000."""
+
+    reason = "nul_character"
+
+    def broken(self) -> Column:
+        return F.col(self.field).contains("\0")
+
+
 @dataclass(frozen=True)
 class Check(Constraint):
     """A SQL ``condition`` holds."""
@@ -102,22 +112,22 @@ class ForeignKey(Constraint):
         wanted, keys = f"_wanted:{self.label}", self.parents.schema
 
         def asking(table: DataFrame) -> DataFrame:
-            values = [convert(name, table.schema[name].dataType, key.dataType) for name, key in zip(self._parts, keys)]
+            values = [convert(name, table.schema[name].dataType, key.dataType) for name, key in zip(self.parts, keys)]
             return table.withColumn(wanted, _whole_key(values, keys))
 
         known = self.parents.select(_whole_key(keys.names, keys).alias(wanted)).distinct()
-        alike = like is not None and set(rows.select(*self._parts).dtypes) <= set(like.dtypes)
+        alike = like is not None and set(rows.select(*self.parts).dtypes) <= set(like.dtypes)
         sampled = asking(like) if alike else None
         return attach_salted(asking(rows), known.withColumn(self._found, F.lit(True)), [wanted], "left", like=sampled)
 
     def broken(self) -> Column:
-        return all_present(self._parts) & F.isnull(self._found)
+        return all_present(self.parts) & F.isnull(self._found)
 
     def value(self) -> Column:
-        return F.concat_ws(", ", *(F.col(name).cast("string") for name in self._parts))
+        return F.concat_ws(", ", *(F.col(name).cast("string") for name in self.parts))
 
     @property
-    def _parts(self) -> list[str]:
+    def parts(self) -> list[str]:
         return self.field.split(", ", len(self.parents.columns) - 1)
 
     @property

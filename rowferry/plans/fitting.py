@@ -11,7 +11,15 @@ from rowferry.functions.conversion import convert
 from rowferry.functions.keys import as_text
 from rowferry.functions.text import cut_to
 from rowferry.operators.cleaning import restrict_columns
-from rowferry.operators.constraints import VIOLATIONS, Constraint, Convertible, MaxLength, Required
+from rowferry.operators.constraints import (
+    VIOLATIONS,
+    Constraint,
+    Convertible,
+    ForeignKey,
+    MaxLength,
+    Required,
+    WithoutNul,
+)
 from rowferry.sources.spec import TableSpec
 
 # ``Fit.clean`` flags each cut value in a column named "_cut:<column>".
@@ -66,11 +74,13 @@ class Fit:
     def constraints(self, schema: StructType) -> list[Constraint]:
         """What cleaned rows of this ``schema`` must satisfy, in the order in which faults are charged."""
         text_keys = [name for name in self.spec.key if isinstance(schema[name].dataType, StringType)]
+        texts = [field.name for field in schema if field.name in self.columns and field.dataType == StringType()]
         return [
             *(Required(name) for name in self.spec.required if name in self.columns and name in schema.names),
             *(Convertible(name, value) for name, value in self.conversions(schema).items()),
             *(MaxLength(name, self.spec.lengths[name]) for name in text_keys if name in self.spec.lengths),
-            *self.spec.constraints,
+            *(WithoutNul(name) for name in texts if self.spec.refuses_nul),
+            *(rule for rule in self.spec.constraints if not self._is_left_to_target(rule, schema)),
         ]
 
     def conversions(self, schema: StructType) -> dict[str, Column]:
@@ -100,6 +110,12 @@ class Fit:
         """The columns to write, in the target's order."""
         return [name for name in self.types or self.columns if name in completed.columns]
 
+    def _is_left_to_target(self, rule: Constraint, schema: StructType) -> bool:
+        """A foreign key cannot be judged ahead if a part of it is a default, a generated value or a running id."""
+        numbered = set(self.columns) - set(schema.names)
+        still_open = {*self.unfilled, *self.spec.generated, *numbered}
+        return isinstance(rule, ForeignKey) and not still_open.isdisjoint(rule.parts)
+
     def _converted(self, column: str, field: StructField) -> Column | None:
         """``None`` where the value is stored as it is."""
         if column in self.spec.parsers:

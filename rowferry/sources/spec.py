@@ -27,6 +27,7 @@ class TableSpec:
         parsers: Conversions for columns that are stricter than their type; null means refused.
         charset: Characters outside it are deleted. ``None`` stores text as it is.
         verbatim: Columns that are stored as they are, whatever the charset.
+        refuses_nul: Whether a row is set aside if a text that is not cleaned, such as its key, holds U+0000.
         date_column: The column by which the table's rows fall into a date range.
     """
 
@@ -44,6 +45,7 @@ class TableSpec:
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     charset: Charset | None = Charset.UNICODE
     verbatim: Sequence[str] = ()
+    refuses_nul: bool = False
     date_column: str | None = None
 
     def writable_types(self) -> dict[str, DataType]:
@@ -68,5 +70,6 @@ class TableSpec:
             generated=[*self.generated, *found.generated],
             parsers={**found.parsers, **self.parsers},
             charset=found.charset if self.charset is Charset.UNICODE else self.charset,
+            refuses_nul=self.refuses_nul or found.refuses_nul,
             date_column=self.date_column or found.date_column,
         )
