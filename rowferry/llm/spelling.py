@@ -31,8 +31,8 @@ from rowferry.llm.tiles import TILE, into_tiles
 from rowferry.operators.salting import attach_salted
 from rowferry.session import Scratch, stage_as_table
 
-# Runs of the letters of Latin-1.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+# The letters of Latin-1.
+LETTERS = r"[A-Za-zÀ-ÿ]"
 
 # The squared distance between the letter counts of two words that differ in one replaced letter.
 _ONE_EDIT = 2
@@ -42,17 +42,24 @@ _LETTER_COLUMNS = 64
 _WORDS_PER_PRODUCT = 384
 _WORDS_AT_ONCE = 2**14
 _LETTERS_AT_ONCE = 2**19
+_CHARS_PER_PART = 2**16
 
 
 def words_of(
     docs: DataFrame, letters: str = LETTERS, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per match of ``letters`` in the texts, once A-Z are lower-cased: the document's id and the ``word``."""
+    """One row per longest run of the class ``letters``, once A-Z are lower-cased: the document's id and the ``word``.
+
+    A long text is first cut into parts that end between words, so that no task holds all its words at once.
+    """
     texts = ids_and_texts(docs, id_column, text_column)
     schema = f"id {type_of(texts, 'id')}, text string"
     # Arrow lower-cases bytes in place, many times faster than Spark's ``translate`` looks up each character.
     lowered = map_slices(texts, lambda batch: {"id": batch["id"], "text": pc.ascii_lower(batch["text"])}, schema)
-    return lowered.select("id", F.explode(F.regexp_extract_all("text", F.lit(letters), 0))).toDF(id_column, "word")
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHARS_PER_PART}}}+{letters}*+"), 0)
+    is_long = F.octet_length("text") > _CHARS_PER_PART
+    parts = lowered.select("id", F.explode(F.when(is_long, cut).otherwise(F.array("text"))).alias("part"))
+    return parts.select("id", F.explode(F.regexp_extract_all("part", F.lit(f"{letters}+"), 0))).toDF(id_column, "word")
 
 
 def group_variants(

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from itertools import product
 from random import Random
@@ -80,6 +81,14 @@ def test_words_are_runs_of_letters_with_only_a_to_z_lowered(frame):
     assert bag(words) == bag([(1, "École"), (1, "École"), (1, "x"), (1, "y"), (None, "twice"), (None, "twice")])
 
 
+@pytest.mark.parametrize(("chars_per_part", "length"), [(3, 500), (2**16, 300_000)])
+def test_cutting_a_long_text_into_parts_splits_no_word(frame, monkeypatch, chars_per_part, length):
+    monkeypatch.setattr(spelling, "_CHARS_PER_PART", chars_per_part)
+    text = "".join(Random(0).choices("abé \n\U0001f600", k=length)) + "c" * (2 * chars_per_part + 1)
+
+    assert bag(words_of(frame(TEXTS, [(1, text)])).select("word")) == bag(re.findall("[abcé]+", text))
+
+
 def test_the_gram_matrix_keeps_only_pairs_within_a_squared_distance_of_two():
     words = ["stone", "stone", "stones", "stane", "notes", "stand", "stoness"]
     letters = spelling._Spellings.of(pa.chunked_array([words])).letter_counts()
