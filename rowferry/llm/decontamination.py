@@ -28,6 +28,7 @@ from rowferry.functions.text import ascii_lower
 from rowferry.llm.corpus import text_or_empty
 from rowferry.llm.shingles import Sieve, Words
 from rowferry.llm.tasks import Columns, lent, stream_slices, type_of
+from rowferry.operators.frames import stack
 from rowferry.operators.salting import attach_measured, attach_salted
 from rowferry.session import Scratch, stage_as_table
 
@@ -90,6 +91,20 @@ class Benchmark:
             rows = docs.select(*aliased(key=_document_key(id_column, text_column), row=F.struct("*")))
             return scratch.keep(attach_measured(rows, contaminated, ["key"], "left_anti").select("row.*"))
 
+    def exposure_to(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """Which items no longer make a fair test of a model that was trained on ``docs``.
+
+        Gives, per item id, its ``n_windows`` distinct windows, the ``n_seen`` of them that occur, and the ``n_docs``
+        documents that hold any. A repeated document row counts once, and the items without an id share one row.
+        """
+        with Scratch(docs.sparkSession) as scratch:
+            _, hits, owners = self._search(docs, id_column, text_column)
+            seen = attach_salted(hits.select("key", "probe").distinct(), owners, ["probe"], "inner", "key")
+            items, windows = self.items.select(self.id_column).toDF("item"), owners.withColumnRenamed("probe", "window")
+            sightings = aliased(n_seen=F.count_distinct("probe"), n_docs=F.count_distinct("key"))
+            counts = stack([items, windows, seen]).groupBy("item").agg(F.count("window").alias("n_windows"), *sightings)
+            return scratch.keep(counts.withColumnRenamed("item", self.id_column))
+
     def _search(self, docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The documents' sizes; their ``start`` and ``end`` for each ``probe`` that occurs; and each probe's items."""
         owners = stage_as_table(self._probes())

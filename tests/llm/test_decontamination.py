@@ -79,6 +79,17 @@ def test_occurrences_are_merged_into_spans_and_their_documents_dropped(frame):
     assert clean.columns == docs.columns and bag(clean.select("doc_id", "text")) == bag([rows[1], rows[3]])
 
 
+def test_each_item_learns_how_much_of_it_has_leaked_and_into_how_many_documents(frame):
+    items = [(1, "a b c d e"), (2, "b c d"), (2, "x"), (3, "never seen"), (4, None), (None, "x")]
+    docs = [(1, "a b c d"), (1, "a b c d"), (2, "b c d, b c d"), (None, "X"), (3, None), (4, "c d")]
+    benchmark = Benchmark(with_clashing_columns(frame(ITEMS, items)), Overlap(window=3))
+
+    exposure = benchmark.exposure_to(with_clashing_columns(frame(TEXTS, docs)))
+
+    assert exposure.columns == ["item_id", "n_windows", "n_seen", "n_docs"]
+    assert bag(exposure) == bag([(1, 3, 2, 2), (2, 2, 2, 3), (3, 1, 0, 0), (4, 0, 0, 0), (None, 1, 1, 1)])
+
+
 @pytest.mark.parametrize("overlap", [Overlap(window=5), Overlap(8, containment=0.7, slack=1, shingle_words=2)], ids=str)
 def test_texts_of_few_words_match_brute_force(frame, many_partitions, monkeypatch, overlap):
     monkeypatch.setattr("rowferry.operators.salting.BROADCAST_BYTES", -1)
