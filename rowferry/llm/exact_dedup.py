@@ -37,6 +37,8 @@ _STATE_SETTINGS = {
     # Otherwise every partition of the state reserves megabytes of local disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# Texts that lie in more files than this are fetched by a scan of the table, so that the names need not be gathered.
+_MOST_NAMED_FILES = 10_000
 
 
 @dataclass(frozen=True)
@@ -143,9 +145,10 @@ class ExactDedup:
             self._findings.append(rows.join(collisions, "locator", "left"), batch_id)
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The normalised ``text`` at each ``locator``. Only the files that hold one are opened."""
-        files = [unquote(file) for (file,) in locators.select("locator.file").distinct().collect()]
-        docs = self._read(*files) if files else self._read(self.table).where(F.lit(False))
+        """The normalised ``text`` at each ``locator``. If the files that hold one are few, no other is opened."""
+        files = [unquote(file) for (file,) in locators.select("locator.file").distinct().head(_MOST_NAMED_FILES + 1)]
+        paths = files if len(files) <= _MOST_NAMED_FILES else [self.table]
+        docs = self._read(*paths) if paths else self._read(self.table).where(F.lit(False))
         rows = docs.select(*aliased(locator=_locator(docs), text=self.text_column))
         wanted = attach_measured(rows, locators.distinct(), ["locator"], "left_semi", "locator")
         return wanted.withColumn("text", _normalised("text"))

@@ -38,6 +38,17 @@ def test_state_outlives_a_restart_and_colliding_digests_never_merge_texts(spark,
     assert state.numRowsTotal <= 256 and "rocksdbSstFileSize" in state.customMetrics
 
 
+def test_hits_in_too_many_files_to_name_are_still_compared_in_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowferry.llm.exact_dedup._MOST_NAMED_FILES", 1)
+    rows = [(n, f"text {n % 301}") for n in range(600)]
+    for part in range(3):
+        add_file(tmp_path / "docs", TEXTS, rows[part::3])
+
+    dedup = ExactDedup(spark, str(tmp_path / "docs"), str(tmp_path / "state"), digest_bytes=1).catch_up()
+
+    assert bag(dedup.verdicts().drop("text_sha256", "locator")) == bag(expected_verdicts(rows))
+
+
 def test_a_batch_that_is_replayed_after_a_crash_is_recorded_once(spark, tmp_path):
     rows = [(1, "a"), (2, "A"), (3, "b")]
     add_file(tmp_path / "docs", TEXTS, rows)
