@@ -15,7 +15,7 @@ from rowferry.operators.numbering import number_rows, with_group_value
 from rowferry.operators.observing import RowCounter
 from rowferry.operators.salting import attach_salted, hot_values
 from rowferry.session import shared_folder, stage_as_table
-from tests.support import bag, plan_of
+from tests.support import bag, hospital_folder, plan_of
 
 ROWS = 60_000
 
@@ -88,6 +88,23 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(skewed, settings, how):
     assert bag(salted) == bag(rows.join(details, "key", how).select(*salted.columns))
 
 
+@pytest.mark.parametrize("table", ["oapp", "opdscreen_cc_list"])
+def test_a_visit_with_a_third_of_all_appointments_or_complaints_is_spread(spark, skewed, settings, tmp_path, table):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    visits, appointments = {}, []
+    for number in range(3000):
+        visit_id = f"{number if number % 3 else 0:018}"
+        complaint = {"t_visit_primary_symptom_id": str(number), "visit_primary_symptom_main_symptom": "made up"}
+        visits.setdefault(visit_id, {"t_visit_id": visit_id, "symptoms": []})["symptoms"].append(complaint)
+        appointments.append({"t_patient_appointment_id": str(number), "visit_id_make_appointment": visit_id})
+    data_dir = hospital_folder(tmp_path, t_visit=list(visits.values()), t_patient_appointment=appointments)
+
+    missing = RECIPES[table].offer(open_hospital(spark, data_dir), RECIPES[table].ranged_by()).missing
+
+    sizes = bag(missing.withColumn("task", F.spark_partition_id()).toArrow().select(["task"]))
+    assert sizes.total() == 3000 and max(sizes.values()) < 300
+
+
 def test_groups_are_cut_down_before_the_shuffle(skewed):
     plan = plan_of(first_per_key(skewed, ["key"], ["id"]))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
