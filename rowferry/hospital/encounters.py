@@ -10,7 +10,8 @@ from rowferry.functions.text import replace_all
 from rowferry.operators.filters import ALL_DATES, DateRange
 from rowferry.operators.grouping import first_per_key, first_value
 from rowferry.operators.numbering import number_rows
-from rowferry.operators.salting import attach_salted
+from rowferry.operators.salting import attach_measured, attach_salted
+from rowferry.operators.sieves import sifted
 from rowferry.sources.stores import Store
 
 # Codes of the source system.
@@ -125,7 +126,17 @@ def of_visits(rows: DataFrame, parents: DataFrame) -> DataFrame:
     return attach_salted(rows, parents, ["t_visit_id"], "inner")
 
 
+def of_few_visits(rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """Like ``of_visits``, where most rows belong to none of the ``parents``. Few of those are shuffled."""
+    return of_visits(sifted(rows, parents, "t_visit_id"), parents)
+
+
 def with_queue_number(rows: DataFrame) -> DataFrame:
     """Add ``oqueue``, each visit's place in its day's order of arrival."""
     dated = rows.withColumn("_day", date_of(BEGAN))
-    return number_rows(dated, [BEGAN, "t_visit_id"], "oqueue", within=["_day"]).drop("_day")
+    numbered = number_rows(dated, ["_day", BEGAN, "t_visit_id"], "oqueue")
+    # Visits without a time form a queue of their own. The days are few, so no visit is shuffled to meet its day.
+    numbered = numbered.withColumn("_day", F.coalesce(F.col("_day").cast("string"), F.lit("")))
+    openers = numbered.groupBy("_day").agg(F.min("oqueue").alias("_first"))
+    placed = attach_measured(numbered, openers, ["_day"], "inner", spread_by="oqueue")
+    return placed.withColumn("oqueue", F.col("oqueue") - F.col("_first") + 1).drop("_day", "_first")

@@ -7,11 +7,15 @@ from rowferry.functions.columns import ColumnOrName, aliased
 from rowferry.functions.entries import entries_with, first_entry_with
 from rowferry.functions.numbers import exact_sum
 from rowferry.functions.text import concat_present, recode
-from rowferry.hospital.encounters import ACTIVE, admissions, of_visits, visits
+from rowferry.hospital.encounters import ACTIVE, admissions, of_few_visits, of_visits, visits
 from rowferry.operators.filters import ALL_DATES, DateRange
+from rowferry.operators.frames import stack
+from rowferry.operators.joins import missing_from
 from rowferry.operators.lookups import CodeBook, Translate
 from rowferry.operators.salting import attach_salted
+from rowferry.operators.sieves import Sieve, has_many
 from rowferry.plans.migration import Migration
+from rowferry.session import stage_as_table
 from rowferry.sources.stores import Store
 
 CANCELLED_ORDER = "3"
@@ -80,6 +84,22 @@ def chargeable_orders(source: Store, *visit_columns: ColumnOrName, dated: DateRa
     return of_visits(live_orders(source, dated), visits(source).select("t_visit_id", *visit_columns))
 
 
+def drug_orders(source: Store, dated: DateRange) -> DataFrame:
+    """The chargeable orders that list a drug.
+
+    Nearly all orders have their visit. So of a large table only the visit ids are shuffled to find the lost visits,
+    and then the few orders that may name one. A live table could gain such an order between the two steps.
+    """
+    lines, known = live_orders(source, dated).where(F.size("drugs") > 0), visits(source).select("t_visit_id")
+    if not source.is_live and has_many(lines):
+        lost = missing_from(lines.select("t_visit_id").distinct(), known, "t_visit_id", nulls_match=False)
+        # The orders of a repeated visit come once for each of its rows, so they need the join too.
+        repeated = known.groupBy("t_visit_id").count().where("count > 1").drop("count")
+        if sieve := Sieve.of(stage_as_table(lost.union(repeated)), "t_visit_id"):
+            return stack([of_visits(sieve.passing(lines, "t_visit_id"), known), sieve.stopped(lines, "t_visit_id")])
+    return of_visits(lines, known)
+
+
 def results_of(orders: DataFrame, source: Store) -> DataFrame:
     """The lab results of those orders, with their order's columns; its item is the ``ordered_item``."""
     ordered = orders.withColumnRenamed("b_item_id", "ordered_item")
@@ -96,7 +116,7 @@ def in_item_group(orders: DataFrame, codes: CodeBook, group: str) -> DataFrame:
 
 def inpatient_orders(source: Store, dated: DateRange) -> DataFrame:
     """Live orders of inpatients, whenever they were admitted, with the admission number."""
-    return of_visits(live_orders(source, dated), admissions(source).select("t_visit_id", "an", "f_visit_type_id"))
+    return of_few_visits(live_orders(source, dated), admissions(source).select("t_visit_id", "an", "f_visit_type_id"))
 
 
 def batch_lines(hospital: Migration, dated: DateRange) -> DataFrame:

@@ -86,8 +86,8 @@ ADMISSIONS = Recipe(
 
 
 def _admission_payments(hospital: Migration, period: DateRange) -> DataFrame:
-    admissions = encounters.admissions(hospital.source, period)
-    return encounters.of_visits(encounters.active_payments(hospital.source), admissions.select("t_visit_id", "an"))
+    admissions = encounters.admissions(hospital.source, period).select("t_visit_id", "an")
+    return encounters.of_few_visits(encounters.active_payments(hospital.source), admissions)
 
 
 def plan_number() -> Column:
@@ -108,7 +108,7 @@ def _admission_diagnoses(hospital: Migration, period: DateRange) -> DataFrame:
     active = encounters.diagnoses(hospital.source).where(F.col("diag_icd10_active") == ACTIVE)
     trimmed = active.withColumn("diag_icd10_number", F.trim("diag_icd10_number"))
     admissions = encounters.admissions(hospital.source, period)
-    return encounters.of_visits(trimmed, admissions.select("t_visit_id", "an", "visit_hn"))
+    return encounters.of_few_visits(trimmed, admissions.select("t_visit_id", "an", "visit_hn"))
 
 
 ADMISSION_DIAGNOSES = Recipe(

@@ -8,13 +8,14 @@ from rowferry.functions.text import default_if_blank, recode
 from rowferry.hospital.code_lists import LOGIN
 from rowferry.hospital.encounters import BEGAN, first_service_point, visits
 from rowferry.operators.filters import DateRange
+from rowferry.operators.frames import stack
 from rowferry.operators.joins import attach, attach_latest_before_day
 from rowferry.operators.lookups import Translate
 from rowferry.operators.salting import attach_salted
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Derive, Serial
-from rowferry.session import stage_as_table
+from rowferry.session import DENSE_CODEC, stage_as_table
 from rowferry.sources.spec import TableSpec
 from rowferry.sources.stores import Store
 
@@ -32,12 +33,16 @@ def order_note() -> Column:
     return F.when(F.isnotnull(F.array_min("order_names")), F.array_join("order_names", " , "))
 
 
+def _linked_visit() -> Column:
+    return F.when(F.length("visit_id_make_appointment") >= VISIT_ID_LENGTH, F.col("visit_id_make_appointment"))
+
+
 def with_origin_visit(appointments: DataFrame, source: Store) -> DataFrame:
     """Add ``t_visit_id``, the visit at which the appointment was made.
 
     Where that link is lost, it is the patient's latest visit before the day of recording.
     """
-    linked = F.when(F.length("visit_id_make_appointment") >= VISIT_ID_LENGTH, F.col("visit_id_make_appointment"))
+    linked = _linked_visit()
     asking = appointments.withColumn("_unlinked_at", F.when(F.isnull(linked), F.col("record_date_time")))
     patients = asking.where(F.isnotnull("_unlinked_at")).select("t_patient_id").distinct()
     history = source.read("t_visit").select("t_patient_id", BEGAN, "t_visit_id")
@@ -53,8 +58,10 @@ def _recorded_appointments(hospital: Migration, period: DateRange) -> DataFrame:
 def _with_visit(appointments: DataFrame, hospital: Migration) -> DataFrame:
     first_point = first_service_point().alias("first_point")
     details = visits(hospital.source).select("t_visit_id", "visit_hn", "vn", BEGAN, first_point)
+    intact = appointments.withColumn("t_visit_id", _linked_visit()).where(F.isnotnull("t_visit_id"))
+    repaired = with_origin_visit(appointments.where(F.isnull(_linked_visit())), hospital.source)
     # Repairing the links can itself make a visit hot, so the hot ones are looked for afterwards.
-    tied = stage_as_table(with_origin_visit(appointments, hospital.source))
+    tied = stage_as_table(stack([repaired, intact]), DENSE_CODEC)
     return attach_salted(tied, details, ["t_visit_id"], "left", spread_by="t_patient_appointment_id")
 
 

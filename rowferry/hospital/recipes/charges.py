@@ -23,6 +23,9 @@ from rowferry.sources.spec import TableSpec
 USAGE_NUMBER_WIDTH = 7
 FIRST_ENTRY = ("t_order_id", "entry_index")
 
+# A charge is done with these fields of its line before it meets its visit. Staging would otherwise carry them along.
+_SPENT_FIELDS = ("drugs", "b_item_subgroup_id", "f_order_status_id", "order_date_time", "order_verify_date_time")
+
 
 def _order_batches(hospital: Migration, period: DateRange) -> DataFrame:
     ids = F.sort_array(F.collect_list("t_order_id"))
@@ -57,9 +60,8 @@ ORDER_BATCHES = Recipe(
 
 def drug_entries(hospital: Migration, period: DateRange) -> DataFrame:
     """One row per active drug entry of a chargeable order, with its ``usage_key``."""
-    lines = orders.chargeable_orders(hospital.source, dated=period)
     listed = F.posexplode(orders.active_drugs()).alias("entry_index", "drug")
-    entries = lines.where(F.size("drugs") > 0).select("t_order_id", listed)
+    entries = orders.drug_orders(hospital.source, period).select("t_order_id", listed)
     return entries.select("t_order_id", "entry_index", "drug.*", orders.usage_key(F.col("drug")).alias("usage_key"))
 
 
@@ -121,11 +123,12 @@ def charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
 
 def with_charged_visit(lines: DataFrame, hospital: Migration, like: DataFrame) -> DataFrame:
     """The lines that have a visit. All that they take from it is gathered first, so they meet the visits only once."""
-    plans = encounters.active_payments(hospital.source).groupBy("t_visit_id").agg(encounters.charge_plan())
-    visits = fan_out(encounters.visits(hospital.source), "t_visit_id").join(plans, "t_visit_id", "left")
+    visits, payments = encounters.visits(hospital.source), encounters.active_payments(hospital.source)
+    plans = payments.groupBy("t_visit_id").agg(encounters.charge_plan())
+    visits = fan_out(visits, "t_visit_id").join(plans, "t_visit_id", "left")
     derived = aliased(vstdate=date_of(BEGAN), vsttime=time_of(BEGAN), vn=encounters.outpatient_number())
     visits = visits.select("t_visit_id", "f_visit_type_id", "visit_hn", "an", "charge_plan", *derived)
-    linked = attach_salted(lines, visits, ["t_visit_id"], "inner", like=like)
+    linked = attach_salted(lines.drop(*_SPENT_FIELDS), visits, ["t_visit_id"], "inner", like=like)
     # Only inpatient lines belong to a batch.
     return linked.withColumn("batched_order_id", F.when(encounters.is_inpatient(), F.col("t_order_id")))
 
@@ -135,6 +138,7 @@ CHARGES = Recipe(
     source=charge_lines,
     link=with_charged_visit,
     link_fields=["t_order_id", "t_visit_id"],
+    sparse_lookups=True,
     key_is_unique=True,
     columns={
         "idr": "t_order_id",

@@ -11,7 +11,7 @@ from rowferry.hospital.code_lists import HEADER_OF_ORDER, LOGIN
 from rowferry.hospital.encounters import OUTPATIENT, encounter_number, of_visits, visits
 from rowferry.operators.filters import DateRange
 from rowferry.operators.lookups import Translate
-from rowferry.operators.salting import attach_salted
+from rowferry.operators.sieves import sifted
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Constant, Derive, Serial
@@ -97,9 +97,9 @@ LAB_HEADERS = Recipe(
 def _ordered_results(hospital: Migration, period: DateRange) -> DataFrame:
     """Results, active or not, with their order and the ``panel`` that the ordered item stands for."""
     ordered = orders.live_orders(hospital.source, period).drop("drugs", "lab_numbers")
-    results = orders.results_of(ordered, hospital.source)
-    table = hospital.source.read("t_result_lab")
-    results = attach_salted(results, _encounters(hospital.source), ["t_visit_id"], "inner", "record_date_time", table)
+    ordered = sifted(ordered, hospital.source.read("t_result_lab"), "t_order_id")
+    # An order meets its visit before its results, which are more and wider.
+    results = orders.results_of(of_visits(ordered, _encounters(hospital.source)), hospital.source)
     return hospital.codes.translate(results, panel=Translate("ordered_item", "lab_set"))
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from rowferry.errors import SetupError
 from rowferry.functions.columns import aliased
 from rowferry.functions.text import Charset, default_if_blank, list_items, null_if_empty, restrict_to
+from rowferry.operators.frames import stack
 from rowferry.operators.joins import scatter, within_range_of
 
 # ``translate`` leaves each unmatched input in a column named "_unmatched:<lookup>:<field>".
 UNMATCHED = "_unmatched:"
 SMALL_CODE_BOOK_BYTES = 4 * 2**20
+# The most that a lookup into a target table may measure to be broadcast, and what an entry takes beside its texts.
+SMALL_TABLE_BYTES, _ENTRY_BYTES = 16 * 2**20, 64
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Lookup:
     entries: DataFrame
     prefix: str = ":"
     charset: Charset | None = None
+    is_broadcast: bool = False
 
     @classmethod
     def of(cls, items: DataFrame, charset: Charset | None = None) -> "Lookup":
@@ -56,6 +60,9 @@ class Lookup:
         asked = rows.select(self.code_of(value).alias("code"))
         return replace(self, entries=within_range_of(self.entries, "code", asked))
 
+    def broadcast(self) -> "Lookup":
+        return replace(self, entries=F.broadcast(self.entries), is_broadcast=True)
+
 
 @dataclass(frozen=True)
 class TableLookup:
@@ -88,6 +95,12 @@ class TableLookup:
         # A derived code gives the join a shuffle of its own, in which Spark can split a much-used code.
         return replace(lookup, entries=lookup.entries.withColumn("code", F.concat("code", F.lit(""))))
 
+    def is_small_in(self, table: DataFrame) -> bool:
+        """Whether a lookup without a ``separator`` can be broadcast. That takes one scan of its two columns."""
+        texts = F.concat_ws("", F.col(self.match).cast("string"), F.col(self.returns).cast("string"))
+        (size,) = table.agg(F.sum(F.octet_length(texts) + _ENTRY_BYTES)).first()
+        return (size or 0) <= SMALL_TABLE_BYTES
+
 
 # The name of a list in the code book, or a lookup into a target table.
 Hop = str | TableLookup
@@ -133,25 +146,31 @@ def translate(
     find: Callable[[Hop], Lookup],
     track: bool = False,
     narrow: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Add one column per rule. Rules that start with the same field and hops share those joins.
 
     With ``track``, unmatched input is kept in further columns. In a chain a null result counts as
     unmatched and only the failing hop is charged; a rule with a fallback loses nothing and is not tracked.
     With ``narrow``, a first hop into a target table takes only the codes in the range of the rows, which are read once
-    more to find it.
+    more to find it. With ``sparse``, only the rows that have a code are shuffled for such a hop, and the others are
+    read apart. For either, the rows should be staged.
     """
     given, no_code = rows, scatter(rows).cast("string")
     answers: dict[tuple, _Answer] = {}
     added: dict[str, Column] = {}
+    # These come before all other hops, whose joins would else be planned once for each part of the rows.
+    for field, hop in dict.fromkeys((rule.field, rule.hops[0]) for rule in rules.values()):
+        if isinstance(hop, TableLookup) and (narrow or sparse):
+            lookup = find(hop).near(given, F.col(field)) if narrow else find(hop)
+            apart = sparse and not lookup.is_broadcast
+            rows, answers[field, hop] = _ask(rows, F.col(field), lookup, f"_answer{len(answers)}", no_code, apart)
     for name, rule in rules.items():
         value = F.col(rule.field)
         for depth, hop in enumerate(rule.hops, 1):
             path = (rule.field, *rule.hops[:depth])
             if path not in answers:
-                is_narrowed = narrow and depth == 1 and isinstance(hop, TableLookup)
-                lookup = find(hop).near(given, value) if is_narrowed else find(hop)
-                rows, answers[path] = _ask(rows, value, lookup, f"_answer{len(answers)}", no_code)
+                rows, answers[path] = _ask(rows, value, find(hop), f"_answer{len(answers)}", no_code)
             answer = answers[path]
             value = answer.value
             if track and not rule.has_fallback:
@@ -174,11 +193,16 @@ def _entries(lists: DataFrame) -> DataFrame:
     return values.selectExpr("concat(list_name, ':', match_value) AS code", "value")
 
 
-def _ask(rows: DataFrame, value: Column, lookup: Lookup, name: str, no_code: Column) -> tuple[DataFrame, _Answer]:
-    """Rows without a code ask for ``no_code``, which has no colon and so matches nothing."""
+def _ask(
+    rows: DataFrame, value: Column, lookup: Lookup, name: str, no_code: Column, apart: bool = False
+) -> tuple[DataFrame, _Answer]:
+    """Rows without a code are kept ``apart``, or else ask for ``no_code``, which has no colon and matches nothing."""
     code, found = null_if_empty(value.cast("string")), F.col(f"{name}_code")
     asked = F.coalesce(lookup.code_of(value), no_code)
-    joined = rows.join(lookup.entries.toDF(f"{name}_code", name), asked == found, "left")
+    asking = rows.where(F.isnotnull(code)) if apart else rows
+    joined = asking.join(lookup.entries.toDF(f"{name}_code", name), asked == found, "left")
+    if apart:
+        joined = stack([joined, rows.where(F.isnull(code))])
     if lookup.charset is None:
         return joined, _Answer(code, F.isnotnull(found), F.col(name))
     entry = F.coalesce(F.try_element_at(f"{name}.other", F.concat(F.lit(lookup.prefix), code)), f"{name}.clean")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased
 from rowferry.operators.numbering import ROW_BITS
-from rowferry.session import stage_as_table
+from rowferry.session import DENSE_CODEC, stage_as_table
 
 # Spark reports observations through a queue that drops events when it is full, so they are not awaited for ever.
 _PATIENCE_SECONDS = 10
@@ -21,7 +21,7 @@ def stage_counting(rows: DataFrame, counted: Mapping[str, Column], kept: Column)
     """
     counts = aliased(**{name: F.count_if(kept & condition) for name, condition in counted.items()})
     observation = Observation()
-    staged = stage_as_table(rows.observe(observation, *counts).where(kept))
+    staged = stage_as_table(rows.observe(observation, *counts).where(kept), DENSE_CODEC)
     return staged, _reported(observation) or staged.agg(*counts).first().asDict()
 
 

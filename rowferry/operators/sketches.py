@@ -38,14 +38,14 @@ def estimate_overlap(sketches: DataFrame, by: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _BloomShape:
+class BloomShape:
     """Each key sets ``probes`` bits in one of ``words`` 64-bit words."""
 
     words: int
     probes: int
 
     @classmethod
-    def sized_for(cls, keys: int, false_positives: float) -> "_BloomShape":
+    def sized_for(cls, keys: int, false_positives: float) -> "BloomShape":
         """The smallest filter whose expected share of false positives stays within the given one."""
         keys_per_word = 16.0
         while True:
@@ -71,7 +71,7 @@ def bloom_filter(keys: DataFrame, key: str, false_positives: float) -> DataFrame
     if not 0 < false_positives < 1:
         raise ValueError("the share of false positives must lie between 0 and 1")
     keys = keys.where(F.isnotnull(key))
-    shape = _BloomShape.sized_for(keys.count(), false_positives)
+    shape = BloomShape.sized_for(keys.count(), false_positives)
     filled = keys.groupBy(shape.word(key).alias("word")).agg(F.bit_or(shape.bits(key)).alias("bits"))
     return filled.withColumns({"words": F.lit(shape.words).cast("bigint"), "probes": F.lit(shape.probes)})
 
@@ -81,7 +81,7 @@ def surely_absent(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
     header = summary.select("words", "probes").first()
     if header is None:
         return rows
-    shape = _BloomShape(*header)
+    shape = BloomShape(*header)
     words = summary.select(*aliased(_stored_word="word", _stored_bits="bits"))
     asking = rows.withColumns({"_word": shape.word(key), "_bits": shape.bits(key)})
     maybe_present = F.expr("_word = _stored_word AND (_stored_bits & _bits) = _bits")

@@ -48,6 +48,11 @@ class Migration:
         """With a ``charset``, a lookup into the target also finds the keys that were cleaned on their way there."""
         return self.target.lookup(hop, charset) if isinstance(hop, TableLookup) else self.codes.lookup(hop)
 
+    def measured_lookup(self, hop: Hop, charset: Charset | None = None) -> Lookup:
+        """Like ``lookup``, but one into a plain column of the target is measured, and broadcast if it is small."""
+        lookup, is_plain = self.lookup(hop, charset), isinstance(hop, TableLookup) and hop.separator is None
+        return lookup.broadcast() if is_plain and hop.is_small_in(self.target.read(hop.table)) else lookup
+
     def pinned(self, rows: DataFrame) -> DataFrame:
         """Source rows that stay as they are. From a live source they are fetched once, with their filters."""
         return stage_as_table(rows) if self.source.is_live else rows

@@ -11,13 +11,15 @@ from pyspark.sql.types import StringType
 from rowferry.errors import SetupError
 from rowferry.functions.columns import Order
 from rowferry.operators.filters import DateRange, Span, has_content
+from rowferry.operators.frames import stack
 from rowferry.operators.grouping import content_order, first_per_key
 from rowferry.operators.lookups import Hop, TableLookup, Translate
 from rowferry.operators.observing import RowCounter, opens_partition
+from rowferry.operators.sieves import has_many
 from rowferry.plans.fitting import ALTERED, Fit
 from rowferry.plans.migration import IS_MISSING, Migration, Offer, Plan
 from rowferry.plans.rules import Guid, Rule, Serial, apply_rules
-from rowferry.session import shuffle_partitions, stage_as_table
+from rowferry.session import DENSE_CODEC, shuffle_partitions, stage_as_table
 from rowferry.sources.keys import KeyForm, StoredKeys
 from rowferry.sources.spec import TableSpec
 
@@ -44,6 +46,8 @@ class Recipe(Plan):
         enrich: Adds the fields that only the missing rows need. It must keep each row exactly once.
         enrich_rereads: Whether ``enrich`` reads its rows more than once, as sampling them for hot keys does. They
             are then staged for it, so the source is still computed and counted in one pass.
+        sparse_lookups: Whether most rows have no code to look up in other target tables. A large load then stages
+            its rows and shuffles only those that have one, or none if the table is small enough to broadcast.
         needing_text: Fields for which a blank value drops the row.
         key_is_unique: A promise that no two source rows share a key, which saves sorting them. Keys that only
             cleaning makes equal are then counted as skipped.
@@ -62,6 +66,7 @@ class Recipe(Plan):
     link_fields: Sequence[str] = ()
     enrich: Callable[[DataFrame, Migration], DataFrame] | None = None
     enrich_rereads: bool = False
+    sparse_lookups: bool = False
     needing_text: Sequence[str] = ()
     key_is_unique: bool = False
     prefer: Order = ()
@@ -101,10 +106,12 @@ class Recipe(Plan):
         if self.enrich:
             rows = rows.where(IS_MISSING) if IS_MISSING in rows.columns else rows
             rows = self.enrich(_staged(rows, counter) if self.enrich_rereads else rows, migration)
-        if narrow := migration.in_batches and bool(self.depends_on()):
+        narrow = migration.in_batches and bool(self.depends_on())
+        sparse = bool(counter and self.sparse_lookups and self.depends_on()) and has_many(source)
+        if narrow or sparse:
             rows = _staged(rows, counter)
         others = [name for name in fit.columns if name not in (*key, *serials)]
-        rows = fit.clean(self._map(rows, others, fit, migration, narrow), others, _MAPPED).drop(*fit.columns)
+        rows = fit.clean(self._map(rows, others, fit, migration, narrow, sparse), others, _MAPPED).drop(*fit.columns)
         return Offer(
             fit,
             span,
@@ -146,10 +153,17 @@ class Recipe(Plan):
         return fit
 
     def _map(
-        self, rows: DataFrame, names: Sequence[str], fit: Fit, migration: Migration, narrow: bool = False
+        self,
+        rows: DataFrame,
+        names: Sequence[str],
+        fit: Fit,
+        migration: Migration,
+        narrow: bool = False,
+        sparse: bool = False,
     ) -> DataFrame:
         rules = {_MAPPED + name: self.columns[name] for name in names}
-        return apply_rules(rows, rules, partial(migration.lookup, charset=fit.spec.charset), narrow)
+        find = partial(migration.measured_lookup if sparse else migration.lookup, charset=fit.spec.charset)
+        return apply_rules(rows, rules, find, narrow, sparse)
 
     def _missing(
         self,
@@ -168,7 +182,9 @@ class Recipe(Plan):
             return self._linked_once(rows, linked, stored, list(probes), counter), form
 
         rows = (counter.watch(rows) if counter and not self.link else rows).where(_USABLE).drop(_USABLE)
-        if not self.key_is_unique:
+        if not (self.key_is_unique or self.apart_by):
+            rows = stored.candidates(rows, list(probes), inputs, self.prefer or content_order(rows))
+        elif not self.key_is_unique:
             # Different codes that both translate to null are still different things.
             untranslated = [F.when(F.isnull(probe), F.col(field)) for probe, field in inputs.items()]
             rows = first_per_key(rows, [*probes, *untranslated, *self.apart_by], self.prefer or content_order(rows))
@@ -210,12 +226,19 @@ class Recipe(Plan):
         probes: Sequence[str],
         counter: RowCounter,
     ) -> DataFrame:
-        """The missing rows, from a link that also counts the others. Those take only the ``link_fields`` into it."""
+        """The missing rows, from a link that also counts the others. Those take only the ``link_fields`` into it.
+
+        Of a large source, only the rows that the target may have are shuffled to be compared with its keys.
+        """
+        sieve = stored.sieve_for(rows, probes[0])
+        asking = sieve.passing(rows, probes[0]) if sieve else rows
         if not stored.is_indexed:
             # A large target needs this shuffle anyway. With a small one, it shares out the rows of a single file.
-            rows = rows.repartition(shuffle_partitions(rows.sparkSession), *probes)
-        rows = stored.flag_missing(rows, probes, IS_MISSING, len(probes) > 1)
-        rows = rows.withColumn(IS_MISSING, F.col(IS_MISSING) & F.col(_USABLE)).drop(_USABLE, *probes)
+            asking = asking.repartition(shuffle_partitions(rows.sparkSession), *probes)
+        flagged = stored.flag_missing(asking, probes, IS_MISSING, len(probes) > 1)
+        if sieve:
+            flagged = stack([flagged, sieve.stopped(rows, probes[0]).withColumn(IS_MISSING, F.lit(True))])
+        rows = flagged.withColumn(IS_MISSING, F.col(IS_MISSING) & F.col(_USABLE)).drop(_USABLE, *probes)
         spare = set(rows.columns) - {IS_MISSING, *self.link_fields} if self.link_fields else ()
         rows = rows.withColumns({name: F.when(F.col(IS_MISSING), F.col(name)) for name in sorted(spare)})
         return _missing_and_first(counter.watch(linked(rows)))
@@ -225,7 +248,7 @@ def _staged(missing: DataFrame, counter: RowCounter | None) -> DataFrame:
     """Stage rows that are read more than once, and have the source counted in that pass."""
     if counter:
         counter.start()
-    return stage_as_table(missing)
+    return stage_as_table(missing, DENSE_CODEC)
 
 
 def _missing_and_first(flagged: DataFrame) -> DataFrame:

@@ -55,11 +55,15 @@ Rule = str | Derive | Constant | Guid | Serial | Translate
 
 
 def apply_rules(
-    rows: DataFrame, rules: Mapping[str, Rule], find: Callable[[Hop], Lookup], narrow: bool = False
+    rows: DataFrame,
+    rules: Mapping[str, Rule],
+    find: Callable[[Hop], Lookup],
+    narrow: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Add one column per rule, noting unmatched codes. Running ids are not for this step but for the load."""
     translated = {name: rule for name, rule in rules.items() if isinstance(rule, Translate)}
     if translated:
-        rows = translate(rows, translated, find, track=True, narrow=narrow)
+        rows = translate(rows, translated, find, track=True, narrow=narrow, sparse=sparse)
     computed = {name: rule for name, rule in rules.items() if name not in translated}
     return rows.withColumns({name: F.col(r) if isinstance(r, str) else r.column() for name, r in computed.items()})

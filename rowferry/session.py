@@ -18,6 +18,8 @@ from rowferry.files import Location
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For the files of loads. Their ids and GUIDs are texts over a few characters, which Snappy hardly shrinks.
+DENSE_CODEC = "zstd"
 
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -101,14 +103,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
-def stage_as_table(rows: DataFrame) -> DataFrame:
+def stage_as_table(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Like ``stage``, for the passes of a loop.
 
     A checkpoint keeps its plan's size estimate, which every self-join squares, so that after twenty passes Spark
     would spend its time multiplying numbers with millions of digits. A written table is measured instead.
     """
     folder = working_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

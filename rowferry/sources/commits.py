@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from rowferry.errors import Overtaken
 from rowferry.files import Location
 from rowferry.operators.frames import no_rows
+from rowferry.session import DENSE_CODEC
 from rowferry.sources.days import partitioned
 
 COMMIT = "commit_id"
@@ -63,7 +64,7 @@ class CommitTable:
 
         A commit that has to come right ``after`` some version raises ``Overtaken`` if another one did.
         """
-        writer = partitioned(rows, split_by)
+        writer = partitioned(rows, split_by).option("compression", DENSE_CODEC)
         if name is not None:
             return write_once(writer, self.location / f"{COMMIT}={name}")
         if after is None or after == self.version():
@@ -130,6 +131,7 @@ class VersionedTable(CommitTable):
                 # Without a schema, so that the run has every column that any of its commits has.
                 rows = CommitTable(self.location)._read(parts)
                 writer = partitioned(rows, split_by) if split_by else rows.hint("rebalance").write
+                writer = writer.option("compression", DENSE_CODEC)
                 write_once(writer, self.location / _MERGED / f"{end - length}-{end - 1}")
                 return
 

@@ -7,15 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
-from rowferry.functions.columns import all_present
+from rowferry.functions.columns import Order, all_present
 from rowferry.functions.keys import encode_key
-from rowferry.operators.grouping import content_order
+from rowferry.operators.grouping import content_order, first_per_key
 from rowferry.operators.joins import target_keys, within_range_of
 from rowferry.operators.salting import hot_values
+from rowferry.operators.sieves import Sieve, has_many, sieve_for
 from rowferry.operators.uniqueness import UniqueKey, without_stored
 from rowferry.sources.stores import Store
 
 _CODE, _PROBE = "_code", "_probe"
+# The text of a whole key, on rows that have already been shuffled by it.
+_SHUFFLED_BY = "_shuffled_by"
 
 
 @dataclass(frozen=True)
@@ -66,15 +69,47 @@ class StoredKeys:
         if like is not None and self._is_bucketed_for(rows, probes):
             return self._missing_despite_hot_keys(rows, like, _code(rows, probes, nulls_match))
         asking, keys, condition = self._match(rows, probes, nulls_match)
-        return asking.join(keys, condition, "left_anti").drop(_PROBE)
+        return asking.join(keys, condition, "left_anti").drop(_PROBE, _SHUFFLED_BY)
 
     def flag_missing(self, rows: DataFrame, probes: Sequence[str], flag: str, nulls_match: bool = True) -> DataFrame:
         """All rows, with ``flag`` true for the missing ones. No key should be on many of them."""
         asking, keys, condition = self._match(rows, probes, nulls_match)
         # Without the alias, a name that is meant for the rows would be found among the table's unselected columns.
-        return asking.withColumn(flag, ~keys.alias("stored").where(condition.outer()).exists()).drop(_PROBE)
+        is_stored = keys.alias("stored").where(condition.outer()).exists()
+        return asking.withColumn(flag, ~is_stored).drop(_PROBE, _SHUFFLED_BY)
+
+    def candidates(self, rows: DataFrame, probes: Sequence[str], inputs: Mapping[str, str], order: Order) -> DataFrame:
+        """The first row of each key, shuffled so that ``missing`` or ``flag_missing`` need not move it again.
+
+        Rows in which a probe is null are told apart by its field in ``inputs``. That takes them away from their stored
+        key, so the keys with a null part are broadcast if they are few, and the rows that have one are left out here.
+        """
+        untranslated = {f"_input:{probe}": F.when(F.isnull(probe), F.col(field)) for probe, field in inputs.items()}
+        told, incomplete = rows.withColumns(untranslated), self.rows.where(~all_present(self._form.columns))
+        are_texts = all(told.schema[name].dataType == StringType() for name in untranslated)
+        if len(probes) == 1 or not (are_texts and self._match_as_text(rows, probes)) or inputs and has_many(incomplete):
+            return first_per_key(rows, [*probes, *untranslated.values()], order)
+        code = encode_key(told.schema, probes)
+        if not inputs:
+            return first_per_key(rows.withColumn(_SHUFFLED_BY, code), [_SHUFFLED_BY], order)
+        longer = encode_key(told.schema, [*probes, *untranslated])
+        told = told.withColumn(_SHUFFLED_BY, F.when(F.isnull(F.coalesce(*untranslated)), code).otherwise(longer))
+        firsts = first_per_key(told.drop(*untranslated), [_SHUFFLED_BY], order)
+        on = dict(zip(probes, self._form.columns))
+        keys, condition = target_keys(firsts, incomplete, on, nulls_match=True, variant=self._form.variant)
+        return firsts.join(F.broadcast(keys), condition, "left_anti")
+
+    def sieve_for(self, rows: DataFrame, probe: str) -> Sieve | None:
+        """If one pays, a sieve that stops only missing rows, by the ``probe`` of their key's first part."""
+        return sieve_for(rows, probe, self.rows, self._form.columns[0])
 
     def _match(self, rows: DataFrame, probes: Sequence[str], nulls_match: bool) -> tuple[DataFrame, DataFrame, Column]:
+        if _SHUFFLED_BY in rows.columns:
+            if self.is_indexed:
+                return rows, *self._by(rows, {_SHUFFLED_BY: _CODE}, nulls_match=False)
+            coded = self.rows.withColumn(_CODE, encode_key(self.rows.schema, self._form.columns))
+            keys, condition = target_keys(rows, coded, {_SHUFFLED_BY: _CODE}, False, self._form.variant)
+            return rows, keys.distinct(), condition
         if self._is_bucketed_for(rows, probes):
             asking = rows.withColumn(_PROBE, _code(rows, probes, nulls_match))
             return asking, *self._by(asking, {_PROBE: _CODE}, nulls_match=False)
@@ -94,7 +129,10 @@ class StoredKeys:
         return target_keys(rows, self.rows, on, nulls_match, self._form.variant)
 
     def _is_bucketed_for(self, rows: DataFrame, probes: Sequence[str]) -> bool:
-        return self.is_indexed and all(
+        return self.is_indexed and self._match_as_text(rows, probes)
+
+    def _match_as_text(self, rows: DataFrame, probes: Sequence[str]) -> bool:
+        return all(
             _equal_as_text(rows.schema[probe].dataType, self.rows.schema[column].dataType)
             for probe, column in zip(probes, self._form.columns)
         )
