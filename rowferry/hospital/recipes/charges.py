@@ -14,6 +14,7 @@ from rowferry.operators.grouping import first_per_key
 from rowferry.operators.joins import fan_out
 from rowferry.operators.lookups import Translate
 from rowferry.operators.salting import attach_salted
+from rowferry.operators.sieves import sieve_for
 from rowferry.plans.migration import Migration
 from rowferry.plans.recipe import Recipe
 from rowferry.plans.rules import Derive, Guid, Serial
@@ -124,6 +125,9 @@ def charge_lines(hospital: Migration, period: DateRange) -> DataFrame:
 def with_charged_visit(lines: DataFrame, hospital: Migration, like: DataFrame) -> DataFrame:
     """The lines that have a visit. All that they take from it is gathered first, so they meet the visits only once."""
     visits, payments = encounters.visits(hospital.source), encounters.active_payments(hospital.source)
+    if hospital.in_batches and (sieve := sieve_for(visits, "t_visit_id", like, "t_visit_id")):
+        # Otherwise every batch would shuffle all visits and payments.
+        visits, payments = sieve.passing(visits, "t_visit_id"), sieve.passing(payments, "t_visit_id")
     plans = payments.groupBy("t_visit_id").agg(encounters.charge_plan())
     visits = fan_out(visits, "t_visit_id").join(plans, "t_visit_id", "left")
     derived = aliased(vstdate=date_of(BEGAN), vsttime=time_of(BEGAN), vn=encounters.outpatient_number())

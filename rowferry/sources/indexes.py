@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rowferry.files import Location
 from rowferry.functions.text import Charset
 from rowferry.operators.lookups import Lookup, TableLookup
-from rowferry.session import shuffle_partitions
+from rowferry.session import DENSE_CODEC, shuffle_partitions
 from rowferry.sources.stores import Entries, Insertion, Store, StoreLayer, inserted_of
 
 # Each extension adds a file to every bucket, so after this many the files are merged.
@@ -166,7 +166,8 @@ class BucketedIndex:
     def _write(self, entries: DataFrame, buckets: int, folder: Location) -> None:
         """Spark buckets only what it writes as a table, so the folder is one while it is written."""
         name, code = f"{self._database}.rowferry_pending_{uuid.uuid4().hex}", entries.columns[0]
-        entries.write.bucketBy(buckets, code).sortBy(code).saveAsTable(name, "parquet", path=folder.qualified())
+        writer = entries.write.option("compression", DENSE_CODEC)
+        writer.bucketBy(buckets, code).sortBy(code).saveAsTable(name, "parquet", path=folder.qualified())
         self._spark.sql(f"DROP TABLE {name}")
 
     def _last_edition(self, ahead: int = 0) -> Location:

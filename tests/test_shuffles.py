@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -11,7 +12,7 @@ from rowferry.catalogue import statement_for
 from rowferry.hospital import orders
 from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
 from rowferry.hospital.recipes import CHARGES, LAB_RESULTS
-from rowferry.jobs import migrations
+from rowferry.jobs import migrations, streams
 from rowferry.operators import lookups, sieves
 from rowferry.operators.observing import RowCounter
 from rowferry.operators.sieves import Sieve, sieve_for
@@ -126,6 +127,24 @@ def test_one_shuffle_finds_the_first_result_per_key_and_whether_it_is_stored(spa
     assert bag(missing.select("hos_guid", "lab_items_code")) == bag([key for key in keys if key not in stored])
 
 
+def test_a_batch_shuffles_only_the_visits_that_its_lines_may_name(hospital, monkeypatch):
+    # In so small a batch every visit would count as hot, and be copied into many lanes.
+    monkeypatch.setattr("rowferry.operators.salting.hot_values", lambda rows, column: None)
+    batch = hospital.source.read("t_order").where("t_visit_id IN ('v0', 'v1')")
+    batched = replace(hospital.with_source_table("t_order", batch), in_batches=True)
+    lines = CHARGES.source(batched, DEFAULT_PERIOD)
+
+    linked = CHARGES.link(lines, batched, lines)
+
+    assert max(shuffle_sizes(linked)) == batch.count() == 20
+    assert bag(linked.select("t_order_id")) == bag([f"o{n}" for n in range(10)])
+
+
+def test_a_stream_of_large_batches_matches_its_statement(spark, hospital):
+    data_dir, job = hospital.source.folder.path, streams.stream_migrate_charges
+    assert_same_table(job(spark, data_dir).toArrow(), run_sql(data_dir, statement_for(job)))
+
+
 @pytest.mark.parametrize("job", [migrations.migrate_charges, migrations.migrate_drug_usages])
 def test_a_large_load_of_dirty_rows_matches_its_statement(spark, rough_data, job):
     assert_same_table(job(spark, rough_data).toArrow(), run_sql(rough_data, statement_for(job)))
