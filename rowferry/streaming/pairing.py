Shuffle only the stored rows that a batch can meet in stream_lab_results

Symptom: Every batch shuffled all orders stored so far three times, so each batch cost more than the one before.
Evidence: The key range spares nothing when ids arrive in no order. On 0.03 GB the four batches shuffled 24, 41, 67 and 86 MB; ten times the input took 16 times the shuffle.
Fix: A long history goes through the bounded Bloom sieve of the batch's keys once, and both exact joins use what is left. New orders are sifted by the waiting results in the same way.
Effect: at 1 GB of input CPU 682 -> 368 s, shuffle 2.33 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.70 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 170 -> 201 MB; at 6 GB of input CPU 2485 -> 1018 s, shuffle 14.56 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 4.24 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 603 -> 358 s, shuffle 2.36 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.70 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 206 -> 202 MB.

@@ -10,7 +10,8 @@ from rowferry.files import Location
 from rowferry.functions.columns import all_present
 from rowferry.operators.frames import stack, stack_labelled
 from rowferry.operators.joins import attach, missing_from, within_range_of
-from rowferry.session import stage
+from rowferry.operators.sieves import sieve_for, sifted
+from rowferry.session import stage, stage_as_table
 from rowferry.sources.commits import FAN_IN, CommitTable
 from rowferry.streaming.batches import for_each_batch
 from rowferry.streaming.history import History
@@ -22,8 +23,9 @@ class Pairing:
     Without a bound on lateness, Spark's own stream-to-stream join would hold both sides in the executors' state
     for ever, with all children of one parent in one partition. This pairs them with batch joins instead, which can
     split a hot key. It keeps the parents, which must be unique, and only those children that came too early. Both are
-    stored in the order of their key, and a batch reads just the range of keys that it brings. Every ``fan_in``
-    batches they are compacted, which releases the early children whose parent has come since.
+    stored in the order of their key, and a batch reads just the range of keys that it brings. Of a long history it
+    shuffles little more than the rows that it meets. Every ``fan_in`` batches both are compacted, which releases the
+    early children whose parent has come since.
     """
 
     def __init__(
@@ -58,11 +60,19 @@ class Pairing:
 
         children, parents = (batch.where(F.col("side") == side).select(f"{side}.*") for side in ("child", "parent"))
         self.parents.append(parents.sortWithinPartitions(first), batch_id)
-        known = within_range_of(self.parents.read(before=batch_id + 1), first, children.select(first))
+        known = self._met_by(children, self.parents.read(before=batch_id + 1))
         self.early.append(missing_from(children, known, self.on).sortWithinPartitions(first), batch_id)
 
-        waiting = within_range_of(self.early.read(before=batch_id), first, parents.select(first))
-        self.pairs.append(stack([self._paired(children, known), self._paired(waiting, parents)]), batch_id)
+        waiting = self._met_by(parents, self.early.read(before=batch_id))
+        awaited = sifted(parents, waiting, first) if batch_id else parents
+        self.pairs.append(stack([self._paired(children, known), self._paired(waiting, awaited)]), batch_id)
+
+    def _met_by(self, arrivals: DataFrame, history: DataFrame) -> DataFrame:
+        """The stored rows that ``arrivals`` may match. Their range alone spares nothing if keys come in no order."""
+        first = self.on[0]
+        in_range = within_range_of(history, first, arrivals.select(first))
+        sieve = sieve_for(in_range, first, arrivals, first)
+        return stage_as_table(sieve.passing(in_range, first)) if sieve else in_range
 
     def _unpaired(self, children: DataFrame, before: int) -> DataFrame:
         known = within_range_of(self.parents.read(before), self.on[0], children.select(self.on[0]))

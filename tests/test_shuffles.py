@@ -7,8 +7,10 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowferry.catalogue import statement_for
+from rowferry.files import Location
 from rowferry.hospital import orders
 from rowferry.hospital.dataset import DEFAULT_PERIOD, open_hospital
 from rowferry.hospital.recipes import CHARGES, LAB_RESULTS
@@ -16,7 +18,10 @@ from rowferry.jobs import migrations, streams
 from rowferry.operators import lookups, sieves
 from rowferry.operators.observing import RowCounter
 from rowferry.operators.sieves import Sieve, sieve_for
-from tests.support import assert_same_table, bag, code_lists, hospital_folder, run_sql
+from rowferry.sources.commits import CommitTable
+from rowferry.streaming.pairing import Pairing
+from rowferry.streaming.replay import run_available
+from tests.support import add_file, assert_same_table, bag, code_lists, hospital_folder, run_sql
 
 LINES = 2000
 NOON = datetime(2024, 5, 1, 12)
@@ -148,3 +153,45 @@ def test_a_stream_of_large_batches_matches_its_statement(spark, hospital):
 @pytest.mark.parametrize("job", [migrations.migrate_charges, migrations.migrate_drug_usages])
 def test_a_large_load_of_dirty_rows_matches_its_statement(spark, rough_data, job):
     assert_same_table(job(spark, rough_data).toArrow(), run_sql(rough_data, statement_for(job)))
+
+
+@pytest.fixture
+def pair(spark, tmp_path):
+    """Deliver one batch of children and parents, each an id and a visit, and give the pairing that has taken it."""
+
+    def arrive(children: list[tuple], parents: list[tuple]) -> Pairing:
+        schema, sides = "id string, visit string", {"children": children, "parents": parents}
+        for side, rows in sides.items():
+            add_file(tmp_path / side, schema, rows)
+        arrivals = [spark.readStream.schema(schema).parquet(str(tmp_path / side)) for side in sides]
+        pairing = Pairing(*arrivals, ["id", "visit"], [F.col("id")], Location(spark, str(tmp_path / "state")))
+        run_available(pairing.writer())
+        return pairing
+
+    return arrive
+
+
+def test_a_batch_shuffles_only_the_stored_rows_that_it_may_meet(pair, monkeypatch):
+    parents, early = ([(f"{n:04}{kind}", "v") for n in range(LINES)] for kind in "pe")
+    pair(early, parents)
+    sizes, append = [], CommitTable.append
+
+    def measured(table, rows, name):
+        sizes.extend(shuffle_sizes(rows))
+        return append(table, rows, name)
+
+    monkeypatch.setattr(CommitTable, "append", measured)
+    pairing = pair([parents[0], parents[-1]], [early[0], early[-1]])
+
+    assert max(sizes) < LINES / 10
+    assert bag(pairing.read()) == bag(["0000p", "1999p", "0000e", "1999e"])
+
+
+def test_large_batches_pair_repeated_rows_and_no_incomplete_keys(pair):
+    parents, early = ([(f"{n}{kind}", "v") for n in range(200)] for kind in "pe")
+    odd = [(None, "v"), ("1p", None), ("", "v")]
+    pair([*early, early[0], *odd], [*parents, parents[0], *odd[:2]])
+    pair([], [])
+    pairing = pair([parents[0], ("2p", "other"), *odd], [*early[:150], early[1], *odd])
+
+    assert bag(pairing.read()) == bag([*(id_ for id_, _ in early[:150]), "0e", "1e", "0p", "0p", "", ""])
