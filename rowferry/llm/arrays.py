@@ -22,6 +22,13 @@ def sums_by_stretch(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return totals[ends] - totals[ends - lengths]
 
 
+def opens_run(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before them. The first always does."""
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens
+
+
 def covered(opens: np.ndarray, width: int) -> np.ndarray:
     """Which positions lie in a window of ``width`` that begins where ``opens`` is true."""
     begun = np.cumsum(opens)

@@ -7,7 +7,7 @@ noted, so that it can be let off once it is known where the page's own text lies
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
@@ -54,6 +54,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Part of the name of every attribute that ``_names_in`` heeds. Most links and images have none of them.
+_NAMING = re.compile("class|id|role|itemprop|style")
 _ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in NOT_TEXT}
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{8})[0-9]*+|&#0++(?=[0-9])")
 
@@ -109,9 +111,11 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, int, bool]]]:
     """The blocks; and of each form or hinted element its start and end among them, and whether it may wrap a story."""
     page, position = _Page(), 0
     while match := _MARKUP.search(html, position):
-        page.add_text(html[position : match.start()])
+        start, end = match.span()
+        if position < start:
+            page.add_text(html[position:start])
         closes, name, attributes = match.groups()
-        position = match.end()
+        position = end
         if not name:
             continue
         name = name.lower()
@@ -131,14 +135,16 @@ class _Page:
     def __init__(self) -> None:
         self._blocks: list[Block] = []
         self._wrappers: list[tuple[int, int, Hint, bool]] = []
-        self._stack, self._open = [_Element("", Zone.UNMARKED, Zone.UNMARKED)], Counter()
+        self._stack, self._open = [_Element("", Zone.UNMARKED, Zone.UNMARKED)], defaultdict(int)
         self._markup, self._texts, self._link_chars = [], [], 0
         self._paragraphs, self._articles, self._has_article = 0, 0, False
 
     def add_text(self, text: str) -> None:
-        if text:
-            self._texts.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-            self._link_chars += len(self._texts[-1].strip()) if self._open["a"] else 0
+        if "&" in text:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
+        self._texts.append(text)
+        if self._open["a"]:
+            self._link_chars += len(text.strip())
 
     def open(self, name: str, attributes: str) -> None:
         if name not in INLINE and name not in VOID and name != "button" and self._open["p"]:
@@ -148,24 +154,27 @@ class _Page:
         outer, names = self._stack[-1], _names_in(attributes) if attributes else ()
         in_code = bool(names and (self._open["code"] or self._open["pre"]))
         zone, unhinted_zone, hint = _judge(name, () if in_code else names, outer.zone, outer.unhinted_zone)
-        if name not in INLINE or (hint or zone != outer.zone) and name not in VOID:
+        if self._texts and (name not in INLINE or (hint or zone != outer.zone) and name not in VOID):
             self._end_block()
         if not self._texts:
-            self._markup.append(".".join([f"<{name}", *names[:1]]))
+            self._markup.append(f"<{name}.{names[0]}" if names else f"<{name}")
         if name not in VOID and (name == "a" or not attributes.endswith("/")):
             began = len(self._blocks), self._paragraphs, self._articles
             self._stack.append(_Element(name, zone, unhinted_zone, hint, began))
             self._open[name] += 1
             self._articles += name == "article"
-            self._has_article |= zone == Zone.ARTICLE
+            self._has_article = self._has_article or zone == Zone.ARTICLE
 
     def close(self, name: str) -> None:
         depth = len(self._stack)
         if self._open[name]:
-            depth = next(place for place in reversed(range(depth)) if self._stack[place].name == name)
+            depth -= 1
+            while self._stack[depth].name != name:
+                depth -= 1
         inner = self._stack[-1]
         if name not in INLINE or depth < len(self._stack) and (inner.hint or inner.zone != self._stack[depth - 1].zone):
-            self._end_block()
+            if self._texts:
+                self._end_block()
             self._markup.append(f"</{name}")
         self._unwind(depth)
 
@@ -197,8 +206,10 @@ class _Page:
 
 def _names_in(attributes: str) -> tuple[str, ...]:
     """What an element's attributes call it, with "#" before an id. One that they hide is called "hidden"."""
-    names = []
-    for key, value in _ATTRIBUTE.findall(attributes.lower()):
+    names, attributes = [], attributes.lower()
+    if not _NAMING.search(attributes):
+        return ()
+    for key, value in _ATTRIBUTE.findall(attributes):
         if key in ("class", "id", "role", "itemprop"):
             names += ["#" + name if key == "id" else name for name in value.strip("\"'").split()]
         elif key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):

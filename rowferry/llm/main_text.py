@@ -22,7 +22,6 @@ gives an empty result, and further columns, whatever their names, are ignored.
 """
 
 import json
-import zlib
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -34,11 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import aliased
-from rowferry.llm.arrays import covered, starts_of, sums_by_stretch
+from rowferry.llm.arrays import covered, opens_run, starts_of, sums_by_stretch
 from rowferry.llm.corpus import text_or_empty
 from rowferry.llm.host_counts import NO_TALLY, TALLY_SCHEMA, add_up, host_sums, tally
 from rowferry.llm.html_blocks import Zone, parse
-from rowferry.llm.suffix_array import SuffixArray
+from rowferry.llm.suffix_array import SuffixArray, within_pages
 from rowferry.llm.tasks import Columns, map_cogroups, map_groups, map_slices, type_of
 from rowferry.operators.salting import attach_measured
 from rowferry.session import stage_as_table
@@ -49,6 +48,8 @@ _PAGE_OVERHEAD_BYTES = 200
 # A short hash has this many bits more than it takes to number the host's bytes, so that few agree by chance.
 _SPARE_BITS = 2
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Below this level of Zstandard the shuffled pages grow, and above it they only take longer to compress.
+_STREAM_LEVEL = 5
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def extract_main_text(
     rows = rows.withColumn("shard", F.concat_ws("/", "host", number))
 
     page = f"id {type_of(rows, 'id')}, url string"
-    stream_schema = f"{page}, host string, host_bytes bigint, lanes bigint, shard string, stream binary"
+    stream_schema = f"{page}, host string, host_bytes bigint, lanes bigint, shard string, stream binary, size int"
     text_schema = f"{page}, text string, template_words bigint"
     # All passes over the shards are part of one plan, so they read this one shuffle and a page is parsed once.
     dealt = map_slices(rows, _tokenize, stream_schema).repartition("shard")
@@ -106,7 +107,9 @@ def extract_main_text(
 
 
 def _tokenize(batch: pa.RecordBatch) -> Columns:
-    return dict(zip(batch.schema.names, batch.columns), stream=list(map(_stream, batch["html"].to_pylist())))
+    streams, codec = list(map(_stream, batch["html"].to_pylist())), pa.Codec("zstd", _STREAM_LEVEL)
+    compressed = [codec.compress(stream, asbytes=True) for stream in streams]
+    return dict(zip(batch.schema.names, batch.columns), stream=compressed, size=list(map(len, streams)))
 
 
 def _stream(html: str) -> bytes:
@@ -114,14 +117,14 @@ def _stream(html: str) -> bytes:
     blocks, wrappers = parse(html)
     facts = "".join(f"{block.zone:d}{block.unhinted_zone:d}{block.linked:d}" for block in blocks)
     parts = [part for block in blocks for part in (block.markup, block.text)]
-    return zlib.compress("\n".join([facts, json.dumps(wrappers), *parts]).encode())
+    return "\n".join([facts, json.dumps(wrappers), *parts]).encode()
 
 
 def _tally_short_hashes(rows: pa.Table, rule: TemplateRule) -> Columns:
     """Most substrings are in one shard only. A short hash proves that at a fraction of the cost of a full one."""
     if _is_whole_host(rows):
         return NO_TALLY
-    hashes = _Shard(rows, rule).hashes
+    hashes = _Shard(rows, rule).distinct_hashes()
     each = np.ones(len(hashes), bool)
     return tally(rows, hashes, each, each, bits=rows["host_bytes"][0].as_py().bit_length() + _SPARE_BITS)
 
@@ -131,7 +134,8 @@ def _tally_pages(rows: pa.Table, answers: pa.Table, rule: TemplateRule) -> Colum
     if _is_whole_host(rows):
         return NO_TALLY
     shard = _Shard(rows, rule)
-    suspected = host_sums(answers, len(shard.hashes)) > 1
+    among_distinct = np.cumsum(opens_run(shard.hashes)) - 1
+    suspected = (host_sums(answers, len(shard.hashes)) > 1)[among_distinct]
     return tally(rows, shard.hashes, shard.pages_by_hash(np.ones(len(rows), bool)), suspected)
 
 
@@ -160,7 +164,8 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, rule: TemplateRule) -> None:
         self._rows, self._rule = rows, rule
-        pages = [zlib.decompress(stream).split(b"\n") for stream in rows["stream"].to_pylist()]
+        codec, streams = pa.Codec("zstd"), zip(rows["stream"].to_pylist(), rows["size"].to_pylist())
+        pages = [codec.decompress(stream, size, asbytes=True).split(b"\n") for stream, size in streams]
         facts = np.frombuffer(b"".join(page[0] for page in pages), np.uint8).reshape(-1, 3).T - ord("0")
         self._zone, self._unhinted_zone, self._is_unlinked = facts[0], facts[1], facts[2] == 0
         self._sizes = np.array([len(page) // 2 - 1 for page in pages])
@@ -170,8 +175,12 @@ class _Shard:
         split = pc.split_pattern(self._parts, " ")
         self._tokens, self._lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
         self._words = self._lengths[1::2]
-        page_lengths = sums_by_stretch(self._lengths, 2 * self._sizes)
-        self._suffixes = SuffixArray(self._tokens.indices.to_numpy(), page_lengths, rule.min_tokens)
+        self._page_lengths = sums_by_stretch(self._lengths, 2 * self._sizes)
+
+    def distinct_hashes(self) -> np.ndarray:
+        """Each of the ``hashes`` once. Nothing is counted for that, so no suffixes need be sorted."""
+        hashes = np.sort(self._hashes_at(within_pages(self._page_lengths, self._rule.min_tokens)))
+        return np.append(np.uint64(0), hashes[opens_run(hashes)])
 
     @property
     def hashes(self) -> np.ndarray:
@@ -235,16 +244,26 @@ class _Shard:
         words = sums_by_stretch(covered(repeats, self._rule.min_tokens), self._lengths)[1::2]
         return words >= self._rule.block_share * self._words
 
+    @cached_property
+    def _suffixes(self) -> SuffixArray:
+        return SuffixArray(self._tokens.indices.to_numpy(), self._page_lengths, self._rule.min_tokens)
+
     @cached_property
     def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
         """The ``hashes``, and the interval that each but the first stands for."""
-        spellings = self._tokens.dictionary.to_numpy(zero_copy_only=False)
-        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self._tokens.indices.to_numpy()]
-        mixed = tokens.copy()
-        for offset in range(1, self._rule.min_tokens):
-            mixed ^= mixed >> 32
-            mixed *= _MIXER
-            mixed[:-offset] += tokens[offset:]
-        hashes = np.maximum(mixed[self._suffixes.examples], 1)
+        hashes = self._hashes_at(self._suffixes.examples)
         intervals = np.argsort(hashes)
         return np.append(np.uint64(0), hashes[intervals]), intervals
+
+    def _hashes_at(self, positions: np.ndarray) -> np.ndarray:
+        """The hashes of the substrings there, which are never 0. Each round doubles the tokens that they cover."""
+        spellings = self._tokens.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self._tokens.indices.to_numpy()]
+        width = 1
+        while width < self._rule.min_tokens:
+            step, mixed = min(width, self._rule.min_tokens - width), hashes >> 32
+            mixed ^= hashes
+            mixed *= _MIXER
+            mixed[:-step] += hashes[step:]
+            hashes, width = mixed, width + step
+        return np.maximum(hashes[positions], 1)

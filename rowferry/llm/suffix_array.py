@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from rowferry.llm.arrays import opens_run
+
 
 class SuffixArray:
     """All suffixes in the order of their first ``depth`` tokens, built by prefix doubling.
@@ -19,10 +21,10 @@ class SuffixArray:
 
     def __init__(self, tokens: np.ndarray, page_lengths: np.ndarray, depth: int) -> None:
         self.order, intervals = _sorted_suffixes(tokens, depth)
-        page = np.repeat(np.arange(len(page_lengths)), page_lengths)[self.order]
-        fits_in_page = self.order + depth <= np.cumsum(page_lengths)[page]
-        self._positions, self._pages = self.order[fits_in_page], page[fits_in_page]
-        opens = np.diff(intervals[fits_in_page], prepend=0) != 0
+        fits_in_page = within_pages(page_lengths, depth)[self.order]
+        self._positions = self.order[fits_in_page]
+        self._pages = np.repeat(np.arange(len(page_lengths), dtype=np.int32), page_lengths)[self._positions]
+        opens = opens_run(intervals[fits_in_page])
         self._intervals, self._is_shared = np.cumsum(opens) - 1, _is_tied(opens)
         self.examples = self._positions[opens]
 
@@ -31,7 +33,7 @@ class SuffixArray:
         counted = counts[self._pages]
         shared = np.flatnonzero(counted & self._is_shared)
         sightings = np.sort(self._intervals[shared] << 32 | self._pages[shared])
-        pages = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] >> 32, minlength=len(self.examples))
+        pages = np.bincount(sightings[opens_run(sightings)] >> 32, minlength=len(self.examples))
         pages[self._intervals[counted & ~self._is_shared]] = 1
         return pages
 
@@ -42,23 +44,31 @@ class SuffixArray:
         return values
 
 
+def within_pages(page_lengths: np.ndarray, depth: int) -> np.ndarray:
+    """At which positions a substring of ``depth`` tokens ends before its page does."""
+    fitting = np.maximum(page_lengths - (depth - 1), 0)
+    stretches = np.column_stack([fitting, page_lengths - fitting]).ravel()
+    return np.repeat(np.tile([True, False], len(page_lengths)), stretches)
+
+
 def _sorted_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions in sorted order, and for each of them the number of its interval, from 1."""
     count, token_bits = len(tokens), (int(tokens.max(initial=0)) + 1).bit_length()
-    rank, keys = np.zeros(count + depth, np.int64), np.zeros(count, np.int64)
+    rank, keys = np.zeros(count + depth, np.int32), np.zeros(count, np.int64)
     rank[:count], sorted_by = tokens + 1, min(depth, 63 // token_bits)
     for offset in range(sorted_by):
-        keys = keys << token_bits | rank[offset : offset + count]
+        keys <<= token_bits
+        keys |= rank[offset : offset + count]
     order = np.argsort(keys)
-    opens = np.diff(keys[order], prepend=0) != 0
+    opens = opens_run(keys[order])
     while sorted_by < depth:
         step, tied = min(sorted_by, depth - sorted_by), np.flatnonzero(_is_tied(opens))
-        rank[order], positions = np.cumsum(opens), order[tied]
-        keys = rank[positions] << 32 | rank[positions + step]
+        rank[order], positions = np.cumsum(opens, dtype=np.int32), order[tied]
+        keys = rank[positions].astype(np.int64) << 32 | rank[positions + step]
         by_key = np.argsort(keys)
-        order[tied], opens[tied] = positions[by_key], np.diff(keys[by_key], prepend=0) != 0
+        order[tied], opens[tied] = positions[by_key], opens_run(keys[by_key])
         sorted_by += step
-    return order, np.cumsum(opens)
+    return order, np.cumsum(opens, dtype=np.int32)
 
 
 def _is_tied(opens: np.ndarray) -> np.ndarray:

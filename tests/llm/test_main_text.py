@@ -4,11 +4,12 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rowferry.llm import jobs
+from rowferry.llm import jobs, main_text
 from rowferry.llm.html_blocks import Zone, blocks_of
-from rowferry.llm.main_text import extract_main_text
+from rowferry.llm.main_text import TemplateRule, extract_main_text
 from rowferry.llm.suffix_array import SuffixArray
 from tests.llm.support import by_id, prose, rows_of, with_clashing_columns
 from tests.support import bag
@@ -146,6 +147,39 @@ def test_template_removal_matches_brute_force(frame, shard_bytes):
     assert any(row["template_words"] for row in found.values())
 
 
+def shard_of(pages: list[str]) -> pa.Table:
+    """The pages as one of a host's two shards."""
+    place = {"host": "host", "host_bytes": 2**20, "lanes": 2, "shard": "host/0"}
+    return pa.table(main_text._tokenize(pa.RecordBatch.from_pylist([{"html": page, **place} for page in pages])))
+
+
+def test_screening_by_short_hashes_sorts_no_suffixes(monkeypatch):
+    monkeypatch.delattr(main_text, "SuffixArray")
+    rows = shard_of([unmarked_page(1, [prose(page, 40)]) for page in range(3)])
+
+    assert main_text._tally_short_hashes(rows, TemplateRule())["lane"].tolist() == [0, 1]
+
+
+@pytest.mark.parametrize("min_tokens", [1, 3, 8, 11])
+@pytest.mark.parametrize("pages", [[""], ["short", ""], ["", "a b " * 30, "short", "a b " * 30, prose(1, 50)]])
+def test_screening_and_counting_find_one_hash_for_each_substring(pages, min_tokens):
+    streams = [" ".join(f"{block.markup} {block.text}" for block in blocks_of(page)).split() for page in pages]
+    substrings = {tuple(own[at : at + min_tokens]) for own in streams for at in range(len(own) - min_tokens + 1)}
+
+    shard = main_text._Shard(shard_of(pages), TemplateRule(min_tokens=min_tokens))
+
+    assert shard.distinct_hashes().tolist() == shard.hashes.tolist()
+    assert len(shard.hashes) == 1 + len(substrings)
+
+
+def test_odd_rows_each_give_one_row_also_in_a_host_of_many_shards(frame):
+    rows = [(1, None, None), (2, "", ""), (3, None, "twin"), (3, None, "twin"), (None, None, prose(1, 50))]
+
+    found = extract_main_text(frame(PAGES, rows), shard_bytes=100).select("page_id", "text")
+
+    assert bag(found) == bag([(1, ""), (2, ""), (3, "twin"), (3, "twin"), (None, prose(1, 50))])
+
+
 def test_odd_rows_each_give_one_row_and_a_lone_page_falls_back_on_its_markup(frame):
     lone = """
         <header>Site</header><div id="cookie-notice">We use cookies</div><main class="has-sidebar"><article><header>
