@@ -214,7 +214,8 @@ class Recipe(Plan):
             form = KeyForm(key, derive, f"{fit.spec.charset} {cleaning}", ALTERED)
         form = replace(form, needs_first=True)
 
-        near = given.select(_MAPPED + key[0]).union(rows.select(_MAPPED + key[0])) if migration.in_batches else None
+        spellings = [given, rows] if key[0] in alterable else [given]
+        near = stack(spelled.select(_MAPPED + key[0]) for spelled in spellings) if migration.in_batches else None
         as_stored = {probe: fit.stored_key(name, rows.schema[_MAPPED + name]) for probe, name in probes.items()}
         return rows.withColumns(as_stored), form, StoredKeys(migration.target, fit.spec.name, form, near)
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +20,9 @@ def continuous_load(
     The target's keys are the only state. A key that comes again, however late or in a replayed batch, is
     already there, so it adds no row and uses up no running id. A batch reads only the keys within its own range,
     and only the first batch after a start measures the target. A batch leaves nothing staged behind.
+
+    A load measures a few columns of its source before it takes the rows, and Spark would read all columns of a batch
+    anew each time. So the batch is held by column on the executors' disks, in no memory, until it is loaded.
     """
     previous = None
 
@@ -26,6 +30,10 @@ def continuous_load(
         nonlocal previous
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         sides = replace(migration.with_source_table(table, batch), in_batches=True)
-        previous = load(sides, plan, attempt_of=f"{query_id}-{batch_id}", after=previous).report
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            previous = load(sides, plan, attempt_of=f"{query_id}-{batch_id}", after=previous).report
+        finally:
+            batch.unpersist()
 
     return for_each_batch(arrivals, load_batch, checkpoint.path)

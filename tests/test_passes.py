@@ -113,3 +113,20 @@ def test_ten_stream_batches_leave_nothing_staged(spark, migration_of, tmp_path):
 
     assert bag(sides.target.read("t").select("number")) == bag(range(1, 12))
     assert staged_tables(spark) <= before
+
+
+@pytest.mark.parametrize("verbatim", [[], ["id"]])
+def test_a_stream_reads_its_files_once_and_holds_no_batch_afterwards(spark, migration_of, tmp_path, verbatim):
+    sides = migration_of({}, {"t": ("id string, number bigint", [("stored", 1)])})
+    for ids in (["a", "a", None, "stored"], [], ["", "a", "b"]):
+        add_file(tmp_path / "arrivals", "id string", ids)
+    arrivals = spark.readStream.schema("id string").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "arrivals"))
+    recipe, held = NUMBERED.with_target(verbatim=verbatim), spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    writer = continuous_load(sides, recipe, "t", arrivals, Location(spark, str(tmp_path / "checkpoint")))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 7
+    assert bag(sides.target.read("t").select("id")) == bag(["stored", "a", "b"])
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
